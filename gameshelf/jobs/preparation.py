@@ -10,14 +10,14 @@ from gameshelf.operators.audience import with_rating_features
 from gameshelf.parallel import in_parallel
 from gameshelf.schema import UNPARSED_COLUMNS
 from gameshelf.sources import csv_files
-from gameshelf.sources.scratch import snapshot
+from gameshelf.sources.scratch import scratch_table
 
 
 def clean_and_report(raw: DataFrame, position: str) -> DataFrame:
     """Clean a raw catalog into a stored table, and show what the data looked like before and after."""
     spark = raw.sparkSession
     before = profiling.describe(raw.drop(position))
-    statistics, cleaned = in_parallel(spark, [before.collect, lambda: snapshot(cleaning.clean_catalog(raw, position))])
+    statistics, cleaned = in_parallel(spark, [before.collect, lambda: scratch_table(cleaning.clean_catalog(raw, position))])
     show("column statistics and nulls before cleaning", before.columns, statistics)
 
     after = {

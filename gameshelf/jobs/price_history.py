@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gameshelf.jobs.incremental import IncrementalJob
 from gameshelf.operators.changes import newest_per_key, price_periods, price_points
 from gameshelf.operators.lookup import lookup_join
-from gameshelf.sources.batch_store import IncrementalJob, Table, Version
+from gameshelf.sources.batch_store import Table, Version
 from gameshelf.sources.scratch import snapshot
 
 _PERIOD_KEY = ["appid", "valid_from"]

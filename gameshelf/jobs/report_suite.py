@@ -12,7 +12,7 @@ from gameshelf.jobs.display import show
 from gameshelf.operators import reports
 from gameshelf.parallel import in_parallel
 from gameshelf.sources import csv_files
-from gameshelf.sources.scratch import scratch_scope, snapshot
+from gameshelf.sources.scratch import scratch_scope, scratch_table
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def run(
         return SavedReport(report, path, table.columns), head
 
     with scratch_scope(spark):
-        records = snapshot(csv_files.read_records(spark, input_path, csv_options).drop(*_UNREPORTED_COLUMNS))
+        records = scratch_table(csv_files.read_records(spark, input_path, csv_options).drop(*_UNREPORTED_COLUMNS))
         results = in_parallel(spark, (partial(save, report, records) for report in REPORTS))
     for saved, head in results:
         show(saved.report.name, saved.columns, head)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gameshelf.functions.parsing import is_finite
+from gameshelf.jobs.incremental import IncrementalJob
 from gameshelf.operators.changes import latest_updates, listed, newest_per_key
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.schema import CATALOG, CATALOG_COLUMNS, CATALOG_UPDATES
-from gameshelf.sources.batch_store import IncrementalJob, Table, Version
+from gameshelf.sources.batch_store import Table, Version
 from gameshelf.sources.scratch import snapshot
 
 OPENING_BATCH = "opening"
@@ -42,7 +43,7 @@ class StoredCatalog(IncrementalJob):
 
     def start_from(self, catalog: DataFrame) -> None:
         """Store the catalog that the updates apply to. Once it is stored, this does nothing."""
-        self._once(OPENING_BATCH, lambda tables: tables.replace(self.OPENING, catalog))
+        self.store.once(OPENING_BATCH, lambda tables: tables.replace(self.OPENING, catalog))
 
     def _update(self, updates: DataFrame, tables: Version) -> None:
         tables.append(self.UPDATES, latest_updates(updates.select(self.UPDATES.schema.names)))
@@ -89,7 +90,7 @@ class DeveloperReport(IncrementalJob):
             opening = tables.replace(self.OPENING, catalog)
             self._publish(tables.replace(self.TALLIES, _sum_tallies(_tally(opening, 1))), tables)
 
-        self._once(OPENING_BATCH, build)
+        self.store.once(OPENING_BATCH, build)
 
     def _update(self, updates: DataFrame, tables: Version) -> None:
         before, after = take_updates(self.UPDATES, updates, tables)

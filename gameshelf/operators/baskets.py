@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gameshelf.functions.lists import SEPARATOR, lower_token_set, token_set
 from gameshelf.functions.ratings import is_popular
 from gameshelf.operators.lookup import lookup_join
-from gameshelf.sources.scratch import snapshot
+from gameshelf.sources.scratch import scratch_table, snapshot
 
 # A longer tag list is cut into blocks of this size, and its pairs are made block by block in different tasks.
 TAG_BLOCK = 128
@@ -40,7 +40,7 @@ def _pairs_in_lists(lists: DataFrame, block: int) -> DataFrame:
 def tag_pairs(games: DataFrame, block: int = TAG_BLOCK) -> DataFrame:
     """Every two community tags that share a listing: how often, their ``lift`` and how many of these are popular."""
     tagged = games.select(F.sort_array(lower_token_set("steamspy_tags")).alias("tags"), is_popular().cast("int").alias("popular"))
-    lists = snapshot(tagged.withColumn("length", F.size("tags"))).filter(F.col("length") > 0)
+    lists = scratch_table(tagged.withColumn("length", F.size("tags"))).filter(F.col("length") > 0)
     singles = snapshot(lists.select(F.explode("tags").alias("tag")).groupBy("tag").count())
     pairs = (
         _pairs_in_lists(lists, block)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.operators.lookup import lookup_join
-from gameshelf.sources.scratch import snapshot
+from gameshelf.sources.scratch import scratch_table, snapshot
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     proper = links.filter(F.col("a") != F.col("b"))
-    return snapshot(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return scratch_table(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:

@@ -34,7 +34,7 @@ def with_preceding(
 
     window = Window.partitionBy(_SLICE, *groups).orderBy(*order)
     local = sliced.withColumns(_looking_back(window, totals, previous))
-    if len(sliced.inputFiles()) <= 1:
+    if sliced.rdd.getNumPartitions() <= 1:
         return local.drop(_SLICE)
 
     carried = _carried_over(sliced, groups, order, totals, previous)

@@ -17,7 +17,7 @@ from gameshelf.operators.lookup import lookup_join
 from gameshelf.operators.records import with_problem
 from gameshelf.schema import CATALOG_COLUMNS
 from gameshelf.sources import csv_lines
-from gameshelf.sources.scratch import snapshot
+from gameshelf.sources.scratch import scratch_table, snapshot
 
 _WIDTH = len(CATALOG_COLUMNS)
 _PLACE = {name: place for place, name in enumerate(CATALOG_COLUMNS)}
@@ -120,7 +120,7 @@ def repair_shifted_records(lines: DataFrame) -> DataFrame:
     The status is ``realigned`` if fields were moved back. Otherwise the fields are as written, and it is
     ``aligned``, ``cut_short`` or, for a record that merely goes on after the price, ``extra_fields``.
     """
-    records = snapshot(_with_shifts(with_problem(csv_lines.split_records(lines))).drop("line"))
+    records = scratch_table(_with_shifts(with_problem(csv_lines.split_records(lines))).drop("line"))
 
     width = F.col("field_count")
     status = F.when(width < _WIDTH, "cut_short").when(width > _WIDTH, "extra_fields").otherwise("aligned")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.operators import sketches
-from gameshelf.sources.scratch import snapshot
+from gameshelf.sources.scratch import scratch_table
 from gameshelf.sources.tables import game_catalog
 
 
@@ -24,4 +24,4 @@ def approx_top_developers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_genre_developers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many studios work in each genre, per year and to date, from stored yearly summaries."""
-    return sketches.developers_by_year(snapshot(sketches.developer_summaries(game_catalog(spark, data_dir))))
+    return sketches.developers_by_year(scratch_table(sketches.developer_summaries(game_catalog(spark, data_dir))))

@@ -16,7 +16,7 @@ from gameshelf.plans.cleaning import cleaned_columns
 from gameshelf.plans.files import unpacked_catalog
 from gameshelf.schema import GAME_KEY
 from gameshelf.sources.csv_lines import UNPACKED_OPTIONS
-from gameshelf.sources.scratch import scratch_folder, snapshot
+from gameshelf.sources.scratch import scratch_folder, scratch_table, snapshot
 from gameshelf.sources.tables import game_catalog, new_releases, raw_catalog
 
 _GENRE_ROW = ("row_id", "genre_no", "genre")
@@ -91,7 +91,7 @@ def genre_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model's labelled rows with their raw and scaled vectors, and return their features as numbers."""
     numbers = [*_GENRE_ROW, "label", "genre_slot", "scaled_genre", "scaled_price", "scaled_achievements", "feature_count"]
-    return snapshot(_encoded_genre_rows(spark, data_dir).select(*numbers, "rawFeatures", "features")).select(numbers)
+    return scratch_table(_encoded_genre_rows(spark, data_dir).select(*numbers, "rawFeatures", "features")).select(numbers)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

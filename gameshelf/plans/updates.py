@@ -1,42 +1,37 @@
 """The update feed in batches: what it changes, and tables that are kept current by it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.functions.feed import utc_month
 from gameshelf.jobs.price_history import PriceHistory
 from gameshelf.jobs.stored_catalog import DeveloperReport, StoredCatalog
 from gameshelf.operators import changes
-from gameshelf.sources.batch_store import IncrementalJob
-from gameshelf.sources.batches import equal_parts, split_batches
-from gameshelf.sources.scratch import scratch_folder, scratch_scope
+from gameshelf.sources.batches import equal_parts
+from gameshelf.sources.scratch import scratch_folder
 from gameshelf.sources.tables import catalog_updates, game_catalog
 
 
-def _after_batches(job: IncrementalJob, updates: DataFrame, label: Column) -> DataFrame:
-    with scratch_scope(updates.sparkSession):
-        for batch_id, batch in split_batches(updates, label).items():
-            job.apply(batch, batch_id)
-    return job.result()
-
-
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog, merge each month's updates into it, and return it."""
     stored = StoredCatalog(spark, scratch_folder(spark))
     stored.start_from(game_catalog(spark, data_dir))
-    return _after_batches(stored, catalog_updates(spark, data_dir), utc_month("received_at"))
+    stored.backfill(catalog_updates(spark, data_dir), utc_month("received_at"))
+    return stored.result()
 
 
 def incremental_developer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the developer counts and mean prices, refresh them with each month's updates, and return them."""
     report = DeveloperReport(spark, scratch_folder(spark))
     report.start_from(game_catalog(spark, data_dir))
-    return _after_batches(report, catalog_updates(spark, data_dir), utc_month("received_at"))
+    report.backfill(catalog_updates(spark, data_dir), utc_month("received_at"))
+    return report.result()
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each game's price periods batch by batch as the updates arrived, late ones correcting earlier periods."""
-    updates = catalog_updates(spark, data_dir)
-    return _after_batches(PriceHistory(spark, scratch_folder(spark)), updates, equal_parts(updates, "received_at"))
+    updates, history = catalog_updates(spark, data_dir), PriceHistory(spark, scratch_folder(spark))
+    history.backfill(updates, equal_parts(updates, "received_at"))
+    return history.result()
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scratch space in the cluster's shared folder, which outlives any executor.
 
-Every scratch folder has a fresh random name, and only such folders are ever removed.
+Every scratch folder has a fresh random name, and only such folders are ever removed. Checkpoints are left to
+Spark, which removes unused ones where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
 """
 
 import tempfile
@@ -52,15 +53,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Folder(spark, scope).remove()
 
 
-def write_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a frame as Parquet and return the written table."""
-    frame.write.mode(mode).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def snapshot(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. Unlike a cache, the copy survives the loss of executors."""
-    return write_table(frame, scratch_folder(frame.sparkSession))
+    """Compute a frame once and cut its lineage. Unlike a cache, the checkpoint survives the loss of executors."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """A ``snapshot`` as a Parquet table: dearer to write, but its readers skip the columns and rows they do not need."""
+    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def _fresh_path(parent: str) -> str:

@@ -52,12 +52,6 @@ class CsvReports(StreamJob):
     def _update(self, changed: DataFrame, tables: Version) -> None:
         tables.append(COUNTS, changed)
 
-    def _take(self, changed: DataFrame, number: int) -> None:
-        if f"stream-{number}" in self.store.applied():
-            # Spark saves its running counts only while a batch is computed, so a repeated one must still be.
-            changed.write.format("noop").mode("append").save()
-        super()._take(changed, number)
-
     def result(self) -> DataFrame:
         """A row per ``report`` and ``value`` with its ``count``."""
         return self.store.read(COUNTS)

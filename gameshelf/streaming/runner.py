@@ -1,18 +1,20 @@
 """What all stream jobs share: starting, resuming and backfilling."""
 
+from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gameshelf.schema import CATALOG_UPDATES
-from gameshelf.sources.batch_store import IncrementalJob
+from gameshelf.sources.batch_store import BatchStore, Version
 from gameshelf.sources.batches import BACKFILL_PARTS, equal_parts, split_batches
 from gameshelf.sources.scratch import scratch_scope
 
 
-class StreamJob(IncrementalJob):
-    """An incremental job fed by the files that land in an inbox; by default Parquet files of the update feed.
+class StreamJob(ABC):
+    """Keeps the tables in ``folder`` current as files land in an inbox; by default Parquet files of the update feed.
 
     Spark's checkpoint gives a repeated micro-batch the same id and the same files, and the store takes each id
     once. A job stopped at any point therefore resumes without losing input or counting it twice.
@@ -22,6 +24,9 @@ class StreamJob(IncrementalJob):
     arrival = "received_at"
     output_mode = "append"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.store = BatchStore(spark, folder)
+
     def start(self, inbox: str, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
         """Start or resume. With ``every`` the job runs until stopped; without, it ends when the inbox is worked off."""
         options = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
@@ -55,4 +60,15 @@ class StreamJob(IncrementalJob):
         return rows
 
     def _take(self, rows: DataFrame, number: int) -> None:
-        self.apply(rows, f"stream-{number}")
+        is_new = self.store.once(f"stream-{number}", partial(self._update, rows))
+        if not is_new:
+            # Spark saves a stream's own state only while a batch is computed, so a repeated one must still be.
+            rows.write.format("noop").mode("append").save()
+
+    @abstractmethod
+    def _update(self, rows: DataFrame, tables: Version) -> None:
+        """Write what one micro-batch changes."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's output as of the last complete micro-batch."""

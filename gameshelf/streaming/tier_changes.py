@@ -51,7 +51,7 @@ class TierChanges(StreamJob):
         """Settle all waiting updates, for when the feed has ended. Call it only while the stream is stopped."""
         last = self.store.read(WAITING).agg(F.max(F.unix_micros("changed_at"))).first()[0]
         if last is not None:
-            self._once(f"flush-{last}", lambda tables: self._settle(tables, last + 1))
+            self.store.once(f"flush-{last}", lambda tables: self._settle(tables, last + 1))
 
     def _settle(self, tables: Version, watermark: int) -> None:
         """Move the watermark forward, writing the events of the updates that it passes."""
