@@ -23,7 +23,8 @@ def is_finite(number: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite double from ASCII digits with optional sign, fraction, exponent and outer spaces."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    # Words sort after every number, and comparing bytes turns them away far more cheaply than the pattern does.
+    return F.when((text < ":") & text.rlike(_DECIMAL) & is_finite(number), number)
 
 
 def parse_integer(text: Column, kind: DataType | str = "bigint") -> Column:

@@ -26,7 +26,7 @@ def run(
     """
     records = drop_incomplete_rows(csv_files.read_records(spark, input_path, csv_options))
     needed = records.select(*GAME_KEY, "genres", *RATING_COLUMNS, *NUMBER_FEATURES)
-    trial = HoldOut.run(csv_lines.number_rows(needed, record_no=[]), "record_no", seed, max_iterations)
+    trial = HoldOut.run(csv_lines.number_rows(needed), "row_no", seed, max_iterations)
 
     examples = trial.tested().select("prediction", "label", "features")
     show("held-out predictions", examples.columns, examples.take(SHOWN_PREDICTIONS))

@@ -16,8 +16,8 @@ from gameshelf.sources.scratch import scratch_table
 def clean_and_report(raw: DataFrame, position: str) -> DataFrame:
     """Clean a raw catalog into a stored table, and show what the data looked like before and after."""
     spark = raw.sparkSession
-    before = profiling.describe(raw.drop(position))
-    statistics, cleaned = in_parallel(spark, [before.collect, lambda: scratch_table(cleaning.clean_catalog(raw, position))])
+    before, games = profiling.describe(raw.drop(position)), cleaning.clean_catalog(raw, position)
+    statistics, cleaned = in_parallel(spark, [before.collect, lambda: scratch_table(games)])
     show("column statistics and nulls before cleaning", before.columns, statistics)
 
     after = {
@@ -25,7 +25,8 @@ def clean_and_report(raw: DataFrame, position: str) -> DataFrame:
         "prices after cleaning": profiling.price_summary(cleaned),
         "nulls after cleaning": profiling.null_counts(cleaned),
     }
-    for (title, table), rows in zip(after.items(), in_parallel(spark, (table.collect for table in after.values())), strict=True):
+    findings = in_parallel(spark, (table.collect for table in after.values()))
+    for (title, table), rows in zip(after.items(), findings, strict=True):
         show(title, table.columns, rows)
     return cleaned
 
@@ -44,14 +45,15 @@ def run(
     single_file: bool = False,
     csv_options: csv_files.Options | None = None,
 ) -> DataFrame:
-    """Turn a folder of CSV files into the 28-column feature table, replace ``output_dir`` by it as text, and return it.
+    """Turn a folder of CSV files into the 28-column feature table and replace ``output_dir`` by it, as text.
 
-    Of a game's listings the first survives, taking the files in the order of their paths.
+    Of a game's listings the first survives, taking the files in the order of their paths. The exported games are
+    returned with their features as plain numbers in place of vectors.
     """
+    csv_files.require_apart(spark, input_path, output_dir)
     records = csv_files.read_records(spark, input_path, csv_options).withColumn("position", csv_files.file_position())
     games = with_rating_features(clean_and_report(csv_files.apply_types(records, UNPARSED_COLUMNS), "position"))
     encoder = CatalogEncoder.fit(games)
     encoder.platforms.require_choice()
-    features = encoder.with_vectors(games)
-    csv_files.write_csv(features, output_dir, single_file)
-    return features
+    csv_files.write_csv(encoder.with_vectors(games), output_dir, single_file)
+    return encoder.with_numbers(games)

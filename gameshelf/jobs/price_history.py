@@ -9,42 +9,43 @@ from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.batch_store import Table, Version
 from gameshelf.sources.scratch import snapshot
 
-_PERIOD_KEY = ["appid", "valid_from"]
-
-POINTS = Table("points", "appid bigint, changed_at timestamp, update_id bigint, delisted boolean, price double", price_points)
+POINTS = Table(
+    "points",
+    "appid bigint, changed_at timestamp, update_id bigint, delisted boolean, price double",
+    price_points,
+)
+# Each batch writes a new edition of the periods that it reworks; one that no longer ``stands`` is withdrawn.
 PERIODS = Table(
     "periods",
     "appid bigint, valid_from timestamp, valid_to timestamp, price double, edition bigint, stands boolean",
-    lambda periods: newest_per_key(periods, _PERIOD_KEY, F.struct("edition", "stands")),
+    lambda periods: newest_per_key(periods, ["appid", "valid_from"], F.struct("edition", "stands")),
 )
 
 
+def _to_rework(arrived: DataFrame, tables: Version) -> tuple[DataFrame, DataFrame]:
+    """The stored periods that newly arrived points may alter, and the points from which to make them again."""
+    games, since = snapshot(arrived.groupBy("appid").agg(F.min("changed_at").alias("since"))), F.col("since")
+    periods, points = (lookup_join(tables.unresolved(table), games, ["appid"], "inner") for table in (PERIODS, POINTS))
+
+    still_running = F.col("valid_to").isNull() | (F.col("valid_to") >= since)
+    outdated = snapshot(PERIODS.resolve(periods).filter(F.col("stands") & still_running))
+    # A period that began earlier stands in for all the points before the first change.
+    lead_in = outdated.filter(F.col("valid_from") < since).select(
+        "appid", F.col("valid_from").alias("changed_at"), F.lit(False).alias("delisted"), "price"
+    )
+    recent = price_points(points.filter(F.col("changed_at") >= since))
+    return outdated, lead_in.unionByName(recent.drop("update_id"))
+
+
 class PriceHistory(IncrementalJob):
     """Keeps the periods in a table. A batch reworks only the games in it, and only from its earliest change on."""
 
     def _update(self, updates: DataFrame, tables: Version) -> None:
         arrived = tables.append(POINTS, price_points(updates))
-        edition = tables.notes["edition"] = tables.notes.get("edition", 0) + 1
-        if edition == 1:
-            tables.append(PERIODS, price_periods(arrived).withColumns({"edition": F.lit(edition), "stands": F.lit(True)}))
-            return
-
-        reworked = snapshot(arrived.groupBy("appid").agg(F.min("changed_at").alias("since")))
-        since = F.col("since")
-
-        def of_reworked_games(table: Table) -> DataFrame:
-            return lookup_join(tables.unresolved(table), reworked, ["appid"], "inner")
-
-        still_running = F.col("valid_to").isNull() | (F.col("valid_to") >= since)
-        outdated = snapshot(PERIODS.resolve(of_reworked_games(PERIODS)).filter(F.col("stands") & still_running))
-        # A period that began earlier stands in for all the points before the first change.
-        lead_in = outdated.filter(F.col("valid_from") < since).select(
-            "appid", F.col("valid_from").alias("changed_at"), F.lit(False).alias("delisted"), "price"
-        )
-        points = price_points(of_reworked_games(POINTS).filter(F.col("changed_at") >= since)).drop("update_id")
-        renewed = price_periods(points.unionByName(lead_in)).withColumn("stands", F.lit(True))
+        outdated, points = _to_rework(arrived, tables) if tables.batches else (tables.read(PERIODS), arrived)
+        renewed = price_periods(points).withColumn("stands", F.lit(True))
         withdrawn = outdated.withColumn("stands", F.lit(False)).select(renewed.columns)
-        tables.append(PERIODS, PERIODS.resolve(renewed.union(withdrawn).withColumn("edition", F.lit(edition))))
+        tables.append(PERIODS, PERIODS.resolve(renewed.union(withdrawn).withColumn("edition", F.lit(tables.batches))))
 
     def result(self) -> DataFrame:
         """A row per ``appid`` and period, with ``valid_from``, ``valid_to`` (null while it lasts) and ``price``."""

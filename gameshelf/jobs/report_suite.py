@@ -71,7 +71,9 @@ def run(
 
     def save(report: Report, records: DataFrame) -> tuple[SavedReport, list[tuple]]:
         table, path = report.build(records), f"{output_dir}/{report.name}.csv"
-        csv_files.write_csv(table, path, single_file, reports.ranking(table, report.ranked_by) if report.ranked_by else ())
+        order = reports.ranking(table, report.ranked_by) if report.ranked_by else ()
+        csv_files.require_apart(spark, input_path, path)
+        csv_files.write_csv(table, path, single_file, order)
         head = csv_files.head_of_export(spark, path, table.columns, reports.PREVIEW_ROWS)
         return SavedReport(report, path, table.columns), head
 

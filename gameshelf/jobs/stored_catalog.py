@@ -1,9 +1,10 @@
 """A stored catalog, and a stored developer report, kept current by batches of updates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gameshelf.functions.feed import update_order
 from gameshelf.functions.parsing import is_finite
 from gameshelf.jobs.incremental import IncrementalJob
 from gameshelf.operators.changes import latest_updates, listed, newest_per_key
@@ -19,23 +20,41 @@ _VERSION_COLUMNS = ("update_id", "changed_at", "delisted")
 
 def updates_table(*columns: str) -> Table:
     """The table of each game's latest update, delistings included, with the given catalog columns."""
-    return Table("updates", StructType([CATALOG_UPDATES[name] for name in (*_VERSION_COLUMNS, *columns)]), latest_updates)
+    fields = [CATALOG_UPDATES[name] for name in (*_VERSION_COLUMNS, *columns)]
+    return Table("updates", StructType(fields), latest_updates)
 
 
-def take_updates(table: Table, updates: DataFrame, tables: Version) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch into an ``updates_table``; return the touched games' latest updates before and after it."""
+def take_updates(table: Table, updates: DataFrame, tables: Version) -> DataFrame:
+    """Merge a batch into an ``updates_table``.
+
+    Returns each touched ``appid`` with its latest update ``before`` the batch, null if there was none, and ``after``.
+    """
     stored = tables.unresolved(table)
     arrived = tables.append(table, latest_updates(updates.select(table.schema.names)))
     # The stored side has at most one row per game and part, so no key of this join can be hot.
-    earlier = stored.join(arrived, "appid", "left_semi")
-    return latest_updates(earlier), latest_updates(earlier.unionByName(arrived))
+    earlier = stored.join(arrived, "appid", "left_semi").withColumn("was_stored", F.lit(True))
+    state = F.struct(*table.schema.names)
+    return (
+        earlier.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("appid")
+        .agg(
+            F.max_by(state, F.when(F.col("was_stored"), update_order())).alias("before"),
+            F.max_by(state, update_order()).alias("after"),
+        )
+    )
+
+
+def signed_listings(moves: DataFrame) -> DataFrame:
+    """What ``take_updates`` did as listings: ``sign`` is -1 for those that it replaced and 1 for their successors."""
+    states = F.array(*(F.col(side).withField("sign", F.lit(sign)) for side, sign in (("before", -1), ("after", 1))))
+    return listed(moves.select(F.inline(states)))
 
 
 class StoredCatalog(IncrementalJob):
     """The catalog with all updates so far, whatever the order and the cuts of the batches.
 
-    A batch writes only the games that it touches. They replace those games' older rows whenever the catalog is
-    read or its parts are folded, so merging a small batch does not rewrite a large catalog.
+    The table is merged on read: a batch writes only the games that it touches, and these hide those games'
+    older rows from then on. Merging a small batch therefore does not rewrite a large catalog.
     """
 
     OPENING = Table("opening", CATALOG)
@@ -60,9 +79,9 @@ def _sum_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("developer", "price").agg(F.sum("games").alias("games")).filter(F.col("games") != 0)
 
 
-def _tally(listings: DataFrame, sign: int) -> DataFrame:
+def _tally(listings: DataFrame, sign: Column) -> DataFrame:
     price = F.col("price")
-    return listings.select("developer", F.when(is_finite(price), price).alias("price"), F.lit(sign).alias("games"))
+    return listings.select("developer", F.when(is_finite(price), price).alias("price"), sign.alias("games"))
 
 
 class DeveloperReport(IncrementalJob):
@@ -85,34 +104,35 @@ class DeveloperReport(IncrementalJob):
         """Build the report on the catalog, before any batch of updates. Once it is built, this does nothing."""
 
         def build(tables: Version) -> None:
-            if tables.notes:
+            if tables.batches:
                 raise ValueError("the opening catalog must come before the first batch of updates")
             opening = tables.replace(self.OPENING, catalog)
-            self._publish(tables.replace(self.TALLIES, _sum_tallies(_tally(opening, 1))), tables)
+            self._publish(tables.replace(self.TALLIES, _sum_tallies(_tally(opening, F.lit(1)))), tables)
 
         self.store.once(OPENING_BATCH, build)
 
     def _update(self, updates: DataFrame, tables: Version) -> None:
-        before, after = take_updates(self.UPDATES, updates, tables)
-        first_updated = snapshot(after.select("appid").join(before, "appid", "left_anti"))
+        moves = snapshot(take_updates(self.UPDATES, updates, tables))
+        first_updated = moves.filter(F.col("before").isNull()).select("appid")
         replaced = lookup_join(tables.read(self.OPENING), first_updated, ["appid"], "left_semi")
-        moves = _tally(listed(after), 1).union(_tally(listed(before), -1)).union(_tally(replaced, -1))
-        moved = tables.append(self.TALLIES, _sum_tallies(moves))
-
-        # Inside a struct a null developer equals itself, so it is a key like any other.
-        key = F.struct("developer").alias("key")
-        affected = lookup_join(tables.unresolved(self.TALLIES).select("*", key), moved.select(key), ["key"], "left_semi")
+        entries = _tally(signed_listings(moves), F.col("sign")).union(_tally(replaced, F.lit(-1)))
+        moved = tables.append(self.TALLIES, _sum_tallies(entries))
+
+        # A hash is compact and matches the null developer too. A collision merely refreshes one more line.
+        key = F.xxhash64("developer").alias("key")
+        tallies = tables.unresolved(self.TALLIES).select("*", key)
+        affected = lookup_join(tallies, moved.select(key), ["key"], "left_semi")
+        # The rows of zero games give a line also to the developers whose tallies have all run out.
         self._publish(_sum_tallies(affected).unionByName(moved.withColumn("games", F.lit(0))), tables)
 
     def _publish(self, tallies: DataFrame, tables: Version) -> None:
         """Write new report lines for the developers in ``tallies``. A count of 0 retires a developer's line."""
-        edition = tables.notes["edition"] = tables.notes.get("edition", 0) + 1
         games, price = F.col("games"), F.col("price")
         lines = tallies.groupBy("developer").agg(
             F.sum(games).alias("count"),
             F.try_divide(F.sum(price * games), F.sum(F.when(price.isNotNull(), games))).alias("avg_price"),
         )
-        tables.append(self.REPORT, lines.withColumn("edition", F.lit(edition)))
+        tables.append(self.REPORT, lines.withColumn("edition", F.lit(tables.batches)))
 
     def result(self) -> DataFrame:
         """Each ``developer`` that has games, with their ``count`` and the mean of their finite prices."""

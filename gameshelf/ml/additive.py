@@ -12,15 +12,24 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.functions.lists import lower_token_set
 from gameshelf.functions.parsing import is_finite
-from gameshelf.ml.encoding import WEIGHT, assemble, on_log_grid, require_rows, token_indicators
+from gameshelf.ml.encoding import (
+    WEIGHT,
+    assemble,
+    collapse,
+    for_fitting,
+    genre_set,
+    on_log_grid,
+    require_rows,
+    token_indicators,
+    token_total,
+    weighted_mean,
+)
 from gameshelf.ml.genre_features import NUMBER_FEATURES, has_numbers
-from gameshelf.ml.popularity import constant_map, logistic, with_prediction
+from gameshelf.ml.popularity import logistic, with_prediction
 from gameshelf.ml.splits import DEFAULT_SEED, held_out
 from gameshelf.operators.audience import with_popularity_label
 from gameshelf.operators.cleaning import RATING_COLUMNS, drop_null_keys
-from gameshelf.sources.scratch import snapshot
 
 CURVE_PIECES = 8
 L2_PENALTY = 0.001
@@ -29,8 +38,12 @@ EFFECTS = ("genres_effect", "price_effect", "achievements_effect")
 Span = tuple[float, float]
 
 
-def _genre_set() -> Column:
-    return F.sort_array(lower_token_set(F.coalesce("genres", F.lit(""))))
+def _spans(cells: DataFrame, pieces: int) -> dict[str, list[Span]]:
+    """Cut each number's range at its quantiles. On the grid their histogram stays small however varied the values."""
+    shares = [piece / pieces for piece in range(pieces + 1)]
+    quantiles = (F.percentile(on_log_grid(F.col(name)), shares, F.col(WEIGHT)).alias(name) for name in NUMBER_FEATURES)
+    knots = cells.agg(*quantiles).first()
+    return {name: list(pairwise(sorted(set(knots[name])))) for name in NUMBER_FEATURES}
 
 
 def _ramp(name: str, span: Span) -> Column:
@@ -51,17 +64,14 @@ class AdditiveModel:
     @classmethod
     def fit(cls, labelled: DataFrame, pieces: int = CURVE_PIECES, penalty: float = L2_PENALTY) -> "AdditiveModel":
         """Learn from games with a ``label`` and finite numbers. Each span of a curve covers about as many games."""
-        grouped = labelled.groupBy(_genre_set().alias("genre_set"), *NUMBER_FEATURES, "label")
-        cells = require_rows(snapshot(grouped.agg(F.count("*").alias(WEIGHT))))
-
-        shares = [piece / pieces for piece in range(pieces + 1)]
-        knots = cells.agg(*(F.percentile(on_log_grid(F.col(name)), shares, F.col(WEIGHT)) for name in NUMBER_FEATURES)).first()
-        spans = {name: list(pairwise(sorted(set(found)))) for name, found in zip(NUMBER_FEATURES, knots, strict=True)}
+        games = labelled.withColumn("genre_set", genre_set())
+        cells = require_rows(collapse(games, ["genre_set", *NUMBER_FEATURES, "label"]))
+        spans = _spans(cells, pieces)
         ramps = {f"{name}_{place}": _ramp(name, span) for name in spans for place, span in enumerate(spans[name])}
 
-        indicators = token_indicators(cells, "genre_set", F.col(WEIGHT))
+        indicators = token_indicators(cells, "genre_set")
         encoded = assemble(indicators.transform(cells.withColumns(ramps)), ["genre_set_vector", *ramps], "features")
-        regression = LogisticRegression(regParam=penalty, weightCol=WEIGHT, tol=1e-4).fit(encoded)
+        regression = LogisticRegression(regParam=penalty, weightCol=WEIGHT, tol=1e-4).fit(for_fitting(encoded))
 
         weights = iter(regression.coefficients.toArray().tolist())
         model = cls(
@@ -69,30 +79,29 @@ class AdditiveModel:
             {genre: next(weights) for genre in indicators.vocabulary},
             {name: {span: next(weights) for span in spans[name]} for name in spans},
         )
-        means = (F.sum(part * F.col(WEIGHT)) / F.sum(WEIGHT) for part in model._parts(F.col("genre_set")))
+        means = map(weighted_mean, model._parts(F.col("genre_set")))
         return replace(model, means=tuple(cells.agg(*means).first()))
 
     def explain(self, games: DataFrame) -> DataFrame:
-        """Add ``baseline`` and the three ``EFFECTS``, which sum to the log-odds, then ``probability`` and ``prediction``.
+        """Add ``probability`` and ``prediction``, and the ``baseline`` and ``EFFECTS`` that sum to their log-odds.
 
         A missing price or achievement count has no effect: it is taken to be as good as an average one.
         """
         baseline = self.intercept + sum(self.means)
         effects = {
             name: F.coalesce(part - mean, F.lit(0.0))
-            for name, part, mean in zip(EFFECTS, self._parts(_genre_set()), self.means, strict=True)
+            for name, part, mean in zip(EFFECTS, self._parts(genre_set()), self.means, strict=True)
         }
         explained = games.withColumns({"baseline": F.lit(baseline), **effects})
-        return with_prediction(explained.withColumn("probability", logistic(sum(map(F.col, EFFECTS), F.col("baseline")))))
+        log_odds = sum(map(F.col, EFFECTS), F.col("baseline"))
+        return with_prediction(explained.withColumn("probability", logistic(log_odds)))
 
-    def _parts(self, genre_set: Column) -> list[Column]:
-        known = constant_map(self.genre_weights, "string")
-        genres = F.aggregate(genre_set, F.lit(0.0), lambda total, genre: total + F.coalesce(known[genre], F.lit(0.0)))
+    def _parts(self, genres: Column) -> list[Column]:
         curves = (
             F.when(is_finite(F.col(name)), sum((rise * _ramp(name, span) for span, rise in curve.items()), F.lit(0.0)))
             for name, curve in self.curves.items()
         )
-        return [genres, *curves]
+        return [token_total(genres, self.genre_weights), *curves]
 
 
 def _learnable(games: DataFrame) -> DataFrame:

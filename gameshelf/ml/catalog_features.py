@@ -12,6 +12,8 @@ from gameshelf.parallel import in_parallel
 VECTOR_COLUMNS = ("platformsIndex", "platformsVec", "average_playtime_vec", "scaled_playtime", "rawFeatures")
 
 _NUMBER_FEATURES = ("scaled_playtime", "price", "total_ratings")
+_SAVED_SUMMARY = "size bigint, mean double, deviation double"
+_SAVED_PLATFORMS = "platforms string, occurrences bigint, index int"
 
 
 def _prepared(games: DataFrame) -> DataFrame:
@@ -44,8 +46,8 @@ class CatalogEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CatalogEncoder":
         """Read a saved encoder."""
-        size, mean, deviation = spark.read.schema("size bigint, mean double, deviation double").parquet(f"{path}/summary").first()
-        table = spark.read.schema("platforms string, occurrences bigint, index int").parquet(f"{path}/platforms")
+        size, mean, deviation = spark.read.schema(_SAVED_SUMMARY).parquet(f"{path}/summary").first()
+        table = spark.read.schema(_SAVED_PLATFORMS).parquet(f"{path}/platforms")
         return cls(Dictionary("platforms", table, size), Scale(mean, deviation))
 
     @property
@@ -67,6 +69,16 @@ class CatalogEncoder:
             (F.col("platforms_index").isNotNull() & minutes.isNotNull()).alias("usable"),
         )
 
+    def with_numbers(self, games: DataFrame) -> DataFrame:
+        """The games and features of ``with_vectors``, with plain numbers in place of the vectors."""
+        return self.encode(games.filter(F.col("average_playtime").isNotNull())).select(
+            *games.columns,
+            "platforms_index",
+            self.platforms.slot(F.col("platforms_index")).alias("platform_slot"),
+            "scaled_playtime",
+            F.lit(self.feature_count).alias("feature_count"),
+        )
+
     def with_vectors(self, games: DataFrame, centre: bool = False) -> DataFrame:
         """Drop the games without a playtime and add the ``VECTOR_COLUMNS``. The games need ``total_ratings``.
 

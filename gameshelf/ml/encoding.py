@@ -1,13 +1,15 @@
 """Learned encodings: dictionaries of text values, indicator vectors and scales."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml.feature import CountVectorizerModel, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gameshelf.functions.lists import lower_token_set
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.operators.ordering import with_preceding
 from gameshelf.sources.scratch import snapshot
@@ -23,6 +25,11 @@ def collapse(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return snapshot(rows.groupBy(*columns).agg(F.count("*").alias(WEIGHT)))
 
 
+def weighted_mean(value: Column) -> Column:
+    """Aggregate: the mean over the rows that a collapsed table stands for."""
+    return F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT)
+
+
 def require_rows(training: DataFrame) -> DataFrame:
     """Refuse to learn from nothing."""
     if training.isEmpty():
@@ -71,14 +78,16 @@ class Dictionary:
 
     def with_index(self, rows: DataFrame, name: str, *extras: Column) -> DataFrame:
         """Add each row's index as ``name``, null for an unseen value, and ``extras`` from the table."""
-        return lookup_join(rows, self.table.select(self.column, F.col("index").alias(name), *extras), [self.column])
+        entries = self.table.select(self.column, F.col("index").alias(name), *extras)
+        return lookup_join(rows, entries, [self.column]).select(*rows.columns, *entries.columns[1:])
 
     def with_indicators(self, rows: DataFrame, index: str, name: str) -> DataFrame:
         """Add the sparse indicator vector for an index column. An unseen value sets no indicator."""
         width = max(self.slots, 1)
         position = F.coalesce(self.slot(F.col(index)), F.lit(width)).cast("double")
         # Declaring the number of values spares the encoder a pass over the rows.
-        declared = rows.select("*", position.alias("_position", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}}))
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+        declared = rows.select("*", position.alias("_position", metadata=metadata))
         return OneHotEncoder(inputCol="_position", outputCol=name).fit(declared).transform(declared).drop("_position")
 
 
@@ -98,9 +107,8 @@ class Scale:
     def fit_collapsed(cls, cells: DataFrame, column: str) -> "Scale":
         """Measure a column of a ``collapse``d table, as if each row stood there ``weight`` times."""
         value, weight = F.col(column), F.col(WEIGHT)
-        # Measured from the minimum, the mean of a constant column is exact and its deviation exactly zero.
-        least = cells.agg(F.min(value)).scalar()
-        mean = cells.agg(F.min(value) + F.sum(weight * (value - least)) / F.sum(weight)).first()[0]
+        # The mean of a constant column must be exact for its deviation to be exactly zero.
+        mean = cells.agg(F.when(F.min(value) == F.max(value), F.min(value)).otherwise(weighted_mean(value))).first()[0]
         variance = F.try_divide(F.sum(weight * F.pow(value - F.lit(mean), 2)), F.sum(weight) - 1)
         return cls(mean, cells.agg(F.sqrt(variance)).first()[0])
 
@@ -116,23 +124,40 @@ def assemble(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=name, handleInvalid="keep").transform(rows)
 
 
+def for_fitting(encoded: DataFrame) -> DataFrame:
+    """Store ``label``, ``weight`` and ``features``, so that the passes of a fit do not build the vectors again."""
+    return snapshot(encoded.select("label", WEIGHT, "features"))
+
+
+def genre_set() -> Column:
+    """A listing's distinct lower-case genres in sorted order; empty for a missing list."""
+    return F.sort_array(lower_token_set(F.coalesce("genres", F.lit(""))))
+
+
 def token_indicators(
-    training: DataFrame, column: str, weight: Column | None = None, min_rows: int = 1, size: int = VOCABULARY_SIZE
+    cells: DataFrame, column: str, min_rows: int = 1, size: int = VOCABULARY_SIZE
 ) -> CountVectorizerModel:
-    """A stage that turns an array column into ``<column>_vector``, with an indicator for each of the commonest tokens.
+    """A stage that turns an array column of collapsed rows into ``<column>_vector``, an indicator per common token.
 
     ``size`` sets the width of the model. Rows with other tokens are still used; those tokens carry no weight.
     """
-    counts = (
-        training.select(F.explode(column).alias("token"), (F.lit(1) if weight is None else weight).alias("rows"))
-        .groupBy("token")
-        .agg(F.sum("rows").alias("rows"))
-    )
+    counts = cells.select(F.explode(column).alias("token"), WEIGHT).groupBy("token").agg(F.sum(WEIGHT).alias("rows"))
     commonest = counts.filter(F.col("rows") >= min_rows).orderBy(F.desc("rows"), "token").take(size)
     vocabulary = [row.token for row in commonest] or [""]
     return CountVectorizerModel.from_vocabulary(vocabulary, column, f"{column}_vector", binary=True)
 
 
+def token_weights(tokens: Column, weights: Mapping[str, float]) -> Column:
+    """The weight of each of a row's tokens; null for one that has none."""
+    known = F.create_map(*map(F.lit, chain.from_iterable(weights.items())))
+    return F.transform(tokens, lambda token: F.try_element_at(known, token))
+
+
+def token_total(tokens: Column, weights: Mapping[str, float]) -> Column:
+    """The sum of the weights of a row's tokens."""
+    return F.aggregate(token_weights(tokens, weights), F.lit(0.0), lambda total, weight: total + F.zeroifnull(weight))
+
+
 def signed_log(value: Column) -> Column:
     """``ln(1 + x)``, mirrored for negative values: it tames heavy tails and keeps the order."""
     return F.signum(value) * F.log1p(F.abs(value.cast("double")))

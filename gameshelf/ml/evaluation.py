@@ -23,13 +23,16 @@ THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 FIRST_TEST_YEAR = 2022
 QUICK_ITERATIONS = 10
 
+# The loss settles long before the weights do, so fits that are only compared by it can stop early.
+_LOSS_TOLERANCE = 1e-3
+
 
 def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(WEIGHT))), F.lit(0))
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
-    """One row on collapsed predictions: the share that is right, and the share of the commoner label to compare with."""
+    """One row on collapsed predictions: the share that is right, beside the share of the commoner label."""
     label, rows = F.col("label"), F.sum(WEIGHT)
     return scored.agg(
         _rows_where(F.lit(True)).alias("test_rows"),
@@ -50,7 +53,7 @@ class HoldOut:
     def run(
         cls, listings: DataFrame, identity: str, seed: int = DEFAULT_SEED, max_iterations: int = QUICK_ITERATIONS
     ) -> "HoldOut":
-        """Split and fit. ``identity`` names a column that tells listings apart, so that repeats are drawn separately."""
+        """Split and fit. The ``identity`` column tells listings apart, so that repeats are drawn separately."""
         rows = genre_rows(listings).withColumn("is_test", held_out(identity, "genre_no", seed=seed))
         training = TrainingSet.of(rows, ["is_test"])
         training.encoder.genres.require_choice()
@@ -126,7 +129,8 @@ def weights_by_penalty(games: DataFrame, penalties: Sequence[float] = PENALTIES)
         fitted = training.fit(Settings(penalty)).weights
         return fitted.filter(F.col("weight").isNotNull()).select(F.lit(float(penalty)).alias("penalty"), "*")
 
-    return reduce(DataFrame.union, in_parallel(games.sparkSession, (partial(weights, penalty) for penalty in penalties)))
+    tables = in_parallel(games.sparkSession, (partial(weights, penalty) for penalty in penalties))
+    return reduce(DataFrame.union, tables)
 
 
 def cross_validate(
@@ -146,11 +150,12 @@ def cross_validate(
     def held_out_loss(settings: Settings, fold: int) -> float:
         in_fold = F.col("fold") == fold
         predicted = training.regression(settings, ~in_fold).transform(training.cells.filter(in_fold))
+        # The loss is ln(1 + e^x) of the log-odds against the true label, written so that it cannot overflow.
         against = F.get(vector_to_array("rawPrediction"), 1 - F.col("label"))
         loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
         return predicted.agg(F.sum(loss * F.col(WEIGHT))).first()[0] / fold_rows[fold]
 
-    grid = [Settings(penalty, l1_share) for penalty, l1_share in product(penalties, l1_shares)]
+    grid = [Settings(*choice, tolerance=_LOSS_TOLERANCE) for choice in product(penalties, l1_shares)]
     trials = list(product(grid, fold_rows))
     losses = dict(zip(trials, in_parallel(spark, (partial(held_out_loss, *trial) for trial in trials)), strict=True))
     mean_loss = {settings: fmean(losses[settings, fold] for fold in fold_rows) for settings in grid}

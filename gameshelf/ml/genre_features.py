@@ -68,13 +68,16 @@ class GenreEncoder:
     def fit(cls, cells: DataFrame) -> "GenreEncoder":
         """Learn from collapsed ``genre_rows``. All number the genres; only those with numbers shape the scales."""
         usable = cells.filter(has_numbers())
-        rows, own = usable.agg(F.sum(WEIGHT)).scalar(), F.col("usable")
         counts = cells.groupBy("genre").agg(
-            F.sum(WEIGHT).alias("occurrences"), F.sum(F.when(has_numbers(), F.col(WEIGHT)).otherwise(0)).alias("usable")
+            F.sum(WEIGHT).alias("occurrences"),
+            F.sum(F.when(has_numbers(), F.col(WEIGHT)).otherwise(0)).alias("ones"),
         )
-        deviation = F.sqrt(F.try_divide(own, rows) * F.try_divide(rows - own, rows - 1))
+        # An indicator's deviation follows from how many of the rows set it.
+        ones, rows = F.col("ones"), usable.agg(F.sum(WEIGHT)).scalar()
+        deviation = F.sqrt(F.try_divide(ones, rows) * F.try_divide(rows - ones, rows - 1))
+        genres = counts.select("genre", "occurrences", deviation.alias("deviation"))
         learning = [
-            partial(Dictionary.from_counts, counts.select("genre", "occurrences", deviation.alias("deviation")), "genre"),
+            partial(Dictionary.from_counts, genres, "genre"),
             *(partial(Scale.fit_collapsed, usable, name) for name in NUMBER_FEATURES),
         ]
         return cls(*in_parallel(cells.sparkSession, learning))
@@ -103,4 +106,5 @@ class GenreEncoder:
         rows = self.genres.with_indicators(rows, "genre_index", "genreVec")
         rows = Interaction(inputCols=["genreVec", "scaled_genre"], outputCol="_scaled_genres").transform(rows)
         rows = assemble(rows, ["genreVec", *NUMBER_FEATURES], "rawFeatures")
-        return assemble(rows, ["_scaled_genres", "scaled_price", "scaled_achievements"], "features").drop("_scaled_genres")
+        rows = assemble(rows, ["_scaled_genres", "scaled_price", "scaled_achievements"], "features")
+        return rows.drop("_scaled_genres")

@@ -1,67 +1,89 @@
-"""Estimate playtime from a game's audience and other facts, so that games without one need not be dropped."""
+"""Estimate playtime from a game's audience and other facts, so that games without one need not be dropped.
+
+The estimate is built in two steps. A ridge regression weighs the mean playtime of the game's owner range against
+its price, achievements and reviews; a second one explains what is left by the game's genres. Both are fitted on
+group means, so each step reads the catalog once.
+"""
+
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.functions.listing import clamped_playtime
-from gameshelf.functions.lists import lower_token_set
+from gameshelf.functions.listing import MAX_PLAYTIME, clamped_playtime
 from gameshelf.functions.parsing import is_finite
-from gameshelf.ml.encoding import require_rows, signed_log, token_indicators
+from gameshelf.ml.encoding import (
+    WEIGHT,
+    assemble,
+    for_fitting,
+    genre_set,
+    require_rows,
+    signed_log,
+    token_indicators,
+    token_total,
+    weighted_mean,
+)
 from gameshelf.ml.splits import DEFAULT_SEED, held_out
 from gameshelf.operators.cleaning import drop_null_keys
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import snapshot
 
-RIDGE_PENALTY = 0.05
-# A genre or category on fewer training rows than this would only fit noise.
-MIN_TOKEN_ROWS = 50
+RIDGE_PENALTY = 0.01
+# A genre on fewer training rows than this would only fit noise.
+MIN_GENRE_ROWS = 50
 
 _NUMBERS = ("price", "achievements", "positive_ratings", "negative_ratings")
-_LISTS = ("genres", "categories")
-
-
-def _number_features() -> dict[str, Column]:
-    features = {}
-    for name in _NUMBERS:
-        known = is_finite(F.col(name))
-        features[f"{name}_log"] = F.when(known, signed_log(F.col(name))).otherwise(0.0)
-        features[f"{name}_missing"] = F.when(known, 0.0).otherwise(1.0)
-    return features
 
 
 def estimate_playtime(games: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``log_playtime``, ``is_test`` and an always finite ``estimate`` of it to the listings with an appid.
+    """Add ``log_playtime``, which is ``ln(1 + minutes)``, ``is_test`` and an always finite ``estimate``.
 
-    The scale is ``ln(1 + minutes)``. The estimate starts from the mean of the training games with the same owner
-    range; a ridge regression, solved in a single pass, weighs that against the other facts.
+    Listings without an appid are left out, because the games to hold out are drawn by it.
     """
-    numbers = _number_features()
     rows = drop_null_keys(games, ["appid"]).withColumns(
-        {
-            "log_playtime": F.log1p(clamped_playtime(F.col("average_playtime"))),
-            "is_test": held_out("appid", seed=seed),
-            **numbers,
-            **{f"{name}_set": lower_token_set(F.coalesce(name, F.lit(""))) for name in _LISTS},
-        }
+        {"log_playtime": F.log1p(clamped_playtime(F.col("average_playtime"))), "is_test": held_out("appid", seed=seed)}
     )
-    teaches = ~F.col("is_test") & F.col("average_playtime").isNotNull()
-
-    by_owners = rows.filter(teaches).groupBy("owners").agg(F.sum("log_playtime").alias("total"), F.count("*").alias("games"))
-    by_owners = require_rows(snapshot(by_owners))
-    overall = by_owners.agg(F.sum("total") / F.sum("games")).first()[0]
-    typical = by_owners.select("owners", (F.col("total") / F.col("games")).alias("typical"))
-    rows = lookup_join(rows, typical, ["owners"]).fillna(overall, ["typical"])
-
-    training = rows.filter(teaches)
-    indicators = [token_indicators(training, f"{name}_set", min_rows=MIN_TOKEN_ROWS) for name in _LISTS]
-    stages = [
-        *indicators,
-        VectorAssembler(inputCols=["typical", *numbers, *(stage.getOutputCol() for stage in indicators)], outputCol="features"),
-        LinearRegression(labelCol="log_playtime", predictionCol="estimate", regParam=RIDGE_PENALTY, solver="normal"),
-    ]
-    estimated = Pipeline(stages=stages).fit(training).transform(rows)
-    possible = F.log1p(clamped_playtime(F.expm1("estimate")))
-    return estimated.select(*games.columns, "log_playtime", "is_test", possible.alias("estimate"))
+    estimated = _with_audience_estimate(rows)
+    estimate = F.col("estimate") + _genre_correction(estimated)
+    possible = F.greatest(F.lit(0.0), F.least(estimate, F.log1p(F.lit(MAX_PLAYTIME))))
+    return estimated.select(*rows.columns, possible.alias("estimate"))
+
+
+def _training(rows: DataFrame) -> DataFrame:
+    return rows.filter(~F.col("is_test") & F.col("average_playtime").isNotNull())
+
+
+def _ridge(groups: DataFrame, features: Sequence[str]) -> tuple[float, list[float]]:
+    """The intercept and coefficients that best explain the groups' ``mean``, weighted by their sizes."""
+    regression = LinearRegression(weightCol=WEIGHT, regParam=RIDGE_PENALTY, solver="normal")
+    fitted = regression.fit(for_fitting(assemble(groups, features, "features").withColumnRenamed("mean", "label")))
+    return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+
+def _with_audience_estimate(rows: DataFrame) -> DataFrame:
+    logs = {f"log_{name}": F.when(is_finite(F.col(name)), signed_log(F.col(name))) for name in _NUMBERS}
+    rows = rows.withColumns(logs)
+    grid = _training(rows).groupBy("owners", *(F.rint(name).alias(f"cell_{name}") for name in logs))
+    centres = [F.avg(name).alias(name) for name in logs]
+    cells = require_rows(snapshot(grid.agg(F.avg("log_playtime").alias("mean"), F.count("*").alias(WEIGHT), *centres)))
+
+    mean = weighted_mean(F.col("mean"))
+    by_owners = snapshot(cells.groupBy("owners").agg(mean.alias("typical")))
+    features = {
+        "typical": F.coalesce("typical", F.lit(cells.agg(mean).first()[0])),
+        **{name: F.coalesce(name, F.lit(0.0)) for name in logs},
+        **{f"no_{name}": F.col(name).isNull().cast("double") for name in logs},
+    }
+    intercept, slopes = _ridge(lookup_join(cells, by_owners, ["owners"]).withColumns(features), list(features))
+    terms = (slope * feature for slope, feature in zip(slopes, features.values(), strict=True))
+    return lookup_join(rows, by_owners, ["owners"]).withColumn("estimate", sum(terms, F.lit(intercept)))
+
+
+def _genre_correction(estimated: DataFrame) -> Column:
+    error = F.col("log_playtime") - F.col("estimate")
+    lists = _training(estimated).groupBy("genres").agg(F.avg(error).alias("mean"), F.count("*").alias(WEIGHT))
+    lists = snapshot(lists.withColumn("genre_set", genre_set()))
+    indicators = token_indicators(lists, "genre_set", MIN_GENRE_ROWS)
+    intercept, effects = _ridge(indicators.transform(lists), [indicators.getOutputCol()])
+    return intercept + token_total(genre_set(), dict(zip(indicators.vocabulary, effects, strict=True)))

@@ -1,16 +1,16 @@
 """The popularity model: an elastic-net logistic regression on a game's genre, price and achievements."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.lists import lower_tokens
-from gameshelf.ml.encoding import WEIGHT, collapse, require_rows
+from gameshelf.ml.encoding import WEIGHT, collapse, require_rows, token_weights
 from gameshelf.ml.genre_features import FEATURE_SOURCES, NUMBER_FEATURES, GenreEncoder, has_numbers
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import snapshot
@@ -25,11 +25,12 @@ INLINE_WEIGHTS = 1_000
 
 @dataclass(frozen=True)
 class Settings:
-    """The strength of the penalty, the part of it that is L1, and the most steps that the solver may take."""
+    """The strength of the penalty, the part of it that is L1, and when the solver stops."""
 
     penalty: float = 0.3
     l1_share: float = 0.8
     max_iterations: int = 200
+    tolerance: float = 1e-8
 
 
 def logistic(log_odds: Column) -> Column:
@@ -42,11 +43,6 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
 
 
-def constant_map(entries: dict, key_type: str) -> Column:
-    """A small dictionary of numbers as a map literal."""
-    return F.create_map(*map(F.lit, chain.from_iterable(entries.items()))).cast(f"map<{key_type},double>")
-
-
 @dataclass(frozen=True)
 class PopularityModel:
     """A fitted model as a table: each ``feature``, the ``deviation`` that it is divided by and its ``weight``.
@@ -75,17 +71,19 @@ class PopularityModel:
         """
         slopes, terms = self._slopes, F.col("_terms")
         shared = sum((F.col(name) * slopes[name] for name in NUMBER_FEATURES), F.lit(slopes[INTERCEPT]))
-        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + logistic(shared + F.coalesce(term, F.lit(0.0))))
+        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + logistic(shared + F.zeroifnull(term)))
         scored = has_numbers() & (F.size(terms) > 0)
-        return with_prediction(
+        no_terms = F.array().cast("array<double>")
+        return (
             self._with_terms(listings, genres)
-            .withColumn("_terms", F.coalesce(terms, F.array().cast("array<double>")))
+            .withColumn("_terms", F.coalesce(terms, no_terms))
             .select(
                 *listings.columns,
                 F.size(F.filter(terms, F.isnull)).alias("unseen_genres"),
                 scored.alias("scored"),
                 F.when(scored, total / F.size(terms)).alias("probability"),
             )
+            .transform(with_prediction)
         )
 
     @property
@@ -104,10 +102,13 @@ class PopularityModel:
 
     def _with_terms(self, listings: DataFrame, genres: str) -> DataFrame:
         """Add ``_terms``: the slope of each genre token, null for an unseen one."""
-        inline = {name.removeprefix(GENRE_PREFIX): slope for name, slope in self._slopes.items() if name.startswith(GENRE_PREFIX)}
+        inline = {
+            feature.removeprefix(GENRE_PREFIX): slope
+            for feature, slope in self._slopes.items()
+            if feature.startswith(GENRE_PREFIX)
+        }
         if inline:
-            known = constant_map(inline, "string")
-            return listings.withColumn("_terms", F.transform(lower_tokens(genres), lambda token: known[token]))
+            return listings.withColumn("_terms", token_weights(lower_tokens(genres), inline))
         used = listings.select(genres).distinct().withColumn("token", F.explode(lower_tokens(genres)))
         used = used.withColumn("feature", F.concat(F.lit(GENRE_PREFIX), "token"))
         slopes = F.sort_array(F.collect_list(F.struct("slope")))["slope"]
@@ -137,7 +138,7 @@ class TrainingSet:
             regParam=settings.penalty,
             elasticNetParam=settings.l1_share,
             maxIter=settings.max_iterations,
-            tol=1e-8,
+            tol=settings.tolerance,
             standardization=False,
             weightCol=WEIGHT,
         ).fit(require_rows(cells))
@@ -156,10 +157,11 @@ class TrainingSet:
             row("achievements", self.encoder.achievements.deviation, achievements),
         )
         genres = self.encoder.genres
-        slot_weights = F.split(F.lit(",".join(map(repr, by_slot))), ",").cast("array<double>")
+        # As one text the weights reach Spark in a single call, however many genres there are.
+        slot_weights = F.from_json(F.lit(json.dumps(by_slot)), "array<double>")
         per_genre = genres.table.select(
             F.concat(F.lit(GENRE_PREFIX), "genre").alias("feature"),
             "deviation",
             F.get(slot_weights, genres.slot(F.col("index"))).alias("weight"),
         )
-        return PopularityModel(per_genre.union(self.cells.sparkSession.range(1, numPartitions=1).select(F.inline(shared))))
+        return PopularityModel(per_genre.union(self.cells.sparkSession.tvf.inline(shared)))

@@ -31,26 +31,32 @@ Centres = list[list[float]]
 
 
 def segment_games(games: DataFrame, segments: int = SEGMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``total_ratings``, a ``segment`` from 0 and the ``distance`` to its mean to the games with sound ``MEASURES``.
+    """Add a ``segment`` from 0 and the ``distance`` to its mean to the games whose ``MEASURES`` are all sound.
 
     Distances are taken between the standardised values of ``ln(1 + x)``.
     """
     rows = with_total_ratings(games)
     for name in MEASURES:
         rows = rows.filter((F.col(name) >= 0) & is_finite(F.col(name)))
-    scales = rows.agg(*(F.array(F.avg(F.log1p(name)), F.stddev_samp(F.log1p(name))) for name in MEASURES)).first()
-    points = rows.withColumns(
-        {axis: Scale(*scale).apply(F.log1p(name), centre=True) for axis, name, scale in zip(_AXES, MEASURES, scales, strict=True)}
+    points = _with_axes(rows)
+    centres, means = _settle(points, _search(points, segments, seed))
+    return (
+        points.withColumn("segment", _nearest(centres))
+        .withColumn("distance", F.sqrt(F.get(_squared_distances(means), "segment")))
+        .drop(*_AXES)
     )
 
-    centres, means = _settle(points, _search(points, segments, seed))
-    segmented = points.withColumn("segment", _nearest(centres))
-    return segmented.select(*rows.columns, "segment", F.sqrt(F.get(_squared_distances(means), "segment")).alias("distance"))
+
+def _with_axes(rows: DataFrame) -> DataFrame:
+    logs = dict(zip(_AXES, map(F.log1p, MEASURES), strict=True))
+    scales = rows.agg(*(F.array(F.avg(log), F.stddev_samp(log)).alias(axis) for axis, log in logs.items())).first()
+    return rows.withColumns({axis: Scale(*scales[axis]).apply(log, centre=True) for axis, log in logs.items()})
 
 
 def _squared_distances(centres: Centres) -> Column:
     def to(centre: list[float]) -> str:
-        return " + ".join(f"pow({axis} - ({position!r}D), 2)" for axis, position in zip(_AXES, centre, strict=True))
+        gaps = (f"({axis} - ({position!r}D))" for axis, position in zip(_AXES, centre, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     return F.array(*(F.expr(to(centre)) for centre in centres)).cast("array<double>")
 
@@ -63,7 +69,9 @@ def _nearest(centres: Centres) -> Column:
 def _search(points: DataFrame, segments: int, seed: int) -> Centres:
     """The centres of the best of several k-means runs; fewer than asked only if there are fewer different points."""
     grid = points.groupBy(*(F.rint(F.col(axis) * _CELLS_PER_DEVIATION).alias(f"cell{axis}") for axis in _AXES))
-    cells = snapshot(grid.agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias(WEIGHT)).sortWithinPartitions(*_AXES))
+    cells = grid.agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias(WEIGHT))
+    # The seeded start of k-means depends on the order of the rows.
+    cells = snapshot(cells.sortWithinPartitions(*cells.columns))
     occupied = cells.count()
     if occupied < segments:
         cells = collapse(points, _AXES)
@@ -84,13 +92,13 @@ def _search(points: DataFrame, segments: int, seed: int) -> Centres:
 
 def _settle(points: DataFrame, centres: Centres) -> tuple[Centres, Centres]:
     """Take k-means steps on the real games until they are stable. Returns the centres and their segments' means."""
-    previous = None
+    mean, previous = F.array(*map(F.avg, _AXES)), None
     for _ in range(_MAX_REFINEMENTS):
         moved = _nearest(previous) != F.col("segment") if previous else F.lit(True)
         found = (
             points.withColumn("segment", _nearest(centres))
             .groupBy("segment")
-            .agg(F.array(*map(F.avg, _AXES)).alias("mean"), F.count("*").alias("games"), F.count_if(moved).alias("moved"))
+            .agg(mean.alias("mean"), F.count("*").alias("games"), F.count_if(moved).alias("moved"))
             .collect()
         )
         if sum(row.moved for row in found) <= _RESTLESS_SHARE * sum(row.games for row in found):

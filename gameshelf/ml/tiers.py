@@ -22,7 +22,8 @@ _LOGS = tuple(f"{name}_log" for name in _NUMBERS)
 
 def _with_inputs(rows: DataFrame) -> DataFrame:
     logs = {log: signed_log(F.col(level)) for log, level in zip(_LOGS, _LEVELS, strict=True)}
-    return rows.withColumns({**logs, "free": (F.col("price_level") == 0).cast("double"), "systems": F.array("platforms")})
+    is_free = (F.col("price_level") == 0).cast("double")
+    return rows.withColumns({**logs, "free": is_free, "systems": F.array("platforms")})
 
 
 def predict_tiers(games: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -46,11 +47,10 @@ def predict_tiers(games: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     tiers = F.lit(list(TIERS))
     training = _with_inputs(cells).withColumn("label", F.array_position(tiers, F.col("rating_category")) - 1)
     stages = [
-        token_indicators(training, "systems", F.col(WEIGHT)),
+        token_indicators(training, "systems"),
         VectorAssembler(inputCols=[*_LEVELS, *_LOGS, "free", "systems_vector"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=L2_PENALTY, weightCol=WEIGHT, tol=1e-3),
     ]
     predicted = Pipeline(stages=stages).fit(training).transform(_with_inputs(rows))
-    return predicted.select(
-        *games.columns, "rating_category", "is_test", F.get(tiers, F.col("prediction").cast("int")).alias("predicted_category")
-    )
+    category = F.get(tiers, F.col("prediction").cast("int"))
+    return predicted.select(*games.columns, "rating_category", "is_test", category.alias("predicted_category"))

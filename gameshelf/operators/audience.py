@@ -1,6 +1,5 @@
 """How games are received: review features, audience sizes, playtime and how these move together."""
 
-from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -63,8 +62,8 @@ def with_rating_features(games: DataFrame) -> DataFrame:
 def most_owned(games: DataFrame, places: int = 10) -> DataFrame:
     """The games with the greatest owner ranges by number, with their ``place``. Ties share one and all stay."""
     ranges = drop_null_keys(games).select(*GAME_KEY, owner_range(F.col("owners")).alias("range"))
-    ranges = contenders(ranges.filter(F.col("range").isNotNull()), None, GAME_KEY, "range", places)
-    best = snapshot(ranges.groupBy(*GAME_KEY).agg(F.max("range").alias("range")))
+    ranges = contenders(ranges, [], GAME_KEY, "range", places)
+    best = snapshot(ranges.groupBy(*GAME_KEY).agg(F.max("range").alias("range")).dropna())
 
     # Any number of games may tie, so places are worked out on the top ranges: at most ``places`` rows.
     top = best.groupBy("range").count().orderBy(F.desc("range")).take(places)
@@ -84,9 +83,10 @@ def playtime_by_owners(games: DataFrame) -> DataFrame:
     """
     minutes = F.col("minutes")
     histogram = (
-        games.select(owner_range(F.col("owners")).alias("range"), clamped_playtime(F.col("average_playtime")).alias("minutes"))
-        .groupBy("range.owners_low", "range.owners_high", minutes)
+        games.groupBy("owners", clamped_playtime(F.col("average_playtime")).alias("minutes"))
         .count()
+        .withColumn("range", owner_range(F.col("owners")))
+        .select("range.*", "minutes", "count")
     )
     timed = F.sum(F.when(minutes.isNotNull(), F.col("count")).otherwise(0))
     quantiles = F.percentile(minutes, [0.5, 0.9], F.col("count"))
@@ -132,47 +132,53 @@ def catalog_cube(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _mean_ranks(rows: DataFrame) -> DataFrame:
+    """Each ``value`` of each column, numbered as ``measure``, with its ``count`` and the ``rank`` its rows share."""
+    values = rows.select(F.posexplode(F.array(*rows.columns)).alias("measure", "value"))
+    histogram = values.groupBy("measure", "value").count()
+    ranked = with_preceding(histogram, ["measure"], ["value"], totals={"below": F.col("count")})
+    return snapshot(ranked.withColumn("rank", F.col("below") + (F.col("count") + 1) / 2))
+
+
+def _centred(rows: DataFrame) -> DataFrame:
+    """``value_<column>`` and ``rank_<column>``, each less its mean; null throughout for a constant column."""
+    names, ranks = rows.columns, _mean_ranks(rows)
+    means = [(F.sum(F.col(kind) * F.col("count")) / F.sum("count")).alias(kind) for kind in ("value", "rank")]
+    varying = ranks.groupBy("measure").agg(*means, F.count("*").alias("values")).filter(F.col("values") > 1)
+    centres = {row.measure: (row.value, row.rank) for row in varying.collect()}
+
+    centred = []
+    for measure, name in enumerate(names):
+        own_ranks = ranks.filter(F.col("measure") == measure).select("value", "rank").toDF(name, f"rank_{name}")
+        rows = lookup_join(rows, own_ranks, [name])
+        mean_value, mean_rank = centres.get(measure, (None, None))
+        centred.append((F.col(name) - mean_value).alias(f"value_{name}"))
+        centred.append((F.col(f"rank_{name}") - mean_rank).alias(f"rank_{name}"))
+    return rows.select(centred)
+
+
 def correlations(rows: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of each pair of columns, which must be finite doubles.
 
     Ranks come from each column's histogram rather than from sorting the rows: equal values share their mean
     rank, and a value held by a third of the rows is still one line. A constant column gives null.
     """
-    names = sorted(rows.columns)
-    histogram = rows.select(F.posexplode(F.array(*names)).alias("measure", "value")).groupBy("measure", "value").count()
-    ranked = with_preceding(histogram, ["measure"], ["value"], totals={"below": F.col("count")})
-    ranks = snapshot(ranked.withColumn("rank", F.col("below") + (F.col("count") + 1) / 2))
-
-    def weighted_mean(name: str) -> Column:
-        return (F.sum(F.col(name) * F.col("count")) / F.sum("count")).alias(name)
-
-    summary = ranks.groupBy("measure").agg(weighted_mean("value"), weighted_mean("rank"), F.count("*").alias("values"))
-    centres = {names[row.measure]: row for row in summary.filter(F.col("values") > 1).collect()}
-
-    def centred(kind: str, name: str) -> Column:
-        centre = F.lit(centres[name][kind] if name in centres else None).cast("double")
-        return (F.col(name if kind == "value" else f"rank_{name}") - centre).alias(f"{kind}_{name}")
-
-    for measure, name in enumerate(names):
-        own = ranks.filter(F.col("measure") == measure).select("value", "rank").toDF(name, f"rank_{name}")
-        rows = lookup_join(rows, own, [name])
-    rows = rows.select([centred(kind, name) for kind in ("value", "rank") for name in names])
 
-    def coefficient(a: str, b: str, kind: str) -> Column:
-        x, y = F.col(f"{kind}_{a}"), F.col(f"{kind}_{b}")
+    def coefficient(a: str, b: str) -> Column:
+        x, y = F.col(a), F.col(b)
         return F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x)) * F.sqrt(F.sum(y * y)))
 
     def pair(a: str, b: str) -> Column:
-        by = partial(coefficient, a, b)
         return F.struct(
             F.lit(a).alias("measure_a"),
             F.lit(b).alias("measure_b"),
             F.count("*").alias("games"),
-            by("value").alias("pearson"),
-            by("rank").alias("spearman"),
+            coefficient(f"value_{a}", f"value_{b}").alias("pearson"),
+            coefficient(f"rank_{a}", f"rank_{b}").alias("spearman"),
         )
 
-    return rows.agg(F.array(*(pair(a, b) for a, b in combinations(names, 2))).alias("pairs")).select(F.inline("pairs"))
+    pairs = [pair(a, b) for a, b in combinations(sorted(rows.columns), 2)]
+    return _centred(rows).agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
 def metric_correlations(games: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Tags and features that games have together."""
 
-import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +10,21 @@ from gameshelf.functions.ratings import is_popular
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import scratch_table, snapshot
 
-# A longer tag list is cut into blocks of this size, and its pairs are made block by block in different tasks.
-TAG_BLOCK = 128
+# A longer tag list is cut into blocks of this size. Equal blocks are merged and spread over the tasks before
+# their pairs are made, so no row ever yields more than this number squared.
+TAG_BLOCK = 16
 
 
 def _pairs_in_lists(lists: DataFrame, block: int) -> DataFrame:
     """Each listing's own pairs of tags. Listings are never paired with each other."""
-    size = F.size("tags")
+    size = F.col("length")
     short = (
         lists.filter(size <= block)
-        .select("popular", "tags", F.posexplode("tags").alias("place", "tag_a"))
+        .select("*", F.posexplode("tags").alias("place", "tag_a"))
         .select("tag_a", F.explode(F.slice("tags", F.col("place") + 2, size)).alias("tag_b"), "popular")
     )
     long = (
-        lists.filter(F.col("length") > block)
+        lists.filter(size > block)
         .withColumn("start_a", F.explode(F.sequence(F.lit(1), size, F.lit(block))))
         .withColumn("start_b", F.explode(F.sequence("start_a", size, F.lit(block))))
         .select(F.slice("tags", "start_a", block).alias("a"), F.slice("tags", "start_b", block).alias("b"), "popular")
@@ -39,7 +39,9 @@ def _pairs_in_lists(lists: DataFrame, block: int) -> DataFrame:
 
 def tag_pairs(games: DataFrame, block: int = TAG_BLOCK) -> DataFrame:
     """Every two community tags that share a listing: how often, their ``lift`` and how many of these are popular."""
-    tagged = games.select(F.sort_array(lower_token_set("steamspy_tags")).alias("tags"), is_popular().cast("int").alias("popular"))
+    tagged = games.select(
+        F.sort_array(lower_token_set("steamspy_tags")).alias("tags"), is_popular().cast("int").alias("popular")
+    )
     lists = scratch_table(tagged.withColumn("length", F.size("tags"))).filter(F.col("length") > 0)
     singles = snapshot(lists.select(F.explode("tags").alias("tag")).groupBy("tag").count())
     pairs = (
@@ -53,20 +55,40 @@ def tag_pairs(games: DataFrame, block: int = TAG_BLOCK) -> DataFrame:
     return pairs.select("tag_a", "tag_b", "games", "games_a", "games_b", lift.alias("lift"), "popular_games")
 
 
+def frequent_sets(baskets: DataFrame, min_count: float) -> DataFrame:
+    """Every set of ``items`` that baskets with a total ``count`` of at least ``min_count`` hold in full.
+
+    The sets grow by one item per pass (pattern growth). Each row is a frequent set with the ``rest`` of the
+    items that may still join it in some baskets. Equal rows merge as they would in a prefix tree, but they stay
+    spread over the cluster, also for an item that nearly every basket has.
+    """
+    total = F.sum("count").alias("count")
+    singles = baskets.withColumn("item", F.explode("items")).groupBy("item").agg(total)
+    # At a threshold of one basket in n, there are at most n frequent items for each item of an average basket.
+    frequent = singles.filter(F.col("count") >= min_count).agg(F.collect_list("item")).scalar()
+    rest = F.sort_array(F.array_intersect("items", frequent))
+    growing = snapshot(baskets.select(F.array().cast("array<string>").alias("items"), rest.alias("rest"), "count"))
+
+    found = []
+    while not found or not found[-1].isEmpty():
+        longer = growing.select("*", F.posexplode("rest").alias("place", "item")).groupBy(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        )
+        longer = snapshot(longer.agg(total))
+        found.append(snapshot(longer.groupBy("items").agg(total).filter(F.col("count") >= min_count)))
+        growing = lookup_join(longer, found[-1], ["items"], "left_semi")
+    return reduce(DataFrame.union, found)
+
+
 def frequent_category_sets(games: DataFrame, min_percent: float = 1) -> DataFrame:
     """Every set of feature categories that at least ``min_percent`` of the listings with a category offer in full."""
-    has_category = F.btrim("categories", F.lit(SEPARATOR)) != ""
-    baskets = games.filter(has_category).select(token_set("categories").alias("items"))
-    listings = max(baskets.count(), 1)
-    # Half a listing below the exact count keeps the miner's floating-point threshold from cutting one too high.
-    support = (math.ceil(listings * min_percent / 100) - 0.5) / listings
-    return (
-        FPGrowth(minSupport=support)
-        .fit(baskets)
-        .freqItemsets.select(
-            F.array_join(F.sort_array("items"), SEPARATOR).alias("category_set"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("games"),
-            (F.col("freq") / listings).alias("support"),
-        )
+    baskets = games.groupBy("categories").count().select(token_set("categories").alias("items"), "count")
+    baskets = snapshot(baskets).filter(F.size("items") > 0)
+    listings = baskets.agg(F.sum("count")).first()[0] or 0
+    return frequent_sets(baskets, listings * min_percent / 100).select(
+        F.array_join("items", SEPARATOR).alias("category_set"),
+        F.size("items").alias("set_size"),
+        F.col("count").alias("games"),
+        F.try_divide("count", F.lit(listings)).alias("support"),
     )

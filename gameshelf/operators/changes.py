@@ -43,7 +43,8 @@ def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     latest = snapshot(latest_updates(updates).select("appid", "delisted", F.struct(*compared).alias("new")))
 
     bits = {name: 1 << place for place, name in enumerate(compared)}
-    differences = sum(F.when(F.col(name).eqNullSafe(F.col("new")[name]), 0).otherwise(bit) for name, bit in bits.items())
+    differs = {name: ~F.col(name).eqNullSafe(F.col("new")[name]) for name in compared}
+    differences = sum(F.when(differs[name], bit).otherwise(0) for name, bit in bits.items())
     known = (
         lookup_join(catalog, latest.drop("delisted"), ["appid"], "inner")
         .groupBy("appid")
@@ -80,7 +81,8 @@ def price_periods(points: DataFrame) -> DataFrame:
     states = points.select("appid", F.col("changed_at").alias("valid_from"), state.alias("state"))
     turns = with_preceding(states, ["appid"], ["valid_from"], previous={"before": F.col("state")})
     turns = turns.filter(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
-    periods = with_preceding(turns, ["appid"], [-F.unix_micros("valid_from")], previous={"valid_to": F.col("valid_from")})
+    latest_first = [-F.unix_micros("valid_from")]
+    periods = with_preceding(turns, ["appid"], latest_first, previous={"valid_to": F.col("valid_from")})
     return periods.filter(~F.col("state.delisted")).select("appid", "valid_from", "valid_to", "state.price")
 
 

@@ -1,4 +1,7 @@
-"""Genres and platforms as markets. A listing counts once under each of its tokens, whatever their case or order."""
+"""Genres and platforms as markets. A listing counts once under each of its tokens, whatever their case or order.
+
+Most listings share their list text with many others, so they are summed by it first and each text is split once.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from gameshelf.functions.lists import lower_token_set
 from gameshelf.functions.parsing import is_finite
 from gameshelf.functions.ratings import is_popular
 from gameshelf.operators.audience import pooled_share
-from gameshelf.operators.cleaning import default_platform, drop_null_keys
+from gameshelf.operators.cleaning import RATING_COLUMNS, default_platform, drop_null_keys
 from gameshelf.operators.leaders import contenders
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.operators.ordering import with_preceding
@@ -23,67 +26,76 @@ def per_genre(games: DataFrame) -> DataFrame:
 
 def releases(games: DataFrame, years: tuple[int, int] = RELEASE_YEARS) -> DataFrame:
     """The typed listings released within ``years``, with their ``release_year``."""
-    return games.filter(released_within(F.col("release_date"), years)).withColumn("release_year", F.year("release_date"))
+    day = F.col("release_date")
+    return games.filter(released_within(day, years)).withColumn("release_year", F.year(day))
+
+
+def _games(name: str = "games") -> Column:
+    return F.sum("count").alias(name)
 
 
 def _with_yearly_share(counts: DataFrame, released: DataFrame) -> DataFrame:
     """Add ``share``: ``games`` over all releases of the year. The broadcast has one row per year."""
-    totals = released.groupBy("release_year").agg(F.count("*").alias("released"))
-    return counts.join(F.broadcast(totals), "release_year").withColumn("share", F.col("games") / F.col("released"))
+    totals = released.groupBy("release_year").count()
+    share = F.col("games") / F.col("count")
+    return counts.join(F.broadcast(totals), "release_year").select(*counts.columns, share.alias("share"))
 
 
 def genre_popularity(games: DataFrame) -> DataFrame:
     """Each genre's share of popular games, its ``lift`` over the whole catalog and its share of positive reviews."""
     rated = games.filter((F.col("positive_ratings") >= 0) & (F.col("negative_ratings") >= 0))
-    overall_share = rated.agg(F.avg(is_popular().cast("int"))).scalar()
-    share = F.count_if(is_popular()) / F.count("*")
-    genres = per_genre(rated).groupBy("genre").agg(
-        F.count("*").alias("games"),
-        F.count_if(is_popular()).alias("popular_games"),
-        share.alias("popular_share"),
-        pooled_share().alias("positive_share"),
+    lists = rated.groupBy("genres").agg(
+        F.count("*").alias("count"),
+        F.count_if(is_popular()).alias("popular"),
+        *(F.sum(F.col(name).cast("double")).alias(name) for name in RATING_COLUMNS),
+    )
+    figures = [_games(), F.sum("popular").alias("popular_games"), pooled_share().alias("positive_share")]
+    share = F.col("popular_games") / F.col("games")
+    lift = F.try_divide(share, rated.agg(F.avg(is_popular().cast("int"))).scalar())
+    return (
+        per_genre(lists)
+        .groupBy("genre")
+        .agg(*figures)
+        .select("genre", "games", "popular_games", share.alias("popular_share"), lift.alias("lift"), "positive_share")
     )
-    lift = F.try_divide("popular_share", overall_share).alias("lift")
-    return genres.select("genre", "games", "popular_games", "popular_share", lift, "positive_share")
 
 
 def genre_year_trends(games: DataFrame, years: tuple[int, int] = RELEASE_YEARS) -> DataFrame:
     """Each genre's releases, share and place per year, and its growth over the calendar year before."""
     released = releases(games, years)
-    counts = _with_yearly_share(per_genre(released).groupBy("release_year", "genre").agg(F.count("*").alias("games")), released)
+    lists = released.groupBy("release_year", "genres").count()
+    counts = per_genre(lists).groupBy("release_year", "genre").agg(_games())
     year_before = Window.partitionBy("genre").orderBy("release_year").rangeBetween(-1, -1)
-    previous = F.coalesce(F.sum("games").over(year_before), F.lit(0))
-    return counts.select(
-        "release_year",
-        "genre",
-        "games",
-        "share",
-        F.rank().over(Window.partitionBy("release_year").orderBy(F.desc("games"))).alias("place"),
-        previous.alias("previous_games"),
-    ).withColumn("growth", F.try_divide(F.col("games") - F.col("previous_games"), "previous_games"))
+    return (
+        _with_yearly_share(counts, released)
+        .withColumn("place", F.rank().over(Window.partitionBy("release_year").orderBy(F.desc("games"))))
+        .withColumn("previous_games", F.zeroifnull(F.sum("games").over(year_before)))
+        .withColumn("growth", F.try_divide(F.col("games") - F.col("previous_games"), "previous_games"))
+    )
 
 
 def platform_support_by_year(games: DataFrame, years: tuple[int, int] = RELEASE_YEARS) -> DataFrame:
     """Each platform's releases, exclusives and share per year, and the size of its library so far."""
-    released = releases(games, years)
-    supported = default_platform(released).withColumn("systems", lower_token_set("platforms"))
+    released, systems = releases(games, years), lower_token_set("platforms")
     counts = (
-        supported.select("release_year", (F.size("systems") == 1).alias("alone"), F.explode_outer("systems").alias("platform"))
-        .filter(F.col("platform").isNotNull())
+        default_platform(released)
+        .groupBy("release_year", "platforms")
+        .count()
+        .withColumn("alone", F.when(F.size(systems) == 1, F.col("count")).otherwise(0))
+        .withColumn("platform", F.explode(systems))
         .groupBy("release_year", "platform")
-        .agg(F.count("*").alias("games"), F.count_if("alone").alias("exclusives"))
+        .agg(_games(), F.sum("alone").alias("exclusives"))
     )
     to_date = F.sum("games").over(Window.partitionBy("platform").orderBy("release_year"))
-    return _with_yearly_share(counts, released).select(
-        "release_year", "platform", "games", "exclusives", "share", to_date.alias("games_to_date")
-    )
+    return _with_yearly_share(counts, released).withColumn("games_to_date", to_date)
 
 
 def top_games_per_genre(games: DataFrame, places: int = 10) -> DataFrame:
     """Each genre's games with the most positive reviews; a game listed twice counts once, with its best count."""
     score = "positive_ratings"
     rows = per_genre(drop_null_keys(games, [*GAME_KEY, score])).select("genre", *GAME_KEY, score)
-    best = contenders(rows, "genre", GAME_KEY, score, places).groupBy("genre", *GAME_KEY).agg(F.max(score).alias(score))
+    rows = contenders(rows, ["genre"], GAME_KEY, score, places)
+    best = rows.groupBy("genre", *GAME_KEY).agg(F.max(score).alias(score))
     # Spark applies the limit on the row number in each task before it shuffles, so mass ties stay spread out.
     place = F.row_number().over(Window.partitionBy("genre").orderBy(F.desc(score), *GAME_KEY))
     return best.select("genre", place.alias("place"), *GAME_KEY, score).filter(F.col("place") <= places)
@@ -95,9 +107,10 @@ def genre_price_position(games: DataFrame) -> DataFrame:
     Both come from a histogram of prices per genre; the listings themselves are never sorted or grouped.
     """
     price, cheaper, total = F.col("price"), F.col("cheaper"), F.col("total")
-    paid = per_genre(games.filter((price > 0) & is_finite(price))).select(*GAME_KEY, "genre", "price")
-    histogram = with_preceding(paid.groupBy("genre", "price").count(), ["genre"], ["price"], totals={"cheaper": F.col("count")})
-    histogram = lookup_join(histogram, snapshot(histogram.groupBy("genre").agg(F.sum("count").alias("total"))), ["genre"])
+    paid = games.filter((price > 0) & is_finite(price))
+    histogram = per_genre(paid.groupBy("genres", "price").count()).groupBy("genre", "price").agg(_games("count"))
+    histogram = with_preceding(histogram, ["genre"], ["price"], totals={"cheaper": F.col("count")})
+    histogram = lookup_join(histogram, snapshot(histogram.groupBy("genre").agg(_games("total"))), ["genre"])
 
     def price_at(position: Column) -> Column:
         return F.max(F.when(cheaper <= F.floor(position), price))
@@ -107,4 +120,5 @@ def genre_price_position(games: DataFrame) -> DataFrame:
     positions = lookup_join(histogram, medians, ["genre"]).select(
         "genre", "price", "genre_median", (cheaper / total).alias("cheaper_share")
     )
-    return lookup_join(paid, snapshot(positions), ["genre", "price"]).select(*paid.columns, "genre_median", "cheaper_share")
+    placed = lookup_join(per_genre(paid).select(*GAME_KEY, "genre", "price"), snapshot(positions), ["genre", "price"])
+    return placed.select(*GAME_KEY, *positions.columns)

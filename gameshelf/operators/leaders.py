@@ -11,17 +11,14 @@ from gameshelf.sources.scratch import snapshot
 _BUCKETS_PER_PLACE = 16
 
 
-def contenders(rows: DataFrame, group: str | None, identity: Sequence[str], score: str, places: int) -> DataFrame:
+def contenders(rows: DataFrame, groups: Sequence[str], identity: Sequence[str], score: str, places: int) -> DataFrame:
     """The rows that can matter to a group's best ``places`` identities, each judged by its best row.
 
-    The identities are hashed into a few buckets. The ``places``-th best of the buckets' best scores is reached
-    by at least that many different identities, so no lower row can win or tie. Ties at the cut all stay.
+    The identities are hashed into a fixed number of buckets. The ``places``-th best of the buckets' best scores is
+    reached by at least that many different identities, so no lower row can win or tie. Ties at the cut all stay.
     """
-    grouped = rows.withColumn("_group", F.col(group) if group else F.lit(0))
     bucket = F.pmod(F.xxhash64(*identity), F.lit(places * _BUCKETS_PER_PLACE))
-    bests = grouped.groupBy("_group", bucket).agg(F.max(score).alias("_floor"))
-    floors = bests.groupBy("_group").agg(
-        F.get(F.sort_array(F.collect_list("_floor"), asc=False), places - 1).alias("_floor")
-    )
-    judged = lookup_join(grouped, snapshot(floors), ["_group"])
+    bests = rows.groupBy(*groups, bucket).agg(F.max(score).alias("best"))
+    floors = bests.groupBy(*groups).agg(F.get(F.sort_array(F.collect_list("best"), False), places - 1).alias("_floor"))
+    judged = lookup_join(rows, snapshot(floors), groups) if groups else rows.withColumn("_floor", floors.scalar())
     return judged.filter(F.col("_floor").isNull() | (F.col(score) >= F.col("_floor"))).select(rows.columns)

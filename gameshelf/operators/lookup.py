@@ -26,6 +26,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if how == "inner" and fits_broadcast(table.select(keys)):
+        rows = rows.join(F.broadcast(table.select(keys)), keys, "left_semi")
     spread = _frequent_keys(rows, keys)
     # A row's partition is the same when a task is retried, and unlike a hash it tells exact copies apart.
     salted_rows = _with_salt(rows, spread, keys, F.spark_partition_id() % _salt_count())

@@ -71,8 +71,8 @@ def _carried_over(
 ) -> DataFrame:
     """What earlier slices hand on. Only a slice's first and last group can cross its edges: two rows a slice."""
     keyed = sliced.withColumn("_group", _group(groups))
-    edges = keyed.groupBy(_SLICE).agg(F.min("_group").alias("_first"), F.max("_group").alias("_last"))
-    on_edge = keyed.join(F.broadcast(edges), _SLICE).filter(F.col("_group").isin(F.col("_first"), F.col("_last")))
+    edges = keyed.groupBy(_SLICE).agg(F.array(F.min("_group"), F.max("_group")).alias("_edge_groups"))
+    on_edge = keyed.join(F.broadcast(edges), _SLICE).filter(F.array_contains("_edge_groups", F.col("_group")))
     handed_on = on_edge.groupBy(_SLICE, "_group").agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
         *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),

@@ -17,8 +17,9 @@ VERDICTS = ("null_key", "duplicate", "bad_date", "year_range", KEPT)
 
 def with_cleaning_rule(raw: DataFrame, position: str, years: tuple[int, int] = RELEASE_YEARS) -> DataFrame:
     """Add ``rule``: the first reason for which cleaning drops the row, or ``kept``."""
-    games = cleaning.drop_null_keys(raw).groupBy(*GAME_KEY).agg(F.min(position).alias("_first"), F.count("*").alias("_n"))
-    repeated = snapshot(games.filter(F.col("_n") > 1).drop("_n"))
+    games = cleaning.drop_null_keys(raw).groupBy(*GAME_KEY)
+    firsts = games.agg(F.min(position).alias("_first"), F.count("*").alias("copies"))
+    repeated = snapshot(firsts.filter(F.col("copies") > 1).drop("copies"))
     year = cleaning.release_year()
     rule = (
         F.when(F.col("appid").isNull() | F.col("name").isNull(), "null_key")

@@ -38,8 +38,8 @@ _AFTER_STUDIOS = {
 
 # An exporter may have cut a shifted record back to size; up to this many lost last fields are allowed for.
 _LOST_FIELDS = 3
-# A shift must beat the record as written by this score, which is more than one odd value can earn.
-_CONVINCING_GAIN = 3
+# A shift must reach this score, and gain as much over the record as written: more than one odd value can earn.
+_CONVINCING = 3
 
 
 def _fit(shapes: Mapping[str, str], shift: Column) -> Column:
@@ -54,19 +54,22 @@ def _fit(shapes: Mapping[str, str], shift: Column) -> Column:
 
 def _best_shift(shapes: Mapping[str, str], largest: Column) -> Column:
     """The smallest of the best fitting shifts from 0 to ``largest``."""
-    fits = F.transform(F.sequence(F.lit(0), largest), lambda shift: F.struct(-_fit(shapes, shift), shift.alias("shift")))
-    return F.array_min(fits)["shift"]
+
+    def ranked(shift: Column) -> Column:
+        return F.struct(-_fit(shapes, shift), shift.alias("shift"))
+
+    return F.array_min(F.transform(F.sequence(F.lit(0), largest), ranked))["shift"]
 
 
 def _with_shifts(records: DataFrame) -> DataFrame:
     """Add the record's whole ``shift``, 0 if it needs none."""
     surplus = F.greatest(F.col("field_count") - _WIDTH, F.lit(0))
-    damaged = F.col("problem").isNotNull()
-    gain = _fit(_AFTER_STUDIOS, F.col("shift")) - _fit(_AFTER_STUDIOS, F.lit(0))
+    damaged, shift = F.col("problem").isNotNull(), F.col("shift")
+    gain = _fit(_AFTER_STUDIOS, shift) - F.greatest(_fit(_AFTER_STUDIOS, F.lit(0)), F.lit(0))
     return (
         records.withColumn("fields", F.when(damaged, csv_lines.all_fields(F.col("line"))))
         .withColumn("shift", F.when(damaged, _best_shift(_AFTER_STUDIOS, surplus + _LOST_FIELDS)))
-        .withColumn("shift", F.when((F.col("shift") > 0) & (gain >= _CONVINCING_GAIN), F.col("shift")).otherwise(0))
+        .withColumn("shift", F.when((shift > 0) & (gain >= _CONVINCING), shift).otherwise(0))
     )
 
 

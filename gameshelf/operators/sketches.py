@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gameshelf.functions.listing import RELEASE_YEARS
@@ -12,8 +12,8 @@ from gameshelf.operators.profiling import per_column
 
 # 2**14 registers: a standard error of 0.8% in at most 16 KiB.
 DISTINCT_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+# A quantile summary of this size is off by about 0.04% in rank and takes some 200 KiB.
+QUANTILE_SKETCH_SIZE = 8_192
 PERCENTILES = (25, 50, 75, 90, 99)
 QUANTILE_MEASURES = ("price", "average_playtime", "positive_ratings")
 
@@ -23,20 +23,17 @@ _MERGE_GROUPS = 256
 _COUNTERS_PER_SHARE = 21
 
 
-def _distinct_sketch(name: str) -> Column:
-    """Values are hashed first because the sketch takes few types and ignores empty text."""
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), DISTINCT_PRECISION)
-
-
-def _by_merge_group(frame: DataFrame):
-    return frame.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge_group")
+def _by_merge_group(frame: DataFrame, *keys: str) -> GroupedData:
+    return frame.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge_group", *keys)
 
 
 def column_distincts(frame: DataFrame) -> DataFrame:
     """For every column, the exact number of non-null values and an estimate of the different ones."""
-    partial = _by_merge_group(frame).agg(
-        *(F.struct(F.count(name).alias("filled"), _distinct_sketch(name).alias("sketch")).alias(name) for name in frame.columns)
-    )
+
+    def summary(name: str) -> Column:
+        # Values are hashed first because the sketch takes few types and ignores empty text.
+        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), DISTINCT_PRECISION)
+        return F.struct(F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
 
     def merged(name: str) -> list[Column]:
         return [
@@ -44,6 +41,7 @@ def column_distincts(frame: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"])).alias("distinct_estimate"),
         ]
 
+    partial = _by_merge_group(frame).agg(*map(summary, frame.columns))
     return per_column(partial, frame.columns, merged)
 
 
@@ -51,19 +49,21 @@ def genre_quantiles(
     games: DataFrame, measures: Sequence[str] = QUANTILE_MEASURES, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Estimated percentiles of each measure's finite, non-negative values per genre. An estimate is a real value."""
-
-    def summary(measure: str) -> Column:
-        value = F.when((F.col(measure) >= 0) & is_finite(F.col(measure)), F.col(measure).cast("double"))
-        estimates = F.percentile_approx(value, [percent / 100 for percent in percentiles], QUANTILE_ACCURACY)
-        return F.struct(F.lit(measure).alias("measure"), F.count(value).alias("value_count"), estimates.alias("estimates"))
-
+    values = games.withColumns(
+        {name: F.when((F.col(name) >= 0) & is_finite(F.col(name)), F.col(name).cast("double")) for name in measures}
+    )
+    partial = _by_merge_group(per_genre(values), "genre").agg(
+        *(F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in measures)
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percentiles]))
     return (
-        per_genre(games)
-        .groupBy("genre")
-        .agg(F.array(*map(summary, measures)).alias("summaries"))
-        .select("genre", F.inline("summaries"))
-        .select("*", F.posexplode("estimates").alias("place", "estimate"))
-        .select("genre", "measure", F.get(F.lit(list(percentiles)), "place").alias("percentile"), "value_count", "estimate")
+        partial.unpivot("genre", list(measures), "measure", "sketch")
+        .groupBy("genre", "measure")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .filter(F.col("value_count") > 0)
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), estimates)).alias("percentile", "estimate"))
+        .select("genre", "measure", "percentile", "value_count", "estimate")
     )
 
 
@@ -88,9 +88,11 @@ def dominant_values(frame: DataFrame, column: str, share: float = 0.002) -> Data
 
 def developer_summaries(games: DataFrame, years: tuple[int, int] = RELEASE_YEARS) -> DataFrame:
     """Per genre and release year, the exact number of listings and a ``sketch`` of their developers, for storing."""
-    credited = per_genre(releases(games.filter(F.col("developer").isNotNull()), years))
-    return credited.groupBy("genre", "release_year").agg(
-        F.count("*").alias("games"), _distinct_sketch("developer").alias("sketch")
+    credited = releases(games.filter(F.col("developer").isNotNull()), years)
+    return (
+        per_genre(credited.withColumn("studio", F.xxhash64("developer")))
+        .groupBy("genre", "release_year")
+        .agg(F.count("*").alias("games"), F.hll_sketch_agg("studio", DISTINCT_PRECISION).alias("sketch"))
     )
 
 

@@ -52,9 +52,8 @@ def publisher_owner_share(games: DataFrame) -> DataFrame:
         .agg(F.max(F.col("range.owners_low") + F.col("range.owners_high")).alias("doubled"))
         .filter(doubled.isNotNull())
     )
-    publishers = snapshot(
-        per_game.groupBy("publisher").agg(F.count("*").alias("games"), F.sum(doubled.cast("decimal(18,0)")).alias("doubled"))
-    )
+    owned = F.sum(doubled.cast("decimal(18,0)"))
+    publishers = snapshot(per_game.groupBy("publisher").agg(F.count("*").alias("games"), owned.alias("doubled")))
 
     sizes = publishers.groupBy("doubled").agg(F.count("*").alias("tied"), F.sum("doubled").alias("owned"))
     ranked = with_preceding(sizes, [], [-doubled], totals={"ahead": F.col("tied"), "owned_ahead": F.col("owned")})

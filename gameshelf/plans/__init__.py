@@ -2,3 +2,29 @@
 
 A ``*_sql`` module states, in DuckDB's SQL, what the queries of the module beside it return. The tests compare the two.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("reports", "files", "cleaning", "features", "models", "market", "estimates", "updates", "streams")
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries by name, topic by topic."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function)
+    }
+
+
+def _is_query(function: Callable) -> bool:
+    shape = signature(function)
+    return list(shape.parameters) == ["spark", "data_dir"] and shape.return_annotation is DataFrame

@@ -64,10 +64,11 @@ PRICE_SUMMARY = f"""
 SELECT count(*) AS games, avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
 FROM ({CLEAN_CATALOG})"""
 
+_BY_ALL_COLUMNS = ", ".join(f"{name} NULLS FIRST" for name in CATALOG_COLUMNS)
 DEDUPE_BY_KEY = f"""
 SELECT *, count(*) OVER (PARTITION BY appid, name) AS copies
 FROM game_catalog WHERE appid IS NOT NULL AND name IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY appid, name ORDER BY {" NULLS FIRST, ".join(CATALOG_COLUMNS)} NULLS FIRST) = 1"""
+QUALIFY row_number() OVER (PARTITION BY appid, name ORDER BY {_BY_ALL_COLUMNS}) = 1"""
 
 _DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in CATALOG_COLUMNS)
 APPID_CONFLICTS = f"""
@@ -95,7 +96,9 @@ def _per_raw_row(**columns: str) -> str:
 
 FILL_REQUIRED_AGE = _per_raw_row(required_age="coalesce(required_age, 0)")
 
-FILL_UNKNOWN_STUDIO = _per_raw_row(developer="coalesce(developer, 'Unknown')", publisher="coalesce(publisher, 'Unknown')")
+FILL_UNKNOWN_STUDIO = _per_raw_row(
+    developer="coalesce(developer, 'Unknown')", publisher="coalesce(publisher, 'Unknown')"
+)
 
 DEFAULT_PLATFORM = _per_raw_row(platforms="coalesce(platforms, 'windows')")
 

@@ -1,12 +1,12 @@
 """Feature tables for models, as a whole and one step at a time. Vectors are returned as plain columns."""
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.jobs import preparation
 from gameshelf.ml import genre_features
-from gameshelf.ml.catalog_features import VECTOR_COLUMNS, CatalogEncoder
+from gameshelf.ml.catalog_features import CatalogEncoder
 from gameshelf.ml.encoding import Dictionary, Scale, assemble, collapse
 from gameshelf.ml.genre_features import FEATURE_SOURCES, NUMBER_FEATURES, GenreEncoder, genre_rows
 from gameshelf.ml.splits import held_out
@@ -22,10 +22,6 @@ from gameshelf.sources.tables import game_catalog, new_releases, raw_catalog
 _GENRE_ROW = ("row_id", "genre_no", "genre")
 
 
-def _set_slot(indicators: str) -> Column:
-    return (F.nullif(F.array_position(vector_to_array(indicators), 1.0), F.lit(0)) - 1).cast("int")
-
-
 def _nonzero_entries(rows: DataFrame, key: tuple[str, ...], vector: str) -> DataFrame:
     """A vector column as a sparse matrix: a row per key and nonzero ``slot``, with its ``value``."""
     entries = rows.select(*key, F.posexplode(vector_to_array(vector)).alias("slot", "value"))
@@ -36,6 +32,11 @@ def _review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_catalog(spark, data_dir).select(*GAME_KEY, *RATING_COLUMNS)
 
 
+def _cleaned_values(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """The cleaned games that have a value in ``column``, stored so that learning and encoding clean only once."""
+    return snapshot(cleaned_columns(spark, data_dir, column).select(*GAME_KEY, column).dropna())
+
+
 def _encoded_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = genre_rows(raw_catalog(spark, data_dir))
     encoder = GenreEncoder.fit(collapse(rows, FEATURE_SOURCES))
@@ -47,19 +48,14 @@ def _indicators(rows: DataFrame, column: str) -> DataFrame:
     dictionary = Dictionary.fit(rows, column)
     dictionary.require_choice()
     encoded = dictionary.with_indicators(dictionary.with_index(rows, "index"), "index", "indicators")
-    return encoded.select(*rows.columns, _set_slot("indicators").alias("slot"), F.lit(dictionary.slots).alias("slot_count"))
+    slot = F.nullifzero(F.array_position(vector_to_array("indicators"), 1.0)).cast("int") - 1
+    return encoded.select(*rows.columns, slot.alias("slot"), F.lit(dictionary.slots).alias("slot_count"))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job on the archived CSV files, and return the exported games with their features."""
-    features = preparation.run(spark, unpacked_catalog(spark, data_dir), scratch_folder(spark), csv_options=UNPACKED_OPTIONS)
-    return features.select(
-        *(name for name in features.columns if name not in VECTOR_COLUMNS),
-        F.col("platformsIndex").cast("int").alias("platforms_index"),
-        _set_slot("platformsVec").alias("platform_slot"),
-        vector_to_array("scaled_playtime")[0].alias("scaled_playtime"),
-        F.size(vector_to_array("rawFeatures")).alias("feature_count"),
-    )
+    files = unpacked_catalog(spark, data_dir, ordered=True)
+    return preparation.run(spark, files, scratch_folder(spark), csv_options=UNPACKED_OPTIONS)
 
 
 def new_release_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +86,10 @@ def genre_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model's labelled rows with their raw and scaled vectors, and return their features as numbers."""
-    numbers = [*_GENRE_ROW, "label", "genre_slot", "scaled_genre", "scaled_price", "scaled_achievements", "feature_count"]
-    return scratch_table(_encoded_genre_rows(spark, data_dir).select(*numbers, "rawFeatures", "features")).select(numbers)
+    scaled = ("scaled_genre", "scaled_price", "scaled_achievements")
+    numbers = [*_GENRE_ROW, "label", "genre_slot", *scaled, "feature_count"]
+    stored = scratch_table(_encoded_genre_rows(spark, data_dir).select(*numbers, "rawFeatures", "features"))
+    return stored.select(numbers)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,24 +124,25 @@ def popularity_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned game's platform list, numbered by falling frequency."""
-    games = snapshot(cleaned_columns(spark, data_dir, "platforms").select(*GAME_KEY, "platforms"))
-    return Dictionary.fit(games, "platforms").with_index(games, "platforms_index").select(*games.columns, "platforms_index")
+    games = _cleaned_values(spark, data_dir, "platforms")
+    return Dictionary.fit(games, "platforms").with_index(games, "platforms_index")
 
 
 def onehot_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator that each cleaned game's platform list sets, and the number of indicators."""
-    return _indicators(snapshot(cleaned_columns(spark, data_dir, "platforms").select(*GAME_KEY, "platforms")), "platforms")
+    return _indicators(_cleaned_values(spark, data_dir, "platforms"), "platforms")
 
 
 def vectorize_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned games that have a playtime, with it as a vector of length one, written as in an export."""
     timed = cleaned_columns(spark, data_dir, "average_playtime").dropna(subset="average_playtime")
-    return assemble(timed, ["average_playtime"], "average_playtime_vec").select(*GAME_KEY, F.col("average_playtime_vec").cast("string"))
+    vectors = assemble(timed, ["average_playtime"], "average_playtime_vec")
+    return vectors.select(*GAME_KEY, F.col("average_playtime_vec").cast("string"))
 
 
 def scale_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned games that have a playtime, with it divided by its standard deviation."""
-    timed = snapshot(cleaned_columns(spark, data_dir, "average_playtime").select(*GAME_KEY, "average_playtime").dropna())
+    timed = _cleaned_values(spark, data_dir, "average_playtime")
     return timed.withColumn("scaled_playtime", Scale.fit(timed, "average_playtime").apply(F.col("average_playtime")))
 
 
@@ -162,7 +161,9 @@ def cast_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's genre list as the model reads it, in lower case and without empty tokens, and its length."""
     tokenized = genre_features.tokenize_genres(raw_catalog(spark, data_dir))
-    return tokenized.select("row_id", F.array_join("genre_tokens", ";").alias("genres"), F.array_size("genre_tokens").alias("genre_count"))
+    return tokenized.select(
+        "row_id", F.array_join("genre_tokens", ";").alias("genres"), F.array_size("genre_tokens").alias("genre_count")
+    )
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ FROM (SELECT appid, name, coalesce(positive_ratings, 0) AS positive_ratings,
              coalesce(negative_ratings, 0) AS negative_ratings FROM game_catalog)"""
 
 GENRE_ENCODING = f"""
-WITH genre_rows AS (SELECT unnest({_TOKENS}) AS genre FROM game_catalog WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(price))
+WITH genre_rows AS (SELECT unnest({_TOKENS}) AS genre FROM game_catalog
+                    WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(price))
 SELECT genre, occurrences, idx AS genre_index, slot, k - 1 AS slot_count
 FROM ({frequency_index("genre_rows", "genre")})"""
 

@@ -16,10 +16,8 @@ SELECT file_name, column_name, filled, inferred_type, overall_type
 FROM (SELECT file_name, column_name, count(value) AS filled, {_NARROWEST} AS inferred_type FROM cells GROUP BY 1, 2)
 JOIN (SELECT column_name, {_NARROWEST} AS overall_type FROM cells GROUP BY 1) USING (column_name)"""
 
-_MISFITS = " ".join(
-    f"WHEN {field.name} IS NOT NULL AND ({typed(field.name, field.dataType.simpleString())}) IS NULL THEN '{field.name}'"
-    for field in CATALOG
-)
+_TYPED = {field.name: typed(field.name, field.dataType.simpleString()) for field in CATALOG}
+_MISFITS = " ".join(f"WHEN {name} IS NOT NULL AND ({value}) IS NULL THEN '{name}'" for name, value in _TYPED.items())
 CSV_VALIDATED_LOAD = f"""
 SELECT line_id, file_name, line_no, field_count,
        CASE WHEN field_count <> 18 THEN 'field_count' {_MISFITS}

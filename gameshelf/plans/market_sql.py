@@ -38,7 +38,8 @@ FROM game_catalog WHERE achievements >= 0 AND positive_ratings >= 0 AND negative
 
 _MEASURES = ("achievements", "average_playtime", "negative_ratings", "owners", "positive_ratings", "price")
 _RANKS = ", ".join(
-    f"rank() OVER (ORDER BY {name}) + (count(*) OVER (PARTITION BY {name}) - 1) / 2 AS rank_{name}" for name in _MEASURES
+    f"rank() OVER (ORDER BY {name}) + (count(*) OVER (PARTITION BY {name}) - 1) / 2 AS rank_{name}"
+    for name in _MEASURES
 )
 METRIC_CORRELATIONS = f"""
 WITH measured AS (SELECT achievements, average_playtime, negative_ratings, owners_low AS owners, positive_ratings, price
@@ -105,7 +106,8 @@ SELECT studio, count(*) AS games, count(DISTINCT publisher) AS publishers, min(r
 FROM credited LEFT JOIN main USING (studio) GROUP BY studio"""
 
 PUBLISHER_OWNER_SHARE = f"""
-WITH per_game AS (SELECT coalesce(publisher, 'Unknown') AS publisher, appid, max((owners_low + owners_high) / 2) AS owned
+WITH per_game AS (SELECT coalesce(publisher, 'Unknown') AS publisher, appid,
+                         max((owners_low + owners_high) / 2) AS owned
                   FROM ({OWNED_GAMES}) WHERE appid IS NOT NULL AND owners_low IS NOT NULL GROUP BY 1, 2)
 SELECT *, rank() OVER biggest AS place, est_owners / nullif(sum(est_owners) OVER (), 0) AS share,
        sum(est_owners) OVER biggest / nullif(sum(est_owners) OVER (), 0) AS cumulative_share

@@ -25,7 +25,7 @@ def saved_popularity_model(spark: SparkSession, data_dir: str) -> str:
 
 def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model job on the archived CSV files: a prediction per record and genre, with the held-out accuracy."""
-    trial = popularity_job.run(spark, unpacked_catalog(spark, data_dir), csv_options=UNPACKED_OPTIONS)
+    trial = popularity_job.run(spark, unpacked_catalog(spark, data_dir, ordered=True), csv_options=UNPACKED_OPTIONS)
     accuracy = F.lit(trial.figures.accuracy).cast("double").alias("test_accuracy")
     return trial.predictions().select(*GAME_KEY, *FEATURE_SOURCES, *_PREDICTION, accuracy)
 
@@ -37,8 +37,8 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model's predictions for the held-out fifth of the raw catalog's model rows."""
-    predictions = evaluation.HoldOut.run(raw_catalog(spark, data_dir), "row_id").predictions()
-    return predictions.filter("is_test").select("row_id", "genre_no", *FEATURE_SOURCES, "label", "probability", "prediction")
+    tested = evaluation.HoldOut.run(raw_catalog(spark, data_dir), "row_id").predictions().filter("is_test")
+    return tested.select("row_id", "genre_no", *FEATURE_SOURCES, "label", "probability", "prediction")
 
 
 def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def popularity_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each announced game to become popular, from a saved model of the catalog."""
     model = PopularityModel.load(spark, saved_popularity_model(spark, data_dir))
-    return model.score(new_releases(spark, data_dir)).select(*GAME_KEY, "unseen_genres", "scored", "probability", "prediction")
+    scores = model.score(new_releases(spark, data_dir))
+    return scores.select(*GAME_KEY, "unseen_genres", "scored", "probability", "prediction")
 
 
 def popularity_model_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +87,11 @@ def rating_tier_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playtime_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated playtime for every listing with an id, on a logarithmic scale."""
-    return playtime.estimate_playtime(game_catalog(spark, data_dir)).select(*GAME_KEY, "log_playtime", "is_test", "estimate")
+    estimated = playtime.estimate_playtime(game_catalog(spark, data_dir))
+    return estimated.select(*GAME_KEY, "log_playtime", "is_test", "estimate")
 
 
 def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's market segment, one of eight, by price, achievements, playtime and number of reviews."""
-    return segments.segment_games(game_catalog(spark, data_dir)).select(*GAME_KEY, *segments.MEASURES, "segment", "distance")
+    segmented = segments.segment_games(game_catalog(spark, data_dir))
+    return segmented.select(*GAME_KEY, *segments.MEASURES, "segment", "distance")

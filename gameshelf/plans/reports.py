@@ -13,7 +13,8 @@ from gameshelf.sources.tables import game_catalog, raw_catalog
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all thirteen reports on the archived CSV files, and return control totals read from what was saved."""
-    saved = report_job.run(spark, unpacked_catalog(spark, data_dir), scratch_folder(spark), csv_options=UNPACKED_OPTIONS)
+    files = unpacked_catalog(spark, data_dir)
+    saved = report_job.run(spark, files, scratch_folder(spark), csv_options=UNPACKED_OPTIONS)
     return report_job.summarise(spark, saved)
 
 
@@ -89,7 +90,8 @@ def price_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings by positive reviews, most first, in an order that is the same on every run."""
-    return reports.sort_by_measure(game_catalog(spark, data_dir).select(*GAME_KEY, "positive_ratings"), "positive_ratings")
+    listings = game_catalog(spark, data_dir).select(*GAME_KEY, "positive_ratings")
+    return reports.sort_by_measure(listings, "positive_ratings")
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

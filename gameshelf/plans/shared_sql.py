@@ -83,7 +83,7 @@ GENRE = f"unnest({token_set('lower(genres)')})"
 RELEASED = "year(release_date) BETWEEN 1990 AND 2023"
 RAW_YEAR = f"year({typed('release_date', 'date')})::INT"
 REVIEW_TOTAL = "TRY_CAST(positive_ratings::HUGEINT + negative_ratings AS BIGINT)"
-CLAMPED_PLAYTIME = "CASE WHEN average_playtime IS NOT NULL THEN least(greatest(average_playtime, 0), 100000)::DOUBLE END"
+CLAMPED_PLAYTIME = "if(average_playtime IS NULL, NULL, least(greatest(average_playtime, 0), 100000))::DOUBLE"
 REPAIRED_PRICE = f"greatest({decimal('price')}, 0)"
 
 OWNED_GAMES = """

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gameshelf.functions.feed import utc_month
 from gameshelf.jobs.price_history import PriceHistory
 from gameshelf.jobs.stored_catalog import DeveloperReport, StoredCatalog
 from gameshelf.operators import changes
-from gameshelf.sources.batches import equal_parts
+from gameshelf.sources.batches import by_month, in_equal_parts
 from gameshelf.sources.scratch import scratch_folder
 from gameshelf.sources.tables import catalog_updates, game_catalog
 
@@ -15,7 +14,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog, merge each month's updates into it, and return it."""
     stored = StoredCatalog(spark, scratch_folder(spark))
     stored.start_from(game_catalog(spark, data_dir))
-    stored.backfill(catalog_updates(spark, data_dir), utc_month("received_at"))
+    stored.backfill(by_month(catalog_updates(spark, data_dir)))
     return stored.result()
 
 
@@ -23,14 +22,14 @@ def incremental_developer_report(spark: SparkSession, data_dir: str) -> DataFram
     """Store the developer counts and mean prices, refresh them with each month's updates, and return them."""
     report = DeveloperReport(spark, scratch_folder(spark))
     report.start_from(game_catalog(spark, data_dir))
-    report.backfill(catalog_updates(spark, data_dir), utc_month("received_at"))
+    report.backfill(by_month(catalog_updates(spark, data_dir)))
     return report.result()
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each game's price periods batch by batch as the updates arrived, late ones correcting earlier periods."""
-    updates, history = catalog_updates(spark, data_dir), PriceHistory(spark, scratch_folder(spark))
-    history.backfill(updates, equal_parts(updates, "received_at"))
+    history = PriceHistory(spark, scratch_folder(spark))
+    history.backfill(in_equal_parts(catalog_updates(spark, data_dir)))
     return history.result()
 
 

@@ -17,7 +17,8 @@ WITH points AS (SELECT * FROM catalog_updates WHERE appid IS NOT NULL
                 QUALIFY row_number() OVER (PARTITION BY appid, changed_at ORDER BY update_id DESC) = 1),
      turns AS (SELECT * FROM points WINDOW game AS (PARTITION BY appid ORDER BY changed_at)
                QUALIFY delisted OR lag(delisted, 1, true) OVER game OR price IS DISTINCT FROM lag(price) OVER game)
-SELECT appid, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY appid ORDER BY changed_at) AS valid_to, price
+SELECT appid, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY appid ORDER BY changed_at) AS valid_to, price
 FROM turns QUALIFY NOT delisted"""
 
 _DIFFERING = ", ".join(f"if(bool_or(g.{name} IS DISTINCT FROM u.{name}), '{name}', NULL)" for name in CATALOG_COLUMNS)
@@ -34,7 +35,8 @@ WITH feed AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(changed_at))
               FROM catalog_updates WHERE appid IS NOT NULL),
      months AS (SELECT DISTINCT changed_in AS month_start FROM feed),
      latest AS (SELECT * FROM months JOIN feed ON changed_in <= month_start
-                QUALIFY row_number() OVER (PARTITION BY month_start, appid ORDER BY changed_at DESC, update_id DESC) = 1),
+                QUALIFY row_number() OVER (PARTITION BY month_start, appid
+                                           ORDER BY changed_at DESC, update_id DESC) = 1),
      opening AS (SELECT appid, price, unnest((SELECT list(month_start) FROM months)) AS month_start FROM game_catalog)
 SELECT month_start, {price_range()} AS price_range, count(*) AS count
 FROM (SELECT month_start, price FROM opening ANTI JOIN latest USING (month_start, appid)

@@ -1,26 +1,50 @@
-"""Cut a stored log into the batches in which it arrived, for backfills."""
+"""Cut a stored log into the batches in which it arrived, for backfills.
+
+A batch is a range filter on the arrival column. It reaches the scan, so a log that is stored in the order of
+arrival is read only once in all.
+"""
+
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from gameshelf.sources.folders import Folder
-from gameshelf.sources.scratch import scratch_folder
+from gameshelf.functions.feed import utc_month
 
 BACKFILL_PARTS = 3
 
+_CUT_ACCURACY = 100
+
+
+def by_month(log: DataFrame, arrival: str = "received_at") -> dict[str, DataFrame]:
+    """The rows of each UTC month that has any, in order and named like ``2025-01``."""
+
+    def midnight(day: date) -> Column:
+        return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
+
+    batches = {}
+    for (month,) in sorted(log.select(utc_month(arrival)).distinct().collect()):
+        following = (month + timedelta(days=31)).replace(day=1)
+        within = (F.col(arrival) >= midnight(month)) & (F.col(arrival) < midnight(following))
+        batches[f"{month:%Y-%m}"] = log.filter(within)
+    return batches
+
 
-def equal_parts(log: DataFrame, arrival: str, parts: int = BACKFILL_PARTS) -> Column:
-    """Labels that sort by the ``arrival`` column and give each of ``parts`` batches about as many rows."""
-    cuts = log.agg(F.percentile_approx(arrival, [part / parts for part in range(1, parts + 1)])).scalar()
-    passed = sum((F.col(arrival) > F.get(cuts, part)).cast("int") for part in range(parts))
-    return F.format_string("%04d", passed)
+def in_equal_parts(log: DataFrame, arrival: str = "received_at", parts: int = BACKFILL_PARTS) -> dict[str, DataFrame]:
+    """Up to ``parts`` batches of about equal size, in the order of a timestamp or integer column and named by range."""
+    is_time = isinstance(log.schema[arrival].dataType, TimestampType)
+    position = F.unix_micros(arrival) if is_time else F.col(arrival)
+    quantiles = F.percentile_approx(position, [part / parts for part in range(parts)], _CUT_ACCURACY)
+    cuts = sorted(set((log.agg(quantiles).first()[0] or [])[1:]))
 
+    def up_to(cut: int | None, otherwise: bool) -> Column:
+        if cut is None:
+            return F.lit(otherwise)
+        return F.col(arrival) <= (F.timestamp_micros(F.lit(cut)) if is_time else cut)
 
-def split_batches(log: DataFrame, label: Column) -> dict[str, DataFrame]:
-    """The rows by ``label``, in the order of the labels. The log is read once, however many batches there are."""
-    spark, folder = log.sparkSession, scratch_folder(log.sparkSession)
-    log.withColumn("batch", label).write.partitionBy("batch").parquet(folder)
     return {
-        name.removeprefix("batch="): spark.read.schema(log.schema).parquet(f"{folder}/{name}")
-        for name in Folder(spark, folder).names()
+        f"{low}..{high}": log.filter(~up_to(low, otherwise=False) & up_to(high, otherwise=True))
+        for low, high in pairwise([None, *cuts, None])
     }

@@ -13,6 +13,15 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, with scheme and without a trailing slash."""
+        return self._files.makeQualified(self._path).toString().rstrip("/")
+
+    def holds(self, other: "Folder") -> bool:
+        """Whether ``other`` is this folder or lies below it."""
+        return f"{other.uri}/".startswith(f"{self.uri}/")
+
     def names(self) -> list[str]:
         """The sorted names of its entries, without those that Spark hides; none if the folder is missing."""
         if not self._files.exists(self._path):
@@ -43,13 +52,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def remove(self) -> None:
-        """Remove the folder. Meant only for scratch folders that this process made."""
-        self._files.delete(self._path, True)
 
-    def create_until_exit(self) -> None:
-        """Make a new folder that goes away when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+class TemporaryFolder(Folder):
+    """A new folder with a random name below ``parent``. It goes away when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/gameshelf-{uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

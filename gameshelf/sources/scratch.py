@@ -12,11 +12,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gameshelf.sources.folders import Folder
+from gameshelf.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,47 +27,39 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gameshelf-"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").uri)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path not used before. It lasts until the enclosing ``scratch_scope`` ends, or else the application."""
-    scope = _scope.get()
-    if scope:
-        return _fresh_path(scope)
-    parent = _fresh_path(shared_folder(spark))
-    Folder(spark, parent).create_until_exit()
-    return f"{parent}/data"
+    parent = _scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    return f"{parent.uri}/{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that endless jobs do not pile them up."""
-    scope = _fresh_path(shared_folder(spark))
+    scope = TemporaryFolder(spark, shared_folder(spark))
     token = _scope.set(scope)
     try:
         yield
     finally:
         _scope.reset(token)
-        Folder(spark, scope).remove()
+        scope.remove()
 
 
 def snapshot(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Unlike a cache, the checkpoint survives the loss of executors."""
     spark = frame.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    shared, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if not (in_use and Folder(spark, shared).holds(Folder(spark, in_use))):
+        spark.sparkContext.setCheckpointDir(shared)
     return frame.checkpoint()
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
-    """A ``snapshot`` as a Parquet table: dearer to write, but its readers skip the columns and rows they do not need."""
+    """A ``snapshot`` as Parquet: dearer to write, but its readers skip the columns and rows they do not need."""
     spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
-
-
-def _fresh_path(parent: str) -> str:
-    return f"{parent.rstrip('/')}/gameshelf-{uuid4().hex}"

@@ -40,10 +40,10 @@ class CsvReports(StreamJob):
             "price_ranges": F.array(price_band(parse_decimal(F.col("price")))),
             "release_years": F.array(year_text()),
         }
-        reports = F.array(*(F.struct(F.lit(name).alias("report"), found.alias("values")) for name, found in values.items()))
+        reports = (F.struct(F.lit(name).alias("report"), found.alias("values")) for name, found in values.items())
         return (
             csv_files.watch_records(self.store.spark, inbox, {**options, **self._csv_options})
-            .select(F.inline(reports))
+            .select(F.inline(F.array(*reports)))
             .select("report", F.explode("values").alias("value"))
             .groupBy("report", "value")
             .count()

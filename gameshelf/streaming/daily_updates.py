@@ -1,6 +1,6 @@
 """Daily figures on the health of the update feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.feed import arrived_late, utc_day
@@ -24,7 +24,8 @@ class DailyUpdates(StreamJob):
     """
 
     def _prepare(self, updates: DataFrame) -> DataFrame:
-        return updates.select("update_id", "appid", "delisted", utc_day("changed_at").alias("day"), arrived_late().alias("late"))
+        day, late = utc_day("changed_at").alias("day"), arrived_late().alias("late")
+        return updates.select("update_id", "appid", "delisted", day, late)
 
     def _update(self, deliveries: DataFrame, tables: Version) -> None:
         def remember(table: Table, key: list[str]) -> DataFrame:
@@ -35,14 +36,15 @@ class DailyUpdates(StreamJob):
             self.store.spark, [lambda: remember(MESSAGES, ["update_id"]), lambda: remember(GAME_DAYS, ["appid", "day"])]
         )
 
-        def adding(rows: DataFrame, **amounts) -> DataFrame:
+        def adding(rows: DataFrame, **amounts: Column | int) -> DataFrame:
             return rows.select("day", *(F.lit(amounts.get(name, 0)).cast("bigint") for name in _FIGURES))
 
+        flags = {"delistings": F.col("delisted"), "late_updates": F.col("late")}
         # Every delivery counts as a repeat, and the first of each message takes that back.
         entries = (
             tables.read(DAYS)
             .union(adding(deliveries, redeliveries=1))
-            .union(adding(new_messages, updates=1, redeliveries=-1, delistings=F.col("delisted"), late_updates=F.col("late")))
+            .union(adding(new_messages, updates=1, redeliveries=-1, **flags))
             .union(adding(new_games, games=1))
         )
         tables.replace(DAYS, entries.groupBy("day").agg(*(F.sum(name).alias(name) for name in _FIGURES)))

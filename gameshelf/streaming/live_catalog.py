@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.ratings import is_popular
-from gameshelf.jobs.stored_catalog import take_updates, updates_table
+from gameshelf.jobs.stored_catalog import signed_listings, take_updates, updates_table
 from gameshelf.operators.changes import latest_updates, listed
 from gameshelf.operators.cleaning import RATING_COLUMNS
 from gameshelf.operators.genres import per_genre
@@ -39,14 +39,10 @@ class LiveGenreCounts(StreamJob):
         return updates.select(self.UPDATES.schema.names)
 
     def _update(self, updates: DataFrame, tables: Version) -> None:
-        def counted(states: DataFrame, sign: int) -> DataFrame:
-            return per_genre(listed(states)).select("genre", F.lit(sign), is_popular().cast("int") * sign)
-
-        before, after = take_updates(self.UPDATES, updates, tables)
+        changed = per_genre(signed_listings(take_updates(self.UPDATES, updates, tables)))
         counts = (
             tables.read(self.COUNTS)
-            .union(counted(after, 1))
-            .union(counted(before, -1))
+            .union(changed.select("genre", "sign", F.col("sign") * is_popular().cast("int")))
             .groupBy("genre")
             .agg(F.sum("games").alias("games"), F.sum("popular_games").alias("popular_games"))
         )

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gameshelf.schema import CATALOG_UPDATES
 from gameshelf.sources.batch_store import BatchStore, Version
-from gameshelf.sources.batches import BACKFILL_PARTS, equal_parts, split_batches
-from gameshelf.sources.scratch import scratch_scope
+from gameshelf.sources.batches import BACKFILL_PARTS, in_equal_parts
 
 
 class StreamJob(ABC):
@@ -43,10 +42,9 @@ class StreamJob(ABC):
 
     def backfill(self, log: DataFrame, inbox: str, parts: int = BACKFILL_PARTS) -> None:
         """Play a stored log through the job: deliver it in order of arrival, and resume the stream after each part."""
-        with scratch_scope(self.store.spark):
-            for rows in split_batches(log, equal_parts(log, self.arrival, parts)).values():
-                self.deliver(rows, inbox)
-                self.start(inbox).awaitTermination()
+        for rows in in_equal_parts(log, self.arrival, parts).values():
+            self.deliver(rows, inbox)
+            self.start(inbox).awaitTermination()
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         """Add rows to the inbox in the form that the job watches for."""

@@ -30,5 +30,5 @@ class PopularityScores(StreamJob):
         tables.append(SCORES, self._model.score(not_yet_in(tables.read(SCORES), listings, ["update_id"])))
 
     def result(self) -> DataFrame:
-        """A row per ``update_id`` with its ``appid``, whether it could be ``scored``, ``probability`` and ``prediction``."""
+        """A row per ``update_id`` with ``appid``, ``scored``, ``probability`` and ``prediction``."""
         return self.store.read(SCORES)

@@ -12,11 +12,11 @@ from gameshelf.schema import CATALOG_UPDATES
 from gameshelf.sources.batch_store import Table, Version
 from gameshelf.streaming.runner import StreamJob
 
-_TIERED = "update_id bigint, appid bigint, changed_at timestamp, rating_category string"
+_UPDATE = "update_id bigint, appid bigint, changed_at timestamp"
 
-WAITING = Table("waiting", _TIERED)
-TIERS = Table("tiers", _TIERED, latest_updates)
-EVENTS = Table("events", "update_id bigint, appid bigint, changed_at timestamp, old_category string, new_category string")
+WAITING = Table("waiting", f"{_UPDATE}, rating_category string")
+TIERS = Table("tiers", f"{_UPDATE}, rating_category string", latest_updates)
+EVENTS = Table("events", f"{_UPDATE}, old_category string, new_category string")
 SET_ASIDE = Table("set_aside", CATALOG_UPDATES, lambda messages: messages.dropDuplicates(["update_id"]))
 
 _DAWN_OF_TIME = -(1 << 63)
@@ -60,10 +60,9 @@ class TierChanges(StreamJob):
             return
         tables.notes["watermark"] = watermark
         due = tables.read(WAITING).filter(F.unix_micros("changed_at").between(settled_before, watermark - 1))
-        last_settled = latest_updates(tables.unresolved(TIERS).join(due.select("appid").distinct(), "appid", "left_semi"))
-
-        tier = F.col("rating_category")
-        steps = with_preceding(due.unionByName(last_settled), ["appid"], ["changed_at", "update_id"], previous={"old_category": tier})
+        settled = tables.unresolved(TIERS).join(due.select("appid").distinct(), "appid", "left_semi")
+        steps, tier = due.unionByName(latest_updates(settled)), F.col("rating_category")
+        steps = with_preceding(steps, ["appid"], ["changed_at", "update_id"], previous={"old_category": tier})
         events = steps.filter(F.col("old_category") != tier).withColumn("new_category", tier)
         tables.append_all({EVENTS: events, TIERS: latest_updates(due)})
 

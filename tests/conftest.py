@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.compare import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,14 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def either_route(request, spark):
+    with settings(spark, request.param):
+        yield

@@ -50,7 +50,8 @@ def game(**values):
 
 def raw_game(row_id, **values):
     row = game(**values)
-    return {"row_id": row_id} | row | {name: None if row[name] is None else str(row[name]) for name in schema.UNPARSED_COLUMNS}
+    texts = {name: str(row[name]) for name in schema.UNPARSED_COLUMNS if row[name] is not None}
+    return {"row_id": row_id} | row | texts
 
 
 def update(update_id, hour, delay=0, delisted=False, **values):
@@ -65,6 +66,22 @@ def csv_line(row, quoting=csv.QUOTE_MINIMAL):
     return text.getvalue().removesuffix("\r\n")
 
 
+def write_csv_file(path, rows):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\r\n" for line in [HEADER, *map(csv_line, rows)]), encoding="utf-8")
+
+
+def read_csv_folder(folder, header):
+    """The rows of a folder's files in the order of their names, as Python's own CSV reader sees them."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            first, *others = csv.reader(file)
+        assert first == header
+        rows += map(tuple, others)
+    return rows
+
+
 def lines_of(**files):
     """Rows of the line archive for files given as lists of record lines."""
     numbered = [(name, no, line) for name, lines in files.items() for no, line in enumerate([HEADER, *lines], 1)]
@@ -82,11 +99,15 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-_STUDIOS = ["Reed Works", "reed  works ", "REED WORKS", "Fen, Ltd.", "Fen, Ltd.;Reed Works;;Reed Works", "Unknown", "", " "]
+_SPELLINGS = ["Reed Works", "reed  works ", "REED WORKS"]
+_STUDIOS = [*_SPELLINGS, "Fen, Ltd.", "Fen, Ltd.;Reed Works;;Reed Works", "Unknown", "", " "]
+_BAD_RANGES = ["20-15", "1-2\n", "1-1234567890123", "3", ""]
+# One letter in two Unicode forms, and two characters that UTF-16 sorts the other way than their code points.
+_UNICODE_TRAPS = ["\u00e9", "e\u0301", "\U0001d538", "\uffee"]
 _COUNTS = [0, 0, 1, 2, 3, 4, 7, 10, 19, 100, 101, -3, 3_000_000_000]
 _CHOICES = {
     "appid": [*range(1, 90), 5_000_000_000, -4],
-    "name": ["Pond", "pond", "Pond ", "", " ", 'Say "Hi, There" now', "back\\slash\\", "tab\there", "é", "é", "𝔸", "￮"],
+    "name": ["Pond", "pond", "Pond ", "", " ", 'Say "Hi, There" now', "back\\slash\\", "tab\there", *_UNICODE_TRAPS],
     "release_date": [
         *(date(year, 1, 1) for year in (1970, 1990, 2019, 2020, 2020, 2022, 2024)),
         *(date(year, 12, 31) for year in (1989, 2020, 2021, 2023)),
@@ -104,10 +125,11 @@ _CHOICES = {
     "negative_ratings": _COUNTS,
     "average_playtime": [0, 5, 90, 777, 100_000, 100_001, -5],
     "median_playtime": [0, 60],
-    "owners": ["0-15000", "0-0", "015-20", "15-20", "15-21", "9-1000000", "80-150", "20-15", "1-2\n", "1-1234567890123", "3", ""],
+    "owners": ["0-15000", "0-0", "015-20", "15-20", "15-21", "9-1000000", "80-150", *_BAD_RANGES],
     "price": [0.0, 0.99, 4.99, 10.0, 10.01, 50.0, 50.01, -1.5, math.nan, math.inf],
 }
-_NUMBER_TEXTS = ["12.7", " 12 ", "12.0", "+5", "-3.9", "1e2", "1.25E1", "1,204", "n/a", "", "NaN", "1d", "1e999", "1e19", "٣", "7\t"]
+_ODD_NUMBERS = ["12.7", " 12 ", "12.0", "+5", "-3.9", "1e2", "1.25E1", "1,204", "n/a", "", "NaN", "1d", "1e999"]
+_NUMBER_TEXTS = [*_ODD_NUMBERS, "1e19", "٣", "7\t"]
 _TEXT_CHOICES = {
     "release_date": ["2019-1-5", "2021-02-29", "2020-02-29", " 2020-01-01", "2020-01-01 00:00:00", "soon", "", "𝔸𝔸𝔸𝔸𝔸"],
     "positive_ratings": _NUMBER_TEXTS,
@@ -131,7 +153,8 @@ def awkward_tables(seed=7):
     def line():
         row = raw_listing(0)
         if draw.random() < 0.1:
-            row[draw.choice(["appid", "english", "required_age", "achievements"])] = draw.choice([*_NUMBER_TEXTS[:-3], "3000000000"])
+            odd_number = draw.choice([*_ODD_NUMBERS, "3000000000"])
+            row[draw.choice(["appid", "english", "required_age", "achievements"])] = odd_number
         text = csv_line(row, draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).replace("\n", "\r")
         return draw.choice([text] * 40 + [f"{text},extra", "9,Cut short,2020-01-01", "", "  ", "\t", ",,,", HEADER])
 
@@ -142,12 +165,16 @@ def awkward_tables(seed=7):
     games = [listing() for _ in range(300)]
     messages = [message(update_id) for update_id in draw.sample(range(10_000), 400)]
     messages += [update(10_000 + no, 9, **game(appid=900 + no), delisted=no % 2 == 1) for no in range(4)]
+    novelty = game(genres="Brand New;Puzzle;brand new", platforms="console")
     return {
         "game_catalog": [*games, *games[:20], game(appid=900), game(appid=901), game(appid=950), game(appid=950)],
         "raw_catalog": [raw_listing(row_id) for row_id in draw.sample(range(10_000), 400)],
         "catalog_lines": lines_of(
-            later=[line() for _ in range(250)], earlier=[line() for _ in range(100)], sound=[csv_line(game(name=None))], empty=[]
+            later=[line() for _ in range(250)],
+            earlier=[line() for _ in range(100)],
+            sound=[csv_line(game(name=None))],
+            empty=[],
         ),
         "catalog_updates": messages + draw.choices(messages, k=40),
-        "new_releases": [listing() for _ in range(60)] + [game(genres="Brand New;Puzzle;brand new", platforms="console")] * 2,
+        "new_releases": [listing() for _ in range(60)] + [novelty, novelty],
     }

@@ -1,0 +1,57 @@
+"""The physical plans have the properties on which large runs depend."""
+
+import re
+
+import pytest
+
+from gameshelf.plans import cleaning, features, market, reports
+
+
+@pytest.fixture
+def plan(spark, small_dir, capsys):
+    def explained(query):
+        query(spark, small_dir).explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
+def columns_read(plan):
+    return {name for fields in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", fields)}
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (reports.genre_counts, {"genres"}),
+        (reports.category_avg_price, {"categories", "price"}),
+        (market.genre_year_trends, {"genres", "release_date"}),
+        (cleaning.price_summary, {"row_id", "appid", "name", "release_date", "price"}),
+    ],
+)
+def test_only_the_needed_columns_are_read(plan, query, columns):
+    assert columns_read(plan(query)) == columns
+
+
+def test_filters_reach_the_scan(plan):
+    assert "EqualTo(english,1)" in plan(reports.english_games)
+    assert "GreaterThanOrEqual(release_date,1990-01-01)" in plan(market.platform_support_by_year)
+
+
+@pytest.mark.parametrize("query", [reports.rating_efficiency, features.rating_features, features.train_test_split])
+def test_row_level_queries_do_not_shuffle(plan, query):
+    assert "Exchange" not in plan(query)
+
+
+def test_cleaning_shuffles_once_and_reduces_before_it(plan):
+    explained = plan(cleaning.dedupe_by_key)
+    assert explained.count("hashpartitioning") == 1 and "partial_min" in explained
+
+
+def test_top_lists_are_cut_in_every_task(plan):
+    assert "TakeOrderedAndProject" in plan(reports.top_owners)
+    assert "row_number(), 10, Partial" in plan(market.top_games_per_genre)
+
+
+def test_listings_are_not_shuffled_to_find_their_price_position(plan):
+    assert "hashpartitioning" not in plan(market.genre_price_position)
