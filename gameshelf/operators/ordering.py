@@ -7,11 +7,13 @@ gathered in earlier slices is carried over.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gameshelf.sources.scratch import snapshot
 
+Named = Mapping[str, Column]
+
 _SLICE = "_slice"
 
 
@@ -19,8 +21,8 @@ def with_preceding(
     frame: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column | str],
-    totals: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
+    totals: Named | None = None,
+    previous: Named | None = None,
 ) -> DataFrame:
     """Tell each row about the rows before it in its group.
 
@@ -32,9 +34,10 @@ def with_preceding(
     # Spark samples new range bounds on every evaluation, so the slices are fixed by writing them down.
     sliced = snapshot(frame.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
 
+    slices = max(sliced.rdd.getNumPartitions(), 1)
     window = Window.partitionBy(_SLICE, *groups).orderBy(*order)
-    local = sliced.withColumns(_looking_back(window, totals, previous))
-    if sliced.rdd.getNumPartitions() <= 1:
+    local = sliced.repartitionById(slices, _SLICE).withColumns(_looking_back(window, totals, previous))
+    if slices == 1:
         return local.drop(_SLICE)
 
     carried = _carried_over(sliced, groups, order, totals, previous)
@@ -54,7 +57,7 @@ def _group(groups: Sequence[str]) -> Column:
     return F.struct(*groups) if groups else F.lit(0)
 
 
-def _looking_back(window, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> dict[str, Column]:
+def _looking_back(window: WindowSpec, totals: Named, previous: Named) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return {
         **{name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in totals.items()},
@@ -66,8 +69,8 @@ def _carried_over(
     sliced: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column | str],
-    totals: Mapping[str, Column],
-    previous: Mapping[str, Column],
+    totals: Named,
+    previous: Named,
 ) -> DataFrame:
     """What earlier slices hand on. Only a slice's first and last group can cross its edges: two rows a slice."""
     keyed = sliced.withColumn("_group", _group(groups))

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .appName("gameshelf-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
