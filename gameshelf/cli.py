@@ -76,6 +76,8 @@ def stream(spark: SparkSession, given: Namespace) -> None:
     job = STREAM_JOBS[given.job](spark, given.store, *saved_model)
     every = timedelta(seconds=given.every) if given.every else None
     job.start(given.inbox, every, given.max_files).awaitTermination()
+    if given.flush:
+        job.flush()
     job.result().show()
 
 
@@ -121,6 +123,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     options.add_argument("--every", type=float, help="seconds between batches; without it the job ends when done")
     options.add_argument("--max-files", type=int, help="the most files to take in one batch")
     options.add_argument("--model", help="the saved model, for the scores job")
+    options.add_argument("--flush", action="store_true", help="the feed has ended: settle all waiting tier changes")
 
     options = command(query, data="the folder that holds the Parquet tables")
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
@@ -129,6 +132,8 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     given = parser.parse_args(arguments)
     if given.run is stream and bool(given.model) != (given.job == "scores"):
         parser.error("--model is needed for the scores job, and only for it")
+    if given.run is stream and given.flush and given.job != "tier-changes":
+        parser.error("only the tier-changes job has anything to --flush")
     if given.run is merge and given.catalog and given.job == "prices":
         parser.error("the price history starts from nothing and takes no --catalog")
     return given

@@ -33,6 +33,12 @@ def price_band(price: Column, edges: Sequence[float] = PRICE_EDGES, unpriced: st
     return band.otherwise(dearest)
 
 
+def achievement_band(count: Column) -> Column:
+    """0 for no achievements, else the greatest power of ten not above their count; null for a negative count."""
+    power_of_ten = F.pow(10, F.length(count.cast("string")) - 1).cast("bigint")
+    return F.when(count >= 0, F.least(count, power_of_ten))
+
+
 def owner_range(owners: Column) -> Column:
     """``low-high`` text as a struct of ``owners_low`` and ``owners_high``; null if malformed or reversed."""
     low = F.substring_index(owners, "-", 1).try_cast("bigint")

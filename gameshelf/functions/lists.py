@@ -1,5 +1,7 @@
 """Readers for the ``;`` lists in which the catalog keeps genres, platforms, categories, tags and studios."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,8 @@ def lower_tokens(text: Column | str) -> Column:
 def lower_token_set(text: Column | str) -> Column:
     """The distinct nonempty tokens in lower case."""
     return token_set(F.lower(text))
+
+
+def explode_named(lists: Mapping[str, Column]) -> Column:
+    """A generator with a row for each name and its array, so that several lists can be counted in one pass."""
+    return F.explode(F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values())))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gameshelf.ml.encoding import WEIGHT, collapse
+from gameshelf.ml.encoding import WEIGHT, collapse, weighted_mean
 from gameshelf.ml.genre_features import FEATURE_SOURCES, genre_rows, has_numbers, model_rows
 from gameshelf.ml.popularity import PopularityModel, Settings, TrainingSet
 from gameshelf.ml.splits import DEFAULT_SEED, fold_of, held_out
@@ -41,6 +41,16 @@ def accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame) -> DataFrame:
+    """Collapsed predictions by tenths of probability: the mean prediction beside the share that is really popular."""
+    tenth = F.least(F.floor(F.col("probability") * 10), F.lit(9))
+    return scored.groupBy((tenth * 10).cast("int").alias("from_pct")).agg(
+        F.sum(WEIGHT).alias("test_rows"),
+        weighted_mean(F.col("probability")).alias("mean_probability"),
+        weighted_mean(F.col("label")).alias("popular_share"),
+    )
+
+
 @dataclass(frozen=True)
 class HoldOut:
     """A model fitted on four fifths of the model rows, with the means to test it on the others."""

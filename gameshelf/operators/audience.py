@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.functions.listing import clamped_playtime, owner_range, price_band
+from gameshelf.functions.listing import achievement_band, clamped_playtime, owner_range, price_band
 from gameshelf.functions.parsing import is_finite, numeric
 from gameshelf.functions.ratings import LOWEST_TIER, POPULAR_RATIO, is_popular, positive_share, review_tier
 from gameshelf.operators.cleaning import RATING_COLUMNS, drop_null_keys
@@ -103,8 +103,7 @@ def ratings_by_achievements(games: DataFrame) -> DataFrame:
     """Review shares and popular games per band of achievement counts: 0, from 1, from 10, from 100 and so on."""
     achievements = F.col("achievements")
     counted = games.filter((achievements >= 0) & (F.col("positive_ratings") >= 0) & (F.col("negative_ratings") >= 0))
-    power_of_ten = F.pow(10, F.length(achievements.cast("string")) - 1).cast("bigint")
-    return counted.groupBy(F.least(achievements, power_of_ten).alias("band_from")).agg(
+    return counted.groupBy(achievement_band(achievements).alias("band_from")).agg(
         F.count("*").alias("games"),
         F.count(_share()).alias("rated_games"),
         pooled_share().alias("pooled_share"),

@@ -44,7 +44,7 @@ def tag_pairs(games: DataFrame, block: int = TAG_BLOCK) -> DataFrame:
     )
     lists = scratch_table(tagged.withColumn("length", F.size("tags"))).filter(F.col("length") > 0)
     singles = snapshot(lists.select(F.explode("tags").alias("tag")).groupBy("tag").count())
-    pairs = (
+    pairs = snapshot(
         _pairs_in_lists(lists, block)
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("games").alias("games"), F.sum("popular").alias("popular_games"))

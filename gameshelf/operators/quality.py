@@ -1,14 +1,16 @@
-"""Data quality: what cleaning does to each row, ids that are not unique and studio names spelled in several ways."""
+"""Data quality: what cleaning does to each row, ids that are not unique and names spelled in several ways."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.listing import MAX_PLAYTIME, RELEASE_YEARS
-from gameshelf.functions.lists import SEPARATOR
+from gameshelf.functions.lists import SEPARATOR, split_list
 from gameshelf.functions.parsing import has_fraction, parse_decimal, whole_part
 from gameshelf.operators import cleaning
 from gameshelf.operators.lookup import lookup_join
-from gameshelf.schema import GAME_KEY
+from gameshelf.schema import GAME_KEY, LIST_COLUMNS
 from gameshelf.sources.scratch import snapshot
 
 KEPT = "kept"
@@ -78,20 +80,28 @@ def appid_conflicts(games: DataFrame) -> DataFrame:
     )
 
 
-def spelling_variants(games: DataFrame, column: str = "developer") -> DataFrame:
-    """The spellings of names that differ only in case or spacing, each with the ``preferred``, commonest one."""
-    normal_form = F.regexp_replace(F.trim(F.lower(column)), " +", " ")
+def spelling_variants(games: DataFrame, column: str = "developer", within: Sequence[str] = ()) -> DataFrame:
+    """The spellings of names that differ only in case or spacing, each with the ``preferred``, commonest one.
+
+    Names are compared only among the rows that agree in the columns ``within``.
+    """
+    form = [*within, "normal_form"]
     spellings = snapshot(
         games.filter(F.trim(column) != "")
-        .groupBy(column)
+        .groupBy(*within, column)
         .agg(F.count("*").alias("games"))
-        .withColumn("normal_form", normal_form)
+        .withColumn("normal_form", F.regexp_replace(F.trim(F.lower(column)), " +", " "))
     )
-    forms = spellings.groupBy("normal_form").agg(
+    forms = spellings.groupBy(form).agg(
         F.count("*").alias("spellings"),
         F.sum("games").alias("merged_games"),
         F.min_by(column, F.struct(-F.col("games"), column)).alias("preferred"),
     )
-    split_forms = snapshot(forms.filter(F.col("spellings") > 1))
-    variants = lookup_join(spellings, split_forms, ["normal_form"], "inner")
-    return variants.select(column, "normal_form", "games", "merged_games", "preferred")
+    variants = lookup_join(spellings, snapshot(forms.filter(F.col("spellings") > 1)), form, "inner")
+    return variants.select(*within, column, "normal_form", "games", "merged_games", "preferred")
+
+
+def token_spelling_variants(games: DataFrame) -> DataFrame:
+    """The ``spelling_variants`` of each ``token`` in each ``list_column``. A token twice in a list counts twice."""
+    lists = games.unpivot([], list(LIST_COLUMNS), "list_column", "text")
+    return spelling_variants(lists.withColumn("token", F.explode(split_list("text"))), "token", ["list_column"])

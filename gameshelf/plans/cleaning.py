@@ -71,6 +71,11 @@ def studio_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spelling_variants(game_catalog(spark, data_dir))
 
 
+def token_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres, platforms, categories and tags whose variant spellings split a line of the reports in several."""
+    return quality.token_spelling_variants(game_catalog(spark, data_dir))
+
+
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that have both an id and a title."""
     return cleaning.drop_null_keys(raw_catalog(spark, data_dir))

@@ -76,14 +76,23 @@ SELECT appid, count(*) AS row_count, count(DISTINCT row({COLUMNS})) AS versions,
        concat_ws(';', {_DIFFERING}) AS differing_columns
 FROM game_catalog WHERE appid IS NOT NULL GROUP BY appid HAVING count(*) > 1"""
 
-STUDIO_SPELLING_VARIANTS = """
-SELECT developer, normal_form, games, (sum(games) OVER form)::BIGINT AS merged_games,
-       first_value(developer) OVER (form ORDER BY games DESC, developer) AS preferred
-FROM (SELECT developer, regexp_replace(trim(lower(developer), ' '), ' +', ' ', 'g') AS normal_form, count(*) AS games
-      FROM game_catalog WHERE trim(developer, ' ') <> '' GROUP BY developer)
-WINDOW form AS (PARTITION BY normal_form)
+
+def _spelling_variants(rows: str, name: str, within: str = "") -> str:
+    return f"""
+SELECT *, (sum(games) OVER form)::BIGINT AS merged_games,
+       first_value({name}) OVER (form ORDER BY games DESC, {name}) AS preferred
+FROM (SELECT {within} {name}, regexp_replace(trim(lower({name}), ' '), ' +', ' ', 'g') AS normal_form, count(*) AS games
+      FROM {rows} WHERE trim({name}, ' ') <> '' GROUP BY ALL)
+WINDOW form AS (PARTITION BY {within} normal_form)
 QUALIFY count(*) OVER form > 1"""
 
+
+STUDIO_SPELLING_VARIANTS = _spelling_variants("game_catalog", "developer")
+
+_LIST_TOKENS = """(SELECT list_column, unnest(string_split(text, ';')) AS token
+    FROM game_catalog UNPIVOT (text FOR list_column IN (platforms, categories, genres, steamspy_tags)))"""
+TOKEN_SPELLING_VARIANTS = _spelling_variants(_LIST_TOKENS, "token", within="list_column,")
+
 DROP_NULL_KEYS = "SELECT * FROM raw_catalog WHERE appid IS NOT NULL AND name IS NOT NULL"
 
 DROP_INCOMPLETE_ROWS = "SELECT * FROM raw_catalog WHERE COLUMNS(*) IS NOT NULL"

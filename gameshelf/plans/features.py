@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.jobs import preparation
-from gameshelf.ml import genre_features
+from gameshelf.ml import drift, genre_features
 from gameshelf.ml.catalog_features import CatalogEncoder
 from gameshelf.ml.encoding import Dictionary, Scale, assemble, collapse
 from gameshelf.ml.genre_features import FEATURE_SOURCES, NUMBER_FEATURES, GenreEncoder, genre_rows
@@ -66,6 +66,11 @@ def new_release_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(*GAME_KEY, "platforms_index", "scaled_playtime", "centred_playtime", "usable")
 
 
+def new_release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the new releases' genres, platforms, prices and achievements have moved from the catalog's."""
+    return drift.feature_drift(game_catalog(spark, data_dir), new_releases(spark, data_dir))
+
+
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's review total, positive share, review tier and popularity label."""
     return audience.with_rating_features(_review_counts(spark, data_dir)).drop(*RATING_COLUMNS)

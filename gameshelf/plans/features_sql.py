@@ -1,14 +1,17 @@
 """What the feature queries return, in DuckDB's SQL."""
 
 from gameshelf.plans.shared_sql import (
+    ACHIEVEMENT_BAND,
     CLAMPED_PLAYTIME,
     COLUMNS,
+    GENRE,
     RECORDS,
     REVIEW_TOTAL,
     cleaned_games,
     decimal,
     frequency_index,
     popular,
+    price_range,
     scaled,
     share,
     tier,
@@ -40,6 +43,18 @@ SELECT appid, name, idx AS platforms_index, playtime * (SELECT factor FROM scale
        idx IS NOT NULL AND playtime IS NOT NULL AS usable
 FROM ({_PREPARED} FROM new_releases) LEFT JOIN platform_index USING (platforms)"""
 
+NEW_RELEASE_DRIFT = f"""
+WITH games AS (SELECT *, false AS is_new FROM game_catalog UNION ALL SELECT *, true FROM new_releases),
+     features AS (SELECT is_new, 'genre' AS feature, {GENRE} AS value FROM games
+                  UNION ALL SELECT is_new, 'platforms', coalesce(platforms, 'windows') FROM games
+                  UNION ALL SELECT is_new, 'price_range', {price_range()} FROM games
+                  UNION ALL SELECT is_new, 'achievement_band', ({ACHIEVEMENT_BAND})::VARCHAR FROM games),
+     shares AS (SELECT *, catalog_games / nullif(sum(catalog_games) OVER (PARTITION BY feature), 0) AS catalog_share,
+                       new_games / nullif(sum(new_games) OVER (PARTITION BY feature), 0) AS new_share
+                FROM (SELECT feature, value, count(*) FILTER (NOT is_new) AS catalog_games,
+                             count(*) FILTER (is_new) AS new_games FROM features GROUP BY 1, 2))
+SELECT *, sum(abs(catalog_share - new_share)) OVER (PARTITION BY feature) / 2 AS distance FROM shares"""
+
 RATING_FEATURES = f"""
 SELECT appid, name, {_RATING_FEATURES}
 FROM (SELECT appid, name, coalesce(positive_ratings, 0) AS positive_ratings,

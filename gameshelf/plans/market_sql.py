@@ -3,6 +3,7 @@
 from itertools import combinations
 
 from gameshelf.plans.shared_sql import (
+    ACHIEVEMENT_BAND,
     CLAMPED_PLAYTIME,
     GENRE,
     OWNED_GAMES,
@@ -31,7 +32,7 @@ SELECT owners_low, owners_high, count(*) AS games, count(playtime) AS timed_game
 FROM (SELECT *, {CLAMPED_PLAYTIME} AS playtime FROM ({OWNED_GAMES})) GROUP BY 1, 2"""
 
 ACHIEVEMENT_RATING_BANDS = f"""
-SELECT if(achievements = 0, 0, rpad('1', length(achievements::VARCHAR)::INT, '0')::BIGINT) AS band_from,
+SELECT {ACHIEVEMENT_BAND} AS band_from,
        count(*) AS games, count({share()}) AS rated_games, {_POOLED_SHARE} AS pooled_share,
        avg({share()}) AS mean_share, {_POPULAR_GAMES} AS popular_games
 FROM game_catalog WHERE achievements >= 0 AND positive_ratings >= 0 AND negative_ratings >= 0 GROUP BY 1"""

@@ -16,6 +16,10 @@ from gameshelf.sources.tables import game_catalog, new_releases, raw_catalog
 _PREDICTION = ("label", "is_test", "probability", "prediction")
 
 
+def _hold_out(spark: SparkSession, data_dir: str) -> evaluation.HoldOut:
+    return evaluation.HoldOut.run(raw_catalog(spark, data_dir), "row_id")
+
+
 def saved_popularity_model(spark: SparkSession, data_dir: str) -> str:
     """Train the popularity model on the whole catalog, save it in a scratch folder and return its path."""
     folder = scratch_folder(spark)
@@ -32,18 +36,23 @@ def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that the default model learns from four fifths of the raw catalog's model rows."""
-    return evaluation.HoldOut.run(raw_catalog(spark, data_dir), "row_id").model.weights.dropna(subset="weight")
+    return _hold_out(spark, data_dir).model.weights.dropna(subset="weight")
 
 
 def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model's predictions for the held-out fifth of the raw catalog's model rows."""
-    tested = evaluation.HoldOut.run(raw_catalog(spark, data_dir), "row_id").predictions().filter("is_test")
+    tested = _hold_out(spark, data_dir).predictions().filter("is_test")
     return tested.select("row_id", "genre_no", *FEATURE_SOURCES, "label", "probability", "prediction")
 
 
 def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model's held-out accuracy on the raw catalog, beside that of guessing the commoner label."""
-    return evaluation.accuracy(evaluation.HoldOut.run(raw_catalog(spark, data_dir), "row_id").tested())
+    return evaluation.accuracy(_hold_out(spark, data_dir).tested())
+
+
+def popularity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the default model's held-out probabilities can be taken at face value; its penalty flattens them."""
+    return evaluation.calibration(_hold_out(spark, data_dir).tested())
 
 
 def popularity_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,8 @@ RAW_YEAR = f"year({typed('release_date', 'date')})::INT"
 REVIEW_TOTAL = "TRY_CAST(positive_ratings::HUGEINT + negative_ratings AS BIGINT)"
 CLAMPED_PLAYTIME = "if(average_playtime IS NULL, NULL, least(greatest(average_playtime, 0), 100000))::DOUBLE"
 REPAIRED_PRICE = f"greatest({decimal('price')}, 0)"
+ACHIEVEMENT_BAND = """CASE WHEN achievements = 0 THEN 0
+    WHEN achievements > 0 THEN rpad('1', length(achievements::VARCHAR)::INT, '0')::BIGINT END"""
 
 OWNED_GAMES = """
 SELECT * EXCLUDE (low, high), if(low <= high, low, NULL) AS owners_low, if(low <= high, high, NULL) AS owners_high

@@ -39,6 +39,8 @@ CATALOG_COLUMNS = tuple(CATALOG.names)
 # An appid alone is meant to identify a game, but real exports reuse ids under other titles.
 GAME_KEY = ("appid", "name")
 
+LIST_COLUMNS = ("platforms", "categories", "genres", "steamspy_tags")
+
 # Cleaning repairs these columns from their text, so they reach it unparsed.
 UNPARSED_COLUMNS = ("release_date", "positive_ratings", "negative_ratings", "price")
 

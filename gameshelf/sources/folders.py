@@ -9,9 +9,9 @@ class Folder:
     """A folder named by a local path or by a URI such as ``hdfs://`` or ``s3a://``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
     def uri(self) -> str:
@@ -29,6 +29,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that fits a glob pattern. Only that name is fetched, however long the listing."""
+        matches = self._files.globStatus(self._new_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """Bytes of all files below it."""
         return self._files.getContentSummary(self._path).getLength()

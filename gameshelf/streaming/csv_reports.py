@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.listing import price_band
-from gameshelf.functions.lists import split_list
+from gameshelf.functions.lists import explode_named, split_list
 from gameshelf.functions.parsing import parse_decimal
 from gameshelf.operators.reports import year_text
 from gameshelf.sources import csv_files, csv_lines
@@ -40,10 +40,9 @@ class CsvReports(StreamJob):
             "price_ranges": F.array(price_band(parse_decimal(F.col("price")))),
             "release_years": F.array(year_text()),
         }
-        reports = (F.struct(F.lit(name).alias("report"), found.alias("values")) for name, found in values.items())
         return (
             csv_files.watch_records(self.store.spark, inbox, {**options, **self._csv_options})
-            .select(F.inline(F.array(*reports)))
+            .select(explode_named(values).alias("report", "values"))
             .select("report", F.explode("values").alias("value"))
             .groupBy("report", "value")
             .count()

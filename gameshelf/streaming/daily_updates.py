@@ -28,9 +28,13 @@ class DailyUpdates(StreamJob):
         return updates.select("update_id", "appid", "delisted", day, late)
 
     def _update(self, deliveries: DataFrame, tables: Version) -> None:
+        first_day = F.date_from_unix_date(F.lit(deliveries.agg(F.min(F.unix_date("day"))).first()[0]))
+
         def remember(table: Table, key: list[str]) -> DataFrame:
             rows = drop_null_keys(deliveries, key).select(table.schema.names)
-            return tables.append(table, not_yet_in(tables.read(table), rows, key))
+            # The scan skips the files from before the batch's earliest day, so it does not grow with the history.
+            recent = tables.read(table).filter(F.col("day") >= first_day)
+            return tables.append(table, not_yet_in(recent, rows, key))
 
         new_messages, new_games = in_parallel(
             self.store.spark, [lambda: remember(MESSAGES, ["update_id"]), lambda: remember(GAME_DAYS, ["appid", "day"])]

@@ -67,7 +67,7 @@ def test_folding_bounds_the_parts_and_spares_a_large_old_one(spark, tmp_path, mo
 
     assert store.read(table).count() == 50_006
     assert large < store.latest().folders() and len(store.latest().folders()) <= 3
-    assert store.applied()[:2] == ["large / old", "49998"]
+    assert store.has("large / old") and store.has("49998") and not store.has("9998")
     assert len(store.unused_folders()) + len(store.latest().folders()) == len(list((tmp_path / "tables").iterdir()))
 
 

@@ -65,7 +65,7 @@ def test_model_job_refuses_a_single_genre(spark, tmp_path):
         popularity_job.run(spark, str(tmp_path))
 
 
-def test_fit_predictions_and_accuracy_agree(spark, small_dir):
+def test_fit_predictions_accuracy_and_calibration_agree(spark, small_dir):
     weights = {row.feature: row for row in models.fit_logistic_regression(spark, small_dir).collect()}
     tested = models.predict_popularity(spark, small_dir).collect()
     figures = models.evaluate_accuracy(spark, small_dir).first()
@@ -77,6 +77,12 @@ def test_fit_predictions_and_accuracy_agree(spark, small_dir):
     assert figures.test_rows == len(tested)
     assert figures.accuracy == pytest.approx(np.mean([row.prediction == row.label for row in tested]))
 
+    tenths = defaultdict(list)
+    for row in tested:
+        tenths[int(row.probability * 10) * 10].append((row.probability, row.label))
+    expected = [(start, len(rows), *np.mean(rows, axis=0)) for start, rows in tenths.items()]
+    assert_rows(models.popularity_calibration(spark, small_dir), expected)
+
 
 def test_weights_are_the_minimisers(spark, data_dir):
     found = {(row.penalty, row.feature): row for row in models.popularity_weights(spark, data_dir).collect()}
