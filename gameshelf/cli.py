@@ -8,8 +8,9 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from gameshelf.jobs import popularity, preparation, report_suite
+from gameshelf.jobs.developer_report import DeveloperReport
 from gameshelf.jobs.price_history import PriceHistory
-from gameshelf.jobs.stored_catalog import DeveloperReport, StoredCatalog
+from gameshelf.jobs.stored_catalog import StoredCatalog
 from gameshelf.jobs.validated_load import ValidatedLoad
 from gameshelf.ml.evaluation import QUICK_ITERATIONS
 from gameshelf.ml.splits import DEFAULT_SEED

@@ -1,139 +1,49 @@
-"""A stored catalog, and a stored developer report, kept current by batches of updates."""
+"""A stored catalog, kept current by batches of new, changed and delisted games."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gameshelf.functions.feed import update_order
-from gameshelf.functions.parsing import is_finite
+from gameshelf.jobs.game_states import updates_table
 from gameshelf.jobs.incremental import IncrementalJob
-from gameshelf.operators.changes import latest_updates, listed, newest_per_key
+from gameshelf.operators.changes import latest_updates, listed
 from gameshelf.operators.lookup import lookup_join
-from gameshelf.schema import CATALOG, CATALOG_COLUMNS, CATALOG_UPDATES
+from gameshelf.schema import CATALOG_COLUMNS
 from gameshelf.sources.batch_store import Table, Version
-from gameshelf.sources.scratch import snapshot
 
-OPENING_BATCH = "opening"
+# The main table is rewritten once the recent updates have reached this share of its size.
+REWRITE_SHARE = 0.5
 
-_VERSION_COLUMNS = ("update_id", "changed_at", "delisted")
+RECENT = updates_table(*CATALOG_COLUMNS)
+# Rows of the opening catalog have no update_id. Delisted games stay, so that an older update cannot revive them.
+MAIN = Table("main", RECENT.schema)
 
 
-def updates_table(*columns: str) -> Table:
-    """The table of each game's latest update, delistings included, with the given catalog columns."""
-    fields = [CATALOG_UPDATES[name] for name in (*_VERSION_COLUMNS, *columns)]
-    return Table("updates", StructType(fields), latest_updates)
-
-
-def take_updates(table: Table, updates: DataFrame, tables: Version) -> DataFrame:
-    """Merge a batch into an ``updates_table``.
-
-    Returns each touched ``appid`` with its latest update ``before`` the batch, null if there was none, and ``after``.
-    """
-    stored = tables.unresolved(table)
-    arrived = tables.append(table, latest_updates(updates.select(table.schema.names)))
-    # The stored side has at most one row per game and part, so no key of this join can be hot.
-    earlier = stored.join(arrived, "appid", "left_semi").withColumn("was_stored", F.lit(True))
-    state = F.struct(*table.schema.names)
-    return (
-        earlier.unionByName(arrived, allowMissingColumns=True)
-        .groupBy("appid")
-        .agg(
-            F.max_by(state, F.when(F.col("was_stored"), update_order())).alias("before"),
-            F.max_by(state, update_order()).alias("after"),
-        )
-    )
-
-
-def signed_listings(moves: DataFrame) -> DataFrame:
-    """What ``take_updates`` did as listings: ``sign`` is -1 for those that it replaced and 1 for their successors."""
-    states = F.array(*(F.col(side).withField("sign", F.lit(sign)) for side, sign in (("before", -1), ("after", 1))))
-    return listed(moves.select(F.inline(states)))
+def _merged(tables: Version) -> DataFrame:
+    main, recent = tables.read(MAIN), tables.unresolved(RECENT)
+    untouched = lookup_join(main, recent.select("appid"), ["appid"], "left_anti")
+    # Any update beats an opening row, but a stored update has to be compared. There is at most one per game.
+    rivals = main.filter(F.col("update_id").isNotNull()).join(recent, "appid", "left_semi")
+    return untouched.unionByName(latest_updates(recent.unionByName(rivals)))
 
 
 class StoredCatalog(IncrementalJob):
     """The catalog with all updates so far, whatever the order and the cuts of the batches.
 
-    The table is merged on read: a batch writes only the games that it touches, and these hide those games'
-    older rows from then on. Merging a small batch therefore does not rewrite a large catalog.
+    A batch writes only the games that it touches, and these hide those games' older rows from then on. Now and
+    then the recent updates are worked into the main table, so neither a small batch nor a read becomes dear.
     """
 
-    OPENING = Table("opening", CATALOG)
-    UPDATES = updates_table(*CATALOG_COLUMNS)
-
     def start_from(self, catalog: DataFrame) -> None:
-        """Store the catalog that the updates apply to. Once it is stored, this does nothing."""
-        self.store.once(OPENING_BATCH, lambda tables: tables.replace(self.OPENING, catalog))
+        """Store the opening catalog, before any batch of updates. Once it is stored, this does nothing."""
+        opening = catalog.withColumns({"update_id": F.lit(None), "changed_at": F.lit(None), "delisted": F.lit(False)})
+        self._open(lambda tables: tables.replace(MAIN, opening))
 
     def _update(self, updates: DataFrame, tables: Version) -> None:
-        tables.append(self.UPDATES, latest_updates(updates.select(self.UPDATES.schema.names)))
+        tables.append(RECENT, latest_updates(updates.select(RECENT.schema.names)))
+        if tables.size(RECENT) >= REWRITE_SHARE * tables.size(MAIN):
+            tables.replace(MAIN, _merged(tables))
+            tables.clear(RECENT)
 
     def result(self) -> DataFrame:
         """The 18 catalog columns. Rows that no update concerns are as they were, repeats and null ids too."""
-        tables = self.store.latest()
-        updated_ids = tables.unresolved(self.UPDATES).select("appid")
-        untouched = lookup_join(tables.read(self.OPENING), updated_ids, ["appid"], "left_anti")
-        return untouched.unionByName(listed(tables.read(self.UPDATES)).select(*CATALOG_COLUMNS))
-
-
-def _sum_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("developer", "price").agg(F.sum("games").alias("games")).filter(F.col("games") != 0)
-
-
-def _tally(listings: DataFrame, sign: Column) -> DataFrame:
-    price = F.col("price")
-    return listings.select("developer", F.when(is_finite(price), price).alias("price"), sign.alias("games"))
-
-
-class DeveloperReport(IncrementalJob):
-    """Listings and mean price per developer, refreshed only for the developers that a batch affects.
-
-    Behind the report lies a count of games per developer and price. Adding and subtracting whole counts is
-    exact, whereas a running sum of prices would keep a trace of every price that it ever held.
-    """
-
-    OPENING = Table("opening", "appid bigint, developer string, price double")
-    UPDATES = updates_table("appid", "developer", "price")
-    TALLIES = Table("tallies", "developer string, price double, games bigint", _sum_tallies)
-    REPORT = Table(
-        "report",
-        "developer string, count bigint, avg_price double, edition bigint",
-        lambda lines: newest_per_key(lines, ["developer"], "edition"),
-    )
-
-    def start_from(self, catalog: DataFrame) -> None:
-        """Build the report on the catalog, before any batch of updates. Once it is built, this does nothing."""
-
-        def build(tables: Version) -> None:
-            if tables.batches:
-                raise ValueError("the opening catalog must come before the first batch of updates")
-            opening = tables.replace(self.OPENING, catalog)
-            self._publish(tables.replace(self.TALLIES, _sum_tallies(_tally(opening, F.lit(1)))), tables)
-
-        self.store.once(OPENING_BATCH, build)
-
-    def _update(self, updates: DataFrame, tables: Version) -> None:
-        moves = snapshot(take_updates(self.UPDATES, updates, tables))
-        first_updated = moves.filter(F.col("before").isNull()).select("appid")
-        replaced = lookup_join(tables.read(self.OPENING), first_updated, ["appid"], "left_semi")
-        entries = _tally(signed_listings(moves), F.col("sign")).union(_tally(replaced, F.lit(-1)))
-        moved = tables.append(self.TALLIES, _sum_tallies(entries))
-
-        # A hash is compact and matches the null developer too. A collision merely refreshes one more line.
-        key = F.xxhash64("developer").alias("key")
-        tallies = tables.unresolved(self.TALLIES).select("*", key)
-        affected = lookup_join(tallies, moved.select(key), ["key"], "left_semi")
-        # The rows of zero games give a line also to the developers whose tallies have all run out.
-        self._publish(_sum_tallies(affected).unionByName(moved.withColumn("games", F.lit(0))), tables)
-
-    def _publish(self, tallies: DataFrame, tables: Version) -> None:
-        """Write new report lines for the developers in ``tallies``. A count of 0 retires a developer's line."""
-        games, price = F.col("games"), F.col("price")
-        lines = tallies.groupBy("developer").agg(
-            F.sum(games).alias("count"),
-            F.try_divide(F.sum(price * games), F.sum(F.when(price.isNotNull(), games))).alias("avg_price"),
-        )
-        tables.append(self.REPORT, lines.withColumn("edition", F.lit(tables.batches)))
-
-    def result(self) -> DataFrame:
-        """Each ``developer`` that has games, with their ``count`` and the mean of their finite prices."""
-        return self.store.read(self.REPORT).filter(F.col("count") > 0).drop("edition")
+        return listed(_merged(self.store.latest())).select(*CATALOG_COLUMNS)

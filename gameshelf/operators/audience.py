@@ -1,22 +1,16 @@
-"""How games are received: review features, audience sizes, playtime and how these move together."""
-
-from itertools import combinations
+"""How games are received: review features, audience sizes and playtime."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.listing import achievement_band, clamped_playtime, owner_range, price_band
-from gameshelf.functions.parsing import is_finite, numeric
+from gameshelf.functions.parsing import numeric
 from gameshelf.functions.ratings import LOWEST_TIER, POPULAR_RATIO, is_popular, positive_share, review_tier
 from gameshelf.operators.cleaning import RATING_COLUMNS, drop_null_keys
 from gameshelf.operators.leaders import contenders
-from gameshelf.operators.lookup import lookup_join
-from gameshelf.operators.ordering import with_preceding
 from gameshelf.schema import GAME_KEY
 from gameshelf.sources.scratch import snapshot
 
-MEASURES = ("achievements", "average_playtime", "negative_ratings", "owners", "positive_ratings", "price")
-
 
 def _share() -> Column:
     return positive_share(F.col("positive_ratings"), F.col("negative_ratings"))
@@ -66,13 +60,11 @@ def most_owned(games: DataFrame, places: int = 10) -> DataFrame:
     best = snapshot(ranges.groupBy(*GAME_KEY).agg(F.max("range").alias("range")).dropna())
 
     # Any number of games may tie, so places are worked out on the top ranges: at most ``places`` rows.
-    top = best.groupBy("range").count().orderBy(F.desc("range")).take(places)
-    place, ahead = F.when(F.lit(False), 0), 0
-    for (low, high), tied in top:
-        if ahead < places:
-            place = place.when((F.col("owners_low") == low) & (F.col("owners_high") == high), ahead + 1)
-        ahead += tied
-    return best.select(*GAME_KEY, "range.*").withColumn("place", place).filter(F.col("place").isNotNull())
+    top = best.groupBy("range").count().orderBy(F.desc("range")).limit(places).agg(F.collect_list(F.struct("*")))
+    greater = F.filter("top", lambda tied: tied["range"] > F.col("range"))
+    place = F.aggregate(greater, F.lit(1).cast("bigint"), lambda so_far, tied: so_far + tied["count"])
+    placed = best.withColumn("top", top.scalar()).withColumn("place", place)
+    return placed.filter(F.col("place") <= places).select(*GAME_KEY, "range.*", F.col("place").cast("int"))
 
 
 def playtime_by_owners(games: DataFrame) -> DataFrame:
@@ -129,59 +121,3 @@ def catalog_cube(cleaned: DataFrame) -> DataFrame:
         F.count_distinct("developer").alias("developers"),
         (F.sum("price_sum") / F.sum("games")).alias("avg_price"),
     )
-
-
-def _mean_ranks(rows: DataFrame) -> DataFrame:
-    """Each ``value`` of each column, numbered as ``measure``, with its ``count`` and the ``rank`` its rows share."""
-    values = rows.select(F.posexplode(F.array(*rows.columns)).alias("measure", "value"))
-    histogram = values.groupBy("measure", "value").count()
-    ranked = with_preceding(histogram, ["measure"], ["value"], totals={"below": F.col("count")})
-    return snapshot(ranked.withColumn("rank", F.col("below") + (F.col("count") + 1) / 2))
-
-
-def _centred(rows: DataFrame) -> DataFrame:
-    """``value_<column>`` and ``rank_<column>``, each less its mean; null throughout for a constant column."""
-    names, ranks = rows.columns, _mean_ranks(rows)
-    means = [(F.sum(F.col(kind) * F.col("count")) / F.sum("count")).alias(kind) for kind in ("value", "rank")]
-    varying = ranks.groupBy("measure").agg(*means, F.count("*").alias("values")).filter(F.col("values") > 1)
-    centres = {row.measure: (row.value, row.rank) for row in varying.collect()}
-
-    centred = []
-    for measure, name in enumerate(names):
-        own_ranks = ranks.filter(F.col("measure") == measure).select("value", "rank").toDF(name, f"rank_{name}")
-        rows = lookup_join(rows, own_ranks, [name])
-        mean_value, mean_rank = centres.get(measure, (None, None))
-        centred.append((F.col(name) - mean_value).alias(f"value_{name}"))
-        centred.append((F.col(f"rank_{name}") - mean_rank).alias(f"rank_{name}"))
-    return rows.select(centred)
-
-
-def correlations(rows: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlation of each pair of columns, which must be finite doubles.
-
-    Ranks come from each column's histogram rather than from sorting the rows: equal values share their mean
-    rank, and a value held by a third of the rows is still one line. A constant column gives null.
-    """
-
-    def coefficient(a: str, b: str) -> Column:
-        x, y = F.col(a), F.col(b)
-        return F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x)) * F.sqrt(F.sum(y * y)))
-
-    def pair(a: str, b: str) -> Column:
-        return F.struct(
-            F.lit(a).alias("measure_a"),
-            F.lit(b).alias("measure_b"),
-            F.count("*").alias("games"),
-            coefficient(f"value_{a}", f"value_{b}").alias("pearson"),
-            coefficient(f"rank_{a}", f"rank_{b}").alias("spearman"),
-        )
-
-    pairs = [pair(a, b) for a, b in combinations(sorted(rows.columns), 2)]
-    return _centred(rows).agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-
-
-def metric_correlations(games: DataFrame) -> DataFrame:
-    """``correlations`` of the six ``MEASURES`` over the listings that have them all; owners count by their low end."""
-    measured = games.withColumn("owners", owner_range(F.col("owners"))["owners_low"])
-    measured = measured.select([F.col(name).cast("double") for name in MEASURES])
-    return correlations(measured.dropna().filter(is_finite(F.col("price"))))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gameshelf.operators import audience, baskets, genres, studios
+from gameshelf.operators import audience, baskets, correlation, genres, studios
 from gameshelf.operators.cleaning import RATING_COLUMNS
 from gameshelf.plans.cleaning import cleaned_columns
 from gameshelf.sources.tables import game_catalog
@@ -25,7 +25,7 @@ def achievement_rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How owners, playtime, achievements, reviews and price move together, by value and by rank."""
-    return audience.metric_correlations(game_catalog(spark, data_dir))
+    return correlation.metric_correlations(game_catalog(spark, data_dir))
 
 
 def cleaned_catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:

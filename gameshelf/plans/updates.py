@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gameshelf.jobs.developer_report import DeveloperReport
 from gameshelf.jobs.price_history import PriceHistory
-from gameshelf.jobs.stored_catalog import DeveloperReport, StoredCatalog
+from gameshelf.jobs.stored_catalog import StoredCatalog
 from gameshelf.operators import changes
 from gameshelf.sources.batches import by_month, in_equal_parts
 from gameshelf.sources.scratch import scratch_folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.ratings import is_popular
-from gameshelf.jobs.stored_catalog import signed_listings, take_updates, updates_table
+from gameshelf.jobs.game_states import signed_listings, take_updates, updates_table
 from gameshelf.operators.changes import latest_updates, listed
 from gameshelf.operators.cleaning import RATING_COLUMNS
 from gameshelf.operators.genres import per_genre

@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gameshelf import schema
+from gameshelf.jobs import stored_catalog
+from gameshelf.jobs.developer_report import REPORT, DeveloperReport
 from gameshelf.jobs.price_history import PriceHistory
-from gameshelf.jobs.stored_catalog import DeveloperReport, StoredCatalog
+from gameshelf.jobs.stored_catalog import StoredCatalog
 from gameshelf.plans import streams_sql, updates_sql
 from gameshelf.sources import batch_store, batches, tables
 from gameshelf.sources.batch_store import BatchStore, Table
@@ -170,6 +172,28 @@ def test_tier_changes_wait_for_stragglers_and_set_aside_what_is_behind_them(spar
     assert [row.update_id for row in job.set_aside().collect()] == [3]
 
 
+@pytest.mark.parametrize("rewrite_share", [0, 1e9], ids=["rewritten_every_time", "never_rewritten"])
+def test_an_older_update_neither_overwrites_nor_revives(spark, tmp_path, monkeypatch, rewrite_share):
+    monkeypatch.setattr(stored_catalog, "REWRITE_SHARE", rewrite_share)
+    catalog = StoredCatalog(spark, str(tmp_path))
+    catalog.start_from(made_up.frame(spark, [game(appid=appid, price=1.0) for appid in (1, 1, 2, 3, 3, None)]))
+    untouched = [(3, 1.0), (3, 1.0), (None, 1.0)]
+
+    catalog.apply(feed(spark, update(1, 9, appid=1, price=2.0), update(2, 9, appid=2, delisted=True)), "timely")
+    catalog.apply(feed(spark, update(3, 5, appid=1, price=3.0), update(4, 5, appid=2, price=3.0)), "late")
+    assert_rows(catalog.result().select("appid", "price"), [(1, 2.0), *untouched])
+    catalog.apply(feed(spark, update(5, 20, appid=2, price=4.0)), "return")
+    assert_rows(catalog.result().select("appid", "price"), [(1, 2.0), (2, 4.0), *untouched])
+    assert catalog.store.read(stored_catalog.RECENT).isEmpty() == (rewrite_share == 0)
+
+
+def test_the_opening_catalog_cannot_follow_a_batch(spark, tmp_path):
+    catalog = StoredCatalog(spark, str(tmp_path))
+    catalog.apply(feed(spark, update(1, 0)), "first")
+    with pytest.raises(ValueError, match="before the first batch"):
+        catalog.start_from(made_up.frame(spark, [game()]))
+
+
 def test_developer_report_rewrites_only_affected_lines_and_keeps_no_trace(spark, tmp_path):
     report = DeveloperReport(spark, str(tmp_path))
     studios = [("Idle", 5.0), ("Gone", 3.0), (None, 0.1), (None, 1e300)]
@@ -179,7 +203,7 @@ def test_developer_report_rewrites_only_affected_lines_and_keeps_no_trace(spark,
     report.apply(feed(spark, moved, delisted), "one")
 
     assert_rows(report.result(), [("Idle", 1, 5.0), ("New", 1, 2.0), (None, 1, 0.1)])
-    rewritten = report.store.read(report.REPORT).filter(F.col("edition") > 0)
+    rewritten = report.store.read(REPORT).filter(F.col("edition") > 0)
     assert {row.developer for row in rewritten.collect()} == {"Gone", "New", None}
 
 

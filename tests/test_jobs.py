@@ -65,6 +65,12 @@ def test_owner_ranges_rank_differently_as_text_and_as_numbers(spark):
     assert {row.appid: row.place for row in audience.most_owned(games).collect()} == {2: 1, 1: 2}
 
 
+def test_all_games_tied_at_the_tenth_place_stay(spark):
+    ranges = [f"{low}-100" for low in range(99, 90, -1)] + ["5-9"] * 300 + ["5-8"]
+    games = made_up.frame(spark, [game(appid=appid, owners=owners) for appid, owners in enumerate(ranges)] * 2)
+    assert sorted(row.place for row in audience.most_owned(games).collect()) == [*range(1, 10), *[10] * 300]
+
+
 def test_feature_job_exports_28_text_columns(run, tmp_path, capsys):
     first = [game(appid=1, average_playtime=-7), game(appid=2, average_playtime=2, platforms="mac", price="Free")]
     second = [game(appid=1, price=99), game(appid=3, average_playtime=4), game(appid=4, release_date=date(1970, 1, 1))]
