@@ -15,6 +15,11 @@ _DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def _has_shape(text: Column, pattern: str) -> Column:
+    """Words sort after every number and date, and comparing bytes turns them away far more cheaply than a pattern."""
+    return (text < ":") & text.rlike(pattern)
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(number.cast("double")) < math.inf
@@ -23,18 +28,17 @@ def is_finite(number: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite double from ASCII digits with optional sign, fraction, exponent and outer spaces."""
     number = text.try_cast("double")
-    # Words sort after every number, and comparing bytes turns them away far more cheaply than the pattern does.
-    return F.when((text < ":") & text.rlike(_DECIMAL) & is_finite(number), number)
+    return F.when(_has_shape(text, _DECIMAL) & is_finite(number), number)
 
 
 def parse_integer(text: Column, kind: DataType | str = "bigint") -> Column:
     """An integer within the range of ``kind``; ``12.0`` is not one."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    return F.when(_has_shape(text, _INTEGER), text.try_cast(kind))
 
 
 def parse_date(text: Column) -> Column:
     """A real date written exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(_has_shape(text, _ISO_DATE), text.try_cast("date"))
 
 
 def parse_as(text: Column, kind: DataType) -> Column:

@@ -28,7 +28,7 @@ def run(
     needed = records.select(*GAME_KEY, "genres", *RATING_COLUMNS, *NUMBER_FEATURES)
     trial = HoldOut.run(csv_lines.number_rows(needed), "row_no", seed, max_iterations)
 
-    examples = trial.tested().select("prediction", "label", "features")
+    examples = trial.tested.select("prediction", "label", "features")
     show("held-out predictions", examples.columns, examples.take(SHOWN_PREDICTIONS))
     show("held-out accuracy", list(trial.figures.asDict()), [trial.figures])
     return trial

@@ -1,9 +1,9 @@
 """Learned encodings: dictionaries of text values, indicator vectors and scales."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.ml.feature import CountVectorizerModel, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -147,9 +147,14 @@ def token_indicators(
     return CountVectorizerModel.from_vocabulary(vocabulary, column, f"{column}_vector", binary=True)
 
 
+def constant(values: list | dict, kind: str) -> Column:
+    """A list or dictionary as a literal. Sent as one JSON text, it reaches Spark in a single call."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def token_weights(tokens: Column, weights: Mapping[str, float]) -> Column:
     """The weight of each of a row's tokens; null for one that has none."""
-    known = F.create_map(*map(F.lit, chain.from_iterable(weights.items())))
+    known = constant(dict(weights), "map<string,double>")
     return F.transform(tokens, lambda token: F.try_element_at(known, token))
 
 

@@ -70,10 +70,12 @@ class HoldOut:
         model = training.fit(Settings(max_iterations=max_iterations), ~F.col("is_test"))
         return cls(rows.filter(has_numbers()), training, model)
 
+    @cached_property
     def predictions(self) -> DataFrame:
         """Every model row with ``is_test``, ``probability`` and ``prediction``."""
         return self.model.score(self.rows, "genre")
 
+    @cached_property
     def tested(self) -> DataFrame:
         """The held-out rows, collapsed, with their ``features`` and predictions."""
         return self.model.score(self.training.cells.filter("is_test"), "genre")
@@ -81,7 +83,7 @@ class HoldOut:
     @cached_property
     def figures(self) -> Row:
         """The ``accuracy`` row of the held-out rows."""
-        return accuracy(self.tested()).first()
+        return accuracy(self.tested).first()
 
 
 def threshold_table(scored: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:

@@ -1,6 +1,5 @@
 """The popularity model: an elastic-net logistic regression on a game's genre, price and achievements."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.lists import lower_tokens
-from gameshelf.ml.encoding import WEIGHT, collapse, require_rows, token_weights
+from gameshelf.ml.encoding import WEIGHT, collapse, constant, require_rows, token_weights
 from gameshelf.ml.genre_features import FEATURE_SOURCES, NUMBER_FEATURES, GenreEncoder, has_numbers
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import snapshot
@@ -157,11 +156,9 @@ class TrainingSet:
             row("achievements", self.encoder.achievements.deviation, achievements),
         )
         genres = self.encoder.genres
-        # As one text the weights reach Spark in a single call, however many genres there are.
-        slot_weights = F.from_json(F.lit(json.dumps(by_slot)), "array<double>")
         per_genre = genres.table.select(
             F.concat(F.lit(GENRE_PREFIX), "genre").alias("feature"),
             "deviation",
-            F.get(slot_weights, genres.slot(F.col("index"))).alias("weight"),
+            F.get(constant(by_slot, "array<double>"), genres.slot(F.col("index"))).alias("weight"),
         )
         return PopularityModel(per_genre.union(self.cells.sparkSession.tvf.inline(shared)))

@@ -31,7 +31,7 @@ def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model job on the archived CSV files: a prediction per record and genre, with the held-out accuracy."""
     trial = popularity_job.run(spark, unpacked_catalog(spark, data_dir, ordered=True), csv_options=UNPACKED_OPTIONS)
     accuracy = F.lit(trial.figures.accuracy).cast("double").alias("test_accuracy")
-    return trial.predictions().select(*GAME_KEY, *FEATURE_SOURCES, *_PREDICTION, accuracy)
+    return trial.predictions.select(*GAME_KEY, *FEATURE_SOURCES, *_PREDICTION, accuracy)
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,18 +41,18 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model's predictions for the held-out fifth of the raw catalog's model rows."""
-    tested = _hold_out(spark, data_dir).predictions().filter("is_test")
+    tested = _hold_out(spark, data_dir).predictions.filter("is_test")
     return tested.select("row_id", "genre_no", *FEATURE_SOURCES, "label", "probability", "prediction")
 
 
 def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model's held-out accuracy on the raw catalog, beside that of guessing the commoner label."""
-    return evaluation.accuracy(_hold_out(spark, data_dir).tested())
+    return evaluation.accuracy(_hold_out(spark, data_dir).tested)
 
 
 def popularity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the default model's held-out probabilities can be taken at face value; its penalty flattens them."""
-    return evaluation.calibration(_hold_out(spark, data_dir).tested())
+    return evaluation.calibration(_hold_out(spark, data_dir).tested)
 
 
 def popularity_weights(spark: SparkSession, data_dir: str) -> DataFrame:

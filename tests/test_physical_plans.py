@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gameshelf.plans import cleaning, features, market, reports
+from gameshelf.plans import cleaning, features, market, models, reports
 
 
 @pytest.fixture
@@ -55,3 +55,8 @@ def test_top_lists_are_cut_in_every_task(plan):
 
 def test_listings_are_not_shuffled_to_find_their_price_position(plan):
     assert "hashpartitioning" not in plan(market.genre_price_position)
+
+
+def test_scoring_is_a_plain_projection_with_the_weights_built_in(plan):
+    explained = plan(models.score_new_releases)
+    assert not re.search("Exchange|UDF|from_json|JsonToStructs", explained)
