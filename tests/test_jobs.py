@@ -14,6 +14,7 @@ from gameshelf.ml.genre_features import FEATURE_SOURCES, GenreEncoder, genre_row
 from gameshelf.operators import audience, cleaning, reports
 from gameshelf.sources.tables import game_catalog, raw_catalog
 from gameshelf.streaming.scoring import PopularityScores
+from gameshelf.streaming.tier_changes import TierChanges
 from tests import made_up
 from tests.compare import AS_IF_LARGE, assert_rows, settings
 from tests.made_up import game
@@ -172,6 +173,13 @@ def test_a_model_saved_by_the_job_scores_a_stream(spark, run, tmp_path):
         PopularityScores(spark, store, str(tmp_path / "another"))
 
 
+def test_flushing_a_finished_feed_releases_the_last_tier_changes(spark, run, tmp_path):
+    updates = [made_up.update(1, 0), made_up.update(2, 1, positive_ratings=0)]
+    made_up.frame(spark, updates, schema.CATALOG_UPDATES).write.parquet(str(tmp_path / "inbox"))
+    run("stream", "tier-changes", "--inbox", tmp_path / "inbox", "--store", tmp_path / "store", "--flush")
+    assert [row.update_id for row in TierChanges(spark, str(tmp_path / "store")).result().collect()] == [2]
+
+
 def test_load_merge_and_query_commands(spark, run, small_dir, tmp_path, capsys):
     made_up.write_csv_file(tmp_path / "in/games.csv", [game(), game(name=None)])
     run("load", "--input", tmp_path / "in", "--store", tmp_path / "loaded")

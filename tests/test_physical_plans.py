@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gameshelf.plans import cleaning, features, market, models, reports
+from gameshelf.plans import cleaning, estimates, features, market, models, reports
 
 
 @pytest.fixture
@@ -26,6 +26,7 @@ def columns_read(plan):
         (reports.genre_counts, {"genres"}),
         (reports.category_avg_price, {"categories", "price"}),
         (market.genre_year_trends, {"genres", "release_date"}),
+        (estimates.approx_genre_quantiles, {"genres", "price", "average_playtime", "positive_ratings"}),
         (cleaning.price_summary, {"row_id", "appid", "name", "release_date", "price"}),
     ],
 )
