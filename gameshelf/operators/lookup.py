@@ -6,7 +6,7 @@ from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gameshelf.sources.scratch import snapshot
 
@@ -59,7 +59,7 @@ def _bytes(value: Column, kind: DataType) -> Column:
         return reduce(add, (_bytes(value[field.name], field.dataType) for field in kind), word)
     if isinstance(kind, ArrayType):
         return F.coalesce(F.aggregate(value, word, lambda size, item: size + _bytes(item, kind.elementType)), word)
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return F.coalesce(word + F.octet_length(value), word)
     return word
 

@@ -5,7 +5,7 @@ Spark, which removes unused ones where ``spark.cleaner.referenceTracking.cleanCh
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -60,6 +60,16 @@ def snapshot(frame: DataFrame) -> DataFrame:
 
 def scratch_table(frame: DataFrame) -> DataFrame:
     """A ``snapshot`` as Parquet: dearer to write, but its readers skip the columns and rows they do not need."""
-    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
+    return _stored(frame, scratch_folder(frame.sparkSession))
+
+
+def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A ``scratch_table`` of what ``compute`` returns. The scratch data of its steps is removed."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _stored(compute(), folder)
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
