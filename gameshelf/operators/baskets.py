@@ -9,6 +9,7 @@ from gameshelf.functions.lists import SEPARATOR, lower_token_set, token_set
 from gameshelf.functions.ratings import is_popular
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import scratch_table, snapshot
+from gameshelf.sources.sizes import renamed
 
 # A longer tag list is cut into blocks of this size. Equal blocks are merged and spread over the tasks before
 # their pairs are made, so no row ever yields more than this number squared.
@@ -44,13 +45,14 @@ def tag_pairs(games: DataFrame, block: int = TAG_BLOCK) -> DataFrame:
     )
     lists = scratch_table(tagged.withColumn("length", F.size("tags"))).filter(F.col("length") > 0)
     singles = snapshot(lists.select(F.explode("tags").alias("tag")).groupBy("tag").count())
-    pairs = snapshot(
+    pairs = counted = snapshot(
         _pairs_in_lists(lists, block)
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("games").alias("games"), F.sum("popular").alias("popular_games"))
     )
     for side in "ab":
-        pairs = lookup_join(pairs, singles.toDF(f"tag_{side}", f"games_{side}"), [f"tag_{side}"])
+        tag = f"tag_{side}"
+        pairs = lookup_join(pairs, renamed(singles, tag, f"games_{side}"), [tag], key_counts=counted.groupBy(tag).count())
     lift = F.col("games") / F.col("games_a") * lists.agg(F.count("*")).scalar() / F.col("games_b")
     return pairs.select("tag_a", "tag_b", "games", "games_a", "games_b", lift.alias("lift"), "popular_games")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import scratch_table, snapshot
+from gameshelf.sources.sizes import renamed, size_of
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,20 +24,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _distinct_links(links.toDF("a", "b"))
     merges = []
     for seed in count():
-        if links.isEmpty():
+        if not size_of(links).rows:
             break
         merged = _merge_targets(links, seed)
         merges.append(merged)
+        moved = links
         for end in ("a", "b"):
-            links = lookup_join(links, merged.toDF(end, "target"), [end]).drop(end).withColumnRenamed("target", end)
-        links = _distinct_links(links)
+            moved = lookup_join(moved, renamed(merged, end, "target"), [end], key_counts=links.groupBy(end).count())
+            moved = moved.drop(end).withColumnRenamed("target", end)
+        links = _distinct_links(moved)
 
     # The smallest graphs come first, so the full set of nodes is joined only once.
     labels = merges.pop() if merges else links.toDF("node", "target")
     for merged in reversed(merges):
-        followed = lookup_join(merged, labels.toDF("target", "label"), ["target"])
+        followed = lookup_join(merged, renamed(labels, "target", "label"), ["target"])
         labels = snapshot(followed.select("node", F.coalesce("label", "target").alias("target")))
-    return labels.toDF("node", "component")
+    return renamed(labels, "node", "component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -56,4 +59,4 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
     arcs = links.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))))
     nearest = lowest_target(arcs.select("node", F.explode(F.array("node", "target")).alias("target")))
-    return lowest_target(lookup_join(arcs.toDF("node", "via"), nearest.toDF("via", "target"), ["via"]))
+    return lowest_target(lookup_join(arcs.toDF("node", "via"), renamed(nearest, "via", "target"), ["via"]))

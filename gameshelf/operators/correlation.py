@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from gameshelf.functions.listing import owner_range
 from gameshelf.functions.parsing import is_finite
-from gameshelf.operators.lookup import lookup_join
+from gameshelf.operators.lookup import fits_broadcast, frequent_keys, salted_join
 from gameshelf.operators.ordering import with_preceding
 from gameshelf.sources.scratch import snapshot
 
 MEASURES = ("achievements", "average_playtime", "negative_ratings", "owners", "positive_ratings", "price")
 
+_RANK_KEY = ["measure", "value"]
+
 
 def _mean_ranks(rows: DataFrame) -> DataFrame:
     """Each ``value`` of each column, numbered as ``measure``, with its ``count`` and the ``rank`` its rows share."""
@@ -26,13 +28,19 @@ def _centred(rows: DataFrame) -> DataFrame:
     """``value_<column>`` and ``rank_<column>``, each less its mean; null throughout for a constant column."""
     names, ranks = rows.columns, _mean_ranks(rows)
     means = [(F.sum(F.col(kind) * F.col("count")) / F.sum("count")).alias(kind) for kind in ("value", "rank")]
-    varying = ranks.groupBy("measure").agg(*means, F.count("*").alias("values")).filter(F.col("values") > 1)
-    centres = {row.measure: (row.value, row.rank) for row in varying.collect()}
+    totals = ranks.groupBy("measure").agg(*means, F.count("*").alias("values"), F.sum("count").alias("rows")).collect()
+    centres = {row.measure: (row.value, row.rank) for row in totals if row.values > 1}
+    # The histogram already tells which values are frequent, so the chain of joins below is never run to find out.
+    frequent = None if fits_broadcast(ranks) else frequent_keys(ranks, totals[0].rows)
 
     centred = []
     for measure, name in enumerate(names):
-        own_ranks = ranks.filter(F.col("measure") == measure).select("value", "rank").toDF(name, f"rank_{name}")
-        rows = lookup_join(rows, own_ranks, [name])
+        own_ranks = ranks.filter(F.col("measure") == measure).select(*_RANK_KEY, F.col("rank").alias(f"rank_{name}"))
+        keyed = rows.withColumns({"measure": F.lit(measure), "value": F.col(name)})
+        if frequent is None:
+            rows = keyed.join(F.broadcast(own_ranks), _RANK_KEY, "left")
+        else:
+            rows = salted_join(keyed, own_ranks, _RANK_KEY, frequent)
         mean_value, mean_rank = centres.get(measure, (None, None))
         centred.append((F.col(name) - mean_value).alias(f"value_{name}"))
         centred.append((F.col(f"rank_{name}") - mean_rank).alias(f"rank_{name}"))

@@ -1,37 +1,69 @@
-"""Join a large table to a table with one row per key, however unevenly the keys are used."""
+"""Join a large table to a table with one or a few rows per key, however unevenly the keys are used."""
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gameshelf.sources.scratch import snapshot
+from gameshelf.sources.sizes import size_of
 
 BROADCAST_LIMIT_SETTING = "spark.gameshelf.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
-_WORD_BYTES = 8
 
-
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    The table is measured first, so it should be a stored one. Up to the size that the session sets in
-    ``spark.gameshelf.broadcastBytes`` it is broadcast and ``rows`` is not shuffled. A larger table is joined by
-    a shuffle in which each frequent key is spread over as many tasks as its share of the rows calls for.
+    The table is measured first unless its size was noted when it was stored. Up to the size that the session sets
+    in ``spark.gameshelf.broadcastBytes`` it is broadcast and ``rows`` is not shuffled. A larger table is joined by
+    a shuffle in which each frequent key is spread over as many tasks as its share of the rows calls for. Finding
+    those keys computes ``rows`` once more, unless ``key_counts`` has each key's ``count`` among them.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if how == "inner" and fits_broadcast(table.select(keys)):
         rows = rows.join(F.broadcast(table.select(keys)), keys, "left_semi")
-    spread = _frequent_keys(rows, keys)
+    frequent = frequent_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts)
+    return salted_join(rows, table, keys, frequent if size_of(frequent).rows else None, how)
+
+
+def frequent_keys(key_counts: DataFrame, rows: int | None = None) -> DataFrame:
+    """The keys whose ``count`` among so many rows would overfill a shuffle partition, with the ``salts`` each needs.
+
+    There are fewer such keys than partitions. ``rows`` defaults to the sum of the counts.
+    """
+    partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = key_counts.agg(F.sum("count")).scalar() if rows is None else F.lit(rows)
+    salts = F.ceil(F.try_divide(F.col("count") * partitions, total)).cast("int")
+    return snapshot(key_counts.withColumn("salts", salts).filter(F.col("salts") > 1).drop("count"))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], frequent: DataFrame | None, how: str = "left"
+) -> DataFrame:
+    """A shuffle join that spreads the rows of the ``frequent_keys``, if there are any, and repeats their entries."""
+    if frequent is None:
+        return rows.join(table.hint("merge"), list(keys), how)
+    spread = F.broadcast(frequent.select(*keys, "salts").toDF(*(f"_frequent_{key}" for key in keys), "_salts"))
+    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_frequent_{key}")) for key in keys))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(spread, same_key, "left").select(*frame.columns, salt.alias("_salt"))
+
     # A row's partition is the same when a task is retried, and unlike a hash it tells exact copies apart.
-    salted_rows = _with_salt(rows, spread, keys, F.spark_partition_id() % _salt_count())
-    salted_table = _with_salt(table, spread, keys, F.explode(F.sequence(F.lit(0), _salt_count() - 1)))
+    salted_rows = salted(rows, F.spark_partition_id() % salts)
+    salted_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -48,35 +80,9 @@ def not_yet_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's uncompressed rows stay within the session's broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0]
-    return (size or 0) <= limit
+    return size_of(table).bytes <= broadcast_limit(table.sparkSession)
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    word = F.lit(_WORD_BYTES).cast("bigint")
-    if isinstance(kind, StructType):
-        return reduce(add, (_bytes(value[field.name], field.dataType) for field in kind), word)
-    if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, word, lambda size, item: size + _bytes(item, kind.elementType)), word)
-    if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(word + F.octet_length(value), word)
-    return word
-
-
-def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would overfill one shuffle partition, so fewer keys than partitions, with the salts each needs."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    salts = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
-    spread = counts.select(*(F.col(key).alias(f"_frequent_{key}") for key in keys), salts.cast("int").alias("_salts"))
-    return snapshot(spread.filter(F.col("_salts") > 1))
-
-
-def _salt_count() -> Column:
-    return F.coalesce("_salts", F.lit(1))
-
-
-def _with_salt(frame: DataFrame, spread: DataFrame, keys: list[str], salt: Column) -> DataFrame:
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_frequent_{key}")) for key in keys))
-    return frame.join(F.broadcast(spread), same_key, "left").select(*frame.columns, salt.alias("_salt"))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that are sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

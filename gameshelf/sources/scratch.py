@@ -1,7 +1,7 @@
 """Scratch space in the cluster's shared folder, which outlives any executor.
 
-Every scratch folder has a fresh random name, and only such folders are ever removed. Checkpoints are left to
-Spark, which removes unused ones where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+Every scratch folder has a fresh random name, and only such folders are ever removed. Checkpoints, which are made
+only outside a scope, are left to Spark: it removes them where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
 """
 
 import tempfile
@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.sources.folders import Folder, TemporaryFolder
+from gameshelf.sources.sizes import noting_size
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,12 +51,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def snapshot(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. Unlike a cache, the checkpoint survives the loss of executors."""
+    """Compute a frame once and cut its lineage. Unlike a cache, the result survives the loss of executors."""
+    if _scope.get():
+        return scratch_table(frame)
     spark = frame.sparkSession
     shared, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
     if not (in_use and Folder(spark, shared).holds(Folder(spark, in_use))):
         spark.sparkContext.setCheckpointDir(shared)
-    return frame.checkpoint()
+    return noting_size(frame, lambda rows: rows.checkpoint())
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
@@ -71,5 +74,8 @@ def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Dat
 
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    def store(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(folder)
+        return rows.sparkSession.read.schema(frame.schema).parquet(folder)
+
+    return noting_size(frame, store)
