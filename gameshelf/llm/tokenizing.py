@@ -26,7 +26,7 @@ _STARTS_WORD = byte_table({1: bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *ra
 class Encoder:
     """A tokenizer that remembers the ids of recent words.
 
-    Byte-level BPE never merges across the space before a word, so a text's ids are those of its words in turn, and
+    Byte-level BPE never merges across the edges of words, so a text's ids are those of its words in turn, and
     only new words cost a call. Other kinds of tokenizer get whole texts.
     """
 
@@ -48,18 +48,15 @@ class Encoder:
         if not self.by_word:
             return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_edges(data, offsets)
         words = _cut(pa.large_string(), data, cuts).dictionary_encode()
         ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return _cut(pa.large_binary(), ids, word_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
+        # The words that were met last are the rarest.
+        while len(self.known) > _REMEMBERED_WORDS:
+            self.known.popitem()
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.known.get, words))
         missing = [at for at, found in enumerate(ids) if found is None]
@@ -80,6 +77,17 @@ class Encoder:
         ]
 
 
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places that no token crosses: before the space that leads a word, after its letters, and at a line's end."""
+    is_letter, is_printable = (data | 0x20) - ord("a") < 26, data - ord("!") < 94
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | is_printable[:-1] & (data[1:] == ord("\n"))
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_edge[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
+    is_edge[offsets] = True
+    return np.flatnonzero(is_edge)
+
+
 def _splits_before_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
