@@ -18,6 +18,7 @@ SLICE_BYTES = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _ROW_BYTES = 512
+_REUSED_BYTES = 24 << 20
 
 
 def text_function(compute: Callable[..., pa.Array | list], returns: str) -> Callable[..., Column]:
@@ -40,6 +41,8 @@ def text_function(compute: Callable[..., pa.Array | list], returns: str) -> Call
 
 def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> list[slice]:
     """Ranges of texts with about ``budget`` bytes each, and of a bounded number however short the texts are."""
+    # Once a large block has been freed, glibc reuses the memory of temporary arrays instead of mapping it anew.
+    np.empty(_REUSED_BYTES, np.uint8)
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES, budget)
 
 
@@ -97,10 +100,15 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Each value's place in a sorted array, or the array's length if it is not there."""
-    places = np.searchsorted(known, values)
-    padded = np.concatenate([known, np.zeros(1, known.dtype)])
-    return np.where(padded[places] == values, places, len(known))
+    """Each unsigned 64-bit value's place in a sorted array, or the array's length if it is not there."""
+    # Most values are absent, and a table of short hashes spares them the binary search.
+    occupied = np.zeros(1 << 16, bool)
+    occupied[known * ODD >> 48] = True
+    maybe = np.flatnonzero(occupied[(values * ODD >> 48).view(np.int64)])
+    places = np.minimum(np.searchsorted(known, values[maybe]), len(known) - 1)
+    positions = np.full(len(values), len(known))
+    positions[maybe] = np.where(known[places] == values[maybe], places, len(known))
+    return positions
 
 
 def byte_table(classes: dict[int, bytes], default: int = 0) -> np.ndarray:
@@ -122,10 +130,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """At each position, the next eight bytes as one number that sorts as they do. Zeros follow the last byte."""
+def eight_bytes(data: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+    """At some positions, the next eight bytes as one number that sorts as they do. Zeros follow the last byte."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data) + 1, ">u8", padded, strides=(1,)).astype(np.uint64)
+    return np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))[at].astype(np.uint64)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -133,6 +141,6 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     span, limb = expand((ends - starts + 7) // 8)
     at = starts[span] + 8 * limb
     beyond = np.maximum(at + 8 - ends[span], 0)
-    values = eight_bytes(data)[at] >> (8 * beyond).astype(np.uint64)
+    values = eight_bytes(data, at) >> (8 * beyond).astype(np.uint64)
     values += (8 * limb + beyond + 1).astype(np.uint64) * ODD
     return np.add.reduceat(mix(values), np.flatnonzero(limb == 0))

@@ -23,6 +23,7 @@ from gameshelf.llm.arrays import text_function
 from gameshelf.llm.columns import bytes_of, digest_of, join_by_text, let
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import scratch_result, scratch_table
+from gameshelf.sources.sizes import size_of
 
 WINDOW_BYTES = 200
 BUCKET_WINDOWS = 1 << 17
@@ -111,7 +112,7 @@ def _buckets(segments: DataFrame, window: int, gram: int, bucket_windows: int) -
         distinct = scratch_table(segments.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"), *owner))
         sizes = distinct.groupBy("anchor").agg(windows)
         crowded = scratch_table(sizes.filter(F.col("windows") > bucket_windows).select("anchor"))
-        if gram == window or crowded.isEmpty():
+        if gram == window or not size_of(crowded).rows:
             break
         parts.append(lookup_join(distinct, crowded, ["anchor"], "left_anti"))
         gram = window - (window - gram) // 8

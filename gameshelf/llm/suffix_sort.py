@@ -39,7 +39,7 @@ def tied_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, dept
     five bytes and splits it where they differ. A suffix left alone in its group has found its place and drops out.
     Groups are numbered from 0 and must stay below 2 ** 24, since a number and a digit share one sort key.
     """
-    ahead = eight_bytes(data)
+    ahead = eight_bytes(data, slice(None))
     for reached in range(0, depth, _DIGIT_BYTES):
         bits = 8 * min(_DIGIT_BYTES, depth - reached)
         keys = groups.astype(np.uint64) << bits | ahead[starts + reached] >> (64 - bits)
@@ -75,10 +75,10 @@ def unique_ranges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 def _block_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> np.ndarray:
     """The runs of the windows within one block of bytes, as rows of text, anchor, start, windows and places."""
     seed = min(gram, 8)
-    leading = eight_bytes(data)[: len(data) - seed + 1] >> (64 - 8 * seed)
+    leading = eight_bytes(data, slice(len(data) - seed + 1)) >> (64 - 8 * seed)
     hashes = mix(_sliding(leading, seed, gram, _chained))
     ranked = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
-    lowest = _sliding(ranked, gram, window, np.minimum)
+    lowest = _sliding(ranked, 1, window - gram + 1, np.minimum)
 
     opens = changes(lowest)
     opens[offsets[(offsets >= 0) & (offsets < len(opens))]] = True
@@ -101,7 +101,7 @@ def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _sliding(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From a value for every stretch of ``width`` bytes to one for every stretch of ``wanted``, by doubling."""
+    """From a value for every stretch of ``width`` places to one for every stretch of ``wanted``, by doubling."""
     while width < wanted:
         step = min(width, wanted - width)
         values, width = combine(values[:-step], values[step:]), width + step
