@@ -5,10 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameshelf.llm import packing, personal_data, repeats, tables
+from gameshelf.llm import (
+    decontamination,
+    licence_scan,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    tables,
+)
 from gameshelf.llm.columns import bytes_of
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts of the kinds that fixed patterns find."""
+    found = tables.documents(spark, data_dir).select("doc_id", secret_scan.secret_spans("text").alias("spans"))
+    return _span_report(found, list(secret_scan.PATTERNS))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and how many of its licence statements still need a look."""
+    docs = tables.documents(spark, data_dir)
+    return docs.select("doc_id", licence_scan.licence_findings("text").alias("findings")).select(
+        "doc_id",
+        F.array_join(licence_scan.confirmed_families("findings"), ",").alias("families"),
+        F.size("findings").cast("bigint").alias("n_statements"),
+        F.size(F.array_remove("findings.confirmed", True)).cast("bigint").alias("n_unconfirmed"),
+        "findings",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = packing.pack(tables.documents(spark, data_dir))
@@ -16,6 +44,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat which benchmark items, where, and how closely."""
+    return decontamination.find_leaks(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's scores under a model learned from the corpus itself, and whether to keep it."""
+    docs = tables.documents(spark, data_dir)
+    model = quality.fit_quality_model(docs, quality.with_mined_abuse(docs, tables.labels(spark, data_dir)))
+    scored = docs.select("doc_id", quality.quality_scores("text", model).alias("scores")).select("doc_id", "scores.*")
+    return scored.withColumn("keep", F.least(*model.scorers) >= quality.MIN_SCORE)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its lowest id."""
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    return near_duplicates.duplicate_classes(docs).select("doc_id", "class_id", "class_size")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses with its repeated passages, and a digest of what is left."""
     n_bytes = F.octet_length(bytes_of("text")).cast("bigint")

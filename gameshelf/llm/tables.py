@@ -1,6 +1,9 @@
 """The corpus's Parquet tables, each kept as ``<name>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gameshelf.sources.folders import Folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +16,14 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgements of some documents: ``doc_id``, and 0 or 1 for ``quality`` and ``toxic``. The table is optional."""
+    path = f"{data_dir}/labels.parquet"
+    if Folder(spark, path).names():
+        return spark.read.parquet(path)
+    return spark.range(0).select(F.col("id").alias("doc_id"), F.lit(0).alias("quality"), F.lit(0).alias("toxic"))
+
+
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawled web pages: ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(f"{data_dir}/pages.parquet")
