@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -48,7 +49,7 @@ class Encoder:
         if not self.by_word:
             return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
         data, offsets = flat_bytes(texts)
-        cuts = _word_edges(data, offsets)
+        cuts = _word_edges(data, offsets, [token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
         words = _cut(pa.large_string(), data, cuts).dictionary_encode()
         ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return _cut(pa.large_binary(), ids, word_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
@@ -77,13 +78,16 @@ class Encoder:
         ]
 
 
-def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_edges(data: np.ndarray, offsets: np.ndarray, added_tokens: list[str]) -> np.ndarray:
     """Places that no token crosses: before the space that leads a word, after its letters, and at a line's end."""
     is_letter, is_printable = (data | 0x20) - ord("a") < 26, data - ord("!") < 94
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | is_printable[:-1] & (data[1:] == ord("\n"))
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_edge[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
+    for token in added_tokens:
+        for match in re.finditer(re.escape(token.encode()), data):
+            is_edge[max(match.start() - 1, 0) : match.end()] = False
     is_edge[offsets] = True
     return np.flatnonzero(is_edge)
 
@@ -96,7 +100,7 @@ def _splits_before_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(" " in token["content"] or token.get("lstrip") or token.get("rstrip") for token in added)
+        and not any(token.get(rule) for token in added for rule in ("lstrip", "rstrip", "single_word"))
     )
 
 
