@@ -13,21 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.parsing import is_finite
-from gameshelf.ml.encoding import (
-    WEIGHT,
-    assemble,
-    collapse,
-    for_fitting,
-    genre_set,
-    on_log_grid,
-    require_rows,
-    token_indicators,
-    token_total,
-    weighted_mean,
-)
+from gameshelf.ml.encoding import WEIGHT, collapse, on_log_grid, require_rows, weighted_mean
 from gameshelf.ml.genre_features import NUMBER_FEATURES, has_numbers
 from gameshelf.ml.popularity import logistic, with_prediction
 from gameshelf.ml.splits import DEFAULT_SEED, held_out
+from gameshelf.ml.token_sets import TOKENS, TokenIndicators, with_genre_set, with_token_total
 from gameshelf.operators.audience import with_popularity_label
 from gameshelf.operators.cleaning import RATING_COLUMNS, drop_null_keys
 
@@ -57,30 +47,23 @@ class AdditiveModel:
     """The intercept, each genre's weight, each curve's rise over each of its spans, and the mean of each part."""
 
     intercept: float
-    genre_weights: dict[str, float]
+    genre_weights: DataFrame
     curves: dict[str, dict[Span, float]]
     means: tuple[float, ...] = (0.0,) * len(EFFECTS)
 
     @classmethod
     def fit(cls, labelled: DataFrame, pieces: int = CURVE_PIECES, penalty: float = L2_PENALTY) -> "AdditiveModel":
         """Learn from games with a ``label`` and finite numbers. Each span of a curve covers about as many games."""
-        games = labelled.withColumn("genre_set", genre_set())
-        cells = require_rows(collapse(games, ["genre_set", *NUMBER_FEATURES, "label"]))
-        spans = _spans(cells, pieces)
-        ramps = {f"{name}_{place}": _ramp(name, span) for name in spans for place, span in enumerate(spans[name])}
-
-        indicators = token_indicators(cells, "genre_set")
-        encoded = assemble(indicators.transform(cells.withColumns(ramps)), ["genre_set_vector", *ramps], "features")
-        regression = LogisticRegression(regParam=penalty, weightCol=WEIGHT, tol=1e-4).fit(for_fitting(encoded))
+        cells = require_rows(collapse(with_genre_set(labelled), [TOKENS, *NUMBER_FEATURES, "label"]))
+        spans, genres = _spans(cells, pieces), TokenIndicators.fit(cells)
+        training = genres.for_fitting(cells, [_ramp(name, span) for name in spans for span in spans[name]])
+        regression = LogisticRegression(regParam=penalty, weightCol=WEIGHT, tol=1e-4).fit(training)
 
         weights = iter(regression.coefficients.toArray().tolist())
-        model = cls(
-            regression.intercept,
-            {genre: next(weights) for genre in indicators.vocabulary},
-            {name: {span: next(weights) for span in spans[name]} for name in spans},
-        )
-        means = map(weighted_mean, model._parts(F.col("genre_set")))
-        return replace(model, means=tuple(cells.agg(*means).first()))
+        curves = {name: {span: next(weights) for span in spans[name]} for name in spans}
+        model = cls(regression.intercept, genres.weights(list(weights)), curves)
+        means = with_token_total(cells, model.genre_weights, "_genres").agg(*map(weighted_mean, model._parts()))
+        return replace(model, means=tuple(means.first()))
 
     def explain(self, games: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``, and the ``baseline`` and ``EFFECTS`` that sum to their log-odds.
@@ -90,18 +73,19 @@ class AdditiveModel:
         baseline = self.intercept + sum(self.means)
         effects = {
             name: F.coalesce(part - mean, F.lit(0.0))
-            for name, part, mean in zip(EFFECTS, self._parts(genre_set()), self.means, strict=True)
+            for name, part, mean in zip(EFFECTS, self._parts(), self.means, strict=True)
         }
-        explained = games.withColumns({"baseline": F.lit(baseline), **effects})
+        weighed = with_token_total(with_genre_set(games), self.genre_weights, "_genres")
+        explained = weighed.withColumns({"baseline": F.lit(baseline), **effects}).drop(TOKENS, "_genres")
         log_odds = sum(map(F.col, EFFECTS), F.col("baseline"))
         return with_prediction(explained.withColumn("probability", logistic(log_odds)))
 
-    def _parts(self, genres: Column) -> list[Column]:
+    def _parts(self) -> list[Column]:
         curves = (
             F.when(is_finite(F.col(name)), sum((rise * _ramp(name, span) for span, rise in curve.items()), F.lit(0.0)))
             for name, curve in self.curves.items()
         )
-        return [token_total(genres, self.genre_weights), *curves]
+        return [F.col("_genres"), *curves]
 
 
 def _learnable(games: DataFrame) -> DataFrame:

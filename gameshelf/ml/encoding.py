@@ -5,17 +5,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.functions.lists import lower_token_set
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.operators.ordering import with_preceding
 from gameshelf.sources.scratch import snapshot
+from gameshelf.sources.sizes import size_of
 
 WEIGHT = "weight"
-VOCABULARY_SIZE = 1_000
 
 _GRID_STEPS = 8
 
@@ -60,7 +59,7 @@ class Dictionary:
         """Add ``index`` to a table of values and their ``occurrences``; other columns stay."""
         ranked = with_preceding(counts, [], [-F.col("occurrences"), column], totals={"index": F.lit(1)})
         table = snapshot(ranked.withColumn("index", F.col("index").cast("int")))
-        return cls(column, table, table.count())
+        return cls(column, table, size_of(table).rows)
 
     @property
     def slots(self) -> int:
@@ -129,24 +128,6 @@ def for_fitting(encoded: DataFrame) -> DataFrame:
     return snapshot(encoded.select("label", WEIGHT, "features"))
 
 
-def genre_set() -> Column:
-    """A listing's distinct lower-case genres in sorted order; empty for a missing list."""
-    return F.sort_array(lower_token_set(F.coalesce("genres", F.lit(""))))
-
-
-def token_indicators(
-    cells: DataFrame, column: str, min_rows: int = 1, size: int = VOCABULARY_SIZE
-) -> CountVectorizerModel:
-    """A stage that turns an array column of collapsed rows into ``<column>_vector``, an indicator per common token.
-
-    ``size`` sets the width of the model. Rows with other tokens are still used; those tokens carry no weight.
-    """
-    counts = cells.select(F.explode(column).alias("token"), WEIGHT).groupBy("token").agg(F.sum(WEIGHT).alias("rows"))
-    commonest = counts.filter(F.col("rows") >= min_rows).orderBy(F.desc("rows"), "token").take(size)
-    vocabulary = [row.token for row in commonest] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, column, f"{column}_vector", binary=True)
-
-
 def constant(values: list | dict, kind: str) -> Column:
     """A list or dictionary as a literal. Sent as one JSON text, it reaches Spark in a single call."""
     return F.from_json(F.lit(json.dumps(values)), kind)
@@ -158,11 +139,6 @@ def token_weights(tokens: Column, weights: Mapping[str, float]) -> Column:
     return F.transform(tokens, lambda token: F.try_element_at(known, token))
 
 
-def token_total(tokens: Column, weights: Mapping[str, float]) -> Column:
-    """The sum of the weights of a row's tokens."""
-    return F.aggregate(token_weights(tokens, weights), F.lit(0.0), lambda total, weight: total + F.zeroifnull(weight))
-
-
 def signed_log(value: Column) -> Column:
     """``ln(1 + x)``, mirrored for negative values: it tames heavy tails and keeps the order."""
     return F.signum(value) * F.log1p(F.abs(value.cast("double")))

@@ -5,33 +5,22 @@ its price, achievements and reviews; a second one explains what is left by the g
 group means, so each step reads the catalog once.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.listing import MAX_PLAYTIME, clamped_playtime
 from gameshelf.functions.parsing import is_finite
-from gameshelf.ml.encoding import (
-    WEIGHT,
-    assemble,
-    for_fitting,
-    genre_set,
-    require_rows,
-    signed_log,
-    token_indicators,
-    token_total,
-    weighted_mean,
-)
+from gameshelf.ml.encoding import WEIGHT, assemble, for_fitting, require_rows, signed_log, weighted_mean
 from gameshelf.ml.splits import DEFAULT_SEED, held_out
+from gameshelf.ml.token_sets import TokenIndicators, with_genre_set, with_token_total
 from gameshelf.operators.cleaning import drop_null_keys
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import snapshot
 
 RIDGE_PENALTY = 0.01
-# A genre on fewer training rows than this would only fit noise.
-MIN_GENRE_ROWS = 50
+# The ridge halves the effect of a genre that is on about this many training rows, and shrinks rarer ones more.
+GENRE_PRIOR_ROWS = 50
 
 _NUMBERS = ("price", "achievements", "positive_ratings", "negative_ratings")
 
@@ -45,19 +34,20 @@ def estimate_playtime(games: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         {"log_playtime": F.log1p(clamped_playtime(F.col("average_playtime"))), "is_test": held_out("appid", seed=seed)}
     )
     estimated = _with_audience_estimate(rows)
-    estimate = F.col("estimate") + _genre_correction(estimated)
+    intercept, weights = _genre_effects(estimated)
+    estimate = F.col("estimate") + intercept + F.col("by_genres")
     possible = F.greatest(F.lit(0.0), F.least(estimate, F.log1p(F.lit(MAX_PLAYTIME))))
-    return estimated.select(*rows.columns, possible.alias("estimate"))
+    corrected = with_token_total(with_genre_set(estimated), weights, "by_genres")
+    return corrected.select(*rows.columns, possible.alias("estimate"))
 
 
 def _training(rows: DataFrame) -> DataFrame:
     return rows.filter(~F.col("is_test") & F.col("average_playtime").isNotNull())
 
 
-def _ridge(groups: DataFrame, features: Sequence[str]) -> tuple[float, list[float]]:
-    """The intercept and coefficients that best explain the groups' ``mean``, weighted by their sizes."""
-    regression = LinearRegression(weightCol=WEIGHT, regParam=RIDGE_PENALTY, solver="normal")
-    fitted = regression.fit(for_fitting(assemble(groups, features, "features").withColumnRenamed("mean", "label")))
+def _ridge(groups: DataFrame, penalty: float, standardise: bool) -> tuple[float, list[float]]:
+    """The intercept and coefficients that best explain the groups' ``label``, weighted by their sizes."""
+    fitted = LinearRegression(weightCol=WEIGHT, regParam=penalty, standardization=standardise).fit(groups)
     return fitted.intercept, fitted.coefficients.toArray().tolist()
 
 
@@ -66,24 +56,26 @@ def _with_audience_estimate(rows: DataFrame) -> DataFrame:
     rows = rows.withColumns(logs)
     grid = _training(rows).groupBy("owners", *(F.rint(name).alias(f"cell_{name}") for name in logs))
     centres = [F.avg(name).alias(name) for name in logs]
-    cells = require_rows(snapshot(grid.agg(F.avg("log_playtime").alias("mean"), F.count("*").alias(WEIGHT), *centres)))
+    cells = require_rows(snapshot(grid.agg(F.avg("log_playtime").alias("label"), F.count("*").alias(WEIGHT), *centres)))
 
-    mean = weighted_mean(F.col("mean"))
+    mean = weighted_mean(F.col("label"))
     by_owners = snapshot(cells.groupBy("owners").agg(mean.alias("typical")))
     features = {
         "typical": F.coalesce("typical", F.lit(cells.agg(mean).first()[0])),
         **{name: F.coalesce(name, F.lit(0.0)) for name in logs},
         **{f"no_{name}": F.col(name).isNull().cast("double") for name in logs},
     }
-    intercept, slopes = _ridge(lookup_join(cells, by_owners, ["owners"]).withColumns(features), list(features))
+    groups = assemble(lookup_join(cells, by_owners, ["owners"]).withColumns(features), list(features), "features")
+    intercept, slopes = _ridge(for_fitting(groups), RIDGE_PENALTY, standardise=True)
     terms = (slope * feature for slope, feature in zip(slopes, features.values(), strict=True))
     return lookup_join(rows, by_owners, ["owners"]).withColumn("estimate", sum(terms, F.lit(intercept)))
 
 
-def _genre_correction(estimated: DataFrame) -> Column:
+def _genre_effects(estimated: DataFrame) -> tuple[float, DataFrame]:
+    """An intercept and a weight for every genre that explain the errors of the audience estimate."""
     error = F.col("log_playtime") - F.col("estimate")
-    lists = _training(estimated).groupBy("genres").agg(F.avg(error).alias("mean"), F.count("*").alias(WEIGHT))
-    lists = snapshot(lists.withColumn("genre_set", genre_set()))
-    indicators = token_indicators(lists, "genre_set", MIN_GENRE_ROWS)
-    intercept, effects = _ridge(indicators.transform(lists), [indicators.getOutputCol()])
-    return intercept + token_total(genre_set(), dict(zip(indicators.vocabulary, effects, strict=True)))
+    lists = _training(estimated).groupBy("genres").agg(F.avg(error).alias("label"), F.count("*").alias(WEIGHT))
+    lists = snapshot(with_genre_set(lists))
+    genres, rows = TokenIndicators.fit(lists), lists.agg(F.sum(WEIGHT)).first()[0]
+    intercept, effects = _ridge(genres.for_fitting(lists), GENRE_PRIOR_ROWS / rows, standardise=False)
+    return intercept, genres.weights(effects)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.parsing import is_finite
-from gameshelf.ml.encoding import WEIGHT, Scale, assemble, collapse
+from gameshelf.ml.encoding import WEIGHT, Scale, assemble
 from gameshelf.ml.splits import DEFAULT_SEED
 from gameshelf.operators.audience import with_total_ratings
 from gameshelf.parallel import in_parallel
@@ -67,18 +67,13 @@ def _nearest(centres: Centres) -> Column:
 
 
 def _search(points: DataFrame, segments: int, seed: int) -> Centres:
-    """The centres of the best of several k-means runs; fewer than asked only if there are fewer different points."""
+    """The centres of the best of several k-means runs; none if there are no points."""
     grid = points.groupBy(*(F.rint(F.col(axis) * _CELLS_PER_DEVIATION).alias(f"cell{axis}") for axis in _AXES))
     cells = grid.agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias(WEIGHT))
     # The seeded start of k-means depends on the order of the rows.
     cells = snapshot(cells.sortWithinPartitions(*cells.columns))
-    occupied = cells.count()
-    if occupied < segments:
-        cells = collapse(points, _AXES)
-        occupied = cells.count()
-    if occupied <= segments:
-        return sorted(list(row) for row in cells.select(*_AXES).collect())
-
+    if cells.isEmpty():
+        return []
     vectors = assemble(cells, _AXES, "features")
 
     def run(restart: int) -> KMeansModel:
@@ -107,7 +102,9 @@ def _settle(points: DataFrame, centres: Centres) -> tuple[Centres, Centres]:
         if len(means) == len(centres):
             previous, centres = centres, [means[segment] for segment in range(len(centres))]
         else:
-            empty = min(set(range(len(centres))) - set(means))
-            farthest = points.agg(F.max_by(F.array(*_AXES), F.array_min(_squared_distances(centres)))).first()[0]
-            previous, centres = None, [*centres[:empty], farthest, *centres[empty + 1 :]]
+            outlier = F.struct(F.array_min(_squared_distances(centres)), F.array(*_AXES))
+            distance, farthest = points.agg(F.max(outlier)).first()[0]
+            # An empty segment starts again at the farthest game. If every game lies on a centre, it is not needed.
+            restarted = [farthest] * (len(centres) - len(means)) if distance else []
+            previous, centres = None, [centres[segment] for segment in sorted(means)] + restarted
     raise RuntimeError(f"the segments did not settle in {_MAX_REFINEMENTS} steps")

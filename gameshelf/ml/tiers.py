@@ -1,14 +1,12 @@
 """Predict a game's review tier from its playtime, price, number of reviews and platforms."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.parsing import is_finite
 from gameshelf.functions.ratings import TIERS
-from gameshelf.ml.encoding import WEIGHT, collapse, on_log_grid, require_rows, signed_log, token_indicators
+from gameshelf.ml.encoding import WEIGHT, Dictionary, assemble, collapse, for_fitting, require_rows, signed_log
 from gameshelf.ml.splits import DEFAULT_SEED, held_out
 from gameshelf.operators.audience import with_review_tier
 from gameshelf.operators.cleaning import clamp_playtime, default_platform, drop_null_keys
@@ -16,21 +14,19 @@ from gameshelf.operators.cleaning import clamp_playtime, default_platform, drop_
 L2_PENALTY = 0.0001
 
 _NUMBERS = ("average_playtime", "price", "reviews")
-_LEVELS = tuple(f"{name}_level" for name in _NUMBERS)
-_LOGS = tuple(f"{name}_log" for name in _NUMBERS)
 
 
-def _with_inputs(rows: DataFrame) -> DataFrame:
-    logs = {log: signed_log(F.col(level)) for log, level in zip(_LOGS, _LEVELS, strict=True)}
-    is_free = (F.col("price_level") == 0).cast("double")
-    return rows.withColumns({**logs, "free": is_free, "systems": F.array("platforms")})
+def _with_features(rows: DataFrame, platforms: Dictionary) -> DataFrame:
+    derived = {f"{name}_log": signed_log(F.col(name)) for name in _NUMBERS} | {"free": (F.col("price") == 0).cast("double")}
+    indexed = platforms.with_index(rows.withColumns(derived), "platforms_index")
+    return assemble(platforms.with_indicators(indexed, "platforms_index", "systems"), [*_NUMBERS, *derived, "systems"], "features")
 
 
 def predict_tiers(games: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``rating_category``, ``is_test`` and ``predicted_category`` to the reviewed games with playtime and price.
 
-    A multinomial logistic regression learns from the games that are not held out. It sees each number on a
-    logarithmic grid, which bounds the size of the training table however large the catalog is.
+    A multinomial logistic regression learns from the games that are not held out. It sees each number as it is
+    and as a logarithm, whether the game is free, and an indicator for each platform list.
     """
     usable = drop_null_keys(games, ["appid", "average_playtime"]).filter(is_finite(F.col("price")))
     rows = (
@@ -40,17 +36,13 @@ def predict_tiers(games: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         .transform(clamp_playtime)
         .transform(with_review_tier)
         .withColumn("is_test", held_out("appid", seed=seed))
-        .withColumns({level: on_log_grid(F.col(name)) for level, name in zip(_LEVELS, _NUMBERS, strict=True)})
     )
 
-    cells = require_rows(collapse(rows.filter(~F.col("is_test")), [*_LEVELS, "platforms", "rating_category"]))
-    tiers = F.lit(list(TIERS))
-    training = _with_inputs(cells).withColumn("label", F.array_position(tiers, F.col("rating_category")) - 1)
-    stages = [
-        token_indicators(training, "systems"),
-        VectorAssembler(inputCols=[*_LEVELS, *_LOGS, "free", "systems_vector"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=L2_PENALTY, weightCol=WEIGHT, tol=1e-3),
-    ]
-    predicted = Pipeline(stages=stages).fit(training).transform(_with_inputs(rows))
+    training = rows.filter(~F.col("is_test"))
+    cells = require_rows(collapse(training, [*_NUMBERS, "platforms", "rating_category"]))
+    tiers, platforms = F.lit(list(TIERS)), Dictionary.fit(cells, "platforms")
+    labelled = _with_features(cells, platforms).withColumn("label", F.array_position(tiers, F.col("rating_category")) - 1)
+    regression = LogisticRegression(family="multinomial", regParam=L2_PENALTY, weightCol=WEIGHT, tol=1e-3)
+    predicted = regression.fit(for_fitting(labelled)).transform(_with_features(rows, platforms))
     category = F.get(tiers, F.col("prediction").cast("int"))
     return predicted.select(*games.columns, "rating_category", "is_test", category.alias("predicted_category"))

@@ -36,8 +36,6 @@ _AFTER_STUDIOS = {
     "price": _NUMBER,
 }
 
-# An exporter may have cut a shifted record back to size; up to this many lost last fields are allowed for.
-_LOST_FIELDS = 3
 # A shift must reach this score, and gain as much over the record as written: more than one odd value can earn.
 _CONVINCING = 3
 
@@ -63,12 +61,13 @@ def _best_shift(shapes: Mapping[str, str], largest: Column) -> Column:
 
 def _with_shifts(records: DataFrame) -> DataFrame:
     """Add the record's whole ``shift``, 0 if it needs none."""
-    surplus = F.greatest(F.col("field_count") - _WIDTH, F.lit(0))
+    # An exporter may have cut a shifted record back to size, so every shift that leaves a landmark in it is tried.
+    farthest = F.greatest(F.col("field_count") - 1 - min(map(_PLACE.get, _AFTER_STUDIOS)), F.lit(0))
     damaged, shift = F.col("problem").isNotNull(), F.col("shift")
     gain = _fit(_AFTER_STUDIOS, shift) - F.greatest(_fit(_AFTER_STUDIOS, F.lit(0)), F.lit(0))
     return (
         records.withColumn("fields", F.when(damaged, csv_lines.all_fields(F.col("line"))))
-        .withColumn("shift", F.when(damaged, _best_shift(_AFTER_STUDIOS, surplus + _LOST_FIELDS)))
+        .withColumn("shift", F.when(damaged, _best_shift(_AFTER_STUDIOS, farthest)))
         .withColumn("shift", F.when((shift > 0) & (gain >= _CONVINCING), shift).otherwise(0))
     )
 
