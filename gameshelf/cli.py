@@ -3,10 +3,10 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from gameshelf.jobs import intake as intake_job
 from gameshelf.jobs import popularity, preparation, report_suite
 from gameshelf.jobs.developer_report import DeveloperReport
 from gameshelf.jobs.price_history import PriceHistory
@@ -16,7 +16,6 @@ from gameshelf.ml.evaluation import QUICK_ITERATIONS
 from gameshelf.ml.splits import DEFAULT_SEED
 from gameshelf.plans import named_queries
 from gameshelf.schema import CATALOG, CATALOG_UPDATES
-from gameshelf.sources.csv_lines import read_lines
 from gameshelf.streaming.clean_catalog import CleanCatalog
 from gameshelf.streaming.csv_reports import CsvReports
 from gameshelf.streaming.daily_updates import DailyUpdates
@@ -40,25 +39,30 @@ STREAM_JOBS = {
 
 def reports(spark: SparkSession, given: Namespace) -> None:
     """Compute, show and save the thirteen standard reports."""
-    report_suite.run(spark, given.input, given.output, given.single_file)
+    report_suite.run(spark, given.input, given.output, given.single_file, by_header=given.by_header)
 
 
 def features(spark: SparkSession, given: Namespace) -> None:
     """Profile and clean the catalog, and export its feature table."""
-    preparation.run(spark, given.input, given.output, given.single_file)
+    preparation.run(spark, given.input, given.output, given.single_file, by_header=given.by_header)
 
 
 def model(spark: SparkSession, given: Namespace) -> None:
     """Fit the popularity model and show its held-out accuracy."""
-    trial = popularity.run(spark, given.input, given.seed, given.max_iterations)
+    trial = popularity.run(spark, given.input, given.seed, given.max_iterations, by_header=given.by_header)
     if given.save:
         trial.model.save(given.save)
 
 
+def intake(spark: SparkSession, given: Namespace) -> None:
+    """Load CSV files of differing layouts into one typed table, binding their columns by header name."""
+    intake_job.run(spark, given.input, given.output)
+
+
 def load(spark: SparkSession, given: Namespace) -> None:
     """Load new CSV records into a typed table and quarantine the damaged ones."""
     job = ValidatedLoad(spark, given.store)
-    job.apply(read_lines(spark, given.input), uuid4().hex)
+    job.load_folder(given.input)
     job.result().groupBy("problem").count().orderBy("problem").show()
 
 
@@ -104,15 +108,19 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         return options
 
     csv_input, store = "a CSV file or a folder of them", "the folder in which the job keeps its tables"
+    by_header = "bind columns by header name, not by position, and refuse files that do not name each once"
     for run, output in ((reports, "where each <report>.csv folder is replaced"), (features, "the folder to replace")):
         options = command(run, input=csv_input, output=output)
         options.add_argument("--single-file", action="store_true", help="write one file per folder")
+        options.add_argument("--by-header", action="store_true", help=by_header)
 
     options = command(model, input=csv_input)
+    options.add_argument("--by-header", action="store_true", help=by_header)
     options.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides which rows are held out")
     options.add_argument("--max-iterations", type=int, default=QUICK_ITERATIONS, help="the solver's limit")
     options.add_argument("--save", help="a new folder for the fitted model")
 
+    command(intake, input=csv_input, output="a new folder for the catalog and the list of refused files")
     command(load, input=csv_input, store=store)
 
     options = command(merge, updates="the batch, as Parquet", batch_id="its name; each is taken once", store=store)

@@ -4,26 +4,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.parsing import is_finite
-from gameshelf.jobs.game_states import signed_listings, take_updates, updates_table
+from gameshelf.jobs.game_states import moves_table, signed_listings, take_updates
 from gameshelf.jobs.incremental import IncrementalJob
+from gameshelf.operators.batch_keys import BatchKeys
 from gameshelf.operators.changes import newest_per_key
-from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.batch_store import Table, Version
-from gameshelf.sources.scratch import snapshot
+
+# A double is a whole number of units if the unit lies this many binary places below its leading one, or is the least.
+_UNIT_PLACES, _LEAST_EXPONENT = 54, -1074
 
 
 def _sum_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("developer", "price").agg(F.sum("games").alias("games")).filter(F.col("games") != 0)
+    sums = (F.sum(name).alias(name) for name in ("games", "units"))
+    return tallies.groupBy("key", "developer", "exponent").agg(*sums)
 
 
-def _tally(listings: DataFrame, sign: Column) -> DataFrame:
-    price = F.col("price")
-    return listings.select("developer", F.when(is_finite(price), price).alias("price"), sign.alias("games"))
+def _remaining(tallies: DataFrame) -> DataFrame:
+    return _sum_tallies(tallies).filter((F.col("games") != 0) | (F.col("units") != 0))
 
 
-OPENING = Table("opening", "appid bigint, developer string, price double")
-UPDATES = updates_table("appid", "developer", "price")
-TALLIES = Table("tallies", "developer string, price double, games bigint", _sum_tallies)
+def _tally(listings: DataFrame, sign: Column) -> DataFrame:
+    """Each listing's price as ``units`` of two to the ``exponent``, which is null unless the price is finite."""
+    price = F.when(is_finite(F.col("price")), F.col("price"))
+    exponent = F.when(price.isNotNull(), F.greatest(F.floor(F.log2(F.abs(price))) - _UNIT_PLACES, F.lit(_LEAST_EXPONENT)))
+    units = F.zeroifnull((price / F.pow(2, exponent)).cast("bigint")) * sign
+    # A hash matches the null developer too. A collision merely refreshes one more line.
+    key = F.xxhash64("developer")
+    return listings.select(key, "developer", exponent, sign, units.cast("decimal(38, 0)")).toDF(*TALLIES.schema.names)
+
+
+OPENING = Table("opening", "appid bigint, developer string, price double", sorted_by="appid")
+UPDATES = moves_table("appid", "developer", "price")
+TALLIES = Table(
+    "tallies", "key bigint, developer string, exponent bigint, games bigint, units decimal(38, 0)", _remaining, "key"
+)
 REPORT = Table(
     "report",
     "developer string, count bigint, avg_price double, edition bigint",
@@ -32,10 +46,10 @@ REPORT = Table(
 
 
 class DeveloperReport(IncrementalJob):
-    """Rewrites only the lines of the developers that a batch affects.
+    """Reads and rewrites only what concerns the games and developers that a batch affects.
 
-    Behind the report lies a count of games per developer and price. Adding and subtracting whole counts is
-    exact, whereas a running sum of prices would keep a trace of every price that it ever held.
+    Behind the report lie whole-number sums of each developer's prices, one for each power of two. Adding and
+    subtracting those is exact, whereas a floating-point sum would keep a trace of every price that it ever held.
     """
 
     def start_from(self, catalog: DataFrame) -> None:
@@ -43,31 +57,24 @@ class DeveloperReport(IncrementalJob):
 
         def build(tables: Version) -> None:
             opening = tables.replace(OPENING, catalog)
-            self._publish(tables.replace(TALLIES, _sum_tallies(_tally(opening, F.lit(1)))), tables)
+            self._publish(tables.replace(TALLIES, _remaining(_tally(opening, F.lit(1)))), tables)
 
         self._open(build)
 
     def _update(self, updates: DataFrame, tables: Version) -> None:
-        moves = snapshot(take_updates(UPDATES, updates, tables))
-        first_updated = moves.filter(F.col("before").isNull()).select("appid")
-        replaced = lookup_join(tables.read(OPENING), first_updated, ["appid"], "left_semi")
+        moves = take_updates(UPDATES, updates, tables)
+        replaced = BatchKeys(moves.filter(F.col("before").isNull()), "appid").rows_of(tables.read(OPENING))
         entries = _tally(signed_listings(moves), F.col("sign")).union(_tally(replaced, F.lit(-1)))
-        moved = tables.append(TALLIES, _sum_tallies(entries))
-
-        # A hash is compact and matches the null developer too. A collision merely refreshes one more line.
-        key = F.xxhash64("developer").alias("key")
-        tallies = tables.unresolved(TALLIES).select("*", key)
-        affected = lookup_join(tallies, moved.select(key), ["key"], "left_semi")
-        # The rows of zero games give a line also to the developers whose tallies have all run out.
-        self._publish(_sum_tallies(affected).unionByName(moved.withColumn("games", F.lit(0))), tables)
+        moved = tables.append(TALLIES, _remaining(entries))
+        self._publish(BatchKeys(moved, "key").rows_of(tables.unresolved(TALLIES)), tables)
 
     def _publish(self, tallies: DataFrame, tables: Version) -> None:
-        """Write new report lines for the developers in ``tallies``. A count of 0 retires a developer's line."""
-        games, price = F.col("games"), F.col("price")
-        lines = tallies.groupBy("developer").agg(
-            F.sum(games).alias("count"),
-            F.try_divide(F.sum(price * games), F.sum(F.when(price.isNotNull(), games))).alias("avg_price"),
-        )
+        """Write new report lines from all tallies of some developers. A count of 0 retires a developer's line."""
+        games, exponent = F.col("games"), F.col("exponent")
+        prices, priced = F.sum(F.col("units") * F.pow(2, exponent)), F.sum(F.when(exponent.isNotNull(), games))
+        # A developer has few tallies however many games, so one shuffle serves both sums.
+        per_developer = _sum_tallies(tallies.repartition("developer")).groupBy("developer")
+        lines = per_developer.agg(F.sum(games).alias("count"), F.try_divide(prices, priced).alias("avg_price"))
         tables.append(REPORT, lines.withColumn("edition", F.lit(tables.batches)))
 
     def result(self) -> DataFrame:

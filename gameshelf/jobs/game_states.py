@@ -1,10 +1,13 @@
 """The stored latest update of every game, from which jobs learn what a batch really changes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gameshelf.functions.feed import update_order
+from gameshelf.operators.batch_keys import BatchKeys
 from gameshelf.operators.changes import latest_updates, listed
 from gameshelf.schema import CATALOG_UPDATES
 from gameshelf.sources.batch_store import Table, Version
@@ -18,27 +21,33 @@ def updates_table(*columns: str) -> Table:
     return Table("updates", StructType(fields), latest_updates)
 
 
+def moves_table(*columns: str) -> Table:
+    """An ``updates_table`` in which each row also has the update that stood ``before`` its batch."""
+    table = updates_table(*columns)
+    return replace(table, columns=StructType([*table.schema, StructField("before", table.schema)]), sorted_by="appid")
+
+
+def state_columns(table: Table) -> list[str]:
+    """The columns of the feed that a ``moves_table`` keeps."""
+    return table.schema["before"].dataType.names
+
+
 def take_updates(table: Table, updates: DataFrame, tables: Version) -> DataFrame:
-    """Merge a batch into an ``updates_table``.
-
-    Returns each touched ``appid`` with its latest update ``before`` the batch, null if there was none, and ``after``.
-    """
-    stored = tables.unresolved(table)
-    arrived = tables.append(table, latest_updates(updates.select(table.schema.names)))
-    # The stored side has at most one row per game and part, so no key of this join can be hot.
-    earlier = stored.join(arrived, "appid", "left_semi").withColumn("was_stored", F.lit(True))
-    state = F.struct(*table.schema.names)
-    return (
-        earlier.unionByName(arrived, allowMissingColumns=True)
-        .groupBy("appid")
-        .agg(
-            F.max_by(state, F.when(F.col("was_stored"), update_order())).alias("before"),
-            F.max_by(state, update_order()).alias("after"),
-        )
+    """Merge a batch into a ``moves_table`` and return the touched games' rows; ``before`` is null for a new game."""
+    columns = state_columns(table)
+    rivals = updates.filter(F.col("appid").isNotNull()).select(*columns, F.lit(False).alias("was_stored"))
+    if tables.size(table):
+        rivals = rivals.union(BatchKeys(updates, "appid").rows_of(tables.unresolved(table)).select(*columns, F.lit(True)))
+    state = F.struct(*columns)
+    moves = rivals.groupBy("appid").agg(
+        F.max_by(state, F.when(F.col("was_stored"), update_order())).alias("before"),
+        F.max_by(state, update_order()).alias("after"),
     )
+    return tables.append(table, moves.select("after.*", "before"))
 
 
 def signed_listings(moves: DataFrame) -> DataFrame:
     """What ``take_updates`` did as listings: ``sign`` is -1 for those that it replaced and 1 for their successors."""
-    states = F.array(*(F.col(side).withField("sign", F.lit(sign)) for side, sign in (("before", -1), ("after", 1))))
+    after = F.struct(*moves.drop("before").columns)
+    states = F.array(F.col("before").withField("sign", F.lit(-1)), after.withField("sign", F.lit(1)))
     return listed(moves.select(F.inline(states)))

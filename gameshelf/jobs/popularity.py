@@ -1,14 +1,17 @@
 """The model job: from a folder of CSV files to a fitted popularity model, its predictions and its accuracy."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from gameshelf.jobs import intake
 from gameshelf.jobs.display import show
 from gameshelf.ml.evaluation import QUICK_ITERATIONS, HoldOut
-from gameshelf.ml.genre_features import NUMBER_FEATURES
+from gameshelf.ml.genre_features import FEATURE_SOURCES, NUMBER_FEATURES
 from gameshelf.ml.splits import DEFAULT_SEED
 from gameshelf.operators.cleaning import RATING_COLUMNS, drop_incomplete_rows
+from gameshelf.operators.reports import PREVIEW_ROWS
 from gameshelf.schema import GAME_KEY
 from gameshelf.sources import csv_files, csv_lines
+from gameshelf.sources.scratch import scratch_table
 
 SHOWN_PREDICTIONS = 5
 
@@ -19,15 +22,31 @@ def run(
     seed: int = DEFAULT_SEED,
     max_iterations: int = QUICK_ITERATIONS,
     csv_options: csv_files.Options | None = None,
+    by_header: bool = False,
 ) -> HoldOut:
-    """Fit and test the model on the complete records, and show a few held-out predictions and the accuracy.
+    """``fit_and_test`` on CSV files, whose fields are taken by position or ``by_header``.
 
     Rows are drawn by their record's number in the files, so the same files and seed give the same split.
     """
-    records = drop_incomplete_rows(csv_files.read_records(spark, input_path, csv_options))
-    needed = records.select(*GAME_KEY, "genres", *RATING_COLUMNS, *NUMBER_FEATURES)
-    trial = HoldOut.run(csv_lines.number_rows(needed), "row_no", seed, max_iterations)
+    if by_header:
+        records = scratch_table(model_fields(intake.read_by_header(spark, input_path, csv_options), "row_no"))
+    else:
+        records = csv_lines.number_rows(model_fields(csv_files.read_records(spark, input_path, csv_options)))
+    return fit_and_test(records, "row_no", seed, max_iterations)
 
+
+def model_fields(records: DataFrame, *others: str) -> DataFrame:
+    """The complete records, cut down to the fields that the model needs and some others."""
+    return drop_incomplete_rows(records).select(*GAME_KEY, "genres", *RATING_COLUMNS, *NUMBER_FEATURES, *others)
+
+
+def fit_and_test(
+    records: DataFrame, identity: str, seed: int = DEFAULT_SEED, max_iterations: int = QUICK_ITERATIONS
+) -> HoldOut:
+    """Fit on stored ``model_fields``, and show some scaled rows, a few held-out predictions and the accuracy."""
+    trial = HoldOut.run(records, identity, seed, max_iterations)
+    scaled = trial.training.cells.select(*FEATURE_SOURCES, "label", "features")
+    show("scaled rows", scaled.columns, scaled.take(PREVIEW_ROWS))
     examples = trial.tested.select("prediction", "label", "features")
     show("held-out predictions", examples.columns, examples.take(SHOWN_PREDICTIONS))
     show("held-out accuracy", list(trial.figures.asDict()), [trial.figures])

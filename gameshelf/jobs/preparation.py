@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gameshelf.jobs import intake
 from gameshelf.jobs.display import show
 from gameshelf.ml.catalog_features import CatalogEncoder
 from gameshelf.operators import cleaning, profiling, quality
 from gameshelf.operators.audience import with_rating_features
 from gameshelf.parallel import in_parallel
-from gameshelf.schema import UNPARSED_COLUMNS
-from gameshelf.sources import csv_files
+from gameshelf.schema import CATALOG_COLUMNS, UNPARSED_COLUMNS
+from gameshelf.sources import csv_files, csv_lines
 from gameshelf.sources.scratch import scratch_table
 
 
@@ -44,15 +45,29 @@ def run(
     output_dir: str,
     single_file: bool = False,
     csv_options: csv_files.Options | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
-    """Turn a folder of CSV files into the 28-column feature table and replace ``output_dir`` by it, as text.
+    """``export_features`` of CSV files, taken in the order of their paths, their fields by position or ``by_header``."""
+    csv_files.require_apart(spark, input_path, output_dir)
+    if by_header:
+        raw = scratch_table(raw_listings(intake.read_by_header(spark, input_path, csv_options)))
+    else:
+        raw = csv_lines.number_rows(raw_listings(csv_files.read_records(spark, input_path, csv_options)))
+    return export_features(raw.select("row_no", *CATALOG_COLUMNS), "row_no", output_dir, single_file)
+
+
+def raw_listings(records: DataFrame) -> DataFrame:
+    """Give text records their types, but for the fields that cleaning repairs from their text."""
+    return csv_files.apply_types(records, UNPARSED_COLUMNS)
 
-    Of a game's listings the first survives, taking the files in the order of their paths. The exported games are
-    returned with their features as plain numbers in place of vectors.
+
+def export_features(raw: DataFrame, position: str, output_dir: str, single_file: bool = False) -> DataFrame:
+    """Turn stored ``raw_listings`` into the 28-column feature table and replace ``output_dir`` by it, as text.
+
+    Of a game's listings that with the lowest ``position`` survives. The exported games are returned with their
+    features as plain numbers in place of vectors.
     """
-    csv_files.require_apart(spark, input_path, output_dir)
-    records = csv_files.read_records(spark, input_path, csv_options).withColumn("position", csv_files.file_position())
-    games = with_rating_features(clean_and_report(csv_files.apply_types(records, UNPARSED_COLUMNS), "position"))
+    games = with_rating_features(clean_and_report(raw, position))
     encoder = CatalogEncoder.fit(games)
     encoder.platforms.require_choice()
     csv_files.write_csv(encoder.with_vectors(games), output_dir, single_file)

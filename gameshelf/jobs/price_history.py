@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.jobs.incremental import IncrementalJob
+from gameshelf.operators.batch_keys import BatchKeys
 from gameshelf.operators.changes import newest_per_key, price_periods, price_points
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.batch_store import Table, Version
@@ -13,19 +14,23 @@ POINTS = Table(
     "points",
     "appid bigint, changed_at timestamp, update_id bigint, delisted boolean, price double",
     price_points,
+    sorted_by="appid",
 )
 # Each batch writes a new edition of the periods that it reworks; one that no longer ``stands`` is withdrawn.
 PERIODS = Table(
     "periods",
     "appid bigint, valid_from timestamp, valid_to timestamp, price double, edition bigint, stands boolean",
     lambda periods: newest_per_key(periods, ["appid", "valid_from"], F.struct("edition", "stands")),
+    sorted_by="appid",
 )
 
 
 def _to_rework(arrived: DataFrame, tables: Version) -> tuple[DataFrame, DataFrame]:
     """The stored periods that newly arrived points may alter, and the points from which to make them again."""
     games, since = snapshot(arrived.groupBy("appid").agg(F.min("changed_at").alias("since"))), F.col("since")
-    periods, points = (lookup_join(tables.unresolved(table), games, ["appid"], "inner") for table in (PERIODS, POINTS))
+    touched = BatchKeys(games, "appid")
+    stored = (touched.narrowed(tables.unresolved(table)) for table in (PERIODS, POINTS))
+    periods, points = (lookup_join(rows, games, ["appid"], "inner") for rows in stored)
 
     still_running = F.col("valid_to").isNull() | (F.col("valid_to") >= since)
     outdated = snapshot(PERIODS.resolve(periods).filter(F.col("stands") & still_running))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameshelf.functions.parsing import parse_decimal
+from gameshelf.jobs import intake
 from gameshelf.jobs.display import show
 from gameshelf.operators import reports
 from gameshelf.parallel import in_parallel
@@ -63,10 +64,12 @@ def run(
     output_dir: str,
     single_file: bool = False,
     csv_options: csv_files.Options | None = None,
+    by_header: bool = False,
 ) -> list[SavedReport]:
     """Save each report to ``<output_dir>/<report>.csv``, replacing what was there, and show its first rows.
 
-    The CSV text is parsed once into a columnar copy, of which each report reads only its own few columns.
+    The CSV text is parsed once into a columnar copy, of which each report reads only its own few columns. Fields
+    are taken by position, or ``by_header``.
     """
 
     def save(report: Report, records: DataFrame) -> tuple[SavedReport, list[tuple]]:
@@ -77,8 +80,9 @@ def run(
         head = csv_files.head_of_export(spark, path, table.columns, reports.PREVIEW_ROWS)
         return SavedReport(report, path, table.columns), head
 
+    read = intake.read_by_header if by_header else csv_files.read_records
     with scratch_scope(spark):
-        records = scratch_table(csv_files.read_records(spark, input_path, csv_options).drop(*_UNREPORTED_COLUMNS))
+        records = scratch_table(read(spark, input_path, csv_options).drop(*_UNREPORTED_COLUMNS))
         results = in_parallel(spark, (partial(save, report, records) for report in REPORTS))
     for saved, head in results:
         show(saved.report.name, saved.columns, head)
@@ -92,7 +96,7 @@ def summarise(spark: SparkSession, saved_reports: list[SavedReport]) -> DataFram
         figure = parse_decimal(F.col(saved.columns[-1])) if saved.report.ends_in_figure else F.lit(None).cast("double")
         return csv_files.read_export(spark, saved.path, saved.columns).agg(
             F.lit(saved.report.name).alias("report"),
-            F.lit(",".join(saved.columns)).alias("header"),
+            F.lit(csv_files.header_of_export(spark, saved.path)).alias("header"),
             F.count("*").alias("row_count"),
             F.sum(figure).alias("last_column_sum"),
         )

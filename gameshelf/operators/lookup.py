@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.sources.scratch import snapshot
@@ -24,13 +24,26 @@ def lookup_join(
     """Join ``rows`` to ``table`` on ``keys``: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
     The table is measured first unless its size was noted when it was stored. Up to the size that the session sets
-    in ``spark.gameshelf.broadcastBytes`` it is broadcast and ``rows`` is not shuffled. A larger table is joined by
-    a shuffle in which each frequent key is spread over as many tasks as its share of the rows calls for. Finding
-    those keys computes ``rows`` once more, unless ``key_counts`` has each key's ``count`` among them.
+    in ``spark.gameshelf.broadcastBytes`` it is broadcast and ``rows`` is not shuffled. A larger table takes a
+    ``shuffled_lookup``.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return shuffled_lookup(rows, table, keys, how, key_counts)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup_join`` in which each frequent key is spread over as many tasks as its share of the rows calls for.
+
+    Finding those keys computes ``rows`` once more, unless ``key_counts`` has each key's ``count`` among them.
+    """
+    keys = list(keys)
     if how == "inner" and fits_broadcast(table.select(keys)):
         rows = rows.join(F.broadcast(table.select(keys)), keys, "left_semi")
     frequent = frequent_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts)
@@ -67,22 +80,7 @@ def salted_join(
     return salted_rows.join(salted_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def not_yet_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows of a batch whose keys a much larger table, with one row per key, does not have.
-
-    An anti join alone would shuffle the whole table for every batch. Cut down to the batch's keys first, the
-    table is only scanned, as long as the batch is small enough to broadcast.
-    """
-    distinct = snapshot(batch.distinct())
-    seen = lookup_join(stored.select(*keys), distinct.select(*keys), keys, "left_semi")
-    return distinct.join(seen, list(keys), "left_anti")
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's uncompressed rows stay within the session's broadcast limit."""
-    return size_of(table).bytes <= broadcast_limit(table.sparkSession)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that are sent to every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size_of(table).bytes <= limit

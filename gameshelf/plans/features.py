@@ -1,6 +1,5 @@
 """Feature tables for models, as a whole and one step at a time. Vectors are returned as plain columns."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,19 +12,21 @@ from gameshelf.ml.splits import held_out
 from gameshelf.operators import audience
 from gameshelf.operators.cleaning import RATING_COLUMNS
 from gameshelf.plans.cleaning import cleaned_columns
-from gameshelf.plans.files import unpacked_catalog
-from gameshelf.schema import GAME_KEY
-from gameshelf.sources.csv_lines import UNPACKED_OPTIONS
+from gameshelf.schema import CATALOG_COLUMNS, GAME_KEY
+from gameshelf.sources.csv_lines import split_records
 from gameshelf.sources.scratch import scratch_folder, scratch_table, snapshot
-from gameshelf.sources.tables import game_catalog, new_releases, raw_catalog
+from gameshelf.sources.tables import catalog_lines, game_catalog, new_releases, raw_catalog
 
 _GENRE_ROW = ("row_id", "genre_no", "genre")
 
 
 def _nonzero_entries(rows: DataFrame, key: tuple[str, ...], vector: str) -> DataFrame:
     """A vector column as a sparse matrix: a row per key and nonzero ``slot``, with its ``value``."""
-    entries = rows.select(*key, F.posexplode(vector_to_array(vector)).alias("slot", "value"))
-    return entries.filter(F.col("value") != 0)
+    held = rows.select(*key, F.unwrap_udt(vector).alias("held"))
+    # Only a sparse vector has indices, and MLlib keeps a vector dense only if most of it is filled.
+    entries = held.select(*key, "held.indices", F.posexplode_outer("held.values").alias("place", "value"))
+    slot = F.coalesce(F.get("indices", "place"), "place")
+    return entries.filter(F.col("value") != 0).select(*key, slot.alias("slot"), "value")
 
 
 def _review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +48,15 @@ def _encoded_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _indicators(rows: DataFrame, column: str) -> DataFrame:
     dictionary = Dictionary.fit(rows, column)
     dictionary.require_choice()
-    encoded = dictionary.with_indicators(dictionary.with_index(rows, "index"), "index", "indicators")
-    slot = F.nullifzero(F.array_position(vector_to_array("indicators"), 1.0)).cast("int") - 1
-    return encoded.select(*rows.columns, slot.alias("slot"), F.lit(dictionary.slots).alias("slot_count"))
+    slots = {"slot": dictionary.slot(F.col("index")), "slot_count": F.lit(dictionary.slots)}
+    return dictionary.with_index(rows, "index").withColumns(slots).drop("index")
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job on the archived CSV files, and return the exported games with their features."""
-    files = unpacked_catalog(spark, data_dir, ordered=True)
-    return preparation.run(spark, files, scratch_folder(spark), csv_options=UNPACKED_OPTIONS)
+    records = split_records(catalog_lines(spark, data_dir)).select("line_id", *CATALOG_COLUMNS)
+    raw = scratch_table(preparation.raw_listings(records))
+    return preparation.export_features(raw, "line_id", scratch_folder(spark))
 
 
 def new_release_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from gameshelf.jobs import popularity as popularity_job
 from gameshelf.ml import additive, evaluation, playtime, segments, tiers
 from gameshelf.ml.genre_features import FEATURE_SOURCES, NUMBER_FEATURES, model_rows
 from gameshelf.ml.popularity import PopularityModel, TrainingSet
-from gameshelf.plans.files import unpacked_catalog
 from gameshelf.schema import GAME_KEY
-from gameshelf.sources.csv_lines import UNPACKED_OPTIONS
-from gameshelf.sources.scratch import scratch_folder
-from gameshelf.sources.tables import game_catalog, new_releases, raw_catalog
+from gameshelf.sources.csv_lines import split_records
+from gameshelf.sources.scratch import scratch_folder, scratch_table
+from gameshelf.sources.tables import catalog_lines, game_catalog, new_releases, raw_catalog
 
 _PREDICTION = ("label", "is_test", "probability", "prediction")
 
@@ -29,7 +28,8 @@ def saved_popularity_model(spark: SparkSession, data_dir: str) -> str:
 
 def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model job on the archived CSV files: a prediction per record and genre, with the held-out accuracy."""
-    trial = popularity_job.run(spark, unpacked_catalog(spark, data_dir, ordered=True), csv_options=UNPACKED_OPTIONS)
+    records = popularity_job.model_fields(split_records(catalog_lines(spark, data_dir)), "line_id")
+    trial = popularity_job.fit_and_test(scratch_table(records), "line_id")
     accuracy = F.lit(trial.figures.accuracy).cast("double").alias("test_accuracy")
     return trial.predictions.select(*GAME_KEY, *FEATURE_SOURCES, *_PREDICTION, accuracy)
 

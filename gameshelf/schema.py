@@ -70,6 +70,8 @@ CATALOG_LINES = StructType(
     ]
 )
 
+LINE_ORIGIN = ("line_id", "file_name", "line_no")
+
 CATALOG_UPDATES = StructType(
     [
         StructField("update_id", LongType()),

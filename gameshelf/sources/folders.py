@@ -29,20 +29,23 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that fits a glob pattern. Only that name is fetched, however long the listing."""
-        matches = self._files.globStatus(self._new_path(self._path, pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        """Whether it has an entry of this name."""
+        return self._files.exists(self._new_path(self._path, name))
+
+    def add_folder(self, name: str) -> None:
+        """Make an empty folder below it, unless that exists."""
+        self._files.mkdirs(self._new_path(self._path, name))
 
     def size(self) -> int:
         """Bytes of all files below it."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
+    def read_text(self, name: str, limit: int | None = None) -> str:
+        """The content of a small file, or the first ``limit`` bytes of any."""
         stream = self._files.open(self._new_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(limit) if limit else stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 

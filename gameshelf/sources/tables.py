@@ -20,6 +20,11 @@ def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.CATALOG_LINES).parquet(f"{data_dir}/catalog_lines.parquet")
 
 
+def partner_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archive like ``catalog_lines`` of the files that partners send, each in a layout of its own."""
+    return spark.read.schema(schema.CATALOG_LINES).parquet(f"{data_dir}/partner_lines.parquet")
+
+
 def catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the update feed: each message gives a game's whole new state or delists it."""
     return spark.read.schema(schema.CATALOG_UPDATES).parquet(f"{data_dir}/catalog_updates.parquet")

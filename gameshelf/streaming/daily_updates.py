@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.feed import arrived_late, utc_day
+from gameshelf.operators.batch_keys import not_yet_in
 from gameshelf.operators.cleaning import drop_null_keys
-from gameshelf.operators.lookup import not_yet_in
 from gameshelf.parallel import in_parallel
 from gameshelf.sources.batch_store import Table, Version
 from gameshelf.streaming.runner import StreamJob
 
 _FIGURES = ("updates", "redeliveries", "games", "delistings", "late_updates")
 
-MESSAGES = Table("messages", "update_id bigint, day date, delisted boolean, late boolean")
-GAME_DAYS = Table("game_days", "appid bigint, day date")
+MESSAGES = Table("messages", "update_id bigint, day date, delisted boolean, late boolean", sorted_by="update_id")
+GAME_DAYS = Table("game_days", "appid bigint, day date", sorted_by="appid")
 DAYS = Table("days", ", ".join(["day date", *(f"{name} bigint" for name in _FIGURES)]))
 
 

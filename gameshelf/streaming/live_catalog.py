@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.ratings import is_popular
-from gameshelf.jobs.game_states import signed_listings, take_updates, updates_table
+from gameshelf.jobs.game_states import moves_table, signed_listings, state_columns, take_updates, updates_table
 from gameshelf.operators.changes import latest_updates, listed
 from gameshelf.operators.cleaning import RATING_COLUMNS
 from gameshelf.operators.genres import per_genre
@@ -32,11 +32,11 @@ class CurrentGames(StreamJob):
 class LiveGenreCounts(StreamJob):
     """Counts games per genre. For each touched game a batch takes back its old state and adds the new one."""
 
-    UPDATES = updates_table("appid", "genres", *RATING_COLUMNS)
+    UPDATES = moves_table("appid", "genres", *RATING_COLUMNS)
     COUNTS = Table("counts", "genre string, games bigint, popular_games bigint")
 
     def _prepare(self, updates: DataFrame) -> DataFrame:
-        return updates.select(self.UPDATES.schema.names)
+        return updates.select(state_columns(self.UPDATES))
 
     def _update(self, updates: DataFrame, tables: Version) -> None:
         changed = per_genre(signed_listings(take_updates(self.UPDATES, updates, tables)))

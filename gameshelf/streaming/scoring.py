@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.ml.genre_features import NUMBER_FEATURES
 from gameshelf.ml.popularity import PopularityModel
+from gameshelf.operators.batch_keys import not_yet_in
 from gameshelf.operators.changes import listed
-from gameshelf.operators.lookup import not_yet_in
 from gameshelf.sources.batch_store import Table, Version
 from gameshelf.streaming.runner import StreamJob
 
-SCORES = Table("scores", "update_id bigint, appid bigint, scored boolean, probability double, prediction int")
+SCORES = Table(
+    "scores", "update_id bigint, appid bigint, scored boolean, probability double, prediction int", sorted_by="update_id"
+)
 
 
 class PopularityScores(StreamJob):

@@ -1,10 +1,14 @@
 """An event whenever a game's reviews move it into another tier."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gameshelf.functions.feed import ALLOWED_DELAY, arrived_late, microseconds
 from gameshelf.operators.audience import with_review_tier
+from gameshelf.operators.batch_keys import BatchKeys
 from gameshelf.operators.changes import latest_updates, listed
 from gameshelf.operators.cleaning import RATING_COLUMNS
 from gameshelf.operators.ordering import with_preceding
@@ -15,37 +19,67 @@ from gameshelf.streaming.runner import StreamJob
 _UPDATE = "update_id bigint, appid bigint, changed_at timestamp"
 
 WAITING = Table("waiting", f"{_UPDATE}, rating_category string")
-TIERS = Table("tiers", f"{_UPDATE}, rating_category string", latest_updates)
+TIERS = Table("tiers", f"{_UPDATE}, rating_category string", latest_updates, sorted_by="appid")
 EVENTS = Table("events", f"{_UPDATE}, old_category string, new_category string")
 SET_ASIDE = Table("set_aside", CATALOG_UPDATES, lambda messages: messages.dropDuplicates(["update_id"]))
+SETTLED = Table("settled", "update_id bigint")
+# Timely messages that came after their moment was settled: repeats, unless the feed broke its order.
+BEHIND = Table("behind", WAITING.columns)
 
 _DAWN_OF_TIME = -(1 << 63)
 
 
+def _relevant(updates: DataFrame) -> DataFrame:
+    return listed(updates).filter(F.col("appid").isNotNull())
+
+
+def _timely(updates: DataFrame) -> DataFrame:
+    in_time = _relevant(updates).filter(~arrived_late())
+    return with_review_tier(in_time.fillna(0, RATING_COLUMNS)).select(WAITING.schema.names)
+
+
 class TierChanges(StreamJob):
     """Compares each game's updates in the order of their changes, and writes each change of tier once.
 
-    The feed is expected in the order of receipt. An update waits until the feed has moved 24 hours past its
-    change, after which no timely message can come before it. Messages that took longer, or that turn up behind
-    this watermark because the feed broke its order, are set aside.
+    Deliveries are expected in the order of receipt, the files within the inbox in any. An update waits until the
+    feed has moved 24 hours past its change and no unread file holds an earlier one; no timely message can then come
+    before it. Messages that took longer than 24 hours are set aside.
 
     The waiting updates are a table rather than per-game stream state, which would bring all messages of a
     much updated game into one task and one state row.
     """
 
-    def _update(self, updates: DataFrame, tables: Version) -> None:
-        settled_before = tables.notes.get("watermark", _DAWN_OF_TIME)
-        unsettled = F.unix_micros("changed_at") >= settled_before
-        timely = unsettled & ~arrived_late()
+    # The inbox, while batches may leave some of its files for later.
+    _backlog: str | None = None
 
-        relevant = listed(updates).filter(F.col("appid").isNotNull())
-        tiered = with_review_tier(relevant.filter(timely).fillna(0, RATING_COLUMNS)).select(WAITING.schema.names)
-        tables.append(SET_ASIDE, SET_ASIDE.resolve(relevant.filter(~timely)))
-        tables.replace(WAITING, tables.read(WAITING).filter(unsettled).union(tiered).distinct())
+    def start(self, inbox: str, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Start or resume, as every stream job does."""
+        self._backlog = inbox if max_files or every else None
+        return super().start(inbox, every, max_files)
 
-        newest = updates.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    def _update(self, updates: DataFrame, tables: Version) -> None:
+        timely = _timely(updates)
+        additions = {SET_ASIDE: SET_ASIDE.resolve(_relevant(updates).filter(arrived_late()))}
+        unsettled = F.lit(True)
+        if "watermark" in tables.notes:
+            unsettled = F.col("changed_at") >= F.timestamp_micros(F.lit(tables.notes["watermark"]))
+            additions[BEHIND] = timely.filter(~unsettled)
+        tables.append_all(additions)
+        waiting = tables.replace(WAITING, tables.read(WAITING).union(timely).filter(unsettled).distinct())
+
+        newest = updates.agg(F.greatest(F.max(F.unix_micros("received_at")), F.lit(tables.notes.get("newest")))).first()[0]
         if newest is not None:
-            self._settle(tables, newest - microseconds(ALLOWED_DELAY))
+            tables.notes["newest"] = newest
+            self._settle(tables, self._short_of_unread(newest - microseconds(ALLOWED_DELAY), unsettled, waiting))
+
+    def _short_of_unread(self, watermark: int, unsettled: Column, waiting: DataFrame) -> int:
+        """Hold a watermark back to the earliest timely change that lies in the inbox but has not been taken yet."""
+        if self._backlog is None:
+            return watermark
+        inbox = self.store.spark.read.schema(self.schema).parquet(self._backlog, recursiveFileLookup=True)
+        passed = inbox.filter(unsettled & (F.col("changed_at") < F.timestamp_micros(F.lit(watermark))))
+        unread = _timely(passed).select("update_id", "changed_at").distinct().join(waiting, "update_id", "left_anti")
+        return unread.agg(F.least(F.min(F.unix_micros("changed_at")), F.lit(watermark))).first()[0]
 
     def flush(self) -> None:
         """Settle all waiting updates, for when the feed has ended. Call it only while the stream is stopped."""
@@ -60,16 +94,21 @@ class TierChanges(StreamJob):
             return
         tables.notes["watermark"] = watermark
         due = tables.read(WAITING).filter(F.unix_micros("changed_at").between(settled_before, watermark - 1))
-        settled = tables.unresolved(TIERS).join(due.select("appid").distinct(), "appid", "left_semi")
+        settled = BatchKeys(due, "appid").rows_of(tables.unresolved(TIERS))
         steps, tier = due.unionByName(latest_updates(settled)), F.col("rating_category")
         steps = with_preceding(steps, ["appid"], ["changed_at", "update_id"], previous={"old_category": tier})
         events = steps.filter(F.col("old_category") != tier).withColumn("new_category", tier)
-        tables.append_all({EVENTS: events, TIERS: latest_updates(due)})
+        tables.append_all({EVENTS: events, TIERS: latest_updates(due), SETTLED: due})
 
     def set_aside(self) -> DataFrame:
         """The messages that came too late, each once."""
         return self.store.read(SET_ASIDE)
 
+    def out_of_order(self) -> DataFrame:
+        """Timely updates that are in no event because they were delivered only after later ones had been settled."""
+        tables = self.store.latest()
+        return tables.read(BEHIND).distinct().join(tables.read(SETTLED), "update_id", "left_anti")
+
     def result(self) -> DataFrame:
         """A row per settled update that changed its game's tier, with ``old_category`` and ``new_category``."""
         return self.store.read(EVENTS)
