@@ -23,12 +23,14 @@ def digest_of(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(bytes_of(text), 256), 1, 32))
 
 
-def join_by_text(docs: DataFrame, text: str, table: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to a stored table that has a row per text ``digest``, however many copies a text has.
+def by_text(docs: DataFrame, text: str) -> DataFrame:
+    """Each document's ``digest``, and its own columns in the struct ``doc``, where their names cannot clash."""
+    return docs.select(F.struct("*").alias("doc"), digest_of(text).alias("digest"))
+
 
-    The documents' own columns travel in the struct ``doc``, where their names cannot clash with any other.
-    """
-    return lookup_join(docs.select(F.struct("*").alias("doc"), digest_of(text).alias("digest")), table, ["digest"], how)
+def join_by_text(docs: DataFrame, text: str, table: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents ``by_text`` to a stored table with a row per ``digest``, however many copies a text has."""
+    return lookup_join(by_text(docs, text), table, ["digest"], how)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 
 from gameshelf.llm import suffix_sort
 from gameshelf.llm.arrays import text_function
-from gameshelf.llm.columns import bytes_of, digest_of, join_by_text, let
-from gameshelf.operators.lookup import lookup_join
+from gameshelf.llm.columns import by_text, bytes_of, digest_of, join_by_text, let
+from gameshelf.operators.lookup import lookup_join, shuffled_lookup
 from gameshelf.sources.scratch import scratch_result, scratch_table
 from gameshelf.sources.sizes import size_of
 
 WINDOW_BYTES = 200
-BUCKET_WINDOWS = 1 << 17
+BUCKET_BYTES = 1 << 18
 
 _SPANS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, text: str = "text", bucket_windows: int = BUCKET_WINDOWS
+    docs: DataFrame, window: int = WINDOW_BYTES, text: str = "text", bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Add ``removed_spans`` and ``kept_bytes`` to each document, replacing columns of those names.
 
@@ -41,30 +41,29 @@ def remove_repeats(
     a ``start`` from 0 and an exclusive ``end``; they may cut a character in two. No match crosses documents.
 
     A null or empty text, like any shorter than the window, loses nothing. Repeated rows are occurrences of each
-    other and lose everything. Ids play no part, and an empty table stays empty. ``bucket_windows`` is the size from
+    other and lose everything. Ids play no part, and an empty table stays empty. ``bucket_bytes`` is the size from
     which a bucket is split and does not change the result.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    spans = scratch_result(docs.sparkSession, lambda: _repeated_spans(docs.select(text), text, window, bucket_windows))
+    spans = scratch_result(docs.sparkSession, lambda: _repeated_spans(docs.select(text), text, window, bucket_bytes))
     found = F.coalesce("spans", F.array().cast(_SPANS))
     kept = let(bytes_of(F.col("doc")[text]), lambda whole: _without(whole, found))
     result = F.col("doc").withField("removed_spans", found).withField("kept_bytes", kept)
     return join_by_text(docs, text, spans).select(F.inline(F.array(result)))
 
 
-def _repeated_spans(docs: DataFrame, text: str, window: int, bucket_windows: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, text: str, window: int, bucket_bytes: int) -> DataFrame:
     """The ``spans`` of each text ``digest`` that has any."""
     gram = max(window // 4, 1)
     anchored = docs.select(digest_of(text).alias("digest"), _runs(bytes_of(text), window, gram).alias("runs"))
     texts = scratch_table(
-        anchored.groupBy("digest").agg(F.first("runs").alias("runs"), (F.count("*") > 1).alias("copied"))
-    )
+        anchored.groupBy("digest").agg(F.first("runs").alias("runs"), F.count("*").alias("count"))
+    ).withColumn("copied", F.col("count") > 1)
     unsorted = scratch_table(_runs_to_sort(texts))
-    whole = join_by_text(docs, text, unsorted, "inner").withColumns(
-        {"bytes": bytes_of(F.col("doc")[text]), "start": F.lit(0), "copies": F.lit(1)}
-    )
-    buckets = _buckets(_segments(whole, window), window, gram, bucket_windows)
+    whole = shuffled_lookup(by_text(docs, text), unsorted, ["digest"], "inner", texts.select("digest", "count"))
+    whole = whole.withColumns({"bytes": bytes_of(F.col("doc")[text]), "start": F.lit(0), "copies": F.lit(1)})
+    buckets = _buckets(_segments(whole, window), window, gram, bucket_bytes)
     unique = buckets.mapInArrow(partial(suffix_sort.unique_ranges, window=window), suffix_sort.RANGES)
 
     all_windows = F.aggregate("runs.windows", F.lit(0), lambda earlier, windows: earlier + windows)
@@ -98,20 +97,19 @@ def _segments(parents: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _buckets(segments: DataFrame, window: int, gram: int, bucket_windows: int) -> DataFrame:
+def _buckets(segments: DataFrame, window: int, gram: int, bucket_bytes: int) -> DataFrame:
     """A row for each anchor with its distinct ``segments`` and their number of ``windows``.
 
     Crowded anchors, those of boilerplate, give way to ever longer ones. The last is the whole window, where all
     that share an anchor are equal and have been merged.
     """
-    windows = F.sum(F.octet_length("bytes") - (window - 1)).alias("windows")
     parts = []
     while True:
         # The owner of a segment is only of use if there is just one.
         owner = [F.first("digest").alias("digest"), F.first("start").alias("start")]
         distinct = scratch_table(segments.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"), *owner))
-        sizes = distinct.groupBy("anchor").agg(windows)
-        crowded = scratch_table(sizes.filter(F.col("windows") > bucket_windows).select("anchor"))
+        sizes = distinct.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size"))
+        crowded = scratch_table(sizes.filter(F.col("size") > bucket_bytes).select("anchor"))
         if gram == window or not size_of(crowded).rows:
             break
         parts.append(lookup_join(distinct, crowded, ["anchor"], "left_anti"))
@@ -119,6 +117,7 @@ def _buckets(segments: DataFrame, window: int, gram: int, bucket_windows: int) -
         to_split = lookup_join(distinct, crowded, ["anchor"], "left_semi")
         segments = _segments(to_split.withColumn("runs", _runs(F.col("bytes"), window, gram)), window)
 
+    windows = F.sum(F.octet_length("bytes") - (window - 1)).alias("windows")
     gathered = F.collect_list(F.struct("bytes", "copies", "digest", "start")).alias("segments")
     return reduce(DataFrame.unionByName, parts, distinct).groupBy("anchor").agg(gathered, windows)
 

@@ -70,7 +70,7 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark):
     texts = ["".join(draw.choices(["a", "b", "é", line], [9, 9, 3, 1], k=draw.randrange(90))) for _ in range(150)]
     texts += texts[:1] * 70
     with compare.settings(spark, compare.AS_IF_LARGE):
-        assert_exact(remove_repeats(made_up.documents(spark, texts), 20, bucket_windows=40), texts, 20)
+        assert_exact(remove_repeats(made_up.documents(spark, texts), 20, bucket_bytes=150), texts, 20)
 
 
 def test_an_empty_table_stays_empty(spark):
