@@ -24,7 +24,7 @@ from gameshelf.llm.columns import digest_of, join_by_text, text_of
 from gameshelf.llm.dart_minhash import signatures, weight_strips
 from gameshelf.llm.words import weighted_shingles
 from gameshelf.operators.components import connected_components
-from gameshelf.operators.lookup import lookup_join
+from gameshelf.operators.lookup import lookup_join, shuffled_lookup
 from gameshelf.sources.scratch import scratch_result, scratch_table
 
 BLOCK_BYTES = 1 << 19
@@ -186,7 +186,7 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_byte
     bodies = candidates.select("node", "text")
     taken = scratch_table(_linked_to_pivot(followers, bodies, similarity))
     tiles = _tiles(followers, taken, block_bytes)
-    filled = lookup_join(tiles, bodies, ["node"]).groupBy("bucket", "low", "high")
+    filled = tiles.join(bodies.hint("merge"), "node").groupBy("bucket", "low", "high")
     return taken.union(filled.applyInArrow(lambda tile: similarity.spanning_links(tile), "node bigint, partner bigint"))
 
 
@@ -230,10 +230,10 @@ def _followers(members: DataFrame, own_weights: DataFrame, similarity: Similarit
 
 
 def _linked_to_pivot(followers: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    tasks = int(followers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = filled = followers.select("node", "pivot").repartition(tasks, "node").distinct()
-    for end in ("node", "pivot"):
-        filled = lookup_join(filled, bodies.toDF(end, f"{end}_text"), [end], key_counts=pairs.groupBy(end).count())
+    """A node meets at most one pivot for each band, but a pivot may meet any number of nodes."""
+    pairs = followers.select("node", "pivot").repartition("node").distinct()
+    own = pairs.join(bodies.toDF("node", "node_text").hint("merge"), "node")
+    filled = shuffled_lookup(own, bodies.toDF("pivot", "pivot_text"), ["pivot"], key_counts=pairs.groupBy("pivot").count())
     linked = text_function(similarity.are_linked, "boolean")("node_text", "pivot_text")
     return filled.filter(linked).select("node", "pivot")
 
