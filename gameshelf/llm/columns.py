@@ -33,6 +33,13 @@ def join_by_text(docs: DataFrame, text: str, table: DataFrame, how: str = "left"
     return lookup_join(by_text(docs, text), table, ["digest"], how)
 
 
+def with_results(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns in the struct ``doc`` and then the results, which take the place of columns of their names."""
+    own = (name for name in rows.schema["doc"].dataType.names if name.lower() not in results)
+    computed = rows.select("doc", F.struct(*(value.alias(name) for name, value in results.items())).alias("results"))
+    return computed.select(*(F.col("doc")[name].alias(name) for name in own), "results.*")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.llm.arrays import lists, mix, text_function
-from gameshelf.llm.columns import digest_of, join_by_text, text_of
+from gameshelf.llm.columns import digest_of, join_by_text, text_of, with_results
 from gameshelf.llm.dart_minhash import signatures, weight_strips
 from gameshelf.llm.words import weighted_shingles
 from gameshelf.operators.components import connected_components
@@ -118,11 +118,11 @@ def duplicate_classes(
     id are still judged by their texts; a class with only null ids has a null ``class_id``. An empty table stays
     empty. A tile holds two blocks of about ``block_bytes`` of text, which does not change the result.
     """
-    doc = F.col("doc")
-    class_id, class_size = F.coalesce("class_id", doc[key]), F.coalesce("class_size", F.lit(1))
-    result = doc.withField("class_id", class_id).withField("class_size", class_size)
-    classes = _classes(docs, similarity, key, text, block_bytes)
-    return join_by_text(docs, text, classes).select(result.alias("doc")).select("doc.*")
+    return with_results(
+        join_by_text(docs, text, _classes(docs, similarity, key, text, block_bytes)),
+        class_id=F.coalesce("class_id", F.col("doc")[key]),
+        class_size=F.coalesce("class_size", F.lit(1)),
+    )
 
 
 def drop_near_duplicates(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gameshelf.llm import suffix_sort
 from gameshelf.llm.arrays import text_function
-from gameshelf.llm.columns import by_text, bytes_of, digest_of, join_by_text, let
+from gameshelf.llm.columns import by_text, bytes_of, digest_of, join_by_text, let, with_results
 from gameshelf.operators.lookup import lookup_join, shuffled_lookup
 from gameshelf.sources.scratch import scratch_result, scratch_table
 from gameshelf.sources.sizes import size_of
@@ -49,8 +49,7 @@ def remove_repeats(
     spans = scratch_result(docs.sparkSession, lambda: _repeated_spans(docs.select(text), text, window, bucket_bytes))
     found = F.coalesce("spans", F.array().cast(_SPANS))
     kept = let(bytes_of(F.col("doc")[text]), lambda whole: _without(whole, found))
-    result = F.col("doc").withField("removed_spans", found).withField("kept_bytes", kept)
-    return join_by_text(docs, text, spans).select(F.inline(F.array(result)))
+    return with_results(join_by_text(docs, text, spans), kept_bytes=kept, removed_spans=found)
 
 
 def _repeated_spans(docs: DataFrame, text: str, window: int, bucket_bytes: int) -> DataFrame:

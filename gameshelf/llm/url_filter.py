@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.llm.columns import text_of
+from gameshelf.llm.columns import text_of, with_results
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import scratch_table
 
@@ -120,18 +120,22 @@ def judge_urls(
     entries = block_list.select(canonical_url(url).alias("canonical"))
     entries = scratch_table(entries.distinct()).dropna()
     bloom = BlockedBloomFilter.of(entries, "canonical", bits_per_url, max_filter_bytes)
-    probed = bloom.probe(pages.select(F.struct("*").alias("page"), canonical_url(url).alias("canonical")), "canonical")
+    probed = bloom.probe(pages.select(F.struct("*").alias("doc"), canonical_url(url).alias("canonical")), "canonical")
 
     possible = probed.filter("possible")
     confirmed = possible.select("canonical").distinct().hint("shuffle_hash").join(entries, "canonical")
     hits = lookup_join(possible, scratch_table(confirmed.withColumn("listed", F.lit(True))), ["canonical"])
     checked = hits.unionByName(probed.filter(~F.col("possible")), allowMissingColumns=True)
-    marked = checked.select(F.col("page").withField("listed", F.col("listed").isNotNull()).alias("page"))
 
-    rule = _longest_rule(rules)
-    verdict = F.coalesce(rule["verdict"], F.when(F.col("listed"), BLOCK).otherwise(ALLOW))
-    located = marked.select("page.*").withColumns({"host": url_host(url), "path": url_path(url)})
-    return located.withColumns({"rule": rule["name"], "verdict": verdict})
+    address, rule, listed = F.col("doc")[url], _longest_rule(rules), F.col("listed").isNotNull()
+    return with_results(
+        checked.withColumns({"host": url_host(address), "path": url_path(address)}),
+        host=F.col("host"),
+        path=F.col("path"),
+        rule=rule["name"],
+        listed=listed,
+        verdict=F.coalesce(rule["verdict"], F.when(listed, BLOCK).otherwise(ALLOW)),
+    )
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

@@ -51,7 +51,7 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
         (f"x://y://z{long}", "y:", f"//z{long}", None, False, ALLOW),
         *[(url, "", "", None, False, ALLOW) for url in (None, None, "", "example.net/")],
     ]
-    extras = ("page", "canonical", "block", "possible", "a.b `c")
+    extras = ("doc", "canonical", "block", "possible", "a.b `c")
     crawled = pages(spark, [row[0] for row in expected], (*extras, "host", "listed", "verdict"))
     judged = judge_urls(crawled, pages(spark, ["http://É.org/bad", "http://a.example.net/en/1?x", None, ""]), rules)
     assert_rows(judged.select("url", "host", "path", "rule", "listed", "verdict"), expected)
