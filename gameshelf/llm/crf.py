@@ -31,12 +31,12 @@ class LinearChainCRF:
         is_empty = np.diff(offsets) == 0
         observed = np.bincount(framed[:-1] * n_labels + framed[1:], minlength=n_labels**2).reshape(n_labels, -1)
         observed[0, 0] -= is_empty.sum()
-        truth = np.eye(n_labels)[labels]
+        truth, starts, ends = np.eye(n_labels)[labels], offsets[:-1][~is_empty], offsets[1:][~is_empty]
 
         def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
             model = cls(*np.vsplit(flat.reshape(-1, n_labels), [len(seen)]))
             scores = model.scores(compact)
-            log_total, chances, expected = model._forward_backward(scores, offsets[:-1][~is_empty], offsets[1:][~is_empty])
+            log_total, chances, expected = model._forward_backward(scores, starts, ends)
             errors = (chances - truth).T
             slopes = [np.bincount(compact.ravel(), np.tile(error, len(compact)), len(seen)) for error in errors]
             loss = log_total - (scores * truth).sum() - (observed * model.transitions).sum()

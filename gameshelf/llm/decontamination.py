@@ -174,7 +174,8 @@ def _verified(candidates: DataFrame, stretches: DataFrame, items: DataFrame, ove
     paired = paired.withColumn("similarity", F.col("shared") / (F.size("window") + F.col("span") - F.col("shared")))
 
     leak = F.struct("item_id", "start_word", F.col("length").alias("item_words"), "similarity", "distance")
-    best = paired.groupBy("digest", "item").agg(F.max_by(leak, F.struct("similarity", -F.col("start_word"))).alias("leak"))
+    merit = F.struct("similarity", -F.col("start_word"))
+    best = paired.groupBy("digest", "item").agg(F.max_by(leak, merit).alias("leak"))
     leaks = best.filter(F.col("leak.similarity") >= overlap.threshold - _ROUNDING)
     return leaks.groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
 

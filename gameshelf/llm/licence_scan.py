@@ -29,7 +29,7 @@ PARAGRAPHS_PER_FAMILY = 120
 
 _PENALTY = 0.05
 _SHORT_NOTICE = 8
-_FINDINGS = "array<struct<paragraph: int, family: string, probability: double, containment: double, confirmed: boolean>>"
+_FINDING = "struct<paragraph: int, family: string, probability: double, containment: double, confirmed: boolean>"
 
 Templates = Mapping[str, Sequence[str]]
 
@@ -72,11 +72,11 @@ class LicenceModel:
         found = [[] for _ in range(len(texts))]
         stating = chances[:, 0] < 0.5
         for paragraph, chance in zip(filled[stating].tolist(), chances[stating], strict=True):
-            best = 1 + chance[1:].argmax()
+            family, probability = self.classes[1 + chance[1:].argmax()], round(float(chance[1:].max()), 4)
             held = set(present[offsets[paragraph] : offsets[paragraph + 1]].tolist())
-            share = max((len(held & each) / len(each) for each in self.templates.get(self.classes[best], ())), default=0)
+            share = max((len(held & each) / len(each) for each in self.templates.get(family, ())), default=0)
             text, place = paragraphs.locate(paragraph)
-            found[text].append((place, self.classes[best], round(float(chance[best]), 4), share, share >= MIN_CONTAINMENT))
+            found[text].append((place, family, probability, share, share >= MIN_CONTAINMENT))
         return found
 
     def _calibrated(self, features: np.ndarray, targets: np.ndarray) -> "LicenceModel":
@@ -107,7 +107,7 @@ def licence_findings(text: Column | str, model: LicenceModel | None = None) -> C
     ``unknown`` licence is never confirmed. A null or empty text has no findings. The result depends on the text
     alone, so repeated rows agree and no other column matters.
     """
-    return text_function((model or default_model()).findings, _FINDINGS)(text_of(text))
+    return text_function((model or default_model()).findings, f"array<{_FINDING}>")(text_of(text))
 
 
 def confirmed_families(findings: Column | str) -> Column:
@@ -126,8 +126,8 @@ def varied_paragraphs(templates: Templates, others: Sequence[str], per_family: i
         return "".join(draw.choices(ascii_lowercase, k=draw.randint(4, 9)))
 
     def filler(longest: int) -> list[str]:
-        legal = draw.random() * 0.6
-        return [draw.choice(legal_words) if draw.random() < legal else invented() for _ in range(draw.randint(0, longest))]
+        legal, size = draw.random() * 0.6, draw.randint(0, longest)
+        return [draw.choice(legal_words) if draw.random() < legal else invented() for _ in range(size)]
 
     def varied(notice: str) -> str:
         words = notice.split()

@@ -125,7 +125,8 @@ LEAD_INS = (
 OTHER_LICENCES = (
     "Artistic", "Boost Software", "Eclipse Public", "European Union Public", "Open Database", "Open Font", "zlib",
     "Academic Free", "Common Development and Distribution", "Business Source", "GNU Free Documentation",
-    "Open Government", "Python Software Foundation", "Server Side Public", "Universal Permissive", "Educational Community",
+    "Open Government", "Python Software Foundation", "Server Side Public", "Universal Permissive",
+    "Educational Community",
 )
 
 # Ordinary sentences that share words with licences.

@@ -214,8 +214,8 @@ def _own_weights(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _followers(members: DataFrame, own_weights: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could be linked to another of their bucket, each with the bucket's ``pivot``."""
-    own = F.when(F.col("crowded"), F.col("own"))
-    weighed = members.join(own_weights, "node", "left").withColumn("shared", F.col("weight") - F.coalesce(own, F.lit(0)))
+    own = F.zeroifnull(F.when(F.col("crowded"), F.col("own")))
+    weighed = members.join(own_weights, "node", "left").withColumn("shared", F.col("weight") - own)
     weighed = scratch_table(weighed.select("bucket", "node", "weight", "shared", "n_bytes", "digest"))
     buckets = weighed.groupBy("bucket").agg(
         F.max_by("node", F.struct(F.col("shared") / F.col("weight"), "digest")).alias("pivot"),
@@ -233,7 +233,8 @@ def _linked_to_pivot(followers: DataFrame, bodies: DataFrame, similarity: Simila
     """A node meets at most one pivot for each band, but a pivot may meet any number of nodes."""
     pairs = followers.select("node", "pivot").repartition("node").distinct()
     own = pairs.join(bodies.toDF("node", "node_text").hint("merge"), "node")
-    filled = shuffled_lookup(own, bodies.toDF("pivot", "pivot_text"), ["pivot"], key_counts=pairs.groupBy("pivot").count())
+    per_pivot = pairs.groupBy("pivot").count()
+    filled = shuffled_lookup(own, bodies.toDF("pivot", "pivot_text"), ["pivot"], key_counts=per_pivot)
     linked = text_function(similarity.are_linked, "boolean")("node_text", "pivot_text")
     return filled.filter(linked).select("node", "pivot")
 

@@ -17,7 +17,7 @@ _ENDS_SENTENCE = byte_table({1: b".!?"}).astype(bool)
 
 @dataclass(frozen=True)
 class Paragraphs:
-    """``words`` stand for their first eight bytes in lower case. ``offsets`` count words, ``text_offsets`` paragraphs."""
+    """``words`` by their first eight bytes in lower case. ``offsets`` count words, ``text_offsets`` paragraphs."""
 
     words: np.ndarray
     offsets: np.ndarray

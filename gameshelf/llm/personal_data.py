@@ -210,7 +210,7 @@ def _with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
 def _spans(text: Column, recognisers: Sequence[Recogniser], min_score: float) -> Column:
     def reported(spans: Column) -> Column:
         def stands(span: Column, covered_to: Column) -> Column:
-            return ~span["tentative"] | ((span["score"] >= min_score) & (span["end"] > F.coalesce(covered_to, F.lit(0))))
+            return ~span["tentative"] | ((span["score"] >= min_score) & (span["end"] > F.zeroifnull(covered_to)))
 
         return let(_reach(spans), lambda reach: F.filter(spans, lambda span, at: stands(span, F.get(reach, at - 1))))
 

@@ -99,8 +99,8 @@ class QualityModel:
         """For each text, the chance that it is good in each aspect. A text without words scores 0."""
         signals = Signals(texts, self.heuristics.abusive_words)
         features = signals.features()
-        chances = [softmax(features @ weights + bias)[:, 1] * signals.has_words for weights, bias in self.scorers.values()]
-        return pa.StructArray.from_arrays([each.astype(float).round(4) for each in chances], list(self.scorers))
+        chances = (softmax(features @ weights + bias)[:, 1].astype(float) for weights, bias in self.scorers.values())
+        return pa.StructArray.from_arrays([each.round(4) * signals.has_words for each in chances], list(self.scorers))
 
 
 def with_mined_abuse(

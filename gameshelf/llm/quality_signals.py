@@ -1,4 +1,4 @@
-"""What the quality classifier sees in a text: measures for its heuristic labellers and hashed features for its scorer."""
+"""What the quality classifier sees in a text: measures for its labellers and hashed features for its scorer."""
 
 from collections.abc import Sequence
 
@@ -87,8 +87,9 @@ class Signals:
         pairs = mix(self._words)[:-1] + self._words[1:]
         within = self._owner[:-1] == self._owner[1:]
         n_pairs = np.maximum(self._n_words - 1, 0)
+        repeated = n_pairs - self._distinct(pairs[within], self._owner[1:][within])
         return {
-            "repeated_pairs": (n_pairs - self._distinct(pairs[within], self._owner[1:][within])) / np.maximum(n_pairs, 1),
+            "repeated_pairs": repeated / np.maximum(n_pairs, 1),
             # Vocabulary grows as a power of length, so the exponent serves texts of every size.
             "monotony": 1 - np.log(self._distinct(self._words, self._owner) + 2) / np.log(self._n_words + 2),
         }

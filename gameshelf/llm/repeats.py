@@ -81,7 +81,8 @@ def _runs_to_sort(texts: DataFrame) -> DataFrame:
     undecided = (F.sum("places") > 1) & ~F.bool_and("copied")
     anchors = runs.groupBy("anchor").agg(undecided.alias("undecided")).filter("undecided").select("anchor")
     recurring = lookup_join(runs, scratch_table(anchors), ["anchor"], "left_semi")
-    return recurring.groupBy("digest", "copied").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
+    run = F.struct("anchor", "start", "windows")
+    return recurring.groupBy("digest", "copied").agg(F.collect_list(run).alias("runs"))
 
 
 def _segments(parents: DataFrame, window: int) -> DataFrame:

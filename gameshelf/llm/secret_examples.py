@@ -37,7 +37,9 @@ _DISCLOSURES = (
     "Authorization: Bearer \0", "Authorization: Basic \0", "postgres://admin:\0@db.example.com/main",
     "the password is \0", "use the key \0 to sign in", "my token is \0", "log in with password \0",
 )
-_PLACEHOLDERS = ("${SECRET}", "$TOKEN", "<your key>", "None", "null", "true", "", "********", "env.get(name)", "required")
+_PLACEHOLDERS = (
+    "${SECRET}", "$TOKEN", "<your key>", "None", "null", "true", "", "********", "env.get(name)", "required",
+)
 _MENTIONS = (
     "the password is too short", "a token is a unit of text", "the key to success", "keep it secret from everyone",
     "enter your password below", "the bearer of news", "fixed in commit \0", "the checksum is \0", "see request \0",
@@ -141,7 +143,8 @@ def _word(draw: Random) -> str:
 
 def _prose(draw: Random) -> str:
     """A sentence of invented words, now and then shouted or strewn with marks."""
-    words = [draw.choice(_COMMON_WORDS.split()) if draw.random() < 0.4 else _word(draw) for _ in range(draw.randint(2, 16))]
+    common = _COMMON_WORDS.split()
+    words = [draw.choice(common) if draw.random() < 0.4 else _word(draw) for _ in range(draw.randint(2, 16))]
     if draw.random() < 0.2:
         words = [word + draw.choice(["", " "]) + draw.choice("!?#$%&*|:") * draw.randint(0, 3) for word in words]
     sentence = " ".join(word + draw.choice([",", *[""] * 8]) for word in words) + draw.choice([".", ""])

@@ -49,7 +49,8 @@ class Encoder:
         if not self.by_word:
             return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
         data, offsets = flat_bytes(texts)
-        cuts = _word_edges(data, offsets, [token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
+        added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        cuts = _word_edges(data, offsets, added_tokens)
         words = _cut(pa.large_string(), data, cuts).dictionary_encode()
         ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return _cut(pa.large_binary(), ids, word_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
