@@ -26,7 +26,8 @@ def _remaining(tallies: DataFrame) -> DataFrame:
 def _tally(listings: DataFrame, sign: Column) -> DataFrame:
     """Each listing's price as ``units`` of two to the ``exponent``, which is null unless the price is finite."""
     price = F.when(is_finite(F.col("price")), F.col("price"))
-    exponent = F.when(price.isNotNull(), F.greatest(F.floor(F.log2(F.abs(price))) - _UNIT_PLACES, F.lit(_LEAST_EXPONENT)))
+    leading = F.floor(F.log2(F.abs(price)))
+    exponent = F.when(price.isNotNull(), F.greatest(leading - _UNIT_PLACES, F.lit(_LEAST_EXPONENT)))
     units = F.zeroifnull((price / F.pow(2, exponent)).cast("bigint")) * sign
     # A hash matches the null developer too. A collision merely refreshes one more line.
     key = F.xxhash64("developer")

@@ -37,7 +37,8 @@ def take_updates(table: Table, updates: DataFrame, tables: Version) -> DataFrame
     columns = state_columns(table)
     rivals = updates.filter(F.col("appid").isNotNull()).select(*columns, F.lit(False).alias("was_stored"))
     if tables.size(table):
-        rivals = rivals.union(BatchKeys(updates, "appid").rows_of(tables.unresolved(table)).select(*columns, F.lit(True)))
+        stored = BatchKeys(updates, "appid").rows_of(tables.unresolved(table))
+        rivals = rivals.union(stored.select(*columns, F.lit(True)))
     state = F.struct(*columns)
     moves = rivals.groupBy("appid").agg(
         F.max_by(state, F.when(F.col("was_stored"), update_order())).alias("before"),

@@ -47,7 +47,7 @@ def run(
     csv_options: csv_files.Options | None = None,
     by_header: bool = False,
 ) -> DataFrame:
-    """``export_features`` of CSV files, taken in the order of their paths, their fields by position or ``by_header``."""
+    """``export_features`` of CSV files in the order of their paths, with fields by position or ``by_header``."""
     csv_files.require_apart(spark, input_path, output_dir)
     if by_header:
         raw = scratch_table(raw_listings(intake.read_by_header(spark, input_path, csv_options)))

@@ -16,6 +16,7 @@ from gameshelf.ml.splits import DEFAULT_SEED
 from gameshelf.operators.audience import with_total_ratings
 from gameshelf.parallel import in_parallel
 from gameshelf.sources.scratch import snapshot
+from gameshelf.sources.sizes import size_of
 
 MEASURES = ("price", "achievements", "average_playtime", "total_ratings")
 SEGMENTS = 8
@@ -67,21 +68,23 @@ def _nearest(centres: Centres) -> Column:
 
 
 def _search(points: DataFrame, segments: int, seed: int) -> Centres:
-    """The centres of the best of several k-means runs; none if there are no points."""
+    """The centres of the best of several k-means runs."""
     grid = points.groupBy(*(F.rint(F.col(axis) * _CELLS_PER_DEVIATION).alias(f"cell{axis}") for axis in _AXES))
     cells = grid.agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.count("*").alias(WEIGHT))
     # The seeded start of k-means depends on the order of the rows.
     cells = snapshot(cells.sortWithinPartitions(*cells.columns))
-    if cells.isEmpty():
-        return []
+    # MLlib needs at least two clusters and a cell for each. Centres that are still lacking are placed when settling.
+    clusters = min(segments, size_of(cells).rows)
+    if clusters < 2:
+        return [[0.0] * len(_AXES)] * segments
     vectors = assemble(cells, _AXES, "features")
 
     def run(restart: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + restart, weightCol=WEIGHT, maxIter=100, tol=0.01).fit(vectors)
+        return KMeans(k=clusters, seed=seed + restart, weightCol=WEIGHT, maxIter=100, tol=0.01).fit(vectors)
 
     runs = in_parallel(points.sparkSession, (partial(run, restart) for restart in range(RESTARTS)))
     centres = [centre.tolist() for centre in min(runs, key=lambda model: model.summary.trainingCost).clusterCenters()]
-    # MLlib may find fewer centres than asked. A repeated centre attracts no game and is placed anew when settling.
+    # A repeated centre attracts no game, so it counts as lacking.
     return sorted(centres + centres[:1] * (segments - len(centres)))
 
 

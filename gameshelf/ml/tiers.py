@@ -17,9 +17,11 @@ _NUMBERS = ("average_playtime", "price", "reviews")
 
 
 def _with_features(rows: DataFrame, platforms: Dictionary) -> DataFrame:
-    derived = {f"{name}_log": signed_log(F.col(name)) for name in _NUMBERS} | {"free": (F.col("price") == 0).cast("double")}
+    derived = {f"{name}_log": signed_log(F.col(name)) for name in _NUMBERS}
+    derived["free"] = (F.col("price") == 0).cast("double")
     indexed = platforms.with_index(rows.withColumns(derived), "platforms_index")
-    return assemble(platforms.with_indicators(indexed, "platforms_index", "systems"), [*_NUMBERS, *derived, "systems"], "features")
+    encoded = platforms.with_indicators(indexed, "platforms_index", "systems")
+    return assemble(encoded, [*_NUMBERS, *derived, "systems"], "features")
 
 
 def predict_tiers(games: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -41,7 +43,8 @@ def predict_tiers(games: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     training = rows.filter(~F.col("is_test"))
     cells = require_rows(collapse(training, [*_NUMBERS, "platforms", "rating_category"]))
     tiers, platforms = F.lit(list(TIERS)), Dictionary.fit(cells, "platforms")
-    labelled = _with_features(cells, platforms).withColumn("label", F.array_position(tiers, F.col("rating_category")) - 1)
+    label = F.array_position(tiers, F.col("rating_category")) - 1
+    labelled = _with_features(cells, platforms).withColumn("label", label)
     regression = LogisticRegression(family="multinomial", regParam=L2_PENALTY, weightCol=WEIGHT, tol=1e-3)
     predicted = regression.fit(for_fitting(labelled)).transform(_with_features(rows, platforms))
     category = F.get(tiers, F.col("prediction").cast("int"))

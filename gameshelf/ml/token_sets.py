@@ -60,5 +60,6 @@ def with_token_total(rows: DataFrame, weights: DataFrame, name: str) -> DataFram
 def _per_set(rows: DataFrame, table: DataFrame, value: Column) -> DataFrame:
     """Add ``_values``, the sorted values that a table has for a row's tokens. Each distinct set is looked up once."""
     used = rows.select(TOKENS).distinct().withColumn("token", F.explode(TOKENS))
-    found = lookup_join(used, table, ["token"]).groupBy(TOKENS).agg(F.sort_array(F.collect_list(value)).alias("_values"))
+    values = F.sort_array(F.collect_list(value)).alias("_values")
+    found = lookup_join(used, table, ["token"]).groupBy(TOKENS).agg(values)
     return lookup_join(rows, snapshot(found), [TOKENS]).withColumn("_values", F.coalesce("_values", F.array()))

@@ -52,7 +52,8 @@ def tag_pairs(games: DataFrame, block: int = TAG_BLOCK) -> DataFrame:
     )
     for side in "ab":
         tag = f"tag_{side}"
-        pairs = lookup_join(pairs, renamed(singles, tag, f"games_{side}"), [tag], key_counts=counted.groupBy(tag).count())
+        totals = renamed(singles, tag, f"games_{side}")
+        pairs = lookup_join(pairs, totals, [tag], key_counts=counted.groupBy(tag).count())
     lift = F.col("games") / F.col("games_a") * lists.agg(F.count("*")).scalar() / F.col("games_b")
     return pairs.select("tag_a", "tag_b", "games", "games_a", "games_b", lift.alias("lift"), "popular_games")
 

@@ -17,7 +17,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("line_no", "line_id", "line")).alias("header")
     headers = _filled(lines).groupBy("file_name").agg(first)
-    fields = all_fields(F.regexp_replace("header.line", "^﻿", ""))
+    fields = all_fields(F.regexp_replace("header.line", "^\ufeff", ""))
     named = headers.withColumn("names", F.transform(fields, lambda field: F.lower(F.trim(field))))
 
     def is_bad(column: Column) -> Column:
@@ -45,7 +45,9 @@ def bind_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     accepted = F.col("bad_columns").isNull()
     placed = lookup_join(_filled(lines), layouts, ["file_name"])
     records = placed.filter(~accepted | (F.col("line_id") != F.col("header_id")))
-    fields = (F.nullif(F.get("fields", F.col("places")[at]), F.lit("")).alias(name) for at, name in enumerate(CATALOG_COLUMNS))
+    fields = (
+        F.nullif(F.get("fields", F.col("places")[at]), F.lit("")).alias(name) for at, name in enumerate(CATALOG_COLUMNS)
+    )
     # Behind a generator the line is split once, not again for each later filter.
     split = records.withColumn("fields", F.explode_outer(F.array(F.when(accepted, all_fields(F.col("line"))))))
     return split.select(*LINE_ORIGIN, "bad_columns", *fields)

@@ -1,7 +1,7 @@
 """Scratch space in the cluster's shared folder, which outlives any executor.
 
-Every scratch folder has a fresh random name, and only such folders are ever removed. Checkpoints, which are made
-only outside a scope, are left to Spark: it removes them where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+Every scratch folder has a fresh random name, and only such folders are ever removed. Checkpoints are made only
+outside a scope. Spark removes unused ones where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
 """
 
 import tempfile

@@ -51,8 +51,7 @@ def _measures(schema: StructType) -> list[Column]:
 def _bytes(value: str, kind: DataType) -> tuple[int, str]:
     """The bytes that every value of a type takes, and SQL terms to add for those that depend on the value."""
     if isinstance(kind, StructType):
-        quoted = (field.name.replace("`", "``") for field in kind)
-        parts = [_bytes(f"{value}.`{name}`".lstrip("."), field.dataType) for name, field in zip(quoted, kind, strict=True)]
+        parts = [_bytes(f"{value}.`{field.name.replace('`', '``')}`".lstrip("."), field.dataType) for field in kind]
         return _WORD_BYTES + sum(fixed for fixed, _ in parts), "".join(varying for _, varying in parts)
     if isinstance(kind, ArrayType):
         fixed, varying = _bytes("item", kind.elementType)

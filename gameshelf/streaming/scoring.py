@@ -10,7 +10,9 @@ from gameshelf.sources.batch_store import Table, Version
 from gameshelf.streaming.runner import StreamJob
 
 SCORES = Table(
-    "scores", "update_id bigint, appid bigint, scored boolean, probability double, prediction int", sorted_by="update_id"
+    "scores",
+    "update_id bigint, appid bigint, scored boolean, probability double, prediction int",
+    sorted_by="update_id",
 )
 
 

@@ -67,7 +67,8 @@ class TierChanges(StreamJob):
         tables.append_all(additions)
         waiting = tables.replace(WAITING, tables.read(WAITING).union(timely).filter(unsettled).distinct())
 
-        newest = updates.agg(F.greatest(F.max(F.unix_micros("received_at")), F.lit(tables.notes.get("newest")))).first()[0]
+        received = F.greatest(F.max(F.unix_micros("received_at")), F.lit(tables.notes.get("newest")))
+        newest = updates.agg(received).first()[0]
         if newest is not None:
             tables.notes["newest"] = newest
             self._settle(tables, self._short_of_unread(newest - microseconds(ALLOWED_DELAY), unsettled, waiting))
