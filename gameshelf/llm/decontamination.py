@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gameshelf.llm import simhash
+from gameshelf.llm.bloom import BlockedBloomFilter
 from gameshelf.llm.columns import digest_of, join_by_text, let, running, text_of
-from gameshelf.operators.lookup import lookup_join
+from gameshelf.operators.lookup import fits_broadcast, lookup_join
 from gameshelf.sources.scratch import scratch_result, scratch_table
 
 _ROUNDING = 1e-9
@@ -129,6 +130,8 @@ def _hits(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
 
     known = items.select(F.explode("shingles").alias("shingle"), "length")
     known = scratch_table(known.groupBy("shingle").agg(F.collect_set("length").alias("lengths")))
+    if not fits_broadcast(known):
+        shingles = BlockedBloomFilter.of(known, "shingle").probe(shingles, "shingle").filter("possible")
     hits = lookup_join(shingles, known, ["shingle"], "inner")
     return hits.select("digest", "total", "position", F.explode("lengths").alias("length")).distinct()
 

@@ -1,29 +1,23 @@
 """Judge pages by their URLs: a few host and path rules first, then a block list of any size.
 
-The list is summarised in a blocked Bloom filter (Putze, Sanders and Singler, 2007): a URL picks one block of 512
-bits and one bit in each of its eight words. Pages that the filter rules out, which is nearly all of them, are never
-shuffled. The possible hits go on to an exact hash join with the list, which removes the false positives.
+The list's canonical URLs are summarised in a blocked Bloom filter. Pages that the filter rules out, which is nearly
+all of them, are never shuffled. The possible hits go on to an exact hash join, which removes the false positives.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gameshelf.llm.bloom import BITS_PER_KEY, MAX_BYTES, BlockedBloomFilter
 from gameshelf.llm.columns import text_of, with_results
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
-BITS_PER_URL = 16
-MAX_FILTER_BYTES = 64 << 20
 
-_WORDS = 8
-_BLOCK_BITS = 64 * _WORDS
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only record where a visitor came from.
 _TRACKING = r"(?i)^(?:utm_[a-z]+|fbclid|gclid|msclkid|ref)(?:=|\z)"
@@ -47,27 +41,6 @@ class Rule:
         return self.host + self.path
 
 
-@dataclass(frozen=True)
-class BlockedBloomFilter:
-    """A stored table of at most ``size`` blocks. Blocks without any bit set are left out."""
-
-    blocks: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, keys: DataFrame, key: str, bits_per_key: int, max_bytes: int) -> "BlockedBloomFilter":
-        """A filter of at most ``max_bytes``. Beyond that size it only lets more false positives through."""
-        size = max(min(keys.count() * bits_per_key, 8 * max_bytes) // _BLOCK_BITS, 1)
-        words = [F.bit_or(_bit(word)).alias(f"word_{word}") for word in range(_WORDS)]
-        return cls(scratch_table(_hashed(keys, key, size).groupBy("block").agg(*words)), size)
-
-    def probe(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``possible``, which is true for every key of the filter and for few others."""
-        probed = _hashed(rows, key, self.size).join(F.broadcast(self.blocks), "block", "left")
-        all_set = reduce(and_, (F.col(f"word_{word}").bitwiseAND(_bit(word)) != 0 for word in range(_WORDS)))
-        return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("possible"))
-
-
 def url_host(url: Column | str) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z in lower case."""
     return F.translate(F.regexp_extract(text_of(url), _PARTS, 1), ascii_uppercase, ascii_lowercase)
@@ -105,8 +78,8 @@ def judge_urls(
     block_list: DataFrame,
     rules: Sequence[Rule] = (),
     url: str = "url",
-    bits_per_url: int = BITS_PER_URL,
-    max_filter_bytes: int = MAX_FILTER_BYTES,
+    bits_per_url: int = BITS_PER_KEY,
+    max_filter_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``listed`` and ``verdict`` to each page, replacing columns of those names.
 
@@ -117,8 +90,7 @@ def judge_urls(
     A URL that is null or lacks ``://`` has an empty host and path and is never listed. Each row gets one result,
     also if it or its entry in the list is repeated. An empty list blocks nothing, and no pages give no rows.
     """
-    entries = block_list.select(canonical_url(url).alias("canonical"))
-    entries = scratch_table(entries.distinct()).dropna()
+    entries = scratch_table(block_list.select(canonical_url(url).alias("canonical")).distinct())
     bloom = BlockedBloomFilter.of(entries, "canonical", bits_per_url, max_filter_bytes)
     probed = bloom.probe(pages.select(F.struct("*").alias("doc"), canonical_url(url).alias("canonical")), "canonical")
 
@@ -148,11 +120,3 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
-def _hashed(rows: DataFrame, key: str, blocks: int) -> DataFrame:
-    return rows.withColumns({"block": F.pmod(F.xxhash64(key), F.lit(blocks)), "bits": F.xxhash64(F.lit(1), key)})
-
-
-def _bit(word: int) -> Column:
-    return F.expr(f"shiftleft(1L, cast(shiftrightunsigned(bits, {6 * word}) & 63 as int))")

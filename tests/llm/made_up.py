@@ -43,4 +43,5 @@ def benchmark(spark, texts, ids=None):
 
 def per_text(spark, texts, column):
     """The value of a column for each text, in order."""
-    return documents(spark, texts).select("doc_id", column.alias("value")).toArrow().sort_by("doc_id")["value"].to_pylist()
+    values = documents(spark, texts).select("doc_id", column.alias("value"))
+    return values.toArrow().sort_by("doc_id")["value"].to_pylist()

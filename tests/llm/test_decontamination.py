@@ -44,7 +44,8 @@ def signed(bits):
 def test_sliding_fingerprints_equal_those_computed_one_by_one(spark):
     draw = Random(1)
     hashes = [signed(draw.getrandbits(64)) for _ in range(12)] * 2
-    rows = spark.createDataFrame([(span, span, hashes) for span in (1, 4, 15, 24)], "row int, span int, shingles array<long>")
+    spans = [(span, span, hashes) for span in (1, 4, 15, 24)]
+    rows = spark.createDataFrame(spans, "row int, span int, shingles array<long>")
 
     def fingerprint(window):
         return signed(sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in window) > len(window)))
@@ -77,17 +78,19 @@ def planted():
     for seed, item in enumerate(items):
         variants = [item, item.upper().replace(" ", ",\n"), item[: len(item) // 2], f"{item} {item}"]
         variants += [made_up.edited(item, changes, seed) for changes in (1, 2, 3)]
-        texts += [f"{made_up.prose(at * 9, f'a{at}')} {each} {made_up.prose(at % 2 * 30, 'b')}" for at, each in enumerate(variants)]
+        for at, each in enumerate(variants):
+            texts.append(f"{made_up.prose(at * 9, f'a{at}')} {each} {made_up.prose(at % 2 * 30, 'b')}")
     return texts, [*items, None, "?!", items[0], items[0]]
 
 
 def test_with_a_full_radius_the_leaks_are_exactly_those_of_all_windows(spark, planted):
     texts, items = planted
     item_ids = [*range(len(items) - 1), 0]
+    expected = list(all_windows_leaks(enumerate(texts), zip(item_ids, items, strict=True)))
     everything = Overlap(radius=64, blocks=32)
     with settings(spark, AS_IF_LARGE):
         found = find_leaks(made_up.documents(spark, texts), made_up.benchmark(spark, items, item_ids), everything)
-        assert_rows(found.drop("distance"), list(all_windows_leaks(enumerate(texts), zip(item_ids, items, strict=True))))
+        assert_rows(found.drop("distance"), expected)
 
 
 def test_only_leaking_rows_go_whatever_their_ids_and_columns(spark, planted):
@@ -107,6 +110,7 @@ def test_an_empty_table_gives_no_leaks(spark, texts, items):
 
 def test_the_query_on_the_sample(spark, small_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in brute_force.table(small_dir, "documents")]
-    expected = list(all_windows_leaks(docs, [tuple(item.values()) for item in brute_force.table(small_dir, "benchmark")]))
+    items = [(item["item_id"], item["text"]) for item in brute_force.table(small_dir, "benchmark")]
+    expected = list(all_windows_leaks(docs, items))
     assert expected
     assert_rows(queries.benchmark_leaks(spark, small_dir).drop("distance"), expected)

@@ -22,7 +22,8 @@ def plain_digest(text):
             triplet = padded[at] << 16 | padded[at - near] << 8 | padded[at - far]
             counts[triplet * (multiplier | 1) % 2**32 >> 25] += 1
     low, middle, high = sorted(counts)[31:96:32]
-    header = [zlib.crc32(data) % 256, int(math.log(len(data) + 1, 1.3)), *(15 * q // max(high, 1) for q in (low, middle))]
+    ratios = [15 * quartile // max(high, 1) for quartile in (low, middle)]
+    header = [zlib.crc32(data) % 256, int(math.log(len(data) + 1, 1.3)), *ratios]
     codes = "".join(str((count > low) + (count > middle) + (count > high)) for count in counts)
     return f"{bytes(header).hex()}{int(codes, 4):064x}"
 

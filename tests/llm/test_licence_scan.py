@@ -8,21 +8,22 @@ from gameshelf.llm import queries
 from gameshelf.llm.licence_scan import NO_LICENCE, UNKNOWN, default_model, licence_findings, varied_paragraphs
 from gameshelf.llm.licence_templates import TEMPLATES
 from tests import brute_force
-from tests.compare import assert_rows
 from tests.llm import made_up
 
 
 def findings(text):
-    return [(place, family, confirmed) for place, family, _, _, confirmed in default_model().findings(pa.array([text]))[0]]
+    (found,) = default_model().findings(pa.array([text]))
+    return [(place, family, confirmed) for place, family, _, _, confirmed in found]
 
 
 def test_held_out_paragraphs_are_classified_with_honest_probabilities():
     texts, labels = zip(*varied_paragraphs(TEMPLATES, ["Frog Pond", "Marsh Research"], 60, seed=9), strict=True)
-    found = default_model().findings(pa.array(texts))
-    assert np.mean([(each[0][1] if each else NO_LICENCE) == label for each, label in zip(found, labels, strict=True)]) > 0.95
-    for wanted in ([UNKNOWN], TEMPLATES):
-        claims = [(each[0][2], each[0][1] == label) for each, label in zip(found, labels, strict=True) if each and each[0][1] in wanted]
-        claimed, right = np.mean(claims, axis=0)
+    found = [each[0][1:3] if each else (NO_LICENCE, 1.0) for each in default_model().findings(pa.array(texts))]
+    families, probabilities = map(np.array, zip(*found, strict=True))
+    assert (families == labels).mean() > 0.95
+    for wanted in ([UNKNOWN], list(TEMPLATES)):
+        claims = np.isin(families, wanted)
+        claimed, right = probabilities[claims].mean(), (families == labels)[claims].mean()
         assert claimed == pytest.approx(right, abs=0.07)
 
 
@@ -41,7 +42,8 @@ def test_hand_written_notices(text, expected):
 
 
 def test_a_prediction_needs_a_template_to_be_confirmed():
-    assert findings("Redistribution and use in source and binary forms, with or without modification, are permitted") == [(0, "bsd", False)]
+    cut_short = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    assert findings(cut_short) == [(0, "bsd", False)]
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):
@@ -56,7 +58,7 @@ def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
-    telltales = {"apache": "Apache", "cc-by-nc": "CC BY-NC", "gpl": "GNU General", "mit": "MIT Lic", "proprietary": "rights res"}
+    telltales = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "rights"}
     expected = [
         (doc["doc_id"], ",".join(family for family, words in telltales.items() if words in doc["text"]))
         for doc in brute_force.table(sample_dir, "documents")

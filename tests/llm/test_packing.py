@@ -37,14 +37,16 @@ def test_word_by_word_ids_equal_those_of_whole_texts(encoder, texts):
 def test_other_kinds_of_tokenizer_get_whole_texts(encoder):
     other = Encoder.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     assert encoder.by_word and not other.by_word
-    assert np.frombuffer(other.encode(pa.array(["Two  Words"]))[0].as_py(), "<u4").tolist() == ids_of(other, "Two  Words")
+    (ids,) = other.encode(pa.array(["Two  Words"])).to_pylist()
+    assert np.frombuffer(ids, "<u4").tolist() == ids_of(other, "Two  Words")
 
 
 def test_sequences_of_odd_rows_unpack_to_their_documents(spark, encoder):
     texts = [*made_up.ODD_TEXTS, *(made_up.prose(size, 1) for size in (5, 5, 300, 300))]
     docs = made_up.documents(spark, texts, [None, *[3] * (len(texts) - 1)], (*made_up.CLASHING, "ids", "part"))
     with compare.settings(spark, compare.AS_IF_LARGE):
-        rows = sorted(packing.sequences(packing.pack(docs, sequence_length=512, end_id=50_256), 512, pad_id=9).collect())
+        pieces = packing.pack(docs, sequence_length=512, end_id=50_256)
+        rows = sorted(packing.sequences(pieces, 512, pad_id=9).collect())
 
     assert [(row.sequence_id, len(row.ids)) for row in rows] == [(at, 512) for at in range(len(rows))]
     unpacked = []
@@ -64,7 +66,7 @@ def test_an_empty_table_gives_no_pieces(spark):
 
 def test_the_query_on_the_sample_fills_its_sequences_without_gaps(spark, small_dir, encoder):
     ids = {doc["doc_id"]: [*ids_of(encoder, doc["text"]), 1] for doc in brute_force.table(small_dir, "documents")}
-    pieces = sorted(queries.packed_pieces(spark, small_dir).collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    pieces = queries.packed_pieces(spark, small_dir).orderBy("sequence_id", "offset").collect()
     position = 0
     for doc_id, own in groupby(pieces, lambda piece: piece.doc_id):
         tokens, first = ids.pop(doc_id), position

@@ -31,8 +31,13 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    matches = ((kind, match, valid) for kind, (pattern, valid) in PLAIN_RULES.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match, valid in matches if valid(match[0])), key=lambda span: span[1])
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if valid(match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def jumbled_texts():
@@ -44,7 +49,8 @@ def jumbled_texts():
 
 def test_spans_and_redactions_equal_those_of_plain_patterns(spark):
     texts = jumbled_texts()
-    results = made_up.per_text(spark, texts, F.struct(personal_spans("text").alias("spans"), redact("text").alias("text")))
+    both = F.struct(personal_spans("text").alias("spans"), redact("text").alias("text"))
+    results = made_up.per_text(spark, texts, both)
     for text, result in zip(texts, results, strict=True):
         spans = [(span["kind"], span["start"], span["end"]) for span in result["spans"]]
         assert [span for span in spans if span[0] in PLAIN_RULES] == plain_spans(text)
@@ -66,8 +72,8 @@ def test_checksums_and_context_decide_what_is_redacted(spark):
         "+1 (555) 010-9999 4111111111111111": "<TELEPHONE> <BANKCARD>",
         "host 10.2.0.1": "host <IP>",
     }
-    unchanged = ["GB83WEST12345698765432", "lot 123-45-6789", "SSN 000-45-6789", "recall 555-010-9999", "version 10.2.0.1"]
-    unchanged += made_up.ODD_TEXTS
+    unchanged = ["GB83WEST12345698765432", "lot 123-45-6789", "SSN 000-45-6789", "recall 555-010-9999"]
+    unchanged += ["version 10.2.0.1", *made_up.ODD_TEXTS]
     assert made_up.per_text(spark, [*changed, *unchanged], redact("text")) == [*changed.values(), *unchanged]
 
 

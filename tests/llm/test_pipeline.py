@@ -11,9 +11,11 @@ from tests.llm import made_up
 
 
 def write_corpus(folder, rows, items):
-    docs = made_up.table([text for _, text in rows], [doc_id for doc_id, _ in rows], extras=("source", *made_up.CLASHING))
+    ids, texts = [doc_id for doc_id, _ in rows], [text for _, text in rows]
+    docs = made_up.table(texts, ids, extras=("source", *made_up.CLASHING))
     docs = docs.append_column("lang", pa.nulls(len(rows), pa.string()))
-    pq.write_table(docs.append_column("n_chars", pc.utf8_length(docs["text"]).cast("int64")), folder / "documents.parquet")
+    docs = docs.append_column("n_chars", pc.utf8_length(docs["text"]).cast("int64"))
+    pq.write_table(docs, folder / "documents.parquet")
     pq.write_table(made_up.table(items, key="item_id"), folder / "benchmark.parquet")
     return str(folder)
 
@@ -36,7 +38,8 @@ def test_every_stage_takes_effect_and_hands_on_the_same_columns(spark, tmp_path,
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
 
     decode = Encoder.from_file().tokenizer.decode
-    assert {doc_id: decode(own[:-1]) for doc_id, own in ids.items()} == dict(clean) | {45: f"{letter} Write to <EMAIL> soon."}
+    unpacked = {doc_id: decode(own[:-1]) for doc_id, own in ids.items()}
+    assert unpacked == dict(clean) | {45: f"{letter} Write to <EMAIL> soon."}
     assert [len(docs) for docs in inputs] == [38, 35, 33, 32, 32]
     assert all(docs.schema == inputs[0].schema for docs in inputs)
     assert inputs[-1]["n_chars"].to_pylist() == pc.utf8_length(inputs[-1]["text"]).to_pylist()

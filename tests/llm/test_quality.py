@@ -19,14 +19,16 @@ def test_the_accuracies_of_labellers_are_recovered_from_their_votes_alone():
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracies == pytest.approx(planted, abs=0.03)
     assert model.shares == pytest.approx([0.3, 0.7], abs=0.02)
-    assert ((model.posterior(votes)[:, 1] > 0.5) == is_good).mean() > ((votes.sum(axis=1) >= 0) == is_good).mean() + 0.03
+    by_model, by_majority = model.posterior(votes)[:, 1] > 0.5, votes.sum(axis=1) >= 0
+    assert (by_model == is_good).mean() > (by_majority == is_good).mean() + 0.03
 
 
 def test_junk_abuse_and_blank_texts_go_and_all_other_rows_stay(spark):
     # The junk and the insults are made up for the test.
     spoilers = [str.upper, lambda word: f"{word}$$$", lambda word: f"{word} |", lambda word: " ".join([word] * 9)]
     bad = [" ".join(map(spoil, made_up.words(40, seed))) for spoil in spoilers for seed in range(10)]
-    bad += [f"{made_up.prose(60, seed)} You stupid, pathetic idiot." for seed in range(10)] + [None, "", " \n", "la " * 20_000]
+    bad += [f"{made_up.prose(60, seed)} You stupid, pathetic idiot." for seed in range(10)]
+    bad += [None, "", " \n", "la " * 20_000]
     good = [made_up.prose(10 + 3 * seed, seed) for seed in range(100)] + [made_up.prose(40_000, 1), "Yes."]
     good += good[:3]
     docs = made_up.documents(spark, bad + good, [None] * len(bad + good), made_up.CLASHING)

@@ -56,7 +56,8 @@ def test_viterbi_finds_the_best_of_all_labellings(lead_of_outside):
         field = LinearChainCRF(2 * draw.normal(size=(30, 3)) + [lead_of_outside, 0, 0], 2 * draw.normal(size=(3, 3)))
         features = draw.integers(30, size=(2, 14))
         every = [path_scores(field, features[:, start:end]) for start, end in pairwise(offsets)]
-        assert field.decode(features, offsets).tolist() == [label for each in every for label in max(each, key=each.get)]
+        best = [label for each in every for label in max(each, key=each.get)]
+        assert field.decode(features, offsets).tolist() == best
 
 
 def test_training_maximises_the_penalised_likelihood():
@@ -105,7 +106,8 @@ def test_the_kind_of_file_can_decide():
 
 
 def test_base_spans_equal_those_of_plain_patterns_on_odd_rows(spark):
-    pieces = ["token", "PassWord", "api_key", "ſecret", "AKIA", "ABCD1234", "0123456789ab", "xy", "𝔸", "\n", *"==::\"' "]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "AKIA", "ABCD1234", "0123456789ab"]
+    pieces += ["xy", "𝔸", "\n", *"==::\"' "]
     draw = Random(1)
     texts = [*("".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(2_000)), *made_up.ODD_TEXTS]
     texts += [made_up.prose(50_000, 1) + " secret: a1b2c3d4"] * 2
@@ -125,4 +127,5 @@ def test_the_query_on_the_sample_leaves_clean_documents_alone(spark, sample_dir)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         expected.append((doc["doc_id"], *counts, sha256(listed.encode()).hexdigest(), bool(spans)))
-    assert_rows(queries.secret_spans(spark, sample_dir).withColumn("spans", F.contains("spans", F.lit(TAGGED))), expected)
+    report = queries.secret_spans(spark, sample_dir)
+    assert_rows(report.withColumn("spans", F.contains("spans", F.lit(TAGGED))), expected)

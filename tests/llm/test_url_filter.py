@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gameshelf.llm.url_filter import ALLOW, BLOCK, BlockedBloomFilter, Rule, canonical_url, judge_urls
+from gameshelf.llm.bloom import BlockedBloomFilter
+from gameshelf.llm.url_filter import ALLOW, BLOCK, Rule, canonical_url, judge_urls
 from tests.compare import AS_IF_LARGE, assert_rows, settings
 from tests.llm import made_up
 
@@ -25,7 +26,7 @@ def test_spellings_of_one_page_have_one_canonical_url(spark):
 
 
 def test_the_filter_misses_no_key_and_lets_few_others_through(spark):
-    keys = spark.range(40_000, numPartitions=2).select(F.col("id").cast("string").alias("key"), (F.col("id") < 5_000).alias("own"))
+    keys = spark.range(40_000, numPartitions=2).selectExpr("string(id) AS key", "id < 5000 AS own")
     bloom = BlockedBloomFilter.of(keys.filter("own"), "key", bits_per_key=16, max_bytes=1 << 20)
     passed = dict(bloom.probe(keys, "key").groupBy("own").agg(F.avg(F.col("possible").cast("int"))).collect())
     assert passed[True] == 1 and passed[False] < 0.005
