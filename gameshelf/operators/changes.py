@@ -108,8 +108,10 @@ def month_end_price_ranges(catalog: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by(F.when(~F.col("delisted"), band), update_order()).alias("band"))
         .select("appid", month, *one_in(F.col("band")))
     )
-    # The catalog is each game's state in a null month, which sorts before all others.
-    opening = totals_by(catalog.select("appid", *one_in(band)), "appid")
+    # The catalog is each game's state in a null month, which sorts before all others. Untouched games count as one.
+    updated = snapshot(updates.select("appid", F.col("appid").alias("updated")).distinct())
+    listings = lookup_join(catalog.select("appid", "price"), updated, ["appid"])
+    opening = totals_by(listings.select(F.col("updated").alias("appid"), *one_in(band)), "appid")
     states = states.unionByName(opening, allowMissingColumns=True)
 
     # A game has at most one row per month here, and so has a band below.
