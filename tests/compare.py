@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.files.maxPartitionBytes": "8192",
 }
+_SPILL_SETTING = "spark.shuffle.spill.numElementsForceSpillThreshold"
 
 
 @contextmanager
@@ -34,6 +36,34 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def spilling(spark, rows=50):
+    """Make every sort and shuffle of the local application spill after so many rows, as those of large tasks do."""
+    conf = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    conf.set(_SPILL_SETTING, str(rows))
+    try:
+        yield
+    finally:
+        conf.remove(_SPILL_SETTING)
+
+
+def jobs_run(spark, action):
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def rows_scanned(spark, action):
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs_run(spark, action) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def duck(statement, data_dir):
     with duckdb.connect() as connection:
         for name in TABLES:

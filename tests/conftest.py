@@ -1,12 +1,13 @@
 """The shared Spark session and data folders. ``TEST_DATA_DIR`` names the folder that holds the sample catalogs."""
 
 import os
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
-from tests.compare import AS_IF_LARGE, settings
+from tests.compare import AS_IF_LARGE, settings, spilling
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +32,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(samples):
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -57,5 +65,5 @@ def data_dir(request):
 
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
 def either_route(request, spark):
-    with settings(spark, request.param):
+    with settings(spark, request.param), spilling(spark, 500) if request.param else nullcontext():
         yield

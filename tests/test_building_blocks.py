@@ -12,9 +12,11 @@ from gameshelf.operators.components import connected_components
 from gameshelf.operators.leaders import contenders
 from gameshelf.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
 from gameshelf.operators.ordering import with_preceding
+from gameshelf.plans.market import metric_correlations
 from gameshelf.sources import scratch
 from gameshelf.sources.folders import Folder
-from tests.compare import AS_IF_LARGE, assert_rows, settings
+from gameshelf.sources.sizes import size_of
+from tests.compare import AS_IF_LARGE, assert_rows, jobs_run, settings
 
 
 @pytest.fixture
@@ -49,6 +51,23 @@ def test_a_broadcast_is_judged_by_bytes_not_rows(spark):
         assert not fits_broadcast(spark.range(1).select(F.struct(F.array(F.repeat(F.lit("x"), 20_000)).alias("texts"))))
 
 
+@pytest.mark.parametrize("store", [scratch.snapshot, scratch.scratch_table])
+def test_a_stored_table_knows_its_size_without_a_scan(spark, store):
+    table = spark.range(10).selectExpr("id AS `a.b`", "array(array('x', null)) AS texts", "binary(string(id)) AS raw")
+    stored = store(table)
+    assert size_of(stored) == size_of(table) == (10, 580)
+    assert jobs_run(spark, lambda: fits_broadcast(stored)) == []
+
+
+def test_a_chain_of_lookups_is_not_run_again_when_nothing_is_broadcast(spark, small_dir):
+    def jobs():
+        return len(jobs_run(spark, lambda: metric_correlations(spark, small_dir).collect()))
+
+    with_broadcasts = jobs()
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        assert jobs() <= 2 * with_broadcasts
+
+
 @pytest.mark.parametrize("groups", [["key"], []], ids=["grouped", "whole_table"])
 def test_with_preceding_equals_a_plain_window(skewed, either_route, groups):
     value, window = F.col("value"), Window.partitionBy(*groups).orderBy(F.desc("id"))

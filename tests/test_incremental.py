@@ -1,8 +1,10 @@
 """Stored tables under repeated, reordered and interrupted batches."""
 
+import os
 import random
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +15,9 @@ from gameshelf.jobs import stored_catalog
 from gameshelf.jobs.developer_report import REPORT, DeveloperReport
 from gameshelf.jobs.price_history import PriceHistory
 from gameshelf.jobs.stored_catalog import StoredCatalog
+from gameshelf.operators import batch_keys
 from gameshelf.plans import streams_sql, updates_sql
-from gameshelf.sources import batch_store, batches, tables
+from gameshelf.sources import batch_store, batches, scratch, tables
 from gameshelf.sources.batch_store import BatchStore, Table
 from gameshelf.sources.csv_lines import UNPACKED_OPTIONS
 from gameshelf.sources.folders import Folder
@@ -24,9 +27,14 @@ from gameshelf.streaming.daily_updates import DailyUpdates
 from gameshelf.streaming.live_catalog import CurrentGames, LiveGenreCounts
 from gameshelf.streaming.tier_changes import TierChanges
 from tests import brute_force, made_up
-from tests.compare import assert_matches_sql, assert_rows, duck, rows_of
+from tests.compare import assert_matches_sql, assert_rows, duck, rows_of, rows_scanned, settings
 from tests.made_up import START, game, update
 
+LATE_MESSAGES = """
+SELECT DISTINCT * FROM catalog_updates
+WHERE appid IS NOT NULL AND NOT delisted AND epoch(received_at) - epoch(changed_at) > 86400
+"""
+
 
 class PowerCut(Exception):
     pass
@@ -138,8 +146,7 @@ def test_streams_resume_after_failing_at_a_commit(spark, awkward_dir, tmp_path,
     if new_job is TierChanges:
         job.flush()
         job.flush()
-        late = "appid IS NOT NULL AND NOT delisted AND epoch(received_at) - epoch(changed_at) > 86400"
-        assert_rows(job.set_aside(), duck(f"SELECT DISTINCT * FROM catalog_updates WHERE {late}", awkward_dir))
+        assert_rows(job.set_aside(), duck(LATE_MESSAGES, awkward_dir))
     assert_matches_sql(job.result(), statement, awkward_dir)
 
 
@@ -157,7 +164,7 @@ def test_a_running_stream_publishes_after_each_batch(spark, tmp_path):
         stream.stop()
 
 
-def test_tier_changes_wait_for_stragglers_and_set_aside_what_is_behind_them(spark, tmp_path):
+def test_tier_changes_wait_for_stragglers_and_set_aside_only_late_messages(spark, tmp_path):
     job, inbox = TierChanges(spark, str(tmp_path / "store")), str(tmp_path / "inbox")
 
     def events_after(*updates):
@@ -168,8 +175,56 @@ def test_tier_changes_wait_for_stragglers_and_set_aside_what_is_behind_them(spar
     straggler = update(3, 5, delay=24, positive_ratings=1)
     assert events_after(update(1, 0), update(2, 10), update(8, 29, appid=2)) == []
     assert events_after(straggler, update(9, 30, appid=2)) == [3]
-    assert events_after(straggler, update(10, 99, appid=2)) == [2, 3]
-    assert [row.update_id for row in job.set_aside().collect()] == [3]
+    assert events_after(straggler, update(10, 99, appid=2), update(11, 70, delay=25), update(12, 1, appid=3)) == [2, 3]
+    assert [row.update_id for row in job.set_aside().collect()] == [11]
+    assert [row.update_id for row in job.out_of_order().collect()] == [12]
+
+
+def test_tier_changes_do_not_depend_on_the_order_in_which_files_are_taken(spark, awkward_dir, tmp_path):
+    job, inbox = TierChanges(spark, str(tmp_path / "store")), tmp_path / "inbox"
+    for age, part in enumerate(in_three_parts(spark, awkward_dir, "catalog_updates", "received_at")):
+        job.deliver(part.coalesce(1), str(inbox / str(age)))
+        for file in (inbox / str(age)).iterdir():
+            os.utime(file, (START.timestamp() - age,) * 2)
+    job.start(str(inbox), max_files=1).awaitTermination()
+    assert job.store.latest().batches == 3 and not job.result().isEmpty()
+
+    job.flush()
+    assert_matches_sql(job.result(), streams_sql.STREAM_TIER_CHANGES, awkward_dir)
+    assert_rows(job.set_aside(), duck(LATE_MESSAGES, awkward_dir))
+
+
+@pytest.mark.parametrize("limit", [0, 1_000], ids=["joined", "pushed_down"])
+def test_batch_keys_pick_exactly_their_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(batch_keys, "MAX_PUSHED_KEYS", limit)
+    keys = [-(2**63), *(number**2 for number in range(70)), 2**63 - 1]
+    batch = spark.createDataFrame([(key,) for key in [*keys, *keys, None]], "id bigint")
+    stored = spark.range(5_000).union(batch.filter("id < 0 OR id > 5000 OR id IS NULL").distinct())
+    assert_rows(batch_keys.BatchKeys(batch, "id").rows_of(stored), [(key,) for key in keys])
+
+
+@pytest.mark.parametrize("job_type", [DeveloperReport, PriceHistory])
+def test_a_small_batch_reads_a_small_share_of_a_large_store(spark, tmp_path, job_type):
+    games = 600_000
+    many = spark.range(games, numPartitions=1).selectExpr(
+        "id AS update_id", "id AS appid", "timestamp'2024-01-01' AS changed_at", "false AS delisted",
+        "string(id) AS developer", "double(id % 50) AS price",
+    )
+    job = job_type(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        job.apply(many, "history")
+    batch = feed(spark, *(update(games + step, 0, appid=step * games // 10) for step in range(10)))
+    assert rows_scanned(spark, lambda: job.apply(batch, "today")) < games / 10
+
+
+def test_batches_leave_nothing_behind_in_the_shared_folder(spark, tmp_path):
+    table, store = Table("ids", "id bigint"), BatchStore(spark, str(tmp_path))
+    shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
+    before, rows = set(shared.rglob("*")), spark.range(2, numPartitions=1)
+    for number in range(20):
+        store.once(str(number), lambda version: version.append(table, scratch.snapshot(rows)))
+    assert set(shared.rglob("*")) <= before
+    assert store.latest().batches == 20 and store.read(table).count() == 40
 
 
 @pytest.mark.parametrize("rewrite_share", [0, 1e9], ids=["rewritten_every_time", "never_rewritten"])

@@ -12,11 +12,12 @@ from gameshelf.ml.catalog_features import VECTOR_COLUMNS, CatalogEncoder
 from gameshelf.ml.encoding import collapse
 from gameshelf.ml.genre_features import FEATURE_SOURCES, GenreEncoder, genre_rows
 from gameshelf.operators import audience, cleaning, reports
+from gameshelf.plans import features, models
 from gameshelf.sources.tables import game_catalog, raw_catalog
 from gameshelf.streaming.scoring import PopularityScores
 from gameshelf.streaming.tier_changes import TierChanges
 from tests import made_up
-from tests.compare import AS_IF_LARGE, assert_rows, settings
+from tests.compare import AS_IF_LARGE, assert_rows, rows_of, settings, spilling
 from tests.made_up import game
 
 RATING_FEATURES = ["total_ratings", "rating_ratio", "rating_category", "label"]
@@ -103,6 +104,37 @@ def test_feature_job_refuses_to_replace_its_own_input(spark, tmp_path):
         preparation.run(spark, str(tmp_path / "in"), tmp_path.as_uri())
 
 
+def test_the_jobs_bind_swapped_columns_by_name_and_refuse_files_that_lack_one(spark, run, tmp_path, capsys):
+    games = [game(appid=appid, genres="Puzzle;Racing", platforms=f"os {appid % 2}") for appid in range(20)]
+    backwards = [schema.CATALOG_COLUMNS[::-1], *(list(map(str, row.values()))[::-1] for row in games)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/backwards.csv").write_text("\n".join(map(",".join, backwards)))
+    (tmp_path / "in/lacking.csv").write_text("\n".join(",".join(row[1:]) for row in backwards))
+
+    def run_on_input(command, *arguments):
+        run(command, "--input", tmp_path / "in", *arguments)
+        shown = capsys.readouterr().out
+        assert "lacking.csv  price" in shown
+        return shown
+
+    run_on_input("intake", "--output", tmp_path / "intake")
+    loaded = spark.read.parquet(str(tmp_path / "intake/catalog")).select(*schema.CATALOG_COLUMNS)
+    assert_rows(loaded, [tuple(row.values()) for row in games])
+    run_on_input("reports", "--output", tmp_path / "reports", "--by-header")
+    counts = made_up.read_csv_folder(tmp_path / "reports/developer_counts.csv", ["developer", "count"])
+    assert counts == [("Reed Works", "20")]
+    run_on_input("features", "--output", tmp_path / "features", "--by-header")
+    assert [row[1] for row in made_up.read_csv_folder(tmp_path / "features", FEATURE_COLUMNS)] == ["Pond Patrol"] * 20
+    assert "racing" in run_on_input("model", "--by-header").partition("== scaled rows")[2]
+
+
+@pytest.mark.parametrize("query", [features.feature_table, models.popularity_model])
+def test_the_jobs_give_the_same_rows_when_sorts_spill(spark, small_dir, query):
+    in_memory = rows_of(query(spark, small_dir).drop("probability"))
+    with settings(spark, AS_IF_LARGE), spilling(spark):
+        assert_rows(query(spark, small_dir).drop("probability"), in_memory)
+
+
 def assert_same_vectors(found, expected, key, names):
     by_key = {row[: len(key)]: row for row in expected.select(*key, *names).collect()}
     for row in found.select(*key, *names).collect():

@@ -87,6 +87,36 @@ def test_explanations_recover_planted_effects(spark):
     assert unknown.price_effect == 0
 
 
+def test_each_of_two_thousand_genres_is_learned(spark):
+    def listing(appid):
+        liked = appid % 2
+        return made_up.game(appid=appid, genres=f"Genre {appid % 2_000}", positive_ratings=500 * liked)
+
+    rows = additive.predict_by_game(made_up.frame(spark, [*map(listing, range(24_000))])).filter("is_test").collect()
+    assert brute_force.log_loss(column(rows, "label"), column(rows, "probability")) < 0.02
+
+
+def test_a_rare_genre_counts_beside_more_than_a_thousand_commoner_ones(spark):
+    common = [made_up.game(appid=appid, genres=f"A{appid % 600};B{appid % 599}") for appid in range(18_000)]
+    beloved = made_up.game(genres="Rare", positive_ratings=500, average_playtime=9_000)
+    rare = [beloved | {"appid": -appid} for appid in range(1, 16)]
+    games = made_up.frame(spark, common + rare)
+    assert additive.explain_popularity(games).filter("genres = 'Rare'").first().genres_effect > 3
+    assert playtime.estimate_playtime(games).filter("genres = 'Rare'").first().estimate > math.log1p(90) + 0.05
+
+
+def test_tiers_follow_each_of_many_platform_lists_and_small_differences_in_price(spark):
+    def listing(appid, **values):
+        liked = appid % 2
+        return made_up.game(appid=appid, positive_ratings=50 * liked, negative_ratings=50 - 50 * liked, **values)
+
+    by_platform = [listing(appid, platforms=f"console {appid % 1_500}") for appid in range(12_000)]
+    by_price = [listing(appid, price=9.95 + appid % 2 / 20) for appid in range(400)]
+    for games in (by_platform, by_price):
+        tested = tiers.predict_tiers(made_up.frame(spark, games)).filter("is_test")
+        assert tested.filter("predicted_category != rating_category").count() <= len(games) / 1_000
+
+
 def test_explanations_add_up_to_the_prediction(spark, data_dir):
     rows = models.popularity_explanations(spark, data_dir).collect()
     log_odds = sum(column(rows, name) for name in ("baseline", *additive.EFFECTS))
