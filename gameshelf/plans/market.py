@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gameshelf.operators import audience, baskets, correlation, genres, studios
+from gameshelf.operators import audience, baskets, correlation, genres, similar, studios
 from gameshelf.operators.cleaning import RATING_COLUMNS
 from gameshelf.plans.cleaning import cleaned_columns
 from gameshelf.sources.tables import game_catalog
@@ -83,6 +83,11 @@ def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.tag_pairs(game_catalog(spark, data_dir))
 
 
+def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every game, the ten others most like it in genres and community tags."""
+    return similar.similar_games(game_catalog(spark, data_dir))
+
+
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles of features that games commonly offer together."""
     return baskets.frequent_category_sets(game_catalog(spark, data_dir))
