@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. Its result is written to the cluster's shared folder and read
 again, so the loss of an executor never reaches back beyond one stage.
+
+All stages judge a row by its whole text, however long, so ids may be null or shared. Null and blank texts go in the
+first stage and repeated rows in the second. All other columns, whatever their names and nulls, pass through the
+first four stages unchanged, except that ``n_chars`` is counted anew.
 """
 
 from functools import partial
