@@ -99,8 +99,8 @@ def _shingle_words(first: Column, count: Column, width: Column, overlap: Overlap
     return F.arrays_zip(*(F.slice("words", first + (later + 1), size) for later, size in enumerate(sizes)))
 
 
-def _shingles(first: Column, count: Column, overlap: Overlap) -> Column:
-    return F.transform(_shingle_words(first, count, F.col("length"), overlap), lambda words: F.xxhash64(words))
+def _shingles(first: Column, count: Column, width: Column, overlap: Overlap) -> Column:
+    return F.transform(_shingle_words(first, count, width, overlap), lambda words: F.xxhash64(words))
 
 
 def _item_span(overlap: Overlap) -> Column:
@@ -115,7 +115,7 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         "item_id",
         "length",
         _item_span(overlap).alias("span"),
-        _shingles(F.lit(0), _item_span(overlap), overlap).alias("shingles"),
+        _shingles(F.lit(0), _item_span(overlap), F.col("length"), overlap).alias("shingles"),
     )
 
 
@@ -158,10 +158,13 @@ def _dense_stretches(hits: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _with_shingles(docs: DataFrame, marked: DataFrame, overlap: Overlap) -> DataFrame:
+    def filled(stretch: Column) -> Column:
+        shingles = _shingles(stretch["first"], stretch["end"] - stretch["first"], stretch["length"], overlap)
+        place = (stretch[name].alias(name) for name in ("length", "first", "span"))
+        return F.struct(*place, shingles.alias("shingles"))
+
     suspects = join_by_text(docs, "text", marked, "inner").dropDuplicates(["digest"])
-    stretches = suspects.withColumn("words", _words("doc.text")).select("digest", "words", F.inline("stretches"))
-    shingles = _shingles(F.col("first"), F.col("end") - F.col("first"), overlap)
-    return stretches.select(*_STRETCH, "span", shingles.alias("shingles"))
+    return suspects.withColumn("words", _words("doc.text")).select("digest", F.inline(F.transform("stretches", filled)))
 
 
 def _verified(candidates: DataFrame, stretches: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
