@@ -26,7 +26,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 PAD_ID = 0
 
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 19
 
 
 def pack(

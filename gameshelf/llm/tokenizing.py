@@ -15,7 +15,7 @@ from gameshelf.llm.arrays import byte_table, flat_bytes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 1 << 18
 _REMEMBERED_LENGTH = 32
 _ENCODED_AT_ONCE = 2048
 
@@ -25,7 +25,7 @@ _STARTS_WORD = byte_table({1: bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *ra
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer that remembers the ids of recent words.
+    """A tokenizer that remembers the ids of common words.
 
     Byte-level BPE never merges across the edges of words, so a text's ids are those of its words in turn, and
     only new words cost a call. Other kinds of tokenizer get whole texts.
