@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gameshelf.llm.arrays import flat_bytes, text_function
 from gameshelf.llm.columns import bytes_of, text_of
 from gameshelf.llm.linear import fit_logistic, softmax
-from gameshelf.llm.quality_signals import DIMENSIONS, INSULTS, SLIGHTS, Signals
+from gameshelf.llm.quality_signals import ABUSIVE_WORDS, DIMENSIONS, Signals
 from gameshelf.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import scratch_scope, scratch_table
@@ -27,6 +27,7 @@ TRAINING_DOCS = 4_000
 MINED_DOCS = 2_000
 
 _PENALTY = 0.01
+_LOTS = 1 << 52
 # A mined word is in this many abusive texts, this many times likelier there, and in at most this share of the others.
 _MIN_ABUSIVE_TEXTS, _MIN_LIFT, _MAX_CIVIL_SHARE = 5, 15, 0.003
 
@@ -57,7 +58,7 @@ ASPECTS = {
         Labeller("monotony", 0.2, 0.3),
     ),
     "civility": (
-        Labeller("abusive_words", 0, 1),
+        Labeller("abusive_words", 1, 1),
         Labeller("distinct_abuse", 1, 1),
         Labeller("abuse_per_100", 0.2, 0.5),
     ),
@@ -69,7 +70,7 @@ class Heuristics:
     """The labellers of each aspect, and the lower-case words that count as abuse."""
 
     aspects: Mapping[str, Sequence[Labeller]] = field(default_factory=ASPECTS.copy)
-    abusive_words: Sequence[str] = INSULTS + SLIGHTS
+    abusive_words: Sequence[str] = ABUSIVE_WORDS
 
     def votes(self, texts: pa.Array) -> list[bytes]:
         """For each text, a signed byte with the vote of every labeller, aspect after aspect."""
@@ -126,7 +127,7 @@ def with_mined_abuse(
         telling = (abusive >= _MIN_ABUSIVE_TEXTS) & (civil <= _MAX_CIVIL_SHARE * all_civil) & (F.col("word") != "")
         telling &= abusive * all_civil >= _MIN_LIFT * (civil + 1) * all_abusive
         mined = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(*counts).filter(telling)
-        return Heuristics(abusive_words=sorted({*INSULTS, *SLIGHTS, *(row.word for row in mined.collect())}))
+        return Heuristics(abusive_words=sorted({*ABUSIVE_WORDS, *(row.word for row in mined.collect())}))
 
 
 def fit_quality_model(
@@ -135,23 +136,25 @@ def fit_quality_model(
     """Learn from a corpus what its good documents look like.
 
     The label models are fitted to the votes on all distinct texts, so that no mass of copies sways them. The scorers
-    are fitted to the posterior labels of at most ``training_docs`` texts, those with the lowest hashes, which are the
-    same however the rows are partitioned. An empty corpus gives a model that scores every text 0.5.
+    are fitted to the posterior labels of at most ``training_docs`` texts. Those are drawn by their hashes, so
+    partitioning does not matter, and rare patterns of votes are favoured, so a rare fault is still learned. An
+    empty corpus gives a model that scores every text 0.5.
     """
     heuristics = heuristics or Heuristics()
     texts = docs.select(bytes_of(text).alias("text")).withColumn("lot", F.xxhash64("text"))
     votes = text_function(heuristics.votes, "binary")("text").alias("votes")
+    features = text_function(heuristics.features, "binary")("text").alias("features")
     with scratch_scope(docs.sparkSession):
         voted = scratch_table(texts.select("lot", votes).distinct())
-        # At most three patterns for each labeller's vote, multiplied over the labellers.
-        patterns = voted.groupBy("votes").count().toArrow().sort_by("votes")
-        last_lot = voted.orderBy("lot").limit(training_docs).agg(F.max("lot")).first()[0]
+        # Whatever the corpus, n labellers give at most 3 ** n patterns.
+        counted = scratch_table(voted.groupBy("votes").count())
+        turn = F.pmod("lot", F.lit(_LOTS)) * F.sqrt("count")
+        drawn = lookup_join(voted, counted, ["votes"]).orderBy(turn, "lot").limit(training_docs)
+        chosen = lookup_join(texts, scratch_table(drawn), ["lot"], "inner").dropDuplicates(["lot"])
+        sample = chosen.select("lot", "votes", features).toArrow().sort_by("lot")
+        patterns = counted.toArrow().sort_by("votes")
 
-    drawn = texts.filter(F.col("lot") <= F.lit(last_lot)).dropDuplicates(["lot"])
-    features = text_function(heuristics.features, "binary")("text").alias("features")
-    sample = drawn.select("lot", votes, features).toArrow().sort_by("lot")
     rows, sample_votes = _matrix(sample["features"], np.float32, DIMENSIONS), heuristics.by_aspect(sample["votes"])
-
     label_models = {
         aspect: LabelModel.fit(matrix, patterns["count"].to_numpy())
         for aspect, matrix in heuristics.by_aspect(patterns["votes"]).items()

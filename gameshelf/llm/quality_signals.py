@@ -10,12 +10,12 @@ from gameshelf.llm.words import word_spans
 
 DIMENSIONS = 1 << 11
 
-# English words of abuse: names to call someone, and adjectives to run someone down.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "dumbass", "fool", "idiot", "idiots", "imbecile", "jerk",
-    "loser", "losers", "moron", "morons", "scum", "scumbag", "trash",
+# Common English words of abuse.
+ABUSIVE_WORDS = (
+    "asshole", "bastard", "bitch", "brainless", "clown", "cretin", "despicable", "disgusting", "dumb", "dumbass",
+    "fool", "idiot", "idiotic", "idiots", "imbecile", "jerk", "loser", "losers", "moron", "moronic", "morons",
+    "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
 )
-SLIGHTS = ("brainless", "despicable", "disgusting", "dumb", "idiotic", "moronic", "pathetic", "stupid", "worthless")
 
 _LOWER, _UPPER, _FOREIGN, _DIGIT, _PUNCTUATION, _SYMBOL = (1 << bit for bit in range(6))
 _LETTER = _LOWER | _UPPER | _FOREIGN
@@ -77,11 +77,9 @@ class Signals:
             "shouting": shape & (_LOWER | _UPPER) == _UPPER,
             "doubled_marks": shape & _DOUBLED_MARK > 0,
             "echoes": shape & _ECHO > 0,
+            "unlike_prose": (shape & (_LOWER | _FOREIGN) == 0) | (shape & ~(_LETTER | _PUNCTUATION) > 0),
         }
-        plain = (shape & (_LOWER | _FOREIGN) > 0) & (shape & (_DIGIT | _SYMBOL | _DOUBLED_MARK | _ECHO) == 0)
-        return {name: self._shape_shares @ kind for name, kind in kinds.items()} | {
-            "unlike_prose": 1 - self._shape_shares @ plain
-        }
+        return {name: self._shape_shares @ kind for name, kind in kinds.items()}
 
     def _variety(self) -> dict[str, np.ndarray]:
         pairs = mix(self._words)[:-1] + self._words[1:]
@@ -99,12 +97,12 @@ class Signals:
         known = np.sort(span_hashes(data, offsets[:-1], offsets[1:]))
         abusive = positions_in(known, self._words) < len(known)
         total = np.bincount(self._owner[abusive], minlength=self._texts)
-        # A long text may use a few such words in their harmless senses.
+        # One such word may be meant harmlessly, and in a long text a few.
         excused = self._n_words // _WORDS_PER_EXCUSE
         return {
             "abusive_words": total - excused,
             "distinct_abuse": self._distinct(self._words[abusive], self._owner[abusive]),
-            "abuse_per_100": 100 * total / np.maximum(self._n_words, 1),
+            "abuse_per_100": 100 * (total - 1) / np.maximum(self._n_words, 1),
         }
 
     def _distinct(self, hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:

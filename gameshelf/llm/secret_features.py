@@ -54,7 +54,7 @@ class Tokens:
 
         # Random strings switch to capitals, and to and from digits, far more often than words do.
         earlier = np.roll(classes, 1)
-        switches = continues[:-1] & ((classes ^ earlier) & _DIGIT | classes & ~earlier & _UPPER > 0)
+        switches = continues[:-1] & ((classes & ~earlier & _UPPER > 0) | ((classes ^ earlier) & _DIGIT > 0))
         mixed = _MIXED_BANDS.take(np.add.reduceat(switches, self.starts, dtype=np.int32), mode="clip")
         contents, lengths = np.bitwise_or.reduceat(classes, self.starts), self.ends - self.starts
         self.is_word = contents < _MARK

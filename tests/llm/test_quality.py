@@ -36,6 +36,13 @@ def test_junk_abuse_and_blank_texts_go_and_all_other_rows_stay(spark):
     assert_rows(kept, [(None, text, *made_up.CLASHING) for text in good])
 
 
+def test_a_fault_too_rare_for_a_plain_sample_is_still_learned(spark):
+    good = [made_up.prose(30, seed) for seed in range(3_000)]
+    docs = made_up.documents(spark, [*good, "BUY!!! NOW$$$ " * 30])
+    kept = quality.accepted(docs, quality.fit_quality_model(docs, training_docs=100))
+    assert_rows(kept.select("text"), [(text,) for text in good])
+
+
 @pytest.mark.parametrize("count", [0, 1, 30])
 def test_a_corpus_without_junk_is_kept_whole(spark, count):
     docs = made_up.documents(spark, [made_up.prose(50, seed) for seed in range(count)])
