@@ -1,6 +1,5 @@
 """Learned encodings: dictionaries of text values, indicator vectors and scales."""
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,6 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gameshelf.functions.lists import constant
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.operators.ordering import with_preceding
 from gameshelf.sources.scratch import snapshot
@@ -128,11 +128,6 @@ def for_fitting(encoded: DataFrame) -> DataFrame:
     return snapshot(encoded.select("label", WEIGHT, "features"))
 
 
-def constant(values: list | dict, kind: str) -> Column:
-    """A list or dictionary as a literal. Sent as one JSON text, it reaches Spark in a single call."""
-    return F.from_json(F.lit(json.dumps(values)), kind)
-
-
 def token_weights(tokens: Column, weights: Mapping[str, float]) -> Column:
     """The weight of each of a row's tokens; null for one that has none."""
     known = constant(dict(weights), "map<string,double>")

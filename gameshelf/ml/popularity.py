@@ -8,8 +8,8 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameshelf.functions.lists import lower_tokens
-from gameshelf.ml.encoding import WEIGHT, collapse, constant, require_rows, token_weights
+from gameshelf.functions.lists import constant, lower_tokens
+from gameshelf.ml.encoding import WEIGHT, collapse, require_rows, token_weights
 from gameshelf.ml.genre_features import FEATURE_SOURCES, NUMBER_FEATURES, GenreEncoder, has_numbers
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import snapshot

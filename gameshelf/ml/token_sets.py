@@ -7,8 +7,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameshelf.functions.lists import lower_token_set
-from gameshelf.ml.encoding import WEIGHT, Dictionary, constant
+from gameshelf.functions.lists import constant, lower_token_set
+from gameshelf.ml.encoding import WEIGHT, Dictionary
 from gameshelf.operators.lookup import lookup_join
 from gameshelf.sources.scratch import scratch_folder, snapshot
 

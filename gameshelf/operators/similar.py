@@ -65,10 +65,14 @@ def _subsets(games: DataFrame) -> DataFrame:
 
 def _leanest(subsets: DataFrame, length: int) -> DataFrame:
     """For each subset of several games, those with the fewest traits. Every task cuts its own rows first."""
-    place = F.dense_rank().over(Window.partitionBy("subset").orderBy("size", "appid"))
-    entries = F.collect_set(F.struct(F.col("size").alias("other_size"), F.col("appid").alias("similar_appid")))
-    leading = subsets.withColumn("place", place).filter(F.col("place") <= length)
-    return leading.groupBy("subset").agg(F.sort_array(entries).alias("leanest")).filter(F.size("leanest") > 1)
+    order = Window.partitionBy("subset").orderBy("size", "appid")
+    earlier = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    entry = F.struct(F.col("size").alias("other_size"), F.col("appid").alias("similar_appid"))
+    # The leader rides on the other rows, so that the many subsets of a single game never reach the aggregation.
+    ranked = subsets.withColumns({"place": F.dense_rank().over(order), "leader": F.first(entry).over(earlier)})
+    leading = ranked.filter((F.col("place") > 1) & (F.col("place") <= length))
+    listed = F.array_prepend(F.sort_array(F.collect_set(entry)), F.first("leader"))
+    return leading.groupBy("subset").agg(listed.alias("leanest"))
 
 
 def _promising(offers: DataFrame, count: int) -> DataFrame:
