@@ -26,7 +26,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 PAD_ID = 0
 
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 21
 
 
 def pack(
@@ -75,7 +75,7 @@ def sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id:
 
 def _tokenized(texts: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
     """Each document's ``ids``, their number, its partition and the number of tokens before it there."""
-    # A vocabulary has a fixed size. As a broadcast, the encoder also keeps its words from one task to the next.
+    # A vocabulary has a fixed size. Only the encoder's parts are sent, as they load without this package.
     shared = texts.sparkSession.sparkContext.broadcast(vars(encoder))
     added = StructType.fromDDL("ids binary, doc_tokens bigint, part bigint, in_part bigint")
     schema = StructType([texts.schema["doc_id"], *added])

@@ -3,106 +3,115 @@
 import json
 import os
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from gameshelf.llm.arrays import byte_table, flat_bytes
+from gameshelf.llm.arrays import byte_table, flat_bytes, lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_LENGTH = 32
 _ENCODED_AT_ONCE = 2048
-
+# How byte-level BPE splits a text before it merges.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Short words of Latin, Greek or Cyrillic characters, whose classes no Unicode version has changed in years.
+_PLAIN_WORD = r"\A[\x00-\x{52F}]{1,64}\z"
+_SEPARATOR = "\uffff"
 # First bytes of UTF-8 characters that cannot be white space: printable ASCII, and all lead bytes but C2, E1, E2, E3.
 _STARTS_WORD = byte_table({1: bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])}).astype(bool)
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer that remembers the ids of common words.
+    """Gives the ids that a tokenizer gives, at a fraction of its cost if it is a plain byte-level BPE.
 
-    Byte-level BPE never merges across the edges of words, so a text's ids are those of its words in turn, and
-    only new words cost a call. Other kinds of tokenizer get whole texts.
+    Such a tokenizer never merges across the edges of words, so each distinct word of a batch is encoded once, and
+    most words by ``merges``, the same vocabulary in the faster ``tiktoken``. Other tokenizers get whole texts.
     """
 
     tokenizer: Tokenizer
-    by_word: bool
-    known: dict[str, bytes] = field(default_factory=dict)
+    merges: Encoding | None
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Encoder":
         """The tokenizer in a local file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_file(str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(tokenizer, _splits_before_words(json.loads(definition)))
+        return cls(tokenizer, _as_merges(tokenizer) if _is_plain_bpe(json.loads(tokenizer.to_str())) else None)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers. No special token is added."""
-        if not self.by_word:
-            return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
+        if self.merges is None:
+            return self._tokenized(texts).cast(pa.binary())
         data, offsets = flat_bytes(texts)
-        added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        cuts = _word_edges(data, offsets, added_tokens)
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = "|".join(added or [_SEPARATOR])
+        cuts = _word_edges(data, offsets, added)
         words = _cut(pa.large_string(), data, cuts).dictionary_encode()
-        ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+
+        distinct, matches = words.dictionary, pc.match_substring_regex
+        is_plain = pc.and_not(matches(distinct, _PLAIN_WORD), matches(distinct, added)).to_numpy(zero_copy_only=False)
+        encoded = [self._merged(distinct.filter(is_plain)), self._tokenized(distinct.filter(~is_plain))]
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        ids, word_offsets = flat_bytes(pa.concat_arrays(encoded).take(places).take(words.indices))
         return _cut(pa.large_binary(), ids, word_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        # The words that were met last are the rarest.
-        while len(self.known) > _REMEMBERED_WORDS:
-            self.known.popitem()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self.known.get, words))
-        missing = [at for at, found in enumerate(ids) if found is None]
-        for at, found in zip(missing, self._tokenize([words[at] for at in missing]), strict=True):
-            ids[at] = found
-            if len(words[at]) <= _REMEMBERED_LENGTH:
-                self.known[words[at]] = found
-        return pa.array(ids, pa.large_binary())
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
+    def _merged(self, words: pa.Array) -> pa.Array:
+        joined = pc.binary_join(lists(np.array([0, len(words)]), words.cast(pa.string())), _SEPARATOR)[0].as_py()
+        ids = self.merges.encode_to_numpy(joined + _SEPARATOR, allowed_special="all").astype("<u4")
+        is_separator = ids == self.merges.max_token_value
+        ends = np.flatnonzero(is_separator)[: len(words)] - np.arange(len(words))
+        return _cut(pa.large_binary(), ids[~is_separator], np.append(0, ends) * ID_BYTES)
+
+    def _tokenized(self, texts: pa.Array) -> pa.Array:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        batches = (texts[at : at + _ENCODED_AT_ONCE] for at in range(0, len(texts), _ENCODED_AT_ONCE))
-        return [
-            np.array(encoding.ids, "<u4").tobytes()
-            for batch in batches
-            for encoding in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
+        batches = (texts[at : at + _ENCODED_AT_ONCE].to_pylist() for at in range(0, len(texts), _ENCODED_AT_ONCE))
+        encodings = (self.tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
+        return pa.array([np.array(each.ids, "<u4").tobytes() for batch in encodings for each in batch], "large_binary")
 
 
-def _word_edges(data: np.ndarray, offsets: np.ndarray, added_tokens: list[str]) -> np.ndarray:
+def _word_edges(data: np.ndarray, offsets: np.ndarray, added_tokens: str) -> np.ndarray:
     """Places that no token crosses: before the space that leads a word, after its letters, and at a line's end."""
     is_letter, is_printable = (data | 0x20) - ord("a") < 26, data - ord("!") < 94
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | is_printable[:-1] & (data[1:] == ord("\n"))
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_edge[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
-    for token in added_tokens:
-        for match in re.finditer(re.escape(token.encode()), data):
-            is_edge[max(match.start() - 1, 0) : match.end()] = False
+    for match in re.finditer(added_tokens.encode(), data):
+        is_edge[max(match.start() - 1, 0) : match.end()] = False
     is_edge[offsets] = True
     return np.flatnonzero(is_edge)
 
 
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token.get(rule) for token in added for rule in ("lstrip", "rstrip", "single_word"))
-    )
+def _is_plain_bpe(definition: dict) -> bool:
+    """Whether a tokenizer only splits as byte-level BPE does, and numbers its tokens in the order of their merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter["use_regex"]:
+        return False
+    extras = [definition["normalizer"], splitter["add_prefix_space"]]
+    extras += [model[rule] for rule in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [token[rule] for token in definition["added_tokens"] for rule in ("lstrip", "rstrip", "single_word")]
+    merged = [model["vocab"].get("".join(pair)) for pair in model["merges"]]
+    return not any(extras) and merged == list(range(256, 256 + len(merged)))
+
+
+def _as_merges(tokenizer: Tokenizer) -> Encoding:
+    # A vocabulary spells visible bytes as themselves, and the others as the characters from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    spelling = dict(enumerate(hidden, 256))
+    ranks = {
+        token.translate(spelling).encode("latin-1"): rank
+        for token, rank in tokenizer.get_vocab(with_added_tokens=False).items()
+    }
+    return Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_SEPARATOR: len(ranks)})
 
 
 def _cut(kind: pa.DataType, data: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -34,9 +34,15 @@ def test_word_by_word_ids_equal_those_of_whole_texts(encoder, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [ids_of(encoder, text) for text in texts]
 
 
+def test_every_character_on_either_side_of_the_fast_route_gets_the_same_ids(encoder):
+    texts = [f"a{each}a 1{each}1 .{each}. {each}{each} \n{each}" for each in map(chr, [*range(0x600), 0xFFFF])]
+    found = encoder.encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [ids_of(encoder, text) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(encoder):
     other = Encoder.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
-    assert encoder.by_word and not other.by_word
+    assert encoder.merges and not other.merges
     (ids,) = other.encode(pa.array(["Two  Words"])).to_pylist()
     assert np.frombuffer(ids, "<u4").tolist() == ids_of(other, "Two  Words")
 
