@@ -23,7 +23,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    The table is measured first unless its size was noted when it was stored. Up to the size that the session sets
+    The table is measured first, so it should be a stored one. Up to the size that the session sets
     in ``spark.gameshelf.broadcastBytes`` it is broadcast and ``rows`` is not shuffled. A larger table takes a
     ``shuffled_lookup``.
     """

@@ -7,7 +7,7 @@ gathered in earlier slices is carried over.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gameshelf.sources.scratch import snapshot
@@ -32,10 +32,10 @@ def with_preceding(
     """
     totals, previous = totals or {}, previous or {}
     # Spark samples new range bounds on every evaluation, so the slices are fixed by writing them down.
-    ranged, seen = frame.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()), Observation()
-    sliced = snapshot(ranged.observe(seen, F.max(_SLICE).alias("last")))
+    sliced = snapshot(frame.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
 
-    slices = (seen.get.get("last") or 0) + 1
+    # A slice is a file of a scratch table or a partition of a checkpoint.
+    slices = len(sliced.inputFiles()) or max(sliced.rdd.getNumPartitions(), 1)
     window = Window.partitionBy(_SLICE, *groups).orderBy(*order)
     local = sliced.repartitionById(slices, _SLICE).withColumns(_looking_back(window, totals, previous))
     if slices == 1:

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from gameshelf.sources.folders import Folder, TemporaryFolder
-from gameshelf.sources.sizes import noting_size
+from gameshelf.sources.sizes import measured_checkpoint, measured_once
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,7 +58,7 @@ def snapshot(frame: DataFrame) -> DataFrame:
     shared, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
     if not (in_use and Folder(spark, shared).holds(Folder(spark, in_use))):
         spark.sparkContext.setCheckpointDir(shared)
-    return noting_size(frame, lambda rows: rows.checkpoint())
+    return measured_checkpoint(frame)
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
@@ -74,8 +74,5 @@ def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Dat
 
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
-    def store(rows: DataFrame) -> DataFrame:
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(frame.schema).parquet(folder)
-
-    return noting_size(frame, store)
+    frame.write.parquet(folder)
+    return measured_once(frame.sparkSession.read.schema(frame.schema).parquet(folder))

@@ -1,10 +1,12 @@
-"""How large tables are. A table that is measured while it is written need not be scanned to find out."""
+"""How large tables are. Stored tables remember their size, so that repeated lookups do not scan them again."""
 
 from collections.abc import Callable
+from functools import cache, partial
 from typing import NamedTuple
+from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -18,31 +20,44 @@ class Size(NamedTuple):
     bytes: int
 
 
-_noted: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_known: WeakKeyDictionary[DataFrame, Callable[[], Size]] = WeakKeyDictionary()
 
 
 def size_of(table: DataFrame) -> Size:
-    """The size noted for this very DataFrame, or else the one that a scan finds."""
-    return _noted.get(table) or Size(*table.agg(*_measures(table.schema)).first())
+    """A table's size. That of a stored one is found at most once, as long as this very DataFrame is asked."""
+    return _known[table]() if table in _known else _scanned(table)
 
 
-def noting_size(frame: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``store(frame)``, which must write the rows and return them as stored, with their size noted."""
-    observation = Observation()
-    stored = store(frame.observe(observation, *_measures(frame.schema)))
-    if observation.get:
-        _noted[stored] = Size(**observation.get)
+def measured_once(stored: DataFrame) -> DataFrame:
+    """The same table, which must never change, with its size remembered after the first scan."""
+    _known[stored] = cache(partial(_scanned, stored.select("*")))
+    return stored
+
+
+def measured_checkpoint(frame: DataFrame) -> DataFrame:
+    """A checkpoint whose size is added up while it is written."""
+    # An ``Observation`` object would make the session unserialisable, and with it MLlib's fitted models.
+    name = uuid4().hex
+    observed = frame.observe(name, *_measures(frame.schema))
+    stored = measured_once(observed.checkpoint())
+    metrics = observed._jdf.queryExecution().observedMetrics()
+    if metrics.contains(name):
+        _known[stored] = partial(Size, *map(metrics.apply(name).getLong, range(2)))
     return stored
 
 
 def renamed(table: DataFrame, *names: str) -> DataFrame:
-    """``table.toDF(*names)`` without forgetting a noted size."""
+    """``table.toDF(*names)`` without forgetting its size."""
     result = table.toDF(*names)
-    if table in _noted:
-        _noted[result] = _noted[table]
+    if table in _known:
+        _known[result] = _known[table]
     return result
 
 
+def _scanned(table: DataFrame) -> Size:
+    return Size(*table.agg(*_measures(table.schema)).first())
+
+
 def _measures(schema: StructType) -> list[Column]:
     fixed, varying = _bytes("", schema)
     return [F.expr("count(*) as rows"), F.expr(f"coalesce(sum({fixed}L{varying}), 0L) as bytes")]

@@ -5,6 +5,8 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -52,13 +54,19 @@ def test_a_broadcast_is_judged_by_bytes_not_rows(spark):
 
 
 @pytest.mark.parametrize("store", [scratch.snapshot, scratch.scratch_table])
-def test_a_stored_table_knows_its_size_without_a_scan(spark, store):
+def test_a_stored_table_is_not_scanned_again_for_its_size(spark, store):
     table = spark.range(10).selectExpr("id AS `a.b`", "array(array('x', null)) AS texts", "binary(string(id)) AS raw")
     stored = store(table)
     assert size_of(stored) == size_of(table) == (10, 580)
     assert jobs_run(spark, lambda: fits_broadcast(stored)) == []
 
 
+def test_storing_tables_leaves_mllib_models_usable(spark):
+    rows = scratch.snapshot(scratch.scratch_table(spark.range(8, numPartitions=1).selectExpr("id", "id % 2 AS label")))
+    vectors = VectorAssembler(inputCols=["id"], outputCol="features").transform(rows)
+    assert len(LogisticRegression(maxIter=1).fit(vectors).transform(vectors).collect()) == 8
+
+
 def test_a_chain_of_lookups_is_not_run_again_when_nothing_is_broadcast(spark, small_dir):
     def jobs():
         return len(jobs_run(spark, lambda: metric_correlations(spark, small_dir).collect()))
@@ -76,6 +84,11 @@ def test_with_preceding_equals_a_plain_window(skewed, either_route, groups):
     assert_rows(found, skewed.select("*", earlier, F.lag(value).over(window)))
 
 
+def test_with_preceding_carries_totals_across_the_files_of_a_scope(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), scratch.scratch_scope(spark):
+        assert with_preceding(skewed, [], ["id"], totals={"earlier": F.lit(1)}).filter("earlier != id").isEmpty()
+
+
 def test_with_preceding_spreads_a_hot_group(spark, skewed):
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "24"}):
         numbered = with_preceding(skewed, ["key"], ["id"], totals={"earlier": F.lit(1)})
