@@ -12,7 +12,7 @@ from gameshelf.functions.feed import update_order, utc_month
 from gameshelf.functions.listing import price_band, price_band_labels
 from gameshelf.functions.lists import SEPARATOR
 from gameshelf.operators.lookup import lookup_join
-from gameshelf.operators.ordering import with_preceding
+from gameshelf.operators.ordering import run_starts
 from gameshelf.sources.scratch import snapshot
 
 
@@ -79,10 +79,7 @@ def price_periods(points: DataFrame) -> DataFrame:
     """
     state = F.struct("delisted", F.when(~F.col("delisted"), F.col("price")).alias("price"))
     states = points.select("appid", F.col("changed_at").alias("valid_from"), state.alias("state"))
-    turns = with_preceding(states, ["appid"], ["valid_from"], previous={"before": F.col("state")})
-    turns = turns.filter(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
-    latest_first = [-F.unix_micros("valid_from")]
-    periods = with_preceding(turns, ["appid"], latest_first, previous={"valid_to": F.col("valid_from")})
+    periods = run_starts(states, ["appid"], "valid_from", "state", until="valid_to")
     return periods.filter(~F.col("state.delisted")).select("appid", "valid_from", "valid_to", "state.price")
 
 

@@ -1,4 +1,4 @@
-"""Running totals and previous values for ordered groups that are too large for one task.
+"""Running totals, previous values and runs for ordered groups that are too large for one task.
 
 A plain window sends a whole group, or without groups the whole table, to a single task. Here the rows are cut
 into consecutive slices of about equal size instead, the window runs inside each slice, and what a group
@@ -31,11 +31,7 @@ def with_preceding(
     ``order`` is ascending, so negate a number to descend, and must not tie within a group.
     """
     totals, previous = totals or {}, previous or {}
-    # Spark samples new range bounds on every evaluation, so the slices are fixed by writing them down.
-    sliced = snapshot(frame.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
-
-    # A slice is a file of a scratch table or a partition of a checkpoint.
-    slices = len(sliced.inputFiles()) or max(sliced.rdd.getNumPartitions(), 1)
+    sliced, slices = _in_slices(frame, groups, order)
     window = Window.partitionBy(_SLICE, *groups).orderBy(*order)
     local = sliced.repartitionById(slices, _SLICE).withColumns(_looking_back(window, totals, previous))
     if slices == 1:
@@ -53,6 +49,32 @@ def with_preceding(
     )
 
 
+def run_starts(frame: DataFrame, groups: Sequence[str], order: str, value: str, until: str) -> DataFrame:
+    """The first row of each longest run of one ``value`` in a group; null equals null.
+
+    The new column ``until`` is the ``order`` at which the group's next run starts, null for its last. ``order`` must
+    be neither null nor tied within a group. One sort serves both the look back and the look ahead.
+    """
+    sliced, slices = _in_slices(frame, groups, [order])
+    window = Window.partitionBy(_SLICE, *groups).orderBy(order)
+    rows, state = sliced.repartitionById(slices, _SLICE), F.struct(value)
+    before, end = F.lag(state).over(window), F.lead(order).over(window)
+    if slices > 1:
+        seams = _seams(sliced, groups, order, state)
+        rows = rows.withColumn("_group", _group(groups)).join(F.broadcast(seams), [_SLICE, "_group"], "left")
+        before, end = F.coalesce(before, "_state_before"), F.coalesce(end, "_next_start")
+    starts = rows.withColumn("_starts", ~state.eqNullSafe(before)).filter("_starts")
+    return starts.select(*frame.columns, end.alias(until))
+
+
+def _in_slices(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The rows with the numbers of their slices, and how many slices there are."""
+    # Spark samples new range bounds on every evaluation, so the slices are fixed by writing them down.
+    sliced = snapshot(frame.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
+    # A slice is a file of a scratch table or a partition of a checkpoint.
+    return sliced, len(sliced.inputFiles()) or max(sliced.rdd.getNumPartitions(), 1)
+
+
 def _group(groups: Sequence[str]) -> Column:
     """The group as one value that is never null, also when there are no group columns."""
     return F.struct(*groups) if groups else F.lit(0)
@@ -88,3 +110,25 @@ def _carried_over(
     )
     carry = F.struct(*(value.alias(name) for name, value in received.items()))
     return handed_on.select(_SLICE, "_group", carry.alias("_carry"))
+
+
+def _seams(sliced: DataFrame, groups: Sequence[str], order: str, state: Column) -> DataFrame:
+    """For each slice's first and last group, the state before the slice and the first start of a run after it.
+
+    Three rows tell all that other slices need to know of one: its first, its last, and the first that starts a run
+    within it.
+    """
+    row = F.struct(_group(groups).alias("_group"), F.col(order).alias("at"), state.alias("state"))
+    rows = sliced.select(_SLICE, row.alias("row"))
+    firsts = rows.groupBy(_SLICE).agg(F.min("row").alias("first"))
+    differs = F.col("row").dropFields("at") != F.col("first").dropFields("at")
+    telling = F.array_compact(F.array(F.min("row"), F.min(F.when(differs, F.col("row"))), F.max("row")))
+    marks = rows.join(F.broadcast(firsts), _SLICE).groupBy(_SLICE).agg(F.array_distinct(telling).alias("rows"))
+
+    at, by_group = F.col("at"), Window.partitionBy("_group")
+    marks = marks.select(_SLICE, F.inline("rows")).withColumn("before", F.lag("state").over(by_group.orderBy(at)))
+    later = by_group.orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.withColumn("next", F.min(F.when(~F.col("state").eqNullSafe(F.col("before")), at)).over(later))
+    return marks.groupBy(_SLICE, "_group").agg(
+        F.min_by("before", at).alias("_state_before"), F.max_by("next", at).alias("_next_start")
+    )

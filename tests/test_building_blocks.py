@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gameshelf.operators.components import connected_components
 from gameshelf.operators.leaders import contenders
 from gameshelf.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
-from gameshelf.operators.ordering import with_preceding
+from gameshelf.operators.ordering import run_starts, with_preceding
 from gameshelf.plans.market import metric_correlations
 from gameshelf.sources import scratch
 from gameshelf.sources.folders import Folder
@@ -95,6 +95,26 @@ def test_with_preceding_spreads_a_hot_group(spark, skewed):
         assert largest_share(numbered.filter(F.col("earlier") >= 0)) < 0.25
 
 
+@pytest.mark.parametrize("groups", [["key"], []], ids=["grouped", "whole_table"])
+@pytest.mark.parametrize(
+    "value",
+    ["value", "nullif(id div 2500, 1)", "if(id % 997 < 3, double('NaN'), 0d)"],
+    ids=["short_runs", "runs_over_many_slices", "rare_interruptions"],
+)
+@pytest.mark.parametrize("slices", [1, 24])
+def test_run_starts_equal_plain_windows(spark, skewed, groups, value, slices):
+    rows, window = skewed.withColumn("value", F.expr(value)), Window.partitionBy(*groups).orderBy("id")
+    starts = rows.withColumn("same", F.struct("value").eqNullSafe(F.lag(F.struct("value")).over(window)))
+    expected = starts.filter("NOT same").select(*rows.columns, F.lead("id").over(window))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": str(slices)}):
+        assert_rows(run_starts(rows, groups, "id", "value", until="end"), expected)
+
+
+def test_run_starts_spread_a_hot_group(spark, skewed):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "24"}), scratch.scratch_scope(spark):
+        assert largest_share(run_starts(skewed, ["key"], "id", "value", until="end")) < 0.25
+
+
 def test_contenders_keep_all_possible_winners_and_little_else(skewed):
     # One identity owns the thousand best rows, so the best rows alone would not yield ten identities.
     rows = skewed.select(F.least("id", F.lit(5_000)).alias("game"), F.col("id").alias("score"))
