@@ -28,6 +28,7 @@ from gameshelf.operators.lookup import lookup_join, shuffled_lookup
 from gameshelf.sources.scratch import scratch_result, scratch_table
 
 BLOCK_BYTES = 1 << 19
+SKETCH = "struct<weight: bigint, buckets: array<bigint>>"
 
 _ROUNDING = 1e-9
 _MEMBER_BYTES = 256
@@ -166,7 +167,7 @@ def _classes(docs: DataFrame, similarity: Similarity, key: str, text: str, block
 
 def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``node`` for each text. Sketching comes before the merging of copies, so that no text is shuffled."""
-    sketch = text_function(similarity.sketch, "struct<weight: bigint, buckets: array<bigint>>")(text_of("text"))
+    sketch = text_function(similarity.sketch, SKETCH)(text_of("text"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _MEMBER_BYTES
     sketched = docs.select("id", digest_of("text").alias("digest"), n_bytes.alias("n_bytes"), sketch.alias("sketch"))
     merged = sketched.groupBy("digest", "n_bytes").agg(

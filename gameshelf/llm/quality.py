@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gameshelf.llm.arrays import flat_bytes, text_function
 from gameshelf.llm.columns import bytes_of, text_of
 from gameshelf.llm.linear import fit_logistic, softmax
+from gameshelf.llm.near_duplicates import SKETCH, Similarity
 from gameshelf.llm.quality_signals import ABUSIVE_WORDS, DIMENSIONS, Signals
 from gameshelf.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel
 from gameshelf.operators.lookup import lookup_join
@@ -30,6 +31,8 @@ _PENALTY = 0.01
 _LOTS = 1 << 52
 # A mined word is in this many abusive texts, this many times likelier there, and in at most this share of the others.
 _MIN_ABUSIVE_TEXTS, _MIN_LIFT, _MAX_CIVIL_SHARE = 5, 15, 0.003
+# Short bands, so that two texts with most of their wording in common all but surely share a bucket.
+_RELATED = Similarity(bands=16, band_size=2)
 
 
 @dataclass(frozen=True)
@@ -109,8 +112,9 @@ def with_mined_abuse(
 ) -> Heuristics:
     """The default heuristics, which know English abuse only, with the words that mark texts labelled ``toxic``.
 
-    At most ``per_class`` labelled ids of each kind are read, those with the lowest hashes. Rows without an id or a
-    label are passed over, and without labels nothing is added.
+    At most ``per_class`` labelled ids of each kind are read, those with the lowest hashes. Exact and near copies
+    count once, or every rare word of a much copied rant would look like abuse. Rows without an id or a label are
+    passed over, and without labels nothing is added.
     """
     marked = labels.select(F.col(key).alias("id"), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     toxic = F.col("toxic")
@@ -119,7 +123,7 @@ def with_mined_abuse(
         texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
         sample = lookup_join(texts, scratch_table(drawn[0].union(drawn[1])), ["id"], "inner")
         words = F.array_distinct(F.split(F.lower(text_of("text")), r"[\p{Punct}\s]+"))
-        sample = scratch_table(sample.select("toxic", "text").distinct().select("toxic", words.alias("words")))
+        sample = scratch_table(_unrelated(sample.select("toxic", "text")).select("toxic", words.alias("words")))
         counts = [F.count_if(toxic).alias("abusive"), F.count_if(~toxic).alias("civil")]
         all_abusive, all_civil = sample.agg(*counts).first()
 
@@ -184,5 +188,15 @@ def accepted(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE,
     return docs.filter(text_function(passes, "boolean")(bytes_of(text)))
 
 
+def _unrelated(sample: DataFrame) -> DataFrame:
+    """The distinct rows that come first in every bucket of their ``text``, so no two of them are near copies."""
+    buckets = text_function(_RELATED.sketch, SKETCH)(text_of("text"))["buckets"]
+    sketched = scratch_table(sample.distinct().withColumns({"lot": F.xxhash64(*sample.columns), "buckets": buckets}))
+    members = sketched.select("lot", F.explode("buckets").alias("bucket"))
+    firsts = members.groupBy("bucket").agg(F.min("lot").alias("lot"))
+    unrivalled = firsts.groupBy("lot").count().filter(F.col("count") == _RELATED.bands)
+    return sketched.join(unrivalled, "lot", "left_semi").select(sample.columns)
+
+
 def _matrix(packed: pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:
     return flat_bytes(packed.combine_chunks())[0].view(dtype).reshape(-1, width)

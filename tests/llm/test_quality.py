@@ -58,6 +58,18 @@ def test_abusive_words_of_other_languages_are_mined_from_labels(spark, tmp_path)
     assert set(quality.with_mined_abuse(docs, tables.labels(spark, str(tmp_path))).abusive_words) == known
 
 
+def test_near_copies_count_once_when_abusive_words_are_mined(spark):
+    # The word is made up for the test. One rant and one harmless quotation of it are each copied with small edits.
+    insults = [f"{made_up.prose(30, seed)} Grümpf!" for seed in range(8)]
+    rants = [made_up.edited(made_up.prose(300, "rant"), 2, seed) + " Grümpf!" for seed in range(150)]
+    plain = [made_up.prose(30, seed) for seed in range(100, 500)]
+    quotations = [made_up.edited(made_up.prose(300, "essay"), 2, seed) + ' "Grümpf"' for seed in range(150)]
+    docs = made_up.documents(spark, insults + rants + plain + quotations + made_up.ODD_TEXTS)
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(insults + rants)}) AS toxic")
+    known = set(quality.Heuristics().abusive_words)
+    assert set(quality.with_mined_abuse(docs, labels).abusive_words) - known == {"grümpf"}
+
+
 def test_the_query_agrees_with_the_sample_labels(spark, sample_dir):
     found = {row.doc_id: row for row in queries.document_quality(spark, sample_dir).collect()}
     labels = brute_force.table(sample_dir, "labels")
