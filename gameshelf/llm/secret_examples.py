@@ -1,7 +1,7 @@
 """Training texts for the secret tagger. Real credentials must not be collected, so all of these are drawn at random.
 
 Secrets are planted in settings, code and prose, beside decoys that look like them but give nothing away: checksums,
-ids, placeholders and mere mentions.
+ids, placeholders, mere mentions, and the names, escapes and format strings of ordinary code.
 """
 
 from collections.abc import Iterator
@@ -44,10 +44,21 @@ _MENTIONS = (
     "the password is too short", "a token is a unit of text", "the key to success", "keep it secret from everyone",
     "enter your password below", "the bearer of news", "fixed in commit \0", "the checksum is \0", "see request \0",
 )
+# Lines of code. Each null character stands for a name or a literal.
+_STATEMENTS = (
+    "\0 = \0", "\0 = \0(\0, \0)", "\0.\0(\0)", "return \0 % (\0, \0)", "if \0 == \0:", "def \0(self, \0=\0):",
+    "class \0(\0):", "from \0 import \0", "raise \0(\0)", "for key, token in \0:", "\0[\0] += \0*\0", "[\0, \0, \0]",
+    "\0: \0,", "\0,", "\0", "\0  # \0", "@\0", "# see \0 and \0", "call it with \0", "key = \0",
+)
+_STRING_PARTS = (
+    "%s", "%r", "%02d", "%04X", "%5.2f", "%Y-%m-%dT%H", "{0!r}", "{:08b}", "\\n", "\\r\\n", "\\033", "\\d+", "\\s*",
+    "[A-Za-z0-9_]", "(?P<a>.*)", "utf-8", "ISO-8859-1", "float64", "-", ":", ".", "/", " ",
+)
 # How well-known services begin their tokens.
 _VENDOR_PREFIXES = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-proj-", "xoxb-", "xoxp-", "AIza", "npm_", "pypi-")
 _COMMON_WORDS = "the of and to in is that it for with as was on be by this are from der die und le la de les el que y"
-_SYLLABLES = "an ber ca de el fi go ha in jo ka li mo ne or pa qua ri st th un ve wa ex ing tion ment é ü ñ ç"
+_ASCII_SYLLABLES = "an ber ca de el fi go ha in jo ka li mo ne or pa qua ri st th un ve wa ex ing tion ment".split()
+_SYLLABLES = [*_ASCII_SYLLABLES, *"éüñç"]
 
 _HEX, _ALPHANUMERIC = "0123456789abcdef", ascii_letters + digits
 
@@ -61,6 +72,8 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:
         for _ in range(draw.randint(1, 3)):
             if endings is None or draw.random() < 0.2:
                 text += _prose(draw) + draw.choice(" \n")
+            if endings == FILE_KINDS[1] or draw.random() < 0.2:
+                text += "".join(_statement(draw) + "\n" for _ in range(draw.randint(1, 3)))
             is_secret = draw.random() < (0.25 if endings == FILE_KINDS[-1] else 0.5)
             frame, value = _leak(draw) if is_secret else _decoy(draw)
             if is_secret:
@@ -90,7 +103,9 @@ def _decoy(draw: Random) -> tuple[str, str]:
         return _assignment(draw, _HARMLESS_NAMES), draw.choice([_key, _key, _figure, _word])(draw)
     if kind < 0.6:
         return _assignment(draw, _SECRET_NAMES), draw.choice(_PLACEHOLDERS)
-    if kind < 0.78:
+    if kind < 0.66:
+        return f"{draw.choice(_SECRET_NAMES).replace(' ', '_')} = \0", _identifier(draw) + draw.choice(["()", "[0]"])
+    if kind < 0.82:
         return draw.choice(_MENTIONS), _string(draw, _HEX, 7, 64)
     return "\0", _figure(draw)
 
@@ -101,6 +116,33 @@ def _assignment(draw: Random, names: tuple[str, ...]) -> str:
     return draw.choice(_ASSIGNMENTS).format(draw.choice(spellings))
 
 
+def _statement(draw: Random) -> str:
+    first, *rest = draw.choice(_STATEMENTS).split("\0")
+    return first + "".join(draw.choice([_identifier, _identifier, _literal])(draw) + part for part in rest)
+
+
+def _identifier(draw: Random) -> str:
+    """A name in one of the usual spellings, now and then as a member of another."""
+    words = ["".join(draw.choices(_ASCII_SYLLABLES, k=draw.randint(1, 3))) for _ in range(draw.randint(1, 4))]
+    words[draw.randrange(len(words))] += draw.choice([*[""] * 12, "1", "2", "32", "64"])
+    snake, camel = "_".join(words), "".join(map(str.title, words))
+    name = draw.choice([snake, snake.upper(), camel, camel[0].lower() + camel[1:]])
+    return f"{_identifier(draw)}.{name}" if draw.random() < 0.25 else name
+
+
+def _literal(draw: Random) -> str:
+    """A number, or a string of escapes, formats and patterns, or a link."""
+    kind, quote, hex_digits = draw.random(), draw.choice("'\""), draw.choice([_HEX, _HEX.upper()])
+    if kind < 0.25:
+        return draw.choice(["0x" + _string(draw, hex_digits, 2, 8), str(draw.randrange(9999)), f"{draw.random():.3e}"])
+    if kind < 0.55:
+        escapes = draw.choices([("\\x", 2), ("\\u", 4), ("\\U000", 5)], k=draw.randint(1, 3))
+        return quote + "".join(mark + _string(draw, hex_digits, size, size) for mark, size in escapes) + quote
+    if kind < 0.8:
+        return quote + "".join(draw.choices(_STRING_PARTS, k=draw.randint(1, 4))) + quote
+    return quote + draw.choice(["", "", "https://example.org/docs/"]) + _identifier(draw) + quote
+
+
 def _string(draw: Random, alphabet: str, shortest: int, longest: int) -> str:
     return "".join(draw.choices(alphabet, k=draw.randint(shortest, longest)))
 
@@ -138,7 +180,7 @@ def _figure(draw: Random) -> str:
 
 
 def _word(draw: Random) -> str:
-    return "".join(draw.choices(_SYLLABLES.split(), k=draw.choice([1, 2, 2, 3, 3, 4, 5, 7, 10])))
+    return "".join(draw.choices(_SYLLABLES, k=draw.choice([1, 2, 2, 3, 3, 4, 5, 7, 10])))
 
 
 def _prose(draw: Random) -> str:

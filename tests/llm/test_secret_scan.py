@@ -3,6 +3,7 @@
 import re
 from hashlib import sha256
 from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -93,12 +94,20 @@ def test_held_out_secrets_are_tagged_to_the_character():
         ("It was fixed in commit 3f2a9c1e8b7d6a5f4e3d2c1b0a9f8e7d6c5b4a39 last week.", []),
         ("The secret is patience, and the key is practice.", []),
         ("token = ${TOKEN}", []),
+        ("arrows = ['\\u21d2', '\\xbb']\nstamp = '%04d-%02d' % pondClock.getDate()", []),
     ],
 )
 def test_neighbours_tell_secrets_from_lookalikes(text, secrets):
     assert tagged(text) == secrets
 
 
+def test_real_source_code_without_credentials_is_left_almost_untouched():
+    files = sorted(Path(F.__file__).parent.parent.glob("*.py"))
+    texts = [file.read_text(encoding="utf-8") for file in files]
+    found = list(default_tagger().spans(pa.array(texts), [file.name for file in files]))
+    assert len(found) < sum(text.count("\n") for text in texts) / 2_000
+
+
 def test_the_kind_of_file_can_decide():
     examples = [Example("id = 9f8e7d6c5b", ((5, 15),), "prod.env"), Example("id = 9f8e7d6c5b", (), "deps.lock")] * 20
     tagger = SecretTagger.fit(examples)
