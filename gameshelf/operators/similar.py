@@ -4,85 +4,171 @@ Among the games that share a given set of traits with a game, those with the few
 similar to it. So it is enough to keep a short list of the leanest games for every set of traits, and to let each
 game consult the lists of its own subsets. The work grows with the number of games, not with the pairs that share a
 trait, and a trait on most games is still one short list.
+
+The subsets are far too many to shuffle, so they travel as postings. A posting holds a ``part`` of a game's traits,
+commonest first. It stands for all subsets made of its ``stem``, the hash of ``depth`` fixed traits, and any of the
+part's first ``free`` traits. A stem is a subset's rarest traits, so equal subsets meet in one task, which spells
+them out and returns only each game's best offers.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import reduce
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameshelf.functions.lists import SEPARATOR, lower_token_set
+from gameshelf.operators import shortlists
 from gameshelf.operators.lookup import lookup_join
-from gameshelf.sources.scratch import scratch_table
+from gameshelf.operators.ordering import with_preceding
+from gameshelf.operators.shortlists import FULLY_INDEXED_TRAITS, OFFER_WEIGHT, POSTING_WEIGHT
+from gameshelf.sources.scratch import scratch_table, scratch_union
+from gameshelf.sources.sizes import size_of
 
 RECOMMENDATIONS = 10
-FULLY_INDEXED_TRAITS = 10
 SELECTIONS = 3
+TASK_SUBSETS = 1 << 22
 
+_MOST_PASSES = 6
+_BLOCKS_PER_PASS = 128
 
-def similar_games(listings: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+
+def similar_games(listings: DataFrame, count: int = RECOMMENDATIONS, task_subsets: int = TASK_SUBSETS) -> DataFrame:
     """For each ``appid``, up to ``count`` others that share a trait, with their ``rank`` and exact ``similarity``.
 
     A game's traits are the lower-case genres and tags of all its listings. Among games with up to
     ``FULLY_INDEXED_TRAITS`` traits the best are always found. A richer game takes part with each single trait and
     with all subsets of a few pseudo-random selections of that size, so its choice is approximate.
+    A task holds about ``task_subsets`` subsets at a time, which has no effect on the result.
     """
-    games = scratch_table(_traits(listings))
-    subsets = _subsets(games)
-    offers = lookup_join(subsets, scratch_table(_leanest(subsets, count + 1)), ["subset"], "inner")
-    pairs = scratch_table(_promising(offers, count))
+    best = scratch_union(listings.sparkSession, _best(listings, count, task_subsets), shortlists.BEST)
+    entries = best.select("appid", "similarities", F.posexplode("similar_appids").alias("place", "similar_appid"))
+    return entries.selectExpr("appid", "place + 1 as rank", "similar_appid", "similarities[place] as similarity")
+
 
-    others = games.select(F.col("appid").alias("similar_appid"), F.col("traits").alias("other_traits"))
-    paired = lookup_join(pairs, others, ["similar_appid"]).join(games, "appid")
-    shared, either = (F.size(combine("traits", "other_traits")) for combine in (F.array_intersect, F.array_union))
-    rank = F.row_number().over(Window.partitionBy("appid").orderBy(F.desc("similarity"), "similar_appid"))
-    scored = paired.select("appid", "similar_appid", (shared / either).alias("similarity"))
-    return scored.select("appid", rank.alias("rank"), "similar_appid", "similarity").filter(F.col("rank") <= count)
+def _best(listings: DataFrame, count: int, limit: int) -> Iterator[DataFrame]:
+    """In shares, a row for each game with its recommendations in order."""
+    offers = scratch_union(listings.sparkSession, _offers(listings, count, limit), shortlists.OFFERS)
+    blocks = _blocks(offers.count() * count * OFFER_WEIGHT, limit)
+    for share in _shares(offers.withColumn("block", _lot("appid", blocks)), "block", blocks):
+        yield share.groupBy("block").applyInArrow(lambda block: shortlists.best(block, count), shortlists.BEST)
 
 
-def _traits(listings: DataFrame) -> DataFrame:
+def _offers(listings: DataFrame, count: int, limit: int) -> Iterator[DataFrame]:
+    """In shares, a few rows of candidates for each game, which hold its best between them."""
     trait = F.explode(lower_token_set(F.concat_ws(SEPARATOR, "genres", "steamspy_tags"))).alias("trait")
-    listed = listings.filter(F.col("appid").isNotNull()).select("appid", trait)
-    return listed.groupBy("appid").agg(F.collect_set("trait").alias("traits"))
+    listed = listings.filter(F.col("appid").isNotNull()).select(F.col("appid").cast("bigint"), trait)
+    codes = scratch_table(_codes(listed))
+    coded = lookup_join(listed, codes, ["trait"], key_counts=codes.select("trait", "count"))
+    traits = coded.groupBy("appid").agg(F.sort_array(F.collect_set("code")).alias("part"))
+    games = scratch_table(traits.withColumn("size", F.size("part")))
+
+    is_rich = F.col("size") > FULLY_INDEXED_TRAITS
+    subsets = F.when(is_rich, SELECTIONS << FULLY_INDEXED_TRAITS).otherwise(F.pow(2, "size"))
+    blocks = _blocks(games.agg(F.sum(subsets + F.col("size") * POSTING_WEIGHT)).first()[0] or 0, limit)
+    lean, rich = games.filter(~is_rich), games.filter(is_rich)
+    parts = scratch_table(_floored(lean, count, limit, blocks).unionByName(_parts(rich, codes)))
+
+    for postings in _shares(_postings(parts, count, limit), "rarest", blocks):
+        placed = postings.drop("rarest").withColumn("block", _lot("stem", blocks))
+        in_full = placed.filter(is_rich).select("block", "appid").distinct().join(rich, "appid")
+        by_stem = placed.unionByName(in_full, allowMissingColumns=True).groupBy("block")
+        yield by_stem.applyInArrow(lambda block: shortlists.offers(block, count, limit), shortlists.OFFERS)
+
+
+def _codes(listed: DataFrame) -> DataFrame:
+    """Each ``trait`` with its ``count`` of listings and a ``code``, 0 for the commonest."""
+    numbered = with_preceding(listed.groupBy("trait").count(), [], [-F.col("count"), "trait"], {"code": F.lit(1)})
+    return numbered.withColumn("code", F.col("code").cast("int"))
 
 
-def _subsets(games: DataFrame) -> DataFrame:
-    """Each game's ``size`` with its subsets: the ``subset`` as a hash and its number of traits as ``shared``."""
-    size, hashes = F.size("traits"), F.transform("traits", lambda trait: F.xxhash64(trait))
+def _parts(rich: DataFrame, codes: DataFrame) -> DataFrame:
+    """The selections and single traits of games that have too many subsets. Such games accept any offer."""
+    named = lookup_join(rich.select("appid", "size", F.explode("part").alias("code")), codes, ["code"])
+    trait = F.struct(F.xxhash64("trait").alias("hash"), "code")
+    games = named.groupBy("appid", "size").agg(F.collect_list(trait).alias("traits"))
 
     def selection(seed: int) -> Column:
         """All games rank the traits alike, so similar games select many of the same."""
-        drawn = F.transform(hashes, lambda each: F.struct(F.xxhash64(F.lit(seed), each), each.alias("hash")))
-        return F.slice(F.sort_array(drawn)["hash"], 1, FULLY_INDEXED_TRAITS)
-
-    in_parts = F.concat(F.array(*map(selection, range(SELECTIONS))), F.transform(hashes, lambda each: F.array(each)))
-    parts = F.when(size <= FULLY_INDEXED_TRAITS, F.array(hashes)).otherwise(in_parts)
-    chosen = " ^ ".join(f"if(getbit(mask, {at}) = 1, part[{at}], 0)" for at in range(FULLY_INDEXED_TRAITS))
-    return (
-        games.select("appid", size.alias("size"), F.explode(parts).alias("part"))
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(part)) - 1))"))
-        .selectExpr("appid", "size", f"{chosen} as subset", "bit_count(mask) as shared")
-    )
-
-
-def _leanest(subsets: DataFrame, length: int) -> DataFrame:
-    """For each subset of several games, those with the fewest traits. Every task cuts its own rows first."""
-    order = Window.partitionBy("subset").orderBy("size", "appid")
-    earlier = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    entry = F.struct(F.col("size").alias("other_size"), F.col("appid").alias("similar_appid"))
-    # The leader rides on the other rows, so that the many subsets of a single game never reach the aggregation.
-    ranked = subsets.withColumns({"place": F.dense_rank().over(order), "leader": F.first(entry).over(earlier)})
-    leading = ranked.filter((F.col("place") > 1) & (F.col("place") <= length))
-    listed = F.array_prepend(F.sort_array(F.collect_set(entry)), F.first("leader"))
-    return leading.groupBy("subset").agg(listed.alias("leanest"))
-
-
-def _promising(offers: DataFrame, count: int) -> DataFrame:
-    """The distinct pairs on a game's lists, less those that one of its full lists beats throughout."""
-
-    def similarity(other_size: Column) -> Column:
-        return F.col("shared") / (F.col("size") + other_size - F.col("shared"))
-
-    assured = F.when(F.col("size") <= FULLY_INDEXED_TRAITS, similarity(F.get("leanest", count)["other_size"]))
-    floored = offers.withColumn("floor", F.zeroifnull(F.max(assured).over(Window.partitionBy("appid"))))
-    entries = floored.select("appid", "size", "shared", "floor", F.inline("leanest"))
-    contends = (similarity(F.col("other_size")) >= F.col("floor")) & (F.col("similar_appid") != F.col("appid"))
-    return entries.filter(contends).select("appid", "similar_appid").distinct()
+        drawn = F.transform("traits", lambda each: F.struct(F.xxhash64(F.lit(seed), each["hash"]), each["code"]))
+        return F.sort_array(F.slice(F.sort_array(drawn)["code"], 1, FULLY_INDEXED_TRAITS))
+
+    singles = F.transform("traits", lambda each: F.array(each["code"]))
+    parts = F.concat(F.array(*map(selection, range(SELECTIONS))), singles)
+    return games.select("appid", "size", F.explode(parts).alias("part"), F.lit(0.0).alias("floor"))
+
+
+def _floored(lean: DataFrame, count: int, limit: int, blocks: int) -> DataFrame:
+    """The games with a ``floor``, a similarity that ``count`` others reach, so that no worse offer is ever stored.
+
+    Any company gives a true floor, and the games with the same rarest trait give a high one.
+    """
+    postings = _by_trait(lean.withColumn("floor", F.lit(0.0))).filter(F.col("free") == F.col("size") - 1)
+    marked = postings.join(F.broadcast(_crowded(postings, limit)), "stem", "left")
+    salted = marked.withColumn("stem", F.xxhash64("stem", _lot("appid", F.col("salts")))).drop("salts", "rarest")
+    by_stem = salted.withColumn("block", _lot("stem", blocks)).groupBy("block")
+    return by_stem.applyInArrow(lambda block: shortlists.floored(block, count, limit), shortlists.FLOORED)
+
+
+def _by_trait(parts: DataFrame) -> DataFrame:
+    """A posting for each trait of a part, for the subsets in which that trait is the ``rarest``."""
+    postings = parts.select("*", F.posexplode("part").alias("free", "rarest"))
+    return postings.withColumns({"stem": F.xxhash64("rarest"), "depth": F.lit(1)})
+
+
+def _postings(parts: DataFrame, count: int, limit: int) -> DataFrame:
+    """Postings for all subsets of the parts, with stems just long enough that each fits into a task."""
+    postings, levels = _by_trait(parts), []
+    while size_of(crowded := _crowded(postings.filter(F.col("depth") > len(levels)), limit)).rows:
+        postings = _lengthened(postings, crowded)
+        levels.append(crowded)
+    return _spread(postings, reduce(DataFrame.union, levels), count) if levels else postings
+
+
+def _crowded(postings: DataFrame, limit: int) -> DataFrame:
+    """The few stems that have more subsets than one task can hold, with the tasks they would fill as ``salts``."""
+    weight = F.sum(F.expr("shiftleft(1L, free)") + POSTING_WEIGHT)
+    return scratch_table(postings.groupBy("stem").agg(F.ceil(weight / limit).alias("salts")).filter("salts > 1"))
+
+
+def _lengthened(postings: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Split each posting of a crowded stem into one for the bare stem and one for each trait that can follow it."""
+    places = F.when(F.col("salts").isNotNull(), F.sequence(F.lit(-1), F.col("free") - 1))
+    split = postings.join(F.broadcast(crowded), "stem", "left").withColumn("place", F.explode_outer(places))
+    longer = {
+        "stem": F.expr("if(place >= 0, xxhash64(stem, part[place]), stem)"),
+        "depth": F.expr("if(place >= 0, depth + 1, depth)"),
+        "free": F.expr("if(place is null, free, greatest(place, 0))"),
+    }
+    return split.withColumns(longer).drop("salts", "place")
+
+
+def _spread(postings: DataFrame, crowded: DataFrame, count: int) -> DataFrame:
+    """Deal the games that can gain from a crowded bare stem over several tasks, and give each task its leanest."""
+    # The leanest of each lot are different games, so they tell where the stem's list ends at the latest.
+    lots = postings.join(F.broadcast(crowded), "stem").groupBy("stem", "salts", "size", _lot("appid", 4 * (count + 1)))
+    leanness = F.struct("size", "appid")
+    leaders = lots.agg(F.min("appid").alias("appid")).groupBy("stem", "salts")
+    ends = scratch_table(leaders.agg(F.get(F.sort_array(F.collect_list(leanness)), count).alias("end")))
+
+    leads = F.col("end").isNull() | (leanness <= F.col("end"))
+    needed = postings.join(F.broadcast(ends), "stem", "left").filter(leads | F.expr("depth / size >= floor"))
+    copies = needed.withColumn("salt", F.explode_outer(F.when(leads, F.sequence(F.lit(0), F.col("salts") - 1))))
+    salt = F.coalesce("salt", _lot("appid", F.col("salts")))
+    return copies.withColumn("stem", F.xxhash64("stem", salt)).select(postings.columns)
+
+
+def _blocks(weight: float, limit: int) -> int:
+    """How many blocks leave the average one a quarter full, with room for uneven luck."""
+    return max(1, ceil(4 * weight / limit))
+
+
+def _shares(rows: DataFrame, key: str, blocks: int) -> list[DataFrame]:
+    """A large table in a few shares to be shuffled in turn, so that only one of them is on disk at a time."""
+    passes = min(_MOST_PASSES, ceil(blocks / _BLOCKS_PER_PASS))
+    return [rows.filter(F.col(key) % passes == turn) for turn in range(passes)]
+
+
+def _lot(key: str, lots: Column | int) -> Column:
+    return F.pmod(F.xxhash64(key), lots)

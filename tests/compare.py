@@ -64,6 +64,12 @@ def rows_scanned(spark, action):
     return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
 
 
+def bytes_shuffled(spark, action):
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in jobs_run(spark, action) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+
+
 def duck(statement, data_dir):
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -1,12 +1,36 @@
 """Recommendations against comparing every game with every other."""
 
+import random
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from gameshelf.operators import similar
 from gameshelf.plans import market
+from gameshelf.sources import scratch
 from tests import brute_force
+from tests.compare import bytes_shuffled, rows_of
+
+
+def drawn_games(number, sizes, vocabulary):
+    draw, tags = random.Random(5), [f"tag {each}" for each in range(vocabulary)]
+    return {appid: set(draw.sample(tags, draw.choice(sizes))) for appid in range(number)}
+
+
+def listings_of(spark, games):
+    rows = [(appid, None, ";".join(sorted(traits))) for appid, traits in games.items()]
+    return spark.createDataFrame(rows, "appid bigint, genres string, steamspy_tags string")
+
+
+def best_by_comparing_all(games):
+    rows = []
+    for appid, own in games.items():
+        scored = [(-len(own & traits) / len(own | traits), other) for other, traits in games.items() if other != appid]
+        rows += [(appid, rank, other, -score) for rank, (score, other) in enumerate(sorted(scored)[:10], 1) if score]
+    return sorted(rows)
 
 
 def test_recommendations_are_complete_rightly_scored_and_nearly_always_the_best(spark, data_dir):
@@ -42,3 +66,38 @@ def test_recommendations_are_complete_rightly_scored_and_nearly_always_the_best(
 
 def test_an_empty_catalog_has_no_recommendations(spark, empty_dir):
     assert market.similar_games(spark, empty_dir).collect() == []
+
+
+def test_a_game_is_not_shuffled_once_for_each_of_its_subsets(spark):
+    games, found = drawn_games(400, [10], 40), []
+    shuffled = bytes_shuffled(spark, lambda: found.extend(rows_of(similar.similar_games(listings_of(spark, games)))))
+    assert sorted(found) == best_by_comparing_all(games)
+    assert 0 < shuffled / len(games) < 4000
+
+
+def test_crowded_traits_and_several_passes_change_no_recommendation(spark):
+    games = {appid: traits | {"common"} for appid, traits in drawn_games(600, range(5), 12).items()}
+    games |= {-appid: {"common", "tag 1"} for appid in range(1, 200)}
+    games |= {2**40 + size: {f"rare {each}" for each in range(size)} for size in (11, 12, 300)}
+    found = similar.similar_games(listings_of(spark, games), task_subsets=600)
+    assert sorted(rows_of(found)) == best_by_comparing_all(games)
+
+
+def test_only_one_share_has_its_shuffle_on_disk_at_a_time(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    def shares():
+        for start in (0, 50):
+            yield spark.range(start, start + 50).repartition(3)
+            # Spark removes the files in the background.
+            deadline = time.monotonic() + 10
+            while shuffle_files() - earlier and time.monotonic() < deadline:
+                time.sleep(0.05)
+            assert shuffle_files() <= earlier
+
+    earlier, setting = shuffle_files(), spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING)
+    assert sorted(rows_of(scratch.scratch_union(spark, shares(), "id bigint"))) == [(each,) for each in range(100)]
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == setting
